@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railclock.functions.geo import great_circle_km, possible_speed
 from railclock.functions.times import seconds_between
 from railclock.operators.records import fixes, next_stop
-from railclock.operators.sequences import number_stretches
+from railclock.operators.sequences import as_of, number_stretches
 from railclock.schemas import RUN
 
 
@@ -79,27 +79,16 @@ def slow_zone_grid(snapshots: DataFrame, cells_per_degree: int = 16, slow_kmh: f
 
 
 def position_delay_trace(snapshots: DataFrame, series: DataFrame) -> DataFrame:
-    """Each fix with the delay at the stop that its train had last reached.
-
-    An as-of join: fixes and arrivals are sorted into one timeline per run, so they are never paired.
-    """
+    """Each fix with the delay at the stop that its train had last reached."""
     arrivals = series.where("delay_minutes IS NOT NULL").selectExpr(
-        *RUN, "arrival_eta AS collected_at", "stop_number", "struct(station_code, delay_minutes, arrival_eta) AS arrival"
+        *RUN, "arrival_eta AS collected_at", "struct(stop_number, station_code, delay_minutes, arrival_eta) AS event"
     )
-    timeline = Window.partitionBy(*RUN).orderBy("collected_at", F.asc_nulls_last("stop_number"))
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        fixes(snapshots)
-        .unionByName(arrivals, allowMissingColumns=True)
-        .withColumn("latest", F.last("arrival", ignorenulls=True).over(so_far))
-        .where("arrival IS NULL")
-        .select(
-            *RUN,
-            "collected_at",
-            "latitude",
-            "longitude",
-            F.expr("latest.station_code AS last_station_code"),
-            F.expr("latest.delay_minutes AS last_delay_minutes"),
-            seconds_between("latest.arrival_eta", "collected_at").alias("seconds_since_arrival"),
-        )
+    return as_of(fixes(snapshots), arrivals, RUN, "collected_at").select(
+        *RUN,
+        "collected_at",
+        "latitude",
+        "longitude",
+        F.expr("event.station_code AS last_station_code"),
+        F.expr("event.delay_minutes AS last_delay_minutes"),
+        seconds_between("event.arrival_eta", "collected_at").alias("seconds_since_arrival"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railclock.functions.delays import total_minutes
+from railclock.functions.delays import whole_seconds
 from railclock.functions.times import seconds_between
 from railclock.operators.joins import lookup
 from railclock.operators.range_count import count_in_range
@@ -24,7 +24,8 @@ def delay_statistics(series: DataFrame) -> DataFrame:
     histogram = series.groupBy("station_code", "delay_minutes").agg(
         F.expr("count(*) AS arrivals"),
         F.expr("count(delay_minutes) AS known"),
-        total_minutes("delay_diff_minutes").alias("total_diff"),
+        F.sum(whole_seconds("delay_minutes")).alias("delay_seconds"),
+        F.sum(whole_seconds("delay_diff_minutes")).alias("diff_seconds"),
     )
     station = Window.partitionBy("station_code")
     cumulative = histogram.withColumns(
@@ -37,11 +38,11 @@ def delay_statistics(series: DataFrame) -> DataFrame:
     return cumulative.groupBy("station_code").agg(
         F.expr("sum(arrivals) AS n_arrivals"),
         F.expr("sum(known) AS n_known"),
-        F.try_divide(total_minutes(F.expr("known * delay_minutes")), F.sum("known")).alias("mean_delay"),
+        F.expr("try_divide(sum(delay_seconds), sum(known)) / 60 AS mean_delay"),
         F.expr("max(delay_minutes) AS max_delay"),
         percentile(50).alias("median_delay"),
         percentile(90).alias("p90_delay"),
-        F.expr("try_divide(sum(total_diff), sum(known)) AS mean_delay_diff"),
+        F.expr("try_divide(sum(diff_seconds), sum(known)) / 60 AS mean_delay_diff"),
         F.expr("try_divide(sum(if(delay_minutes > 0, known, 0)), sum(known)) AS delayed_share"),
     )
 

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 LATE_MINUTES = 5
 
 
-def _whole_seconds(minutes: Column | str) -> Column:
+def whole_seconds(minutes: Column | str) -> Column:
+    """A delay in the whole seconds that it was measured in. Sums of these are exact."""
     return F.rint((F.col(minutes) if isinstance(minutes, str) else minutes) * 60)
 
 
 def mean_minutes(minutes: Column | str) -> Column:
     """Mean of delays. They are added as whole seconds, so equal means tie whatever the row order."""
-    return F.avg(_whole_seconds(minutes)) / 60
+    return F.avg(whole_seconds(minutes)) / 60
 
 
 def total_minutes(minutes: Column | str) -> Column:
     """Sum of delays, added as whole seconds."""
-    return F.sum(_whole_seconds(minutes)) / 60
+    return F.sum(whole_seconds(minutes)) / 60
 
 
 def share(condition: Column) -> Column:

@@ -3,6 +3,8 @@
 Both can be had straight from snapshots or from the core tables of the warehouse.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -34,10 +36,10 @@ def with_delays(arrivals: DataFrame, along_run: WindowSpec, bridge_unknown: bool
     )
 
 
-def series_of_stops(stops: DataFrame, bridge_unknown: bool = False) -> DataFrame:
-    """The delay series of numbered stop states: one row per stop that has been reached."""
+def series_of_stops(stops: DataFrame, bridge_unknown: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The delay series of numbered stop states: one row per reached stop, with the columns to ``keep``."""
     arrivals = stops.where("reached IS NOT NULL").selectExpr(
-        *STOP, "stop_number", *(f"reached.{name}" for name in ("collected_at", *CALL_TIMES))
+        *STOP, "stop_number", *(f"reached.{name}" for name in ("collected_at", *CALL_TIMES)), *keep
     )
     return with_delays(arrivals, Window.partitionBy(*RUN).orderBy("stop_number"), bridge_unknown)
 
@@ -73,12 +75,19 @@ def routes_of_dimension(train_dim: DataFrame) -> DataFrame:
     return train_dim.withColumnsRenamed(_ROUTE_NAMES).selectExpr("train_id", *ROUTE)
 
 
+def names_its_stops(time_fact: DataFrame) -> bool:
+    """Whether a time fact was staged by this package, and so has station codes and list positions."""
+    return {"station_code", "entry_position"} <= set(time_fact.columns)
+
+
 def series_from_core(time_fact: DataFrame, route_stops: DataFrame) -> DataFrame:
     """The delay series of a core time fact: one row per ``train_instance_id`` and ``train_stop_id``."""
     key = ["train_instance_id", "train_stop_id"]
-    # Only facts staged by this package keep both visits of a station, told apart by list position.
-    visit = ["entry_position"] if "entry_position" in time_fact.columns else []
-    order = ["arrival_scheduled", "collected_at", "train_stop_record_id", *visit]
+    order = ["arrival_scheduled", "collected_at", "train_stop_record_id"]
+    if names_its_stops(time_fact):
+        # As in ``stop_delay_series``: no code means no stop, and list position tells two visits apart.
+        time_fact = time_fact.where("station_code IS NOT NULL")
+        order.append("entry_position")
     others = [*RUN, "arrival_eta", "departure_estimated", "departure_scheduled"]
     arrivals = (
         time_fact.where(f"eta = '{REACHED}'")

@@ -44,6 +44,18 @@ def number_stretches(rows: DataFrame, keys: Sequence[str], at: str, continues: C
     return marked.withColumn("stretch", F.sum("stretch").over(so_far))
 
 
+def as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """Give each row the ``event`` of its group that is latest at or before its ``at``; null if none is.
+
+    ``events`` has the keys, ``at`` and a non-null struct ``event``; of simultaneous ones the greatest
+    counts. Both sides are sorted into one timeline per group, so rows and events are never paired.
+    """
+    timeline = Window.partitionBy(*keys).orderBy(at, F.asc_nulls_last("event"))
+    latest = F.last("event", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    merged = rows.unionByName(events, allowMissingColumns=True).withColumn("latest", latest)
+    return merged.where("event IS NULL").selectExpr(*rows.columns, "latest AS event")
+
+
 def distinct_instants(rows: DataFrame, keys: Sequence[str], second: str, identity: str) -> DataFrame:
     """One row per group and distinct ``second``, linked to the instant before it.
 

@@ -46,7 +46,7 @@ def backfill(lake: Lake, warehouse: Warehouse, landings: DataFrame | None = None
         held = time_fact.read() if time_fact.exists() else records.limit(0)
 
     replace_core(warehouse, build_star(snapshots))
-    refresh_marts(warehouse, runs_span_dates=False)
+    refresh_marts(warehouse)
 
     counts = (
         records.select(*_RECORD)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from railclock.operators.delays import final_stops_from_core, routes_of_dimension, series_from_core
+from railclock.operators.delays import final_stops_from_core, names_its_stops, routes_of_dimension, series_from_core
 from railclock.operators.joins import union_all
 from railclock.operators.merge import outdated_rows, replace_groups
 from railclock.plans.core import load_dates, merge_loads
@@ -46,18 +46,14 @@ def _refresh(
         mart.replace(rows, dates, notes=notes)
 
 
-def refresh_marts(
-    warehouse: Warehouse, marts: Collection[str] = (STOP_SERIES, FINAL_STOPS), runs_span_dates: bool = True
-) -> None:
-    """Bring the named marts up to date from the stored core tables; the series comes first.
-
-    With ids from elsewhere, one run's rows may lie under several service dates. Pass
-    ``runs_span_dates=False`` where that cannot be, and whole dates are rebuilt without a search for them.
-    """
-    series = warehouse.marts(STOP_SERIES)
+def refresh_marts(warehouse: Warehouse, marts: Collection[str] = (STOP_SERIES, FINAL_STOPS)) -> None:
+    """Bring the named marts up to date from the stored core tables; the series comes first."""
+    time_fact, series = warehouse.core("time_fact"), warehouse.marts(STOP_SERIES)
+    # With ids from elsewhere one run may lie under several dates. Otherwise whole dates are rebuilt.
+    runs_span_dates = not names_its_stops(time_fact.read([]))
     if STOP_SERIES in marts:
         route_stops = warehouse.core("route_stop_dim").read().select("train_stop_id", "station_code", "stop_number")
-        _refresh(series, warehouse.core("time_fact"), route_stops, series_from_core, runs_span_dates)
+        _refresh(series, time_fact, route_stops, series_from_core, runs_span_dates)
     if FINAL_STOPS in marts:
         routes = routes_of_dimension(warehouse.core("train_dim").read())
         _refresh(warehouse.marts(FINAL_STOPS), series, routes, final_stops_from_core, runs_span_dates)

@@ -96,4 +96,4 @@ class Cycle:
         archive_consumed(self.lake, self.consumed_files())
 
     def _refresh_marts(self) -> None:
-        refresh_marts(self.warehouse, runs_span_dates=False)
+        refresh_marts(self.warehouse)

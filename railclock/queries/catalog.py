@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.queries import delays, geography, lake, quality, star, streams, warehouse
+from railclock.queries import delays, geography, lake, learning, quality, star, streams, warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions of ``spark`` and ``data_dir`` in the query modules."""
     return {
         name: function
-        for module in (lake, star, warehouse, delays, geography, quality, streams)
+        for module in (lake, star, warehouse, delays, geography, quality, learning, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -12,6 +12,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from railclock.session import overriding
 from railclock.sources.table import Load, Table
@@ -23,11 +24,14 @@ def file_stream(spark: SparkSession, max_bytes_per_batch: str | None = None) ->
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
+def parquet_stream(spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: str | None = None) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere below a folder."""
+    return file_stream(spark, max_bytes_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 class StreamJob(ABC):
     """A stream job whose progress and tables lie together in one folder, from which it resumes."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -52,7 +56,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as '5 minutes', or else until no input is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.prepare(*streams).writeStream.trigger(**trigger)
         # By default Spark would spend one task on looking up each small file of a batch.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism)}
         with overriding(self.spark, listing):

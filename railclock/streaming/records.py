@@ -95,12 +95,7 @@ class StopStateUpserter(StreamJob):
 
 
 class LiveBoard(StreamJob):
-    """Each train's latest status, next stop, delay and position.
-
-    This needs one row of state per train whatever the lateness, so Spark's state store holds it.
-    """
-
-    output_mode = "complete"
+    """Each train's latest status, next stop and delay, and its latest position, which may be older."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -115,26 +110,21 @@ class LiveBoard(StreamJob):
             next_stop("diff_min").alias("live_delay_minutes"),
         )
         fix = F.when(possible_position(), F.struct("collected_at", "lat", "lng"))
-        sightings = usable_records(snapshots).select("train_id", status.alias("status"), fix.alias("fix"))
-        return (
-            sightings.groupBy("train_id")
-            .agg(F.expr("max(status) AS status"), F.expr("max(fix) AS fix"))
-            .selectExpr(
-                "train_id",
-                "status.train_instance_date",
-                "status.collected_at",
-                "status.train_status",
-                "status.next_code",
-                "status.live_delay_minutes",
-                "fix.lat AS latitude",
-                "fix.lng AS longitude",
-                "fix.collected_at AS position_at",
-            )
-        )
+        return usable_records(snapshots).select("train_id", status.alias("status"), fix.alias("fix"))
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        # Even a replayed batch is written, because Spark saves its state only when the batch is read.
-        self.board.replace(batch)
+        latest = [F.max(name).alias(name) for name in ("status", "fix")]
+        self.board.replace(self.board.together_with(batch).groupBy("train_id").agg(*latest), load=load)
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        return self.board.read().selectExpr(
+            "train_id",
+            "status.train_instance_date",
+            "status.collected_at",
+            "status.train_status",
+            "status.next_code",
+            "status.live_delay_minutes",
+            "fix.lat AS latitude",
+            "fix.lng AS longitude",
+            "fix.collected_at AS position_at",
+        )

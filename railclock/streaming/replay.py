@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railclock.session import run_together
 from railclock.sources.folder import Folder
 from railclock.sources.scratch import workspace
-from railclock.streaming.job import StreamJob, file_stream
+from railclock.streaming.job import StreamJob, parquet_stream
 
 
 def with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
@@ -27,7 +27,7 @@ class Feed:
         spark = rows.sparkSession
         self._folder = Folder(spark, workspace(spark, "feed"))
         self._folder.make("landed")
-        self.stream = file_stream(spark).schema(rows.schema).parquet(f"{self._folder.path}/landed", recursiveFileLookup=True)
+        self.stream = parquet_stream(spark, f"{self._folder.path}/landed", rows.schema)
 
         numbered = with_delivery(rows, arrival, deliveries)
         parts = [numbered.where(F.col("delivery") == number).drop("delivery") for number in range(deliveries)]

@@ -25,8 +25,9 @@ def _without_zones(table: pa.Table) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
-    return [repr(exact), [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)], [value is None for value in row]]
+    """Order by the exact values first, so that noise in a double cannot change which rows are compared."""
+    exact = [float if isinstance(value, float) else value for value in row]
+    return [repr(exact), [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]]
 
 
 def _close(left, right) -> bool:
@@ -51,6 +52,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.select(*expected.columns).toArrow(), expected.toArrow())
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
-    """A DataFrame holds what the named statement gives over the same folder."""
-    assert_same_table(actual.toArrow(), run_sql(statement(name), data_dir))
+def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> int:
+    """A DataFrame holds what the named statement gives over the same folder. Returns the number of rows."""
+    expected = run_sql(statement(name), data_dir)
+    assert_same_table(actual.toArrow(), expected)
+    return expected.num_rows
