@@ -18,7 +18,9 @@ def accuracy_by_horizon(
     """The error of estimates against the real arrivals in ``series``, by how many minutes they look ahead."""
     pending = usable_entries(snapshots).where(~is_reached())
     forecasts = parse_stop_times(pending.select(*STOP, "collected_at", "entry_position", "arrival_eta")).distinct()
-    arrivals = series.where("arrival_eta IS NOT NULL").selectExpr(*STOP, "arrival_eta AS arrived_at", "collected_at AS seen_at")
+    arrivals = series.where("arrival_eta IS NOT NULL").selectExpr(
+        *STOP, "arrival_eta AS arrived_at", "collected_at AS seen_at"
+    )
     ahead = seconds_between("collected_at", "arrival_eta")
     horizon = F.coalesce(*(F.when(ahead >= minutes * 60, minutes) for minutes in sorted(horizons, reverse=True)))
     return (

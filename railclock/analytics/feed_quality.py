@@ -13,7 +13,7 @@ from railclock.functions.times import (
     collection_time,
     seconds_between,
     service_date,
-    stop_time,
+    stop_time_sql,
     utc_date,
     utc_second_of_day,
 )
@@ -26,15 +26,16 @@ COLLECTION_INTERVAL_SECONDS = 300
 
 
 def _problem_rules() -> dict[str, Column]:
-    codes = F.array_compact("times.code")
-    stop_times = F.concat(*(f"times.{event}.{kind}" for event in ("arrival", "departure") for kind in ("estimated", "scheduled")))
+    codes = "array_compact(times.code)"
+    stop_times = [f"times.{event}.{kind}" for event in ("arrival", "departure") for kind in ("estimated", "scheduled")]
+    is_junk = f"text -> text IS NOT NULL AND {stop_time_sql('text')} IS NULL"
     return {
-        "bad_stamp": collection_time("collected_at").isNull(),
-        "bad_date": service_date("instance").isNull(),
+        "bad_stamp": F.isnull(collection_time("collected_at")),
+        "bad_date": F.isnull(service_date("instance")),
         "no_stops": F.coalesce(entry_count(), F.lit(0)) == 0,
-        "null_code": F.array_size(codes) < entry_count(),
-        "repeated_code": F.array_size(F.array_distinct(codes)) < F.array_size(codes),
-        "bad_time": F.exists(stop_times, lambda text: text.isNotNull() & stop_time(text).isNull()),
+        "null_code": F.expr("exists(times.code, code -> code IS NULL)"),
+        "repeated_code": F.expr(f"array_size(array_distinct({codes})) < array_size({codes})"),
+        "bad_time": F.expr(f"exists(concat({', '.join(stop_times)}), {is_junk})"),
         "bad_position": F.expr("(lat IS NULL) != (lng IS NULL)") | ~possible_position(),
     }
 
@@ -47,7 +48,8 @@ def snapshot_problems(snapshots: DataFrame) -> DataFrame:
         .groupBy("train_id", "collected_at", "landed_at", *rules)
         .agg(F.expr("count(*) AS n_copies"), F.expr("count(*) > 1 AS copied"))
     )
-    verdicts = records.unpivot(["train_id", "collected_at", "n_copies", "landed_at"], [*rules, "copied"], "problem", "found")
+    kept = ["train_id", "collected_at", "n_copies", "landed_at"]
+    verdicts = records.unpivot(kept, [*rules, "copied"], "problem", "found")
     return verdicts.where("found").select("train_id", "collected_at", "problem", "n_copies", "landed_at")
 
 
@@ -80,6 +82,12 @@ def collection_health(snapshots: DataFrame, late_seconds: int = COLLECTION_INTER
     )
 
 
+def lateness_bound_seconds(snapshots: DataFrame) -> int:
+    """A watermark delay under which none of these records is late, if they arrive in the order they landed."""
+    lags = parse_records(snapshots).select(seconds_between("collected_at", "landed_at").alias("lag"))
+    return lags.selectExpr(f"coalesce(max(lag) - min(lag), 0) + {COLLECTION_INTERVAL_SECONDS}").first()[0]
+
+
 def _declared_paths(declared: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
     for field in declared:
         yield prefix + field.name, declared_json_type(field.dataType)
@@ -110,5 +118,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
         F.expr("min(modified_at) AS first_modified_at"),
     )
     declared = F.create_map(*(F.lit(text) for pair in _declared_paths(LAKE_RECORD) for text in pair))
-    verdict = "CASE WHEN declared IS NULL THEN 'unknown' WHEN json_type IN ('null', declared) THEN 'ok' ELSE 'mistyped' END"
-    return seen.withColumn("declared", F.try_element_at(declared, "field_path")).selectExpr(*seen.columns, f"{verdict} AS verdict")
+    verdict = """CASE
+        WHEN declared IS NULL THEN 'unknown'
+        WHEN json_type IN ('null', declared) THEN 'ok'
+        ELSE 'mistyped'
+    END AS verdict"""
+    return seen.withColumn("declared", F.try_element_at(declared, "field_path")).selectExpr(*seen.columns, verdict)

@@ -36,7 +36,12 @@ def legs(series: DataFrame) -> DataFrame:
     return (
         series.withColumn("before", F.lag(F.struct("station_code", "stop_number", "delay_minutes")).over(along_run))
         .where("before.stop_number = stop_number - 1")
-        .selectExpr(*RUN, "before.station_code AS from_code", "station_code AS to_code", "delay_minutes - before.delay_minutes AS gain")
+        .selectExpr(
+            *RUN,
+            "before.station_code AS from_code",
+            "station_code AS to_code",
+            "delay_minutes - before.delay_minutes AS gain",
+        )
         .where("gain IS NOT NULL")
     )
 
@@ -112,9 +117,10 @@ def completion_status(snapshots: DataFrame) -> DataFrame:
 
 def run_patterns(stops: DataFrame) -> DataFrame:
     """Each run's station ``codes`` in stop order, and its first departure in seconds after midnight."""
+    midnight = f"{SECONDS_PER_DAY}L * unix_date(train_instance_date)"
     return stops.groupBy(*RUN).agg(
         F.expr("sort_array(collect_list(struct(stop_number, station_code))).station_code AS codes"),
-        F.expr(f"unix_seconds(min(departure_scheduled)) - {SECONDS_PER_DAY}L * unix_date(train_instance_date) AS start_seconds"),
+        F.expr(f"unix_seconds(min(departure_scheduled)) - {midnight} AS start_seconds"),
     )
 
 

@@ -32,7 +32,9 @@ class Link(NamedTuple):
 
 KEY_MEANINGS = (
     KeyMeaning("time_fact", "train_instance_id", ("train_id", "train_instance_date")),
-    KeyMeaning("time_fact", "train_stop_record_id", ("train_instance_id", "train_stop_id", "collected_at", "arrival_scheduled")),
+    KeyMeaning(
+        "time_fact", "train_stop_record_id", ("train_instance_id", "train_stop_id", "collected_at", "arrival_scheduled")
+    ),
     KeyMeaning("route_stop_dim", "train_stop_id", ("train_id", "stop_number", "station_code")),
 )
 
@@ -46,7 +48,8 @@ LINKS = (
 
 
 def _ambiguous_values(rows: DataFrame, check: KeyMeaning) -> DataFrame:
-    meanings = rows.select(check.key, *check.meaning).distinct().groupBy(check.key).agg(F.expr("count(*) AS n_meanings"))
+    pairs = rows.select(check.key, *check.meaning).distinct()
+    meanings = pairs.groupBy(check.key).agg(F.expr("count(*) AS n_meanings"))
     # Findings are rare, so their details are gathered in a second pass over the few rows concerned.
     return (
         lookup(rows, meanings.where("n_meanings > 1"), [check.key], "inner")
@@ -66,7 +69,8 @@ def surrogate_key_audit(loads: Mapping[str, DataFrame]) -> DataFrame:
 
 def _orphans(loads: Mapping[str, DataFrame], link: Link) -> DataFrame:
     used = loads[link.table].groupBy(F.expr(f"{link.value} AS value"), "load_date").agg(F.expr("count(*) AS n"))
-    known = loads[link.target_table].groupBy(F.expr(f"{link.target_value} AS value")).agg(F.expr("min(load_date) AS since"))
+    targets = loads[link.target_table].selectExpr(f"{link.target_value} AS value", "load_date")
+    known = targets.groupBy("value").agg(F.expr("min(load_date) AS since"))
     orphan = "value IS NOT NULL AND (since IS NULL OR since > load_date)"
     return (
         used.join(known, "value", "left")

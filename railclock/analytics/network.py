@@ -38,7 +38,8 @@ def components(stops: DataFrame) -> DataFrame:
     members = _calls(stops).join(labels, "node", "left")
     members = members.selectExpr("node AS station_code", "coalesce(component, node) AS component_code")
     others = labels.groupBy(F.expr("component AS component_code")).agg(F.expr("count(*) AS n_others"))
-    return lookup(members, others, ["component_code"]).selectExpr(*members.columns, "1 + coalesce(n_others, 0) AS n_stations")
+    sized = lookup(members, others, ["component_code"])
+    return sized.selectExpr(*members.columns, "1 + coalesce(n_others, 0) AS n_stations")
 
 
 def _lines(stops: DataFrame) -> DataFrame:
@@ -54,7 +55,9 @@ def _lines(stops: DataFrame) -> DataFrame:
     timed = lookup(steps, fastest, ["source", "target"])
     pieces = number_stretches(timed, ["pattern"], "line_hops", continues=F.expr("seconds IS NOT NULL"))
     elapsed = F.sum(F.expr("coalesce(seconds, 0)")).over(Window.partitionBy("pattern").orderBy("line_hops"))
-    return pieces.withColumn("line_cost", elapsed).selectExpr("struct(pattern, stretch) AS line", "target AS node", "line_cost", "line_hops")
+    return pieces.withColumn("line_cost", elapsed).selectExpr(
+        "struct(pattern, stretch) AS line", "target AS node", "line_cost", "line_hops"
+    )
 
 
 def fastest_ride_times(stops: DataFrame) -> DataFrame:

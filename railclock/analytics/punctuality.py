@@ -143,4 +143,5 @@ def late_streaks(final_stops: DataFrame, min_runs: int = 3) -> DataFrame:
 def sample_runs_by_route(final_stops: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable share of every route's runs. The weights add up to the number of runs."""
     drawn = sample_strata(final_stops.select(*RUN, *ROUTE, "delay_minutes"), ROUTE, RUN, one_in, seed)
-    return drawn.selectExpr(*RUN, *ROUTE, "delay_minutes", "stratum_size AS stratum_runs", "stratum_size / n_drawn AS weight")
+    weight = "stratum_size / n_drawn AS weight"
+    return drawn.selectExpr(*RUN, *ROUTE, "delay_minutes", "stratum_size AS stratum_runs", weight)

@@ -29,11 +29,12 @@ def daily_delay_sketches(snapshots: DataFrame) -> DataFrame:
 
 def delay_quantiles(sketches: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Each station's exact count and estimated percentiles over any selection of daily sketches."""
-    merged = sketches.groupBy("station_code").agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    merge = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    merged = sketches.groupBy("station_code").agg(merge.alias("sketch"))
     return merged.select(
         "station_code",
         F.kll_sketch_get_n_bigint("sketch").alias("n_values"),
-        *(F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}") for percent in percents),
+        *(F.kll_sketch_get_quantile_bigint("sketch", F.lit(n / 100)).alias(f"p{n}") for n in percents),
     )
 
 
@@ -47,7 +48,9 @@ def load_id_sketches(staged_time_fact: DataFrame) -> DataFrame:
 
 def distinct_id_estimates(sketches: DataFrame) -> DataFrame:
     """The estimates of each load, and under a null ``load_date`` those of all loads together."""
-    overall = sketches.selectExpr("sum(n_rows) AS n_rows", *(f"hll_union_agg({name}) AS {name}" for name in _COUNTED_IDS))
+    unions = [f"hll_union_agg({name}) AS {name}" for name in _COUNTED_IDS]
+    estimates = [f"hll_sketch_estimate({name}) AS approx_{name}" for name in _COUNTED_IDS]
+    overall = sketches.selectExpr("sum(n_rows) AS n_rows", *unions)
     return sketches.unionByName(overall, allowMissingColumns=True).selectExpr(
-        "load_date", "coalesce(n_rows, 0) AS n_rows", *(f"hll_sketch_estimate({name}) AS approx_{name}" for name in _COUNTED_IDS)
+        "load_date", "coalesce(n_rows, 0) AS n_rows", *estimates
     )

@@ -29,7 +29,10 @@ def delay_statistics(series: DataFrame) -> DataFrame:
     )
     station = Window.partitionBy("station_code")
     cumulative = histogram.withColumns(
-        {"at_or_below": F.sum("known").over(station.orderBy("delay_minutes")), "all_known": F.sum("known").over(station)}
+        {
+            "at_or_below": F.sum("known").over(station.orderBy("delay_minutes")),
+            "all_known": F.sum("known").over(station),
+        }
     )
 
     def percentile(percent: int) -> Column:
@@ -95,7 +98,10 @@ def headways(series: DataFrame) -> DataFrame:
     gaps = (
         lookup(arrivals, distinct_instants(arrivals, timeline, "second", "run"), [*timeline, "second"])
         .groupBy("station_code", "run")
-        .agg(F.expr(f"max({gap}) FILTER (WHERE is_real) AS gap"), F.expr(f"max({gap}) FILTER (WHERE NOT is_real) AS planned"))
+        .agg(
+            F.expr(f"max({gap}) FILTER (WHERE is_real) AS gap"),
+            F.expr(f"max({gap}) FILTER (WHERE NOT is_real) AS planned"),
+        )
     )
     return gaps.groupBy("station_code", "run.train_instance_date").agg(
         F.expr("count(*) AS n_arrivals"),
@@ -117,10 +123,16 @@ def missed_connections(series: DataFrame, change_minutes: int = 5, max_wait_minu
     scopes = "explode(array(NULL, train_id)) AS only_train"
     keys = ["station_code", "only_train"]
     arrivals = series.where("arrival_scheduled IS NOT NULL AND arrival_eta IS NOT NULL").selectExpr(
-        *STOP, scopes, f"unix_seconds(arrival_scheduled) + {change} AS start", f"unix_seconds(arrival_eta) + {change} AS bound"
+        *STOP,
+        scopes,
+        f"unix_seconds(arrival_scheduled) + {change} AS start",
+        f"unix_seconds(arrival_eta) + {change} AS bound",
     )
     departures = series.where("departure_scheduled IS NOT NULL AND departure_estimated IS NOT NULL").selectExpr(
-        "station_code", scopes, "unix_seconds(departure_scheduled) AS second", "unix_seconds(departure_estimated) AS value"
+        "station_code",
+        scopes,
+        "unix_seconds(departure_scheduled) AS second",
+        "unix_seconds(departure_estimated) AS value",
     )
     counts = count_in_range(arrivals, departures, keys, length=max_wait_minutes * 60 - change)
     per_arrival = (

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,14 @@ from railclock.plans.warehouse import Warehouse
 from railclock.plans.weekly import STAGES, Cycle
 from railclock.queries.catalog import all_queries
 from railclock.session import build_session
-from railclock.sources.datasets import staged_loads
+from railclock.sources.datasets import SCHEMAS, staged_loads
 from railclock.sources.lake import ARCHIVE, LANDING, Lake
 from railclock.streaming.forecast_positions import ForecastPositions
 from railclock.streaming.job import parquet_stream
 from railclock.streaming.lake_ingest import LakeIngest
 from railclock.streaming.marts import DelayMarts
 from railclock.streaming.monitors import DelayAlerts, OriginDelayWindows, TrackingSessions
-from railclock.streaming.records import LiveBoard, RecordDeduplicator, StopStateUpserter
+from railclock.streaming.records import LiveBoard, RecordDeduplicator, StopStateUpserter, WatermarkDeduplicator
 
 Args = argparse.Namespace
 
@@ -122,8 +123,13 @@ def _ingest(spark: SparkSession, args: Args) -> None:
 
 def _stream(spark: SparkSession, args: Args) -> None:
     """Run a stream job over folders in which Parquet files arrive."""
-    streams = [parquet_stream(spark, folder, spark.read.parquet(folder, recursiveFileLookup=True).schema, args.batch_size) for folder in args.sources]
-    STREAM_JOBS[args.job](spark, args.state).start(*streams, every=args.every).awaitTermination()
+    job = STREAM_JOBS[args.job]
+    if job is RecordDeduplicator and args.max_lateness:
+        job = partial(WatermarkDeduplicator, max_lateness=args.max_lateness)
+    datasets = ["staged_time_fact", "staged_position_fact"] if job is ForecastPositions else ["train_snapshots"]
+    sources = zip(args.sources, datasets, strict=True)
+    streams = [parquet_stream(spark, folder, SCHEMAS[name], args.batch_size) for folder, name in sources]
+    job(spark, args.state).start(*streams, every=args.every).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -155,7 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
     archive.add_argument("--prefix", default=LANDING, help="start of the paths to move")
     archive.add_argument("--to", default=ARCHIVE, help="folder to move them to")
     refresh = command("refresh", _refresh, lake, warehouse, late)
-    refresh.add_argument("--cycle", type=date.fromisoformat, default=datetime.now(UTC).date(), help="its date; today in UTC")
+    today = datetime.now(UTC).date()
+    refresh.add_argument("--cycle", type=date.fromisoformat, default=today, help="its date; by default today in UTC")
     refresh.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES))
     core = command("core", _core, warehouse, late, report)
     core.add_argument("loads", help="folder of the staged_<table>.parquet datasets")
@@ -171,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = command("stream", _stream, stream)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("sources", nargs="+", help="folder of snapshots; for forecast-positions those of both facts")
+    streaming.add_argument("--max-lateness", help="for dedupe: drop records later than this, such as '2 hours'")
     return parser
 
 

@@ -32,9 +32,9 @@ def with_document(rows: DataFrame, text: str, shape: str) -> DataFrame:
     """
     set_default(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value. Following the text with its checksum forces it to read on.
-    checksum = F.crc32(F.col(text).cast("binary"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    complete = F.try_variant_get("document", "$[1]", "bigint") == checksum
+    checksum = f"crc32(binary({text}))"
+    wrapped = F.expr(f"try_parse_json(concat('[', {text}, ',', string({checksum}), ']'))")
+    complete = F.expr(f"try_variant_get(document, '$[1]', 'bigint') = {checksum}")
     return rows.withColumn("document", wrapped).withColumn(
         "document", F.when(complete, F.try_variant_get("document", "$[0]", shape))
     )
@@ -53,7 +53,7 @@ def declared_json_type(declared: DataType) -> str:
 
 
 def variant_shape(declared: DataType) -> DataType:
-    """The declared nesting with a variant at every leaf: what ``strictly_typed`` takes."""
+    """The declared nesting with a variant at every leaf: what ``strictly_typed_sql`` takes."""
     if isinstance(declared, ArrayType):
         return ArrayType(variant_shape(declared.elementType))
     if isinstance(declared, StructType):
@@ -64,15 +64,17 @@ def variant_shape(declared: DataType) -> DataType:
     return VariantType()
 
 
-def strictly_typed(value: Column, declared: DataType, renames: Mapping[str, str]) -> Column:
-    """Give each leaf of a ``variant_shape`` value its declared type, or null if it has another."""
+def strictly_typed_sql(value: str, declared: DataType, renames: Mapping[str, str]) -> str:
+    """SQL that gives each leaf of a ``variant_shape`` value its declared type, or null if it has another."""
     if isinstance(declared, ArrayType):
-        return F.transform(value, lambda element: strictly_typed(element, declared.elementType, renames))
+        return f"transform({value}, element -> {strictly_typed_sql('element', declared.elementType, renames)})"
     if isinstance(declared, StructType):
-        fields = [
-            strictly_typed(value[field.name], field.dataType, renames).alias(renames.get(field.name, field.name))
+        fields = {
+            renames.get(field.name, field.name): strictly_typed_sql(f"{value}.`{field.name}`", field.dataType, renames)
             for field in declared
-        ]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    fits = json_type(value) == declared_json_type(declared)
-    return F.when(fits, F.try_variant_get(value, "$", declared.simpleString()))
+        }
+        return f"if({value} IS NULL, NULL, struct({', '.join(f'{sql} AS `{name}`' for name, sql in fields.items())}))"
+    # Numbers come in several variant types. Of the other types, only these two could be cast to one.
+    wanted = declared.simpleString().upper()
+    fits = "NOT IN ('STRING', 'BOOLEAN')" if isinstance(declared, NumericType) else f"= '{wanted}'"
+    return f"if(schema_of_variant({value}) {fits}, try_cast({value} AS {wanted}), NULL)"

@@ -15,23 +15,23 @@ _COLLECTION_STAMP = _DAY + r"_\d\d_\d\d\z"
 _STOP_TIME = _DAY + r"T\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def collection_time(column: str) -> Column:
+def collection_time(text: Column | str) -> Column:
     """The UTC minute named by a collector's stamp, ``yyyy-MM-dd_HH_mm``."""
-    text = F.col(column)
     instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd_HH_mmX"))
-    return F.when(text.rlike(_COLLECTION_STAMP), instant)
+    return F.when(F.rlike(text, F.lit(_COLLECTION_STAMP)), instant)
 
 
-def service_date(column: str) -> Column:
+def service_date(text: Column | str) -> Column:
     """The day named by ``yyyy-MM-dd``."""
-    text = F.col(column)
-    return F.when(text.rlike(_SERVICE_DATE), text.try_cast("date"))
+    return F.when(F.rlike(text, F.lit(_SERVICE_DATE)), F.try_to_date(text))
 
 
-def stop_time(column: Column | str) -> Column:
-    """The instant named by ``yyyy-MM-ddTHH:mm:ss`` plus ``Z`` or an offset."""
-    text = F.col(column) if isinstance(column, str) else column
-    return F.when(text.rlike(_STOP_TIME), text.try_cast("timestamp"))
+def stop_time_sql(text: str) -> str:
+    """SQL for the instant that the expression ``text`` names as ``yyyy-MM-ddTHH:mm:ss`` plus ``Z`` or an offset."""
+    # Looking up the zone is most of the cost of a cast, and a time in UTC can do without.
+    in_utc = f"timestamp_seconds(to_unix_timestamp(try_cast(substr({text}, 1, 19) AS timestamp_ntz)))"
+    instant = f"if(endswith({text}, 'Z'), {in_utc}, try_cast({text} AS timestamp_ltz))"
+    return f"if({text} RLIKE r'{_STOP_TIME}', {instant}, NULL)"
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -39,6 +39,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(1_000_000))
 
 
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """``seconds_between`` in minutes, with fractions."""
+    return seconds_between(start, end) / 60
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

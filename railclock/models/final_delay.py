@@ -46,7 +46,9 @@ def examples(arrivals: DataFrame) -> DataFrame:
 
 def _unadjusted(rows: DataFrame) -> DataFrame:
     band = " + ".join(f"int(delay_minutes >= {edge})" for edge in _BAND_EDGES)
-    return rows.selectExpr("*", "n_stops - stop_number AS stops_left", f"{band} AS delay_band", "delay_minutes AS predicted_minutes")
+    return rows.selectExpr(
+        "*", "n_stops - stop_number AS stops_left", f"{band} AS delay_band", "delay_minutes AS predicted_minutes"
+    )
 
 
 def _adjusted(rows: DataFrame, effect: Effect, values: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railclock.operators.delays import series_of_stops
 from railclock.operators.records import usable_entries
 from railclock.operators.stops import number_stop_states, stop_states
-from railclock.schemas import RUN
+from railclock.schemas import RUN, STOP
 from railclock.sources.scratch import materialize
 
 
@@ -23,6 +23,6 @@ def labelled_arrivals(snapshots: DataFrame, test_days: int = 7) -> DataFrame:
         "final_delay_minutes": F.max_by("delay_minutes", "stop_number").over(run),
     }
     arrivals = series_of_stops(stops, keep=["n_stops"]).withColumns(outcome)
-    arrivals = materialize(arrivals.select(*RUN, "station_code", "stop_number", "delay_minutes", "n_stops", *outcome), "arrivals")
+    arrivals = materialize(arrivals.select(*STOP, "stop_number", "delay_minutes", "n_stops", *outcome), "arrivals")
     last_day = arrivals.selectExpr("max(train_instance_date)").first()[0]
     return arrivals.withColumn("is_test", F.datediff(F.lit(last_day), "train_instance_date") < test_days)

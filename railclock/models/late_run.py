@@ -43,7 +43,8 @@ def holdout_predictions(arrivals: DataFrame) -> DataFrame:
     ``base_rate`` is the share of late training runs. It stands in for the model if they are all alike.
     """
     runs = examples(arrivals)
-    base_rate, mean_delay = runs.where("NOT is_test").selectExpr("coalesce(avg(label), 0.5D)", "avg(capped_delay)").first()
+    training = runs.where("NOT is_test")
+    base_rate, mean_delay = training.selectExpr("coalesce(avg(label), 0.5D)", "avg(capped_delay)").first()
     if mean_delay is None or base_rate in (0, 1):
         scored = runs.withColumn("late_probability", F.lit(base_rate))
     else:
@@ -51,7 +52,9 @@ def holdout_predictions(arrivals: DataFrame) -> DataFrame:
         runs = runs.withColumn("features", array_to_vector(features))
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(runs.where("NOT is_test"))
         scored = model.transform(runs).withColumn("late_probability", vector_to_array("probability")[1])
-    return scored.where("is_test").selectExpr(*RUN, "label = 1 AS is_late", "late_probability", f"{base_rate}D AS base_rate")
+    return scored.where("is_test").selectExpr(
+        *RUN, "label = 1 AS is_late", "late_probability", f"{base_rate}D AS base_rate"
+    )
 
 
 def quality(predictions: DataFrame) -> Row:

@@ -1,6 +1,6 @@
 """Group stations by how their delays behave."""
 
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -11,16 +11,23 @@ from railclock.sources.scratch import materialize
 
 FEATURES = ["mean_delay", "p90_delay", "mean_delay_diff", "delayed_share"]
 
+_MAX_ATTEMPTS = 20
+
 
 def _standardised(stations: DataFrame) -> DataFrame:
-    moments = stations.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scores = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
+    spreads = [f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in FEATURES]
+    moments = zip(FEATURES, stations.selectExpr(*spreads).first())
+    scores = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in moments]
     return stations.withColumn("scores", F.array(*scores))
 
 
 def _best_grouping(points: DataFrame, kinds: int, starts: int) -> KMeansModel:
-    """The tightest of several converged k-means runs. One that leaves a group empty does not count."""
-    models = (KMeans(k=kinds, seed=seed, maxIter=300, tol=1e-6).fit(points) for seed in count())
+    """The tightest of several converged k-means runs. One that leaves a group empty does not count.
+
+    Each attempt searches one step longer for its first centres, which finds rare kinds among many alike.
+    """
+    attempts = (KMeans(k=kinds, seed=n, initSteps=2 + n, maxIter=300, tol=1e-6) for n in range(_MAX_ATTEMPTS))
+    models = (attempt.fit(points) for attempt in attempts)
     complete = (model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == kinds)
     return min(islice(complete, starts), key=lambda model: model.summary.trainingCost)
 

@@ -21,7 +21,8 @@ SEGMENT = ["from_code", "to_code"]
 
 def fixes_on_legs(snapshots: DataFrame, series: DataFrame) -> DataFrame:
     """The fixes taken between a departure and the next stop's arrival, with their ``progress`` from 0 to 1."""
-    following = F.lead(F.struct("stop_number", "station_code", "arrival_eta")).over(Window.partitionBy(*RUN).orderBy("stop_number"))
+    along_run = Window.partitionBy(*RUN).orderBy("stop_number")
+    following = F.lead(F.struct("stop_number", "station_code", "arrival_eta")).over(along_run)
     leg = """struct(
         stop_number, station_code AS from_code, following.station_code AS to_code,
         departure_estimated AS left_at, following.arrival_eta AS arrived_at
@@ -46,7 +47,8 @@ def track_paths(placed_fixes: DataFrame, fixes_per_point: int = 5, max_points: i
     All fixes are used. The more a segment has, the more points it gets, up to ``max_points``.
     """
     placed = materialize(placed_fixes, "placed-fixes")
-    detail = placed.groupBy(*SEGMENT).agg(F.expr(f"least(greatest(count(*) div {fixes_per_point}, 2), {max_points}) AS n_points"))
+    n_points = f"least(greatest(count(*) div {fixes_per_point}, 2), {max_points}) AS n_points"
+    detail = placed.groupBy(*SEGMENT).agg(F.expr(n_points))
     points = (
         lookup(placed, detail, SEGMENT)
         .groupBy(*SEGMENT, F.expr("least(floor(progress * n_points), n_points - 1) AS slot"))

@@ -14,7 +14,7 @@ from railclock.analytics.movement import with_steps
 from railclock.functions.geo import possible_speed
 from railclock.operators.joins import lookup
 from railclock.operators.records import fixes
-from railclock.schemas import RUN
+from railclock.schemas import RUN, STOP
 from railclock.sources.scratch import materialize
 
 
@@ -46,7 +46,9 @@ _QUARTILE_DISTANCE = 1.349
 def run_readings(snapshots: DataFrame, series: DataFrame) -> DataFrame:
     """One row per run, ``signal`` and, for the delay signals, ``station_code``, with the ``observed`` value."""
     gain = "(delay_minutes - previous_delay_minutes)"
-    at_stops = series.selectExpr(*RUN, "station_code", "delay_minutes AS delay", f"(abs{gain} + {gain}) / 2 AS time_lost", f"(abs{gain} - {gain}) / 2 AS time_won")
+    at_stops = series.selectExpr(
+        *STOP, "delay_minutes AS delay", f"if({gain} < 0, 0, {gain}) AS time_lost", f"time_lost - {gain} AS time_won"
+    )
     underway = (
         with_steps(fixes(snapshots, "speed"))
         .groupBy(*RUN)
@@ -56,7 +58,7 @@ def run_readings(snapshots: DataFrame, series: DataFrame) -> DataFrame:
         )
     )
     readings = at_stops.unionByName(underway, allowMissingColumns=True)
-    return readings.unpivot([*RUN, "station_code"], list(SIGNALS), "signal", "observed").dropna(subset="observed")
+    return readings.unpivot(STOP, list(SIGNALS), "signal", "observed").dropna(subset="observed")
 
 
 def _of_signal(field: str) -> Column:
@@ -96,5 +98,6 @@ def score_runs(readings: DataFrame, threshold: float = 5.0, min_runs: int = 5) -
         compared.groupBy(*RUN)
         .agg(F.max(finding).alias("worst"))
         .select(*RUN, "worst.*")
-        .selectExpr("* EXCEPT (cause)", f"score >= {threshold} AS is_unusual", "if(is_unusual, cause, NULL) AS likely_cause")
+        .withColumn("is_unusual", F.col("score") >= threshold)
+        .selectExpr("* EXCEPT (cause)", "if(is_unusual, cause, NULL) AS likely_cause")
     )

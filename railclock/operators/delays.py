@@ -1,21 +1,18 @@
-"""The two delay products: the delay at every reached stop, and each run's last reached stop.
-
-Both can be had straight from snapshots or from the core tables of the warehouse.
-"""
+"""The two delay products, straight from snapshots: the delay at every reached stop, and each run's last one."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from railclock.functions.times import seconds_between
+from railclock.functions.times import minutes_between
 from railclock.operators.merge import greatest_per_key
 from railclock.operators.records import CALL_TIMES, records_with_stops, usable_entries
 from railclock.operators.stops import number_stop_states, stop_states
-from railclock.schemas import REACHED, ROUTE, RUN, STOP
+from railclock.schemas import ROUTE, RUN, STOP
 
-_FINAL_STOP = ["station_code", "stop_number", *CALL_TIMES, "delay_minutes"]
-_ROUTE_NAMES = dict(zip(["from_loc", "to_loc"], ROUTE))
+FINAL_STOP = ["station_code", "stop_number", *CALL_TIMES, "delay_minutes"]
+ROUTE_NAMES = dict(zip(["from_loc", "to_loc"], ROUTE))
 
 
 def with_delays(arrivals: DataFrame, along_run: WindowSpec, bridge_unknown: bool = False) -> DataFrame:
@@ -30,7 +27,7 @@ def with_delays(arrivals: DataFrame, along_run: WindowSpec, bridge_unknown: bool
     else:
         previous = F.lag("delay_minutes").over(along_run)
     return (
-        arrivals.withColumn("delay_minutes", seconds_between("arrival_scheduled", "arrival_eta") / 60)
+        arrivals.withColumn("delay_minutes", minutes_between("arrival_scheduled", "arrival_eta"))
         .withColumn("previous_delay_minutes", previous)
         .selectExpr("*", "delay_minutes - coalesce(previous_delay_minutes, 0) AS delay_diff_minutes")
     )
@@ -51,13 +48,13 @@ def stop_delay_series(snapshots: DataFrame, bridge_unknown: bool = False) -> Dat
 
 def current_routes(snapshots: DataFrame) -> DataFrame:
     """Each train's origin and destination in its latest record with stops, and that record's time."""
-    seen = records_with_stops(snapshots).withColumnsRenamed(_ROUTE_NAMES).groupBy("train_id", *ROUTE)
+    seen = records_with_stops(snapshots).withColumnsRenamed(ROUTE_NAMES).groupBy("train_id", *ROUTE)
     return greatest_per_key(seen.agg(F.expr("max(collected_at) AS seen_at")), ["train_id"], prefer=["seen_at"])
 
 
 def last_arrivals(series: DataFrame) -> DataFrame:
     """Each run's series row with the greatest stop number, even if its delay is unknown."""
-    return greatest_per_key(series.selectExpr(*RUN, *_FINAL_STOP), RUN, prefer=["stop_number"])
+    return greatest_per_key(series.selectExpr(*RUN, *FINAL_STOP), RUN, prefer=["stop_number"])
 
 
 def with_routes(runs: DataFrame, routes: DataFrame) -> DataFrame:
@@ -68,53 +65,3 @@ def with_routes(runs: DataFrame, routes: DataFrame) -> DataFrame:
 def final_stop_per_run(snapshots: DataFrame) -> DataFrame:
     """One row per run: the last stop it has reached, its delay there and its train's current route."""
     return with_routes(last_arrivals(stop_delay_series(snapshots)), current_routes(snapshots))
-
-
-def routes_of_dimension(train_dim: DataFrame) -> DataFrame:
-    """A train dimension that has one row per train, under the column names of the marts."""
-    return train_dim.withColumnsRenamed(_ROUTE_NAMES).selectExpr("train_id", *ROUTE)
-
-
-def names_its_stops(time_fact: DataFrame) -> bool:
-    """Whether a time fact was staged by this package, and so has station codes and list positions."""
-    return {"station_code", "entry_position"} <= set(time_fact.columns)
-
-
-def series_from_core(time_fact: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """The delay series of a core time fact: one row per ``train_instance_id`` and ``train_stop_id``."""
-    key = ["train_instance_id", "train_stop_id"]
-    order = ["arrival_scheduled", "collected_at", "train_stop_record_id"]
-    if names_its_stops(time_fact):
-        # As in ``stop_delay_series``: no code means no stop, and list position tells two visits apart.
-        time_fact = time_fact.where("station_code IS NOT NULL")
-        order.append("entry_position")
-    others = [*RUN, "arrival_eta", "departure_estimated", "departure_scheduled"]
-    arrivals = (
-        time_fact.where(f"eta = '{REACHED}'")
-        .groupBy(*key)
-        .agg(F.expr(f"min(struct({', '.join(order + others)})) AS earliest"))
-        .join(route_stops.selectExpr("train_stop_id", "station_code", "stop_number"), "train_stop_id", "left")
-        .selectExpr(
-            "earliest.train_stop_record_id",
-            "earliest.train_id",
-            "train_instance_id",
-            "earliest.arrival_eta",
-            "earliest.departure_estimated",
-            "earliest.departure_scheduled",
-            "earliest.train_instance_date",
-            "earliest.arrival_scheduled",
-            "train_stop_id",
-            "station_code",
-            "stop_number",
-            "earliest.collected_at",
-        )
-    )
-    return with_delays(arrivals, Window.partitionBy("train_instance_id").orderBy("stop_number", "train_stop_id"))
-
-
-def final_stops_from_core(series: DataFrame, routes: DataFrame) -> DataFrame:
-    """One row per ``train_instance_id`` of ``series_from_core``: its last reached stop and its route."""
-    # The complement turns "least id" into "greatest", so one comparison settles all three criteria.
-    ranked = series.selectExpr("train_instance_id", *RUN, *_FINAL_STOP, "~train_stop_id AS tie_break")
-    last = greatest_per_key(ranked, ["train_instance_id"], prefer=["stop_number", "arrival_eta", "tie_break"])
-    return with_routes(last.drop("tie_break"), routes)

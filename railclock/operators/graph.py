@@ -19,7 +19,10 @@ def find_roots(forest: DataFrame) -> DataFrame:
     Every pass doubles the distance covered, so a chain of a million nodes takes twenty.
     """
     state = forest.selectExpr(
-        "* EXCEPT (parent)", "coalesce(parent, node) AS root", "if(parent IS NULL, 0L, 1L) AS depth", "parent IS NULL AS done"
+        "* EXCEPT (parent)",
+        "coalesce(parent, node) AS root",
+        "if(parent IS NULL, 0L, 1L) AS depth",
+        "parent IS NULL AS done",
     )
     state = materialize(state, "roots")
     while not state.where("NOT done").isEmpty():
@@ -69,7 +72,8 @@ def shortest_paths(lines: DataFrame, starts: DataFrame) -> DataFrame:
             lines.join(best.where("improved"), "node", "left")
             .withColumn("boarded", F.min(boarding).over(so_far))
             .where("boarded IS NOT NULL")
-            .selectExpr("node", "boarded.cost + line_cost AS cost", "boarded.hops + line_hops AS hops", "true AS improved")
+            .selectExpr("node", "boarded.cost + line_cost AS cost", "boarded.hops + line_hops AS hops")
+            .withColumn("improved", F.lit(True))
         )
         known = best.withColumn("improved", F.lit(False))
         least = known.unionByName(offers).groupBy("node").agg(F.expr("min(struct(cost, hops, improved)) AS least"))
@@ -86,7 +90,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     mass is within the fraction ``t`` of its limit.
     """
     totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    shares = lookup(edges, totals, ["source"]).selectExpr("source AS node", "target", f"{damping}D * weight / total AS share")
+    share = f"{damping}D * weight / total AS share"
+    shares = lookup(edges, totals, ["source"]).selectExpr("source AS node", "target", share)
     # An empty loop on every node keeps it in each step and carries its previous mass along.
     flows = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share")), "flows")
 

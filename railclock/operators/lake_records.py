@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.json_values import strictly_typed, variant_shape, with_document
+from railclock.functions.json_values import strictly_typed_sql, variant_shape, with_document
 from railclock.schemas import COLUMN_NAMES, LAKE_RECORD
 
 
@@ -29,5 +29,5 @@ def parse_lake_files(files: DataFrame) -> DataFrame:
     A field that is missing or has the wrong JSON type reads as null; unknown fields are ignored.
     """
     records = split_records(files, variant_shape(LAKE_RECORD).simpleString())
-    typed = records.withColumn("record", strictly_typed(F.col("record"), LAKE_RECORD, COLUMN_NAMES))
+    typed = records.withColumn("record", F.expr(strictly_typed_sql("record", LAKE_RECORD, COLUMN_NAMES)))
     return typed.selectExpr("* EXCEPT (record)", "record_position = 0 AS corrupt", "record.*")

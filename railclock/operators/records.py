@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.geo import possible_position
-from railclock.functions.times import collection_time, service_date, stop_time
+from railclock.functions.times import collection_time, service_date, stop_time_sql
 from railclock.schemas import REACHED, RUN
 
 # Entry columns besides the station code, and where each lies inside an element of ``times``.
@@ -78,7 +78,9 @@ def raw_entries(records: DataFrame) -> DataFrame:
     # Spark reads all nested columns when it explodes an array of structs. Exploding one field and
     # indexing the others lets it read only those that the caller goes on to use.
     kept = [f"`{name}`" for name in records.columns if name != "times"]
-    arrays = [f"times.{path} AS {name}" for name, path in _ENTRY_FIELDS.items()]
+    present = records.schema["times"].dataType.elementType.names
+    fields = {name: path for name, path in _ENTRY_FIELDS.items() if path.partition(".")[0] in present}
+    arrays = [f"times.{path} AS {name}" for name, path in fields.items()]
     return (
         records.selectExpr(*kept, "times.code AS codes", *arrays)
         .selectExpr("*", "posexplode(codes) AS (place, station_code)")
@@ -87,7 +89,7 @@ def raw_entries(records: DataFrame) -> DataFrame:
             "place + 1 AS entry_position",
             "array_position(codes, station_code) = place + 1 AS is_first_visit",
             "station_code",
-            *(f"get({name}, place) AS {name}" for name in _ENTRY_FIELDS),
+            *(f"get({name}, place) AS {name}" for name in fields),
         )
     )
 
@@ -95,7 +97,7 @@ def raw_entries(records: DataFrame) -> DataFrame:
 def parse_stop_times(entries: DataFrame) -> DataFrame:
     """Turn the stop time columns that are present and still text into instants."""
     text = [name for name, kind in entries.dtypes if kind == "string" and name in ("scheduled", *CALL_TIMES)]
-    return entries.withColumns({name: stop_time(name) for name in text})
+    return entries.withColumns({name: F.expr(stop_time_sql(name)) for name in text})
 
 
 def usable_entries(snapshots: DataFrame) -> DataFrame:

@@ -122,24 +122,31 @@ def route_stop_dim(snapshots: DataFrame, stops: DataFrame) -> DataFrame:
     return key_route_stops(usable_entries(snapshots), stops)
 
 
-def build_star(snapshots: DataFrame) -> dict[str, DataFrame]:
-    """All six tables by name. The stop numbering, which three of them share, is computed once."""
-    stops = materialize(run_stops(snapshots), "stops")
+def plain_dimensions(snapshots: DataFrame) -> dict[str, DataFrame]:
+    """The three tables that need no stop numbers, by name."""
+    return {"train_dim": train_dim(snapshots), "station_dim": station_dim(snapshots), "date_dim": date_dim(snapshots)}
+
+
+def numbered_tables(snapshots: DataFrame) -> dict[str, DataFrame]:
+    """The three tables whose keys follow the stop numbering, by name. The numbering is computed at once, once."""
+    stops = materialize(run_stops(snapshots).selectExpr(*STOP, "stop_number"), "stops")
     return {
         "time_fact": time_fact(snapshots, stops),
         "position_fact": position_fact(snapshots, stops),
-        "train_dim": train_dim(snapshots),
-        "station_dim": station_dim(snapshots),
-        "date_dim": date_dim(snapshots),
         "route_stop_dim": route_stop_dim(snapshots, stops),
     }
 
 
+def build_star(snapshots: DataFrame) -> dict[str, DataFrame]:
+    """All six tables by name."""
+    return numbered_tables(snapshots) | plain_dimensions(snapshots)
+
+
 def table_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct merge keys of each star table. A difference warns of repeated or null keys."""
+    counts = {name: f"count(DISTINCT {MERGE_KEYS[name]}) AS n_keys" for name in tables}
     return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows", f"count(DISTINCT {MERGE_KEYS[name]}) AS n_keys")
-        for name, rows in tables.items()
+        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows", counts[name]) for name, rows in tables.items()
     )
 
 

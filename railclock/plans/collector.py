@@ -46,5 +46,6 @@ def collect(downloads: DataFrame, lake: Lake) -> DataFrame:
     A file keeps the name of its download, so collecting the same downloads again adds none.
     """
     prepared = materialize(prepare_downloads(downloads), "downloads")
-    lake.put(prepared.where("reason IS NULL").selectExpr(f"concat('{LANDING}/', file_name) AS file_path", "content AS body"))
+    accepted = prepared.where("reason IS NULL")
+    lake.put(accepted.selectExpr(f"concat('{LANDING}/', file_name) AS file_path", "content AS body"))
     return prepared.where("reason IS NOT NULL").select("file_name", "reason")

@@ -4,16 +4,19 @@ It trusts nothing about the loads: ids are opaque, may repeat, and may come back
 date. Every staged row is accounted for as rejected, skipped or taken.
 """
 
-from collections import Counter
+import logging
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railclock.operators.high_water import HighWaterMark
 from railclock.operators.joins import union_all
 from railclock.operators.merge import greatest_per_key
 from railclock.operators.star import MERGE_KEYS
@@ -21,7 +24,18 @@ from railclock.plans.warehouse import Warehouse
 from railclock.session import run_together
 from railclock.sources.table import Load, Table
 
-_ACCOUNT_FIELDS = ("n_staged", "n_rejected", "n_skipped", "n_inserted", "n_matched", "n_core")
+log = logging.getLogger(__name__)
+
+
+class Account(NamedTuple):
+    """What one load did to one table: three counts of staged rows, two of keys, and the rows stored afterwards."""
+
+    n_staged: int
+    n_rejected: int
+    n_skipped: int
+    n_inserted: int
+    n_matched: int
+    n_core: int
 
 
 @dataclass(frozen=True)
@@ -45,21 +59,36 @@ def merge_rules(accept_late: bool = False) -> dict[str, MergeRule]:
     return rules
 
 
-def after_high_water(table: Table, time_column: str) -> str:
-    """A condition that holds for rows later than all in the table, and for any row if it has none."""
-    mark = table.read().selectExpr(f"unix_micros(max({time_column}))").first()[0] if table.exists() else None
-    return "true" if mark is None else f"{time_column} > timestamp_micros({mark}L)"
+def _tally(table: Table, judged: DataFrame, key: str) -> dict[str, Counter]:
+    """Count, in one query and per partition of the table, what a load does.
 
-
-def _tally(table: Table, groups: Mapping[str, DataFrame]) -> dict[str, Counter]:
-    """Count the rows of several DataFrames per partition of a table, all in one job."""
-    labelled = union_all(rows.select(F.lit(name).alias("kind"), table.partition_name().alias("part")) for name, rows in groups.items())
-    tally = {name: Counter() for name in groups}
-    for kind, partition, n in labelled.groupBy("kind", "part").count().collect():
-        tally[kind][partition] = n
+    The kinds are the ``outcome`` of the staged rows, their distinct 'key's, and the stored rows that are
+    'matched' by one of these or 'kept'. Of the stored table it reads the key column alone.
+    """
+    partition = table.partition_name().alias("part")
+    keys = judged.where("outcome = 'taken'").select(key).distinct()
+    counted = [judged.select("outcome", partition), keys.selectExpr("'key' AS outcome", "'' AS part")]
+    if table.exists():
+        stored = table.read().join(keys.withColumn("outcome", F.lit("matched")), key, "left")
+        counted.append(stored.select(F.expr("coalesce(outcome, 'kept') AS outcome"), partition))
+    tally = defaultdict(Counter)
+    for kind, part, n in union_all(counted).groupBy("outcome", "part").count().collect():
+        tally[kind][part] = n
     return tally
 
 
+def _account(tally: Mapping[str, Counter]) -> Account:
+    n = Counter({kind: counts.total() for kind, counts in tally.items()})
+    return Account(
+        n_staged=n["rejected"] + n["skipped"] + n["taken"],
+        n_rejected=n["rejected"],
+        n_skipped=n["skipped"],
+        n_inserted=n["key"] - n["matched"],
+        n_matched=n["matched"],
+        n_core=n["kept"] + n["key"],
+    )
+
+
 def merge_load(table: Table, quarantine: Table, staged: DataFrame, rule: MergeRule, load_date: date) -> None:
     """Merge one load into one table. A load that the table already holds, or an older one, is ignored.
 
@@ -70,66 +99,49 @@ def merge_load(table: Table, quarantine: Table, staged: DataFrame, rule: MergeRu
     load = Load.of_day("staging", load_date)
     if table.holds(load):
         return
-    rows = staged.where(F.col("load_date") == load_date)
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in (rule.key, rule.time_column) if name)
-    on_time = after_high_water(table, rule.time_column) if rule.drop_late else "true"
-    rejected = rows.where(f"NOT ({complete})")
-    taken = rows.where(f"{complete} AND {on_time}").selectExpr("*", "load_date AS first_load_date", "bigint(NULL) AS n_candidates")
-    stored = table.read() if table.exists() else taken.limit(0)
-
-    tally = _tally(
-        table,
-        {
-            "staged": rows,
-            "rejected": rejected,
-            "taken": taken,
-            "keys": taken.dropDuplicates([rule.key]),
-            "stored": stored,
-            "matched": stored.join(taken.select(rule.key), rule.key, "left_semi"),
-        },
-    )
-    n = {kind: counts.total() for kind, counts in tally.items()}
-    inserted = n["keys"] - n["matched"]
-    account = {
-        "load_date": load_date.isoformat(),
-        "n_staged": n["staged"],
-        "n_rejected": n["rejected"],
-        "n_skipped": n["staged"] - n["rejected"] - n["taken"],
-        "n_inserted": inserted,
-        "n_matched": n["matched"],
-        "n_core": n["stored"] + inserted,
-    }
-    if n["rejected"]:
-        quarantine.append(rejected, load)
-
+    mark = HighWaterMark(table, rule.time_column) if rule.drop_late else None
+    incomplete = " OR ".join(f"{name} IS NULL" for name in (rule.key, rule.time_column) if name)
+    on_time = mark.is_passed() if mark else "true"
+    outcome = f"CASE WHEN {incomplete} THEN 'rejected' WHEN {on_time} THEN 'taken' ELSE 'skipped' END AS outcome"
+    rows = staged.where(f"load_date = DATE '{load_date}'")
+
+    tally = _tally(table, rows.selectExpr("*", outcome), rule.key)
+    account = _account(tally)
+    if account.n_rejected:
+        reason = f"if({rule.key} IS NULL, 'no_key', 'no_collection_time') AS reason"
+        quarantine.append(rows.where(incomplete).selectExpr("*", reason), load)
+
+    taken = rows.where(f"NOT ({incomplete}) AND {on_time}")
+    candidates = taken.selectExpr("*", "load_date AS first_load_date", "bigint(NULL) AS n_candidates")
     # A key may have moved to another date, so the dates that it leaves are rewritten as well.
     touched = {*tally["taken"], *tally["matched"]}
     merged = greatest_per_key(
-        table.together_with(taken, touched),
+        table.together_with(candidates, touched),
         [rule.key],
         prefer=["load_date"],
         first_load_date=F.min("first_load_date"),
         n_candidates=F.expr("coalesce(sum(if(n_candidates IS NULL, 1, NULL)), max(n_candidates))"),
     )
-    table.replace(merged, touched, load, notes={"account": account})
+    accounts = table.version().notes.get("accounts", {}) | {load_date.isoformat(): account._asdict()}
+    table.replace(merged, touched, load, notes={"accounts": accounts} | (mark.notes if mark else {}))
+    log.info("Merged the load of %s into %s: %s", load_date, table.path, account)
 
 
 def load_dates(loads: Mapping[str, DataFrame]) -> list[date]:
-    """The dates of all loads, ascending."""
+    """The dates of all loads, ascending. Without any, an empty load still brings the tables into being."""
     days = union_all(rows.select("load_date") for rows in loads.values()).distinct()
-    return sorted(day for (day,) in days.collect())
+    return sorted(day for (day,) in days.collect()) or [date.min]
 
 
 def merge_loads(
-    warehouse: Warehouse, loads: Mapping[str, DataFrame], days: Collection[date] | None = None, accept_late: bool = False
+    warehouse: Warehouse, loads: Mapping[str, DataFrame], days: Collection[date] = (), accept_late: bool = False
 ) -> None:
     """Merge the loads of ``days``, by default all, into the core tables named in ``loads``.
 
     The tables do not depend on each other and are merged side by side, each in order of its loads.
     """
     rules = merge_rules(accept_late)
-    # Without any load, an empty one still brings the tables into being.
-    days = sorted(load_dates(loads) if days is None else days) or [date.min]
+    days = sorted(days or load_dates(loads))
 
     def merge_table(name: str) -> None:
         for day in days:
@@ -140,13 +152,11 @@ def merge_loads(
 
 def load_accounts(warehouse: Warehouse) -> DataFrame:
     """What became of the staged rows, per core table and load that brought any."""
-    accounts = {}
-    for name in MERGE_KEYS:
-        table = warehouse.core(name)
-        for number in range(1, table.version().number + 1):
-            account = table.version(number).notes.get("account")
-            if account and account["n_staged"]:
-                day = date.fromisoformat(account["load_date"])
-                accounts[name, day] = account | {"table_name": name, "load_date": day}
-    columns = [("table_name", pa.string()), ("load_date", pa.date32()), *((name, pa.int64()) for name in _ACCOUNT_FIELDS)]
-    return warehouse.spark.createDataFrame(pa.Table.from_pylist(list(accounts.values()), pa.schema(columns)))
+    rows = [
+        {"table_name": name, "load_date": date.fromisoformat(day), **account}
+        for name, table in warehouse.pinned_core().items()
+        for day, account in table.version().notes.get("accounts", {}).items()
+        if account["n_staged"]
+    ]
+    columns = {"table_name": pa.string(), "load_date": pa.date32()} | dict.fromkeys(Account._fields, pa.int64())
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(columns)))

@@ -10,13 +10,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from railclock.operators.high_water import HighWaterMark
 from railclock.operators.merge import greatest_per_key
 from railclock.operators.star import MERGE_KEYS, key_position_fact, key_route_stops, key_time_fact
 from railclock.operators.stops import number_stops
-from railclock.plans.core import after_high_water
 from railclock.plans.warehouse import Warehouse
+from railclock.schemas import STAR_TABLES, STOP
 from railclock.session import run_together
-from railclock.sources.datasets import STAR_TABLES
 from railclock.sources.scratch import materialize
 from railclock.sources.table import Load
 
@@ -35,6 +35,36 @@ def _latest(name: str, rows: DataFrame) -> DataFrame:
     return greatest_per_key(rows, [MERGE_KEYS[name]], prefer=recency)
 
 
+def _merge_dimension(warehouse: Warehouse, name: str, rows: DataFrame, load: Load | None) -> None:
+    table = warehouse.core(name)
+    table.replace(_latest(name, table.together_with(_current(name, rows))), load=load)
+
+
+def _merge_numbered(warehouse: Warehouse, names: Collection[str], load: Load | None, accept_late: bool) -> None:
+    """Merge those of the named tables whose keys follow the stop numbering."""
+    time_fact, position_fact = warehouse.core("time_fact"), warehouse.core("position_fact")
+    staged = warehouse.staging("time_fact")
+    dates = staged.partitions()
+    # If the time fact has taken this load already, the mark now excludes it and the entries are the same.
+    mark = HighWaterMark(time_fact, "collected_at")
+    accepted = staged.read() if accept_late else staged.read().where(mark.is_passed())
+    entries = time_fact.together_with(accepted, dates).drop(*_FOLLOWS_NUMBERING)
+    stops = materialize(number_stops(entries).selectExpr(*STOP, "stop_number"), "stops")
+
+    def merge_time_fact() -> None:
+        time_fact.replace(key_time_fact(entries.distinct(), stops), dates, load, mark.notes)
+
+    def merge_positions() -> None:
+        positions = position_fact.together_with(warehouse.staging("position_fact").read(), dates)
+        position_fact.replace(key_position_fact(positions.drop(*_FOLLOWS_NUMBERING).distinct(), stops), dates, load)
+
+    def merge_route_stops() -> None:
+        _merge_dimension(warehouse, "route_stop_dim", key_route_stops(entries, stops), load)
+
+    merges = zip(_NUMBERED, (merge_time_fact, merge_positions, merge_route_stops))
+    run_together(warehouse.spark, [merge for name, merge in merges if name in names])
+
+
 def merge_star(
     warehouse: Warehouse, load: Load | None = None, tables: Collection[str] = STAR_TABLES, accept_late: bool = False
 ) -> None:
@@ -43,31 +73,14 @@ def merge_star(
     Unless ``accept_late``, the time fact takes only records collected after all that it holds.
     """
     due = [name for name in tables if not warehouse.core(name).holds(load)]
-
-    def staged(name: str) -> DataFrame:
-        return warehouse.staging(name).read()
-
-    def merge_dimension(name: str, rows: DataFrame) -> None:
-        table = warehouse.core(name)
-        table.replace(_latest(name, table.together_with(_current(name, rows))), load=load)
-
-    def merge_numbered() -> None:
-        time_fact, position_fact = warehouse.core("time_fact"), warehouse.core("position_fact")
-        dates = warehouse.staging("time_fact").partitions()
-        # If the time fact has taken this load already, the mark now excludes it and the entries are the same.
-        accepted = staged("time_fact").where("true" if accept_late else after_high_water(time_fact, "collected_at"))
-        entries = time_fact.together_with(accepted, dates).drop(*_FOLLOWS_NUMBERING)
-        positions = position_fact.together_with(staged("position_fact"), dates).drop(*_FOLLOWS_NUMBERING)
-        stops = materialize(number_stops(entries), "stops")
-        jobs = {
-            "time_fact": lambda: time_fact.replace(key_time_fact(entries.distinct(), stops), dates, load),
-            "position_fact": lambda: position_fact.replace(key_position_fact(positions.distinct(), stops), dates, load),
-            "route_stop_dim": lambda: merge_dimension("route_stop_dim", key_route_stops(entries, stops)),
-        }
-        run_together(warehouse.spark, [job for name, job in jobs.items() if name in due])
-
-    independent = [partial(merge_dimension, name, staged(name)) for name in due if name not in _NUMBERED]
-    run_together(warehouse.spark, independent + ([merge_numbered] if set(due) & set(_NUMBERED) else []))
+    if not warehouse.staging("time_fact").partitions():
+        # An empty star has nothing to add, except for the tables themselves.
+        due = [name for name in due if not warehouse.core(name).exists()]
+    plain = [name for name in due if name not in _NUMBERED]
+    merges = [partial(_merge_dimension, warehouse, name, warehouse.staging(name).read(), load) for name in plain]
+    if len(plain) < len(due):
+        merges.append(partial(_merge_numbered, warehouse, due, load, accept_late))
+    run_together(warehouse.spark, merges)
 
 
 def replace_core(warehouse: Warehouse, star: Mapping[str, DataFrame]) -> None:

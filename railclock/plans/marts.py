@@ -1,71 +1,94 @@
 """The mart jobs: keep the stop series and the final stops equal to a fresh build from core.
 
-A mart remembers the version of the table it was built from. A refresh rebuilds only the runs on the
-dates that have changed since, and those that a changed dimension has put out of date.
+A mart remembers the version of the table that it was built from. A refresh merges in the runs of the
+service dates that have changed since, each replacing the stored rows of its key. Rows that a changed
+dimension has put out of date are corrected from the mart itself, without going back to the facts.
 """
 
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from railclock.operators.delays import final_stops_from_core, names_its_stops, routes_of_dimension, series_from_core
-from railclock.operators.joins import union_all
-from railclock.operators.merge import outdated_rows, replace_groups
+from railclock.operators import core_delays
+from railclock.operators.delays import with_routes
+from railclock.operators.merge import outdated_rows
 from railclock.plans.core import load_dates, merge_loads
-from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
-from railclock.sources.scratch import materialize
+from railclock.plans.warehouse import FINAL_STOPS, MARTS, STOP_SERIES, Warehouse
+from railclock.session import run_together
 from railclock.sources.table import Table
 
-_RUN_ID = "train_instance_id"
+
+class Recipe(NamedTuple):
+    """A mart in two steps: reduce its source to one row per key, then add what depends on a dimension."""
+
+    one_row_per_key: Callable[[DataFrame], DataFrame]
+    complete: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+_SERIES = Recipe(core_delays.first_arrivals, core_delays.series_of_arrivals)
+_FINAL_STOPS = Recipe(core_delays.last_stops, with_routes)
+
+
+def _dates_sharing_a_run(time_fact: Table) -> set[str]:
+    """The dates on which a run id occurs that also occurs on another; none unless ids have collided."""
+    rows = time_fact.read()
+    if core_delays.is_own_star(rows):
+        return set()
+    runs = rows.select("train_instance_id", time_fact.partition_name().alias("day")).distinct()
+    shared = runs.groupBy("train_instance_id").agg(F.collect_set("day").alias("days")).where("size(days) > 1")
+    return {day for (day,) in shared.selectExpr("explode(days)").distinct().collect()}
+
+
+def _outdated_dates(mart: Table, dates: set[str], dimension: DataFrame) -> set[str]:
+    return mart.partitions_of(outdated_rows(mart.read(dates), dimension)) if dates else set()
 
 
 def _refresh(
-    mart: Table,
-    source: Table,
-    dimension: DataFrame,
-    build: Callable[[DataFrame, DataFrame], DataFrame],
-    runs_span_dates: bool,
+    mart: Table, source: Table, dimension: DataFrame, recipe: Recipe, tied_dates: Callable[[], set[str]] = set
 ) -> None:
-    notes = {"source_version": source.version().number}
-    if not mart.exists():
-        mart.replace(build(source.read(), dimension), notes=notes)
+    """Create a mart or merge its source's changes into it. ``tied_dates`` can only be rebuilt together."""
+    before = mart.version().notes
+    changed = source.changed_since(before.get("source_version", 0))
+    find_outdated = partial(_outdated_dates, mart, mart.partitions() - changed, dimension)
+    tied, outdated = run_together(mart.spark, [tied_dates, find_outdated])
+    if mart.exists() and not changed and not outdated:
         return
 
-    changed = source.changed_since(mart.version().notes["source_version"])
-    outdated = outdated_rows(mart.read(mart.partitions() - changed), dimension)
-    if runs_span_dates:
-        affected = (source.read(changed), mart.read(changed), outdated)
-        runs = materialize(union_all(rows.select(_RUN_ID) for rows in affected).distinct(), "runs")
-        elsewhere = source.read(source.partitions() - changed).select(_RUN_ID, source.partition_by).distinct()
-        dates = changed | source.partitions_of(elsewhere.join(runs, _RUN_ID, "left_semi"))
-        rows = replace_groups(mart.read(dates), runs, build(source.read(dates).join(runs, _RUN_ID, "left_semi"), dimension))
-    else:
-        dates = changed | mart.partitions_of(outdated)
-        rows = build(source.read(dates), dimension)
-    if dates:
-        mart.replace(rows, dates, notes=notes)
-
-
-def refresh_marts(warehouse: Warehouse, marts: Collection[str] = (STOP_SERIES, FINAL_STOPS)) -> None:
-    """Bring the named marts up to date from the stored core tables; the series comes first."""
-    time_fact, series = warehouse.core("time_fact"), warehouse.marts(STOP_SERIES)
-    # With ids from elsewhere one run may lie under several dates. Otherwise whole dates are rebuilt.
-    runs_span_dates = not names_its_stops(time_fact.read([]))
+    rebuilt = changed | tied | set(before.get("tied_dates", []))
+    rows = recipe.one_row_per_key(source.read(rebuilt))
+    if corrected := outdated - rebuilt:
+        rows = rows.unionByName(mart.read(corrected).selectExpr(*rows.columns))
+    notes = {"source_version": source.version().number, "tied_dates": sorted(tied)}
+    mart.replace(recipe.complete(rows, dimension), rebuilt | corrected, notes=notes)
+
+
+def refresh_marts(
+    warehouse: Warehouse, marts: Collection[str] = MARTS, core: Mapping[str, Table] | None = None
+) -> None:
+    """Bring the named marts up to date with ``core``, by default as it is now. The series comes first."""
+    core = core or warehouse.pinned_core()
+    series = warehouse.marts(STOP_SERIES)
     if STOP_SERIES in marts:
-        route_stops = warehouse.core("route_stop_dim").read().select("train_stop_id", "station_code", "stop_number")
-        _refresh(series, time_fact, route_stops, series_from_core, runs_span_dates)
+        route_stops = core["route_stop_dim"].read().selectExpr("train_stop_id", "station_code", "stop_number")
+        _refresh(series, core["time_fact"], route_stops, _SERIES, partial(_dates_sharing_a_run, core["time_fact"]))
     if FINAL_STOPS in marts:
-        routes = routes_of_dimension(warehouse.core("train_dim").read())
-        _refresh(warehouse.marts(FINAL_STOPS), series, routes, final_stops_from_core, runs_span_dates)
+        # The series rewrites tied dates together, so they all count as changed here.
+        routes = core_delays.routes(core["train_dim"].read())
+        _refresh(warehouse.marts(FINAL_STOPS), series.pinned(), routes, _FINAL_STOPS)
 
 
 def merge_and_refresh(
-    warehouse: Warehouse,
-    loads: Mapping[str, DataFrame],
-    marts: Collection[str] = (STOP_SERIES, FINAL_STOPS),
-    accept_late: bool = False,
+    warehouse: Warehouse, loads: Mapping[str, DataFrame], marts: Collection[str] = MARTS, accept_late: bool = False
 ) -> None:
-    """Take each staging load in turn through core and then through the marts."""
-    for days in [[day] for day in load_dates(loads)] or [[]]:
-        merge_loads(warehouse, loads, days, accept_late)
-        refresh_marts(warehouse, marts)
+    """Take each staging load in turn through core and then through the marts.
+
+    The marts read core as a load left it, so the next load can be merged while they are refreshed.
+    """
+    due = []
+    for day in load_dates(loads):
+        run_together(warehouse.spark, [partial(merge_loads, warehouse, loads, [day], accept_late), *due])
+        due = [partial(refresh_marts, warehouse, marts, warehouse.pinned_core())]
+    run_together(warehouse.spark, due)

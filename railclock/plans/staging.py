@@ -1,16 +1,17 @@
 """The batch load: from the lake's JSON files to the six staging tables."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from railclock.operators.lake_records import parse_lake_files
 from railclock.operators.records import unusable_snapshots
-from railclock.operators.star import build_star
+from railclock.operators.star import numbered_tables, plain_dimensions
 from railclock.plans.archive import archive_consumed
 from railclock.plans.warehouse import Warehouse
-from railclock.schemas import LAKE_RECORD
+from railclock.schemas import LAKE_RECORD, STAR_TABLES
 from railclock.session import run_together
 from railclock.sources.lake import Lake
 from railclock.sources.scratch import materialize
@@ -29,21 +30,25 @@ def read_files(lake: Lake, listing: DataFrame) -> DataFrame:
 
 def write_staging(parsed: DataFrame, warehouse: Warehouse, load: Load | None = None) -> None:
     """Replace the staging tables by the star of the parsed files, and quarantine what is unfit for it."""
+    spark = warehouse.spark
     snapshots = parsed.where("NOT corrupt").drop("corrupt")
     unfit = {
         CORRUPT_FILES: parsed.where("corrupt").select("file_path", "modified_at", "n_bytes"),
         UNUSABLE_RECORDS: unusable_snapshots(snapshots),
     }
 
-    def write_star() -> None:
-        writes = [
-            partial(warehouse.staging(name).replace, rows, notes={"load": load and list(load)})
-            for name, rows in build_star(snapshots).items()
-        ]
-        run_together(warehouse.spark, writes)
+    def write(build: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+        notes = {"load": load and list(load)}
+        tables = build(snapshots).items()
+        run_together(spark, [partial(warehouse.staging(name).replace, rows, notes=notes) for name, rows in tables])
 
     quarantines = [partial(warehouse.quarantine(name).append, rows, load) for name, rows in unfit.items()]
-    run_together(warehouse.spark, [write_star, *quarantines])
+    run_together(spark, [partial(write, numbered_tables), partial(write, plain_dimensions), *quarantines])
+
+
+def holds_only(warehouse: Warehouse, load: Load) -> bool:
+    """Whether all six staging tables are those of one load."""
+    return all(warehouse.staging(name).version().notes.get("load") == list(load) for name in STAR_TABLES)
 
 
 def first_fact_rows(time_fact: DataFrame, n: int = 5) -> DataFrame:

@@ -4,14 +4,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from railclock.sources.datasets import STAR_TABLES
+from railclock.schemas import STAR_TABLES
 from railclock.sources.table import Table
 
 STOP_SERIES = "stop_series"
 FINAL_STOPS = "final_stops"
+MARTS = (STOP_SERIES, FINAL_STOPS)
 
-_LAYER_TABLES = {"staging": STAR_TABLES, "core": STAR_TABLES, "marts": (STOP_SERIES, FINAL_STOPS)}
-_BY_SERVICE_DATE = {"time_fact", "position_fact", STOP_SERIES, FINAL_STOPS}
+_LAYER_TABLES = {"staging": STAR_TABLES, "core": STAR_TABLES, "marts": MARTS}
+_BY_SERVICE_DATE = {"time_fact", "position_fact", *MARTS}
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,10 @@ class Warehouse:
         """A star table with the history of all loads."""
         return self._layer_table(self.core_dir, name)
 
+    def pinned_core(self) -> dict[str, Table]:
+        """All core tables as they are now, whatever is merged into them afterwards."""
+        return {name: self.core(name).pinned() for name in STAR_TABLES}
+
     def marts(self, name: str) -> Table:
         """One of the two delay marts."""
         return self._layer_table(self.marts_dir, name)
@@ -51,10 +56,10 @@ class Warehouse:
         """Rows or files that were set aside, with the reason."""
         return self.control(f"quarantine/{name}")
 
-    def control(self, name: str, partition_by: str | None = None) -> Table:
+    def control(self, name: str) -> Table:
         """A table of the warehouse's own bookkeeping."""
         path = f"{self.control_dir}/{name}"
-        return self._open.setdefault(path, Table(self.spark, path, partition_by))
+        return self._open.setdefault(path, Table(self.spark, path))
 
     def register_views(self) -> list[str]:
         """Offer each existing table to Spark SQL, as it is now, as the view ``<layer>_<table>``."""

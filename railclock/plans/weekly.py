@@ -16,9 +16,9 @@ from railclock.functions.times import utc_date
 from railclock.plans.archive import archive_consumed
 from railclock.plans.history import merge_star
 from railclock.plans.marts import refresh_marts
-from railclock.plans.staging import read_files, write_staging
+from railclock.plans.staging import holds_only, read_files, write_staging
 from railclock.plans.warehouse import Warehouse
-from railclock.sources.datasets import STAR_TABLES
+from railclock.schemas import STAR_TABLES
 from railclock.sources.folder import Folder
 from railclock.sources.lake import Lake
 from railclock.sources.table import Load
@@ -43,57 +43,55 @@ class Cycle:
         self.day = day
         self.accept_late = accept_late
         self._load = Load.of_day("cycle", day)
-        self._claims = warehouse.control("consumed_files", partition_by="cycle_date")
-        self._marks = Folder(warehouse.spark, f"{warehouse.control_dir}/cycles/{day}")
+        self._cycles = Folder(warehouse.spark, f"{warehouse.control_dir}/cycles")
+        self._files = warehouse.control(f"cycles/{day}/files")
 
     def finished_stages(self) -> list[str]:
         """The stages that are marked as done."""
-        marks = self._marks.names()
+        marks = self._cycles.names(str(self.day))
         return [stage for stage in STAGES if f"{stage}.done" in marks]
 
     def consumed_files(self) -> DataFrame:
         """The listing that the cycle stored when it began."""
-        return self._claims.read([self.day.isoformat()]).drop("cycle_date")
+        return self._files.read()
 
-    def run(self, stages: Collection[str] = STAGES) -> None:
+    def run(self, stages: Collection[str] = tuple(STAGES)) -> None:
         """Run those of the given stages that have not finished. An unfinished earlier cycle is completed first."""
         if unknown := set(stages) - STAGES.keys():
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
         self._finish_previous()
-        actions = {"staging": self._stage, "archive": self._archive, "core": self.merge_core, "marts": self._refresh_marts}
+        actions = {"staging": self._stage, "archive": self._archive, "core": self.merge_core, "marts": self._marts}
         finished = self.finished_stages()
         for stage, needs in STAGES.items():
             if stage in stages and stage not in finished:
                 if needs and needs not in finished:
                     raise ValueError(f"cycle {self.day} cannot run {stage} before {needs}")
                 actions[stage]()
-                self._marks.publish(f"{stage}.done", "")
+                self._cycles.publish(f"{self.day}/{stage}.done", "")
                 finished.append(stage)
                 log.info("Cycle %s finished %s", self.day, stage)
 
     def merge_core(self, tables: Collection[str] = STAR_TABLES) -> None:
         """Merge this cycle's staging into some or all core tables."""
-        if any(self.warehouse.staging(name).version().notes.get("load") != list(self._load) for name in STAR_TABLES):
+        if not holds_only(self.warehouse, self._load):
             raise ValueError(f"the staging tables are not those of cycle {self.day}")
-        fresh = self.day.isoformat() in self._claims.partitions()
-        if fresh or not all(self.warehouse.core(name).exists() for name in tables):
-            merge_star(self.warehouse, self._load, tables, self.accept_late)
+        merge_star(self.warehouse, self._load, tables, self.accept_late)
 
     def _finish_previous(self) -> None:
-        latest = date.fromisoformat(self._claims.version().notes.get("cycle", self.day.isoformat()))
+        begun = [date.fromisoformat(name) for name in self._cycles.names() if name[0].isdigit()]
+        latest = max(begun, default=self.day)
         if latest < self.day:
             Cycle(self.lake, self.warehouse, latest, self.accept_late).run()
-        elif latest > self.day and not self.finished_stages():
+        elif latest > self.day and self.day not in begun:
             raise ValueError(f"cycle {self.day} cannot begin after cycle {latest}")
 
     def _stage(self) -> None:
-        if not self._claims.holds(self._load):
-            claimed = self.lake.landed_files().withColumn("cycle_date", F.lit(self.day))
-            self._claims.replace(claimed, [self.day.isoformat()], self._load, notes={"cycle": self.day.isoformat()})
+        if not self._files.exists():
+            self._files.replace(self.lake.scan_landed())
         write_staging(read_files(self.lake, self.consumed_files()), self.warehouse, self._load)
 
     def _archive(self) -> None:
         archive_consumed(self.lake, self.consumed_files())
 
-    def _refresh_marts(self) -> None:
+    def _marts(self) -> None:
         refresh_marts(self.warehouse)

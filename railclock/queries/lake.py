@@ -14,14 +14,16 @@ from railclock.plans.archive import archive_prefix
 from railclock.plans.backfill import backfill
 from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
 from railclock.plans.weekly import Cycle, cycle_after
-from railclock.schemas import STOP
-from railclock.sources.datasets import STAR_TABLES, read_dataset
+from railclock.schemas import STAR_TABLES, STOP
+from railclock.sources.datasets import read_dataset
 from railclock.sources.lake import LANDING, Lake, is_landed_file
 from railclock.sources.scratch import workspace
 from railclock.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_TEXT_FIELDS = ["train_id", "collected_at", "instance", "from_loc", "to_loc"]
+
 
 def _restored_lake(objects: DataFrame) -> Lake:
     lake = Lake(objects.sparkSession, workspace(objects.sparkSession, "lake"))
@@ -43,7 +45,7 @@ def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     rejections.replace(collector.collect(read_dataset(spark, data_dir, "feed_documents"), lake))
     log.info("Rejected downloads are listed in %s", rejections.path)
     file_name = F.substr("file_path", F.lit(len(LANDING) + 2)).alias("file_name")
-    fields = ["train_id", "collected_at", "instance", "from_loc", "to_loc", "lat", "lng"]
+    fields = [*_TEXT_FIELDS, "lat", "lng"]
     return parse_lake_files(lake.read(lake.files(LANDING))).select(file_name, *fields, entry_count().alias("n_entries"))
 
 
@@ -56,7 +58,7 @@ def rejected_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_lake_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files' records under the declared schema, and one flagged row per corrupt file."""
     lake = _restored_lake(read_dataset(spark, data_dir, "lake_files"))
-    fields = ["train_id", "collected_at", "instance", "from_loc", "to_loc", "departed", "arrived", "lat", "lng", "speed", "direction"]
+    fields = [*_TEXT_FIELDS, "departed", "arrived", "lat", "lng", "speed", "direction"]
     records = parse_lake_files(lake.read(lake.landed_files()))
     return records.select("file_path", "record_position", "corrupt", *fields, entry_count().alias("n_entries"))
 
@@ -106,7 +108,8 @@ def resume_interrupted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             interrupted.merge_core(["time_fact"])
         from_storage(day).run()
     delays = ["delay_minutes", "previous_delay_minutes", "delay_diff_minutes"]
-    return Warehouse.under(spark, root).marts(STOP_SERIES).read().select(*STOP, "stop_number", "collected_at", *CALL_TIMES, *delays)
+    series = Warehouse.under(spark, root).marts(STOP_SERIES).read()
+    return series.select(*STOP, "stop_number", "collected_at", *CALL_TIMES, *delays)
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,14 +18,16 @@ log = logging.getLogger(__name__)
 
 def predict_final_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each stop of the last week, the final delay predicted from the weeks before; logs the errors."""
-    predictions = materialize(final_delay.holdout_predictions(labelled_arrivals(snapshots(spark, data_dir))), "predictions")
+    arrivals = labelled_arrivals(snapshots(spark, data_dir))
+    predictions = materialize(final_delay.holdout_predictions(arrivals), "predictions")
     log.info("Final delay forecast: %s", final_delay.quality(predictions).asDict())
     return predictions
 
 
 def predict_late_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run of the last week, the chance before departure that it ends late; logs the quality."""
-    predictions = materialize(late_run.holdout_predictions(labelled_arrivals(snapshots(spark, data_dir))), "predictions")
+    arrivals = labelled_arrivals(snapshots(spark, data_dir))
+    predictions = materialize(late_run.holdout_predictions(arrivals), "predictions")
     log.info("Late run forecast: %s", late_run.quality(predictions).asDict())
     return predictions.drop("base_rate")
 

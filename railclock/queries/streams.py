@@ -1,8 +1,12 @@
 """The stream jobs, each fed a whole stored table in several deliveries with a restart between them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railclock.analytics.feed_quality import lateness_bound_seconds
 from railclock.sources.datasets import read_dataset, snapshots, staged
 from railclock.sources.lake import Lake
 from railclock.sources.scratch import workspace
@@ -11,12 +15,17 @@ from railclock.streaming.job import StreamJob
 from railclock.streaming.lake_ingest import LakeIngest
 from railclock.streaming.marts import DelayMarts
 from railclock.streaming.monitors import DelayAlerts, OriginDelayWindows, TrackingSessions
-from railclock.streaming.records import LiveBoard, RecordDeduplicator, StopStateUpserter
+from railclock.streaming.records import LiveBoard, RecordDeduplicator, StopStateUpserter, WatermarkDeduplicator
 from railclock.streaming.replay import replay, with_delivery
 
+# Jobs that quarantine nothing are fed only the fields of an entry that they use.
+_NEXT_STOP = ("code", "eta", "diff_min")
+_CALL = ("code", "eta", "arrival", "departure")
+
 
-def _replay_snapshots(spark: SparkSession, data_dir: str, job: type[StreamJob]) -> DataFrame:
-    return replay(job(spark, workspace(spark, "stream")), [snapshots(spark, data_dir)], arrival="landed_at")
+def _replay(job: Callable[[SparkSession, str], StreamJob], rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    return replay(job(spark, workspace(spark, "stream")), [rows], arrival="landed_at")
 
 
 def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,37 +41,43 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record once, however often and however late it is delivered."""
-    return _replay_snapshots(spark, data_dir, RecordDeduplicator)
+    return _replay(RecordDeduplicator, snapshots(spark, data_dir))
+
+
+def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record once, with state that a watermark clears. The watermark is as wide as the feed has been late."""
+    rows = snapshots(spark, data_dir)
+    return _replay(partial(WatermarkDeduplicator, max_lateness=f"{lateness_bound_seconds(rows)} seconds"), rows)
 
 
 def stream_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest state of every stop of every run."""
-    return _replay_snapshots(spark, data_dir, StopStateUpserter)
+    return _replay(StopStateUpserter, snapshots(spark, data_dir))
 
 
 def stream_delay_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep both delay marts current batch by batch, and return the stop series."""
-    return _replay_snapshots(spark, data_dir, DelayMarts)
+    return _replay(DelayMarts, snapshots(spark, data_dir, _CALL))
 
 
 def stream_live_train_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train's latest status, next stop, delay and position."""
-    return _replay_snapshots(spark, data_dir, LiveBoard)
+    return _replay(LiveBoard, snapshots(spark, data_dir, _NEXT_STOP))
 
 
 def stream_origin_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live delay per origin in sliding one-hour windows."""
-    return _replay_snapshots(spark, data_dir, OriginDelayWindows)
+    return _replay(OriginDelayWindows, snapshots(spark, data_dir, _NEXT_STOP))
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert each time a run falls badly behind, cleared when it catches up."""
-    return _replay_snapshots(spark, data_dir, DelayAlerts)
+    return _replay(DelayAlerts, snapshots(spark, data_dir, _NEXT_STOP))
 
 
 def stream_tracking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's sightings cut into sessions where the feed lost the train."""
-    return _replay_snapshots(spark, data_dir, TrackingSessions)
+    return _replay(TrackingSessions, snapshots(spark, data_dir).drop("times"))
 
 
 def stream_join_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,11 @@ def core_route_stop_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _core_table(spark, data_dir, "route_stop_dim")
 
 
+def core_date_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core date dimension: one row per service date as the loads spell it."""
+    return _core_table(spark, data_dir, "date_dim")
+
+
 def refresh_stop_series_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-series mart, refreshed from core after each load."""
     warehouse = _new_warehouse(spark)
@@ -82,7 +87,12 @@ def expire_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     table.replace(staged(spark, data_dir, "time_fact"))
     written = table.read().groupBy(day).agg(F.expr("count(*) AS n_rows_written"))
     expire_partitions(table, retention_days=14)
-    left = table.read().groupBy(day).agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT train_instance_id) AS n_runs"))
+    n_runs = F.expr("count(DISTINCT train_instance_id) AS n_runs")
+    left = table.read().groupBy(day).agg(F.expr("count(*) AS n_rows"), n_runs)
     return lookup(written, left, [day]).selectExpr(
-        day, "n_rows_written", "n_rows IS NULL AS expired", "coalesce(n_rows, 0) AS n_rows_left", "coalesce(n_runs, 0) AS n_runs_left"
+        day,
+        "n_rows_written",
+        "n_rows IS NULL AS expired",
+        "coalesce(n_rows, 0) AS n_rows_left",
+        "coalesce(n_runs, 0) AS n_runs_left",
     )

@@ -1,23 +1,61 @@
-"""Input datasets: one Parquet file or folder per name, side by side in a data folder."""
+"""Input datasets: one Parquet file or folder per name, side by side in a data folder.
+
+Their schemas are declared, so nothing is inferred and a column that a file lacks reads as null.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.schemas import COLUMN_NAMES, FEED_ENTRY, STAR_TABLES
 from railclock.session import set_default
 
-STAR_TABLES = ("time_fact", "position_fact", "train_dim", "station_dim", "date_dim", "route_stop_dim")
+_ENTRY_TYPES = {COLUMN_NAMES.get(field.name, field.name): field.dataType.simpleString() for field in FEED_ENTRY}
+
+
+def snapshot_schema(entry_fields: Iterable[str] = tuple(_ENTRY_TYPES)) -> str:
+    """The columns of a stored snapshot, with some or all fields of its entries."""
+    entry = ", ".join(f"{name}: {_ENTRY_TYPES[name]}" for name in entry_fields)
+    return f"""
+        train_id string, collected_at string, instance string, from_loc string, to_loc string, departed boolean,
+        arrived boolean, lat double, lng double, speed double, direction double, times array<struct<{entry}>>,
+        landed_at timestamp"""
+
+
+SCHEMAS = {
+    "feed_documents": "file_name string, body string",
+    "lake_files": "file_path string, modified_at timestamp, body string",
+    "train_snapshots": snapshot_schema(),
+    "staged_time_fact": """
+        train_stop_record_id bigint, train_id string, arrived boolean, departed boolean, train_instance_date date,
+        estimated string, scheduled timestamp, eta string, diff string, diff_min bigint,
+        departure_estimated timestamp, departure_scheduled timestamp, arrival_eta timestamp,
+        arrival_scheduled timestamp, train_instance_id bigint, collected_at timestamp, train_stop_id bigint,
+        load_date date""",
+    "staged_position_fact": """
+        train_stop_record_id bigint, train_instance_id bigint, train_id string, train_instance_date date,
+        collected_at_t timestamp, latitude double, longitude double, speed double, direction double, load_date date""",
+    "staged_train_dim": "train_id string, from_loc string, to_loc string, load_date date",
+    "staged_station_dim": "code string, station string, load_date date",
+    "staged_date_dim": """
+        train_instance_date string, year_text string, month_text string, day_text string, day_of_week string,
+        load_date date""",
+    "staged_route_stop_dim": """
+        train_id string, station_code string, stop_number int, train_stop_id bigint, load_date date""",
+}
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
+def read_dataset(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` under its declared schema, or under a narrower one."""
     # Snapshots repeat each other and compress some twentyfold, so Spark's smallest split of 4 MB
     # would leave most cores idle on a modest input. Large inputs are split as before.
     set_default(spark, "spark.sql.files.openCostInBytes", "128k")
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshots(spark: SparkSession, data_dir: str, entry_fields: Iterable[str] = tuple(_ENTRY_TYPES)) -> DataFrame:
     """The lake's records: one row per train and collection, its stops nested in ``times``."""
-    return read_dataset(spark, data_dir, "train_snapshots")
+    return read_dataset(spark, data_dir, "train_snapshots", snapshot_schema(entry_fields))
 
 
 def staged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

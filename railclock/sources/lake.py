@@ -24,7 +24,7 @@ _OPEN_COST_BYTES = 64 << 10
 
 def is_landed_file() -> Column:
     """True for a ``file_path`` that loads consume: a ``.json`` file directly in the landing folder."""
-    return F.col("file_path").rlike(rf"\A{LANDING}/[^/]*\.json\z")
+    return F.rlike("file_path", F.lit(rf"\A{LANDING}/[^/]*\.json\z"))
 
 
 class Lake:
@@ -41,11 +41,16 @@ class Lake:
         """
         tops = [info.base_name for info in object_tasks.Store(self.root).contents("") if not info.is_file]
         folders = [name for name in tops if name.startswith(prefix) and name != object_tasks.HOUSEKEEPING]
-        return self._list(["", *folders], recursive=True, wanted=F.col("file_path").startswith(prefix))
+        listing = self._list(["", *folders], recursive=True).where(F.startswith("file_path", F.lit(prefix)))
+        return materialize(listing, "listing")
 
     def landed_files(self) -> DataFrame:
-        """A listing, as from ``files``, of the files that wait to be loaded."""
-        return self._list([LANDING], recursive=False, wanted=is_landed_file())
+        """A stored listing, as from ``files``, of the files that wait to be loaded."""
+        return materialize(self.scan_landed(), "listing")
+
+    def scan_landed(self) -> DataFrame:
+        """Like ``landed_files``, but the folder is listed anew by every action. For callers that store it."""
+        return self._list([LANDING], recursive=False).where(is_landed_file())
 
     def read(self, listing: DataFrame) -> DataFrame:
         """Add each listed file's text as ``body``; null if it is not UTF-8."""
@@ -63,14 +68,14 @@ class Lake:
 
         Files that have changed or gone since they were listed are left alone.
         """
-        checked = self._spread(moves).selectExpr("file_path", "unix_micros(modified_at)", "n_bytes", "target")
-        checked.foreachPartition(partial(object_tasks.move_files, self.root))
+        checked = moves.selectExpr("file_path", "unix_millis(modified_at)", "n_bytes", "target")
+        spread = checked.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        spread.foreachPartition(partial(object_tasks.move_files, self.root))
 
-    def _list(self, folders: list[str], recursive: bool, wanted: Column) -> DataFrame:
+    def _list(self, folders: list[str], recursive: bool) -> DataFrame:
         one_per_task = self.spark.range(len(folders), numPartitions=len(folders))
         named = one_per_task.select(F.lit(folders)[F.col("id")].alias("folder"))
-        listing = named.mapInArrow(partial(object_tasks.list_files, self.root, recursive), _LISTING)
-        return materialize(listing.where(wanted), "listing")
+        return named.mapInArrow(partial(object_tasks.list_files, self.root, recursive), _LISTING)
 
     def _spread(self, listing: DataFrame) -> DataFrame:
         """Deal a listing out to enough tasks to occupy every core and keep each task short."""

@@ -110,9 +110,9 @@ def move_files(root: str, moves: Iterable[Row]) -> None:
     """
     store = Store(root)
     shelf = f"{HOUSEKEEPING}/superseded/{uuid.uuid4().hex}"
-    for source, modified_micros, n_bytes, target in moves:
+    for source, modified_millis, n_bytes, target in moves:
         found = store.info(source)
-        if not found.is_file or (found.mtime_ns // 1000, found.size) != (modified_micros, n_bytes):
+        if not found.is_file or (found.mtime_ns // 1_000_000, found.size) != (modified_millis, n_bytes):
             continue
         if target and store.info(target).is_file:
             store.move(target, f"{shelf}/{target}")

@@ -11,6 +11,7 @@ keep their files. Nothing is ever deleted: ``unused_folders`` tells storage hous
 A table has one writer at a time and any number of readers.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Collection, Mapping
@@ -66,11 +67,19 @@ class Table:
         self.cluster_by = cluster_by
         self._folder = Folder(spark, path)
         self._latest = Version()
+        self._follows_writes = True
+
+    def pinned(self) -> "Table":
+        """The table as it is now, for several reads that must agree while a writer moves on."""
+        self.version()
+        table = copy.copy(self)
+        table._follows_writes = False
+        return table
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, by default the latest."""
         if number is None:
-            if self._folder.exists(_version_file(self._latest.number + 1)):
+            if self._follows_writes and self._folder.exists(_version_file(self._latest.number + 1)):
                 self._latest = self.version(self._folder.count("versions"))
             return self._latest
         return Version(**json.loads(self._folder.read(_version_file(number)))) if number else Version()
@@ -118,8 +127,9 @@ class Table:
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def together_with(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows of some partitions, if there are any, plus ``rows``."""
-        return self.read(partitions).unionByName(rows) if self.exists() else rows
+        """The stored rows of some or all partitions, if there are any, plus ``rows``."""
+        stored = self.partitions() if partitions is None else self.partitions().intersection(partitions)
+        return rows.unionByName(self.read(stored)) if stored else rows
 
     def replace(
         self,
@@ -156,9 +166,9 @@ class Table:
         if kept != base.folders:
             self._publish(replace(base, folders=kept))
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have left in several pieces."""
-        scattered = {name for name, folders in self.version().folders.items() if len(folders) > 1}
+    def compact(self, max_pieces: int = 1) -> None:
+        """Rewrite the partitions that appends have left in more than ``max_pieces`` folders."""
+        scattered = {name for name, folders in self.version().folders.items() if len(folders) > max_pieces}
         if scattered:
             self.replace(self.read(scattered), scattered)
 

@@ -43,7 +43,8 @@ class ForecastPositions(StreamJob):
         with cached(batch):
             earlier = self.halves.before(load, self.halves.table.partitions_of(batch), batch)
             completed = _pairs(batch, earlier.unionByName(batch)).unionByName(_pairs(earlier, batch))
-            run_together(self.spark, [partial(self.pairs.append, completed, load), partial(self.halves.add, batch, load)])
+            store = partial(self.pairs.append, completed, load)
+            run_together(self.spark, [store, partial(self.halves.add, batch, load)])
 
     def result(self) -> DataFrame:
         ids = ["train_stop_record_id", "train_instance_id", "train_stop_id"]

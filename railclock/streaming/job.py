@@ -8,6 +8,7 @@ after a failure changes nothing.
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 from railclock.session import overriding
 from railclock.sources.table import Load, Table
 
+# A date is rewritten as one piece once this many batches have added to it: four hours of collections.
+_MAX_PIECES = 48
+
 
 def file_stream(spark: SparkSession, max_bytes_per_batch: str | None = None) -> DataStreamReader:
     """A reader of arriving files that takes each one, however old. Spark's default ignores week-old ones."""
@@ -24,7 +28,9 @@ def file_stream(spark: SparkSession, max_bytes_per_batch: str | None = None) ->
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: str | None = None) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: str | None = None
+) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below a folder."""
     return file_stream(spark, max_bytes_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
 
@@ -35,10 +41,17 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[Table] = []
+        self.quarantine = self.table("quarantine", "set_aside_on")
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """One of the job's stored tables."""
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", partition_by))
+        return self._tables[-1]
+
+    def set_aside(self, rows: DataFrame, load: Load) -> None:
+        """Keep what a batch cannot use in the job's quarantine, under today's date."""
+        self.quarantine.append(rows.withColumn("set_aside_on", F.lit(datetime.now(UTC).date())), load)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream itself."""
@@ -58,8 +71,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.trigger(**trigger)
         # By default Spark would spend one task on looking up each small file of a batch.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism)}
-        with overriding(self.spark, listing):
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with overriding(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
 
     def drain(self, *streams: DataFrame) -> None:
@@ -68,6 +81,8 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         self.process(batch, Load("stream", number))
+        for table in self._tables:
+            table.compact(_MAX_PIECES)
 
 
 class History:

@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from railclock.operators.lake_records import parse_lake_files
 from railclock.operators.records import parse_records, parse_stop_times, raw_entries
@@ -14,83 +14,86 @@ from railclock.sources.lake import LANDING, Lake
 from railclock.sources.table import Load
 from railclock.streaming.job import StreamJob, file_stream
 
-_FILE = ["file_path", "modified_at", "n_bytes"]
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's file source delivers neither empty files nor those that it takes for hidden.
+_PASSED_OVER = "(n_bytes = 0 OR file_path RLIKE '/[_.]')"
+
+
+def _flat_stops(parsed: DataFrame) -> DataFrame:
+    return parse_stop_times(raw_entries(parse_records(parsed))).selectExpr(
+        "file_path",
+        "record_position",
+        "entry_position",
+        "train_id",
+        "collected_at",
+        "train_instance_date",
+        "station_code AS code",
+        "eta",
+        "arrival_eta",
+        "arrival_scheduled",
+    )
 
 
 class LakeIngest(StreamJob):
     """Append the flattened stops of each landed file to a table, and archive the file afterwards.
 
-    A file is archived only once Spark has saved its progress past it, because a replayed batch must
-    still find its files.
+    A batch first stores the list of its files and then works from that list alone. If it is replayed, it
+    therefore finishes the same files, even when some of them have been archived already.
     """
 
     def __init__(self, lake: Lake, folder: str):
         super().__init__(lake.spark, folder)
         self.lake = lake
         self.stops = self.table("stops", "train_instance_date")
-        self.quarantine = self.table("corrupt_files")
-        self.consumed = self.table("consumed_files")
+        self._claimed = self.table("claimed_files")
+        self._sweeps = Folder(self.spark, f"{folder}/sweeps")
 
     def landing_stream(self, max_bytes_per_batch: str | None = None) -> DataFrame:
-        """The files of the landing folder as a stream, to be passed to ``start``."""
-        Folder(self.spark, self.lake.root).make(LANDING)
-        reader = file_stream(self.spark, max_bytes_per_batch)
-        return reader.text(f"{self.lake.root}/{LANDING}/*.json", wholetext=True).selectExpr(
-            f"concat('{LANDING}/', url_decode(replace(_metadata.file_name, '+', '%2B'))) AS file_path",
-            "_metadata.file_modification_time AS modified_at",
-            "_metadata.file_size AS n_bytes",
-            "try_validate_utf8(value) AS body",
+        """The files that arrive directly in the landing folder, as a stream of listings for ``start``."""
+        landing = Folder(self.spark, f"{self.lake.root}/{LANDING}")
+        landing.make()
+        reader = file_stream(self.spark, max_bytes_per_batch).format("binaryFile").schema(_BINARY_FILE)
+        depth = sum(1 for part in landing.uri().split("/") if part) + 1
+        return (
+            reader.load(landing.path, pathGlobFilter="*.json", recursiveFileLookup=True)
+            .where(f"regexp_count(path, '[^/]+') = {depth}")
+            .selectExpr(
+                "substring_index(path, '/', -2) AS file_path", "modificationTime AS modified_at", "length AS n_bytes"
+            )
         )
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self._claimed.holds(self._next_sweep()):
+            self._sweep()
+        return super().start(*streams, every=every)
+
     def ingest_available(self, max_bytes_per_batch: str | None = None) -> None:
         """Consume and archive every file that has landed, then stop."""
-        landed = self.lake.landed_files()
         self.drain(self.landing_stream(max_bytes_per_batch))
-        self._sweep(landed)
-        self._archive(landed, self.consumed.read())
+        if not self.stops.exists() or not self.lake.scan_landed().isEmpty():
+            self._sweep()
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        if self.consumed.exists():
-            self._archive(self.lake.landed_files(), self.consumed.read().where(f"batch_number < {load.number}"))
-        with cached(batch):
-            listing = batch.select(*_FILE, F.lit(load.number).cast("bigint").alias("batch_number"))
-            self._ingest(batch, load)
-            self.consumed.append(listing, load)
-
-    def _ingest(self, files: DataFrame, load: Load) -> None:
-        with cached(parse_lake_files(files)) as parsed:
-            stops = parse_stop_times(raw_entries(parse_records(parsed))).selectExpr(
-                "file_path",
-                "record_position",
-                "entry_position",
-                "train_id",
-                "collected_at",
-                "train_instance_date",
-                "station_code AS code",
-                "eta",
-                "arrival_eta",
-                "arrival_scheduled",
-            )
-            corrupt = parsed.where("corrupt").select(*_FILE)
-            run_together(self.spark, [partial(self.stops.append, stops, load), partial(self.quarantine.append, corrupt, load)])
-
-    def _sweep(self, landed: DataFrame) -> None:
-        """Take in what Spark's file source passes over: empty files, and names that begin with '_' or '.'."""
-        pending = self.table("swept_files")
-        # The list is stored first, so that a sweep which was interrupted is finished with the same files.
-        if not pending.exists() or self.consumed.holds(Load("sweep", pending.version().number)):
-            pending.replace(landed.join(self.consumed.read(), "file_path", "left_anti") if self.consumed.exists() else landed)
-        load, listing = Load("sweep", pending.version().number), pending.read()
-        self._ingest(self.lake.read(listing), load)
-        self.consumed.append(listing.withColumn("batch_number", F.lit(None).cast("bigint")), load)
-
-    def _archive(self, landed: DataFrame, consumed: DataFrame) -> None:
-        """Archive the landed files that are, to the millisecond and the byte, ones that were consumed."""
-        identity = {"modified_millis": F.unix_millis("modified_at")}
-        read = landed.withColumns(identity).join(
-            consumed.withColumns(identity), ["file_path", "modified_millis", "n_bytes"], "left_semi"
-        )
-        archive_consumed(self.lake, read)
+        passed_over = self.lake.scan_landed().where(_PASSED_OVER)
+        self._consume(passed_over.unionByName(batch.where(f"NOT {_PASSED_OVER}")), load)
 
     def result(self) -> DataFrame:
         return self.stops.read()
+
+    def _consume(self, listing: DataFrame, load: Load) -> None:
+        self._claimed.replace(listing, load=load)
+        files = self._claimed.read()
+        with cached(parse_lake_files(self.lake.read(files))) as parsed:
+            store = partial(self.stops.append, _flat_stops(parsed), load)
+            corrupt = parsed.where("corrupt").select(*files.columns)
+            run_together(self.spark, [store, partial(self.set_aside, corrupt, load)])
+        archive_consumed(self.lake, files)
+
+    def _next_sweep(self) -> Load:
+        return Load("sweep", self._sweeps.count("finished"))
+
+    def _sweep(self) -> None:
+        """Take in what no batch has, such as a new file under a name that Spark has seen before."""
+        load = self._next_sweep()
+        self._consume(self.lake.scan_landed(), load)
+        self._sweeps.publish(f"finished/{load.number}", "")

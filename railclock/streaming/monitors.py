@@ -160,4 +160,6 @@ class OriginDelayWindows(StreamJob):
 
     def result(self) -> DataFrame:
         mean = "total_delay / n_records AS mean_delay_minutes"
-        return self.windows.read().selectExpr("from_loc", "window_start", "n_records", "n_delayed", mean, "max_delay_minutes")
+        return self.windows.read().selectExpr(
+            "from_loc", "window_start", "n_records", "n_delayed", mean, "max_delay_minutes"
+        )

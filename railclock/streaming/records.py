@@ -26,14 +26,19 @@ from railclock.streaming.job import StreamJob
 _RECORD = ["train_id", "collected_at"]
 
 
-def drop_recent_copies(snapshots: DataFrame, max_lateness: str) -> DataFrame:
-    """Pass on each record of a stream once, using Spark's state store and no table.
-
-    Only for feeds with a known ``max_lateness``, such as '2 hours': later records are dropped, as the
-    high-water mark drops them in the batch job. ``RecordDeduplicator`` has no such limit.
-    """
-    records = parse_records(snapshots).where("collected_at IS NOT NULL")
-    return records.withWatermark("collected_at", max_lateness).dropDuplicatesWithinWatermark(_RECORD)
+def _stamped_records(snapshots: DataFrame) -> DataFrame:
+    stamped = parse_records(snapshots).where("collected_at IS NOT NULL")
+    return stamped.select(
+        *_RECORD,
+        "train_instance_date",
+        "from_loc",
+        "to_loc",
+        "lat",
+        "lng",
+        entry_count().alias("n_entries"),
+        "landed_at",
+        utc_date("collected_at").alias("collection_date"),
+    )
 
 
 class RecordDeduplicator(StreamJob):
@@ -42,26 +47,13 @@ class RecordDeduplicator(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.records = self.table("records", "collection_date")
-        self.quarantine = self.table("quarantine")
 
     def process(self, batch: DataFrame, load: Load) -> None:
         unstamped = unusable_snapshots(batch).where("reason = 'bad_stamp'")
-        run_together(self.spark, [partial(self._append_new, batch, load), partial(self.quarantine.append, unstamped, load)])
+        run_together(self.spark, [partial(self._append_new, batch, load), partial(self.set_aside, unstamped, load)])
 
     def _append_new(self, batch: DataFrame, load: Load) -> None:
-        stamped = parse_records(batch).where("collected_at IS NOT NULL")
-        records = stamped.select(
-            *_RECORD,
-            "train_instance_date",
-            "from_loc",
-            "to_loc",
-            "lat",
-            "lng",
-            entry_count().alias("n_entries"),
-            "landed_at",
-            utc_date("collected_at").alias("collection_date"),
-        )
-        with cached(records):
+        with cached(_stamped_records(batch)) as records:
             new = records.distinct()
             if self.records.exists():
                 new = new.join(self.records.read(self.records.partitions_of(records)), _RECORD, "left_anti")
@@ -71,16 +63,41 @@ class RecordDeduplicator(StreamJob):
         return self.records.read().drop("collection_date")
 
 
+class WatermarkDeduplicator(StreamJob):
+    """Append each record once, remembering recent ones in Spark's state store and never reading the table.
+
+    This is the cheaper way for a feed with a known ``max_lateness``. Records that are later than that are
+    dropped, as the high-water mark drops them in the batch job, and so are those without a collection time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: str):
+        super().__init__(spark, folder)
+        self.max_lateness = max_lateness
+        self.records = self.table("records", "collection_date")
+
+    def prepare(self, snapshots: DataFrame) -> DataFrame:
+        records = _stamped_records(snapshots).withWatermark("collected_at", self.max_lateness)
+        return records.dropDuplicatesWithinWatermark(_RECORD)
+
+    def process(self, batch: DataFrame, load: Load) -> None:
+        if self.records.holds(load):
+            # The state store learns a batch's records only while they are read, on a replay too.
+            batch.write.format("noop").mode("append").save()
+        self.records.append(batch, load)
+
+    def result(self) -> DataFrame:
+        return self.records.read().drop("collection_date")
+
+
 class StopStateUpserter(StreamJob):
     """Keep the newest entry of every stop of every run. A late record never replaces newer data."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.stops = self.table("stops", "train_instance_date")
-        self.quarantine = self.table("quarantine")
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        set_aside = partial(self.quarantine.append, unusable_snapshots(batch), load)
+        set_aside = partial(self.set_aside, unusable_snapshots(batch), load)
         run_together(self.spark, [partial(self._merge, batch, load), set_aside])
 
     def _merge(self, batch: DataFrame, load: Load) -> None:

@@ -26,16 +26,20 @@ class Feed:
     def __init__(self, rows: DataFrame, arrival: str, deliveries: int):
         spark = rows.sparkSession
         self._folder = Folder(spark, workspace(spark, "feed"))
-        self._folder.make("landed")
-        self.stream = parquet_stream(spark, f"{self._folder.path}/landed", rows.schema)
-
         numbered = with_delivery(rows, arrival, deliveries)
-        parts = [numbered.where(F.col("delivery") == number).drop("delivery") for number in range(deliveries)]
-        run_together(spark, [partial(part.write.parquet, f"{self._folder.path}/{n}") for n, part in enumerate(parts)])
+        numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
+        landed = f"{self._folder.path}/landed"
+        if self._folder.exists("waiting/delivery=0"):
+            self._folder.make("landed")
+        else:
+            # An empty table is delivered too, so that the job creates its tables.
+            rows.write.parquet(landed)
+        self.stream = parquet_stream(spark, landed, rows.schema)
 
     def deliver(self, number: int) -> None:
-        """Let one delivery land."""
-        self._folder.rename(str(number), f"landed/{number}")
+        """Let one delivery land, if it has any rows."""
+        if self._folder.exists(f"waiting/delivery={number}"):
+            self._folder.rename(f"waiting/delivery={number}", f"landed/{number}")
 
 
 def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: str, deliveries: int = 3) -> DataFrame:

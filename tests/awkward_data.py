@@ -97,12 +97,15 @@ def _run(dice: Dice, train: str, day: date, route: list[str]) -> list[dict]:
     records, now = [], start - _minutes(5)
     for _ in range(dice.choice([1, 6, 10, 12, 12])):
         now += _minutes(dice.choice([5, 5, 5, 10, 11]))
-        stops = [_entry(dice, *call, now, (n == 0, n == len(route) - 1)) for n, call in enumerate(zip(route, dues, delays))]
-        lat, lng = dice.mostly((dice.uniform(-0.1, 0.1), dice.uniform(-0.1, 0.1)), (0, 0), (999, 1), (1, None)) or (None, None)
+        calls = enumerate(zip(route, dues, delays))
+        stops = [_entry(dice, *call, now, (n == 0, n == len(route) - 1)) for n, call in calls]
+        near_zero = (dice.uniform(-0.1, 0.1), dice.uniform(-0.1, 0.1))
+        lat, lng = dice.mostly(near_zero, (0, 0), (999, 1), (1, None)) or (None, None)
+        stamp = f"{now:%Y-%m-%d_%H_%M}"
         records.append(
             {
                 "train_id": train,
-                "collected_at": dice.mostly(f"{now:%Y-%m-%d_%H_%M}", f"{now:%Y-%m-%d_%H_%M} ") or f"{now:%Y-%m-%d_%Hh%M}",
+                "collected_at": dice.mostly(stamp, f"{stamp} ") or f"{now:%Y-%m-%d_%Hh%M}",
                 "instance": dice.mostly(str(day), "", "2025-13-40", f"{day} ", chance=0.04),
                 "from_loc": dice.mostly(route[0], "B"),
                 "to_loc": dice.mostly(route[-1]),
@@ -138,27 +141,30 @@ def _by_stamp(records: list[dict]) -> dict[str, dict[str, dict]]:
 
 
 def _drifted(dice: Dice, record: dict) -> dict:
-    odd = [{"speed": "n/a"}, {"lat": "1.5"}, {"from": 7}, {"arrived": "true"}, {"times": {}}, {"notes": [{"a": 1}]}, {"Lat": 2}]
+    mistyped = [{"speed": "n/a"}, {"lat": "1.5"}, {"from": 7}, {"arrived": "true"}, {"times": {}}]
+    odd = [*mistyped, {"notes": [{"a": 1}]}, {"Lat": 2}]
     return record | (dice.mostly({}, *odd) or {})
 
 
 def _lake_files(dice: Dice, records: list[dict]) -> list[dict]:
-    files = {f"datafiles/bad {n}.json": (datetime(2025, 12, 27, tzinfo=UTC), body) for n, body in enumerate([*BAD_FILES, "[]"])}
-    files["datafiles/retry/"] = (datetime(2025, 12, 27, tzinfo=UTC), "")
+    saturday = datetime(2025, 12, 27, tzinfo=UTC)
+    files = {f"datafiles/bad {n}.json": (saturday, body) for n, body in enumerate([*BAD_FILES, "[]"])}
+    files["datafiles/retry/"] = (saturday, "")
     elsewhere = ["datafiles/retry/{}.json", "datafiles_old/{}.json", "processed/{}.json", "datafiles/{}.JSON"]
     names = ["datafiles/{}.json"] * 12 + ["datafiles/_{}.json", "datafiles/é +%41[{}].json", *elsewhere]
     for stamp, trains in _by_stamp(records).items():
         if "2025-12-27" <= stamp < "2026-01-04":
             body = json.dumps([_drifted(dice, record) for record in trains.values()], indent=dice.mostly(None, 1))
             for name in dice.sample(names, dice.choice([1, 1, 3])):
-                landed = datetime.fromisoformat(stamp[:10]).replace(tzinfo=UTC) + timedelta(days=dice.choice([0] * 7 + [7]))
+                lag = timedelta(days=dice.choice([0] * 7 + [7]))
+                landed = datetime.fromisoformat(stamp[:10]).replace(tzinfo=UTC) + lag
                 files[name.format(stamp)] = (landed, body)
     return [{"file_path": path, "modified_at": landed, "body": body} for path, (landed, body) in files.items()]
 
 
 def _downloads(dice: Dice, records: list[dict]) -> list[dict]:
     bodies = {
-        f"feed_{stamp}.json": json.dumps({train: _drifted(dice, record) | {"train_id": "?"} for train, record in trains.items()})
+        f"feed_{stamp}.json": json.dumps({key: _drifted(dice, row) | {"train_id": "?"} for key, row in trains.items()})
         for stamp, trains in sorted(_by_stamp(records).items())[:30]
     }
     odd = ["", "{}", "[]", '{"1": null}', '{"1": 2}', '{"1": {"lat": 1}, "1": {"lat": 2}}', '{"1": {}} {}', '{"1": {']
@@ -170,7 +176,8 @@ def _staged(dice: Dice, name: str, per_load: int) -> list[dict]:
     """Rows whose few ids collide across trains, dates and loads, and whose times overlap earlier loads."""
 
     def value(column: pa.Field, load: date):
-        near = datetime.combine(load, time(), UTC) - timedelta(days=dice.randrange(10), seconds=dice.choice([0, 0.7, 90]))
+        earlier = timedelta(days=dice.randrange(10), seconds=dice.choice([0, 0.7, 90]))
+        near = datetime.combine(load, time(), UTC) - earlier
         filled = {
             "load_date": load,
             "train_id": dice.choice(TRAINS),
@@ -181,7 +188,8 @@ def _staged(dice: Dice, name: str, per_load: int) -> list[dict]:
             "longitude": 2.0,
         }
         day = dice.choice([load - timedelta(days=dice.randrange(3)), date(2025, 11, 23)])
-        by_name = {"eta": dice.choice(["ARR", "ARR", "arr"]), "train_instance_date": day if column.type == DATE else str(day)}
+        service_date = day if column.type == DATE else str(day)
+        by_name = {"eta": dice.choice(["ARR", "ARR", "arr"]), "train_instance_date": service_date}
         by_type = {TEXT: dice.choice(CODES), INSTANT: near, pa.bool_(): dice.random() < 0.5}
         usual = by_name.get(column.name, by_type.get(column.type, dice.randrange(1, 4)))
         return filled.get(column.name, dice.mostly(usual, chance=0.12))
@@ -201,11 +209,12 @@ def write_datasets(folder: Path, seed: int) -> None:
     """Write all nine datasets."""
     dice = Dice(seed)
     records = _snapshots(dice)
-    sizes = {"time_fact": 120, "position_fact": 40, "train_dim": 5, "station_dim": 8, "route_stop_dim": 8, "date_dim": 4}
+    sizes = dict(time_fact=120, position_fact=40, train_dim=5, station_dim=8, route_stop_dim=8, date_dim=4)
     tables = {f"staged_{name}": _staged(dice, f"staged_{name}", size) for name, size in sizes.items()}
     facts = tables["staged_time_fact"]
     facts += dice.choices(facts, k=30)
     for n, fact in enumerate(dice.choices(facts, k=150)):
-        tables["staged_position_fact"].append(fact | {"collected_at_t": fact["collected_at"], "latitude": n, "longitude": 0})
+        position = {"collected_at_t": fact["collected_at"], "latitude": n, "longitude": 0}
+        tables["staged_position_fact"].append(fact | position)
     files = {"lake_files": _lake_files(dice, records), "feed_documents": _downloads(dice, records)}
     write_tables(folder, tables | files | {"train_snapshots": records})

@@ -1,14 +1,18 @@
 """Compare a query's result with its SQL statement."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from railclock.queries.sql import statement
 
+# Added before doubles are coarsened for sorting, so that no plain decimal lies on a boundary.
+_OFF_GRID = np.pi * 1e-7
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement over the datasets of a folder."""
@@ -24,27 +28,33 @@ def _without_zones(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(list(zip(table.column_names, types))))
 
 
-def _sort_key(row: tuple) -> list:
-    """Order by the exact values first, so that noise in a double cannot change which rows are compared."""
-    exact = [float if isinstance(value, float) else value for value in row]
-    return [repr(exact), [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]]
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns first, so that noise in a double cannot change which rows are compared."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    coarse = [pc.round(pc.add(column, _OFF_GRID), 5) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(n): column for n, column in enumerate(exact + coarse)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
-def _close(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-    return left == right
+def _agreement(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    left_null, right_null = (column.is_null().to_numpy() for column in (left, right))
+    if pa.types.is_floating(left.type):
+        equal = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+    else:
+        equal = pc.equal(left, right).fill_null(True).to_numpy()
+    return equal & (left_null == right_null)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order; doubles to nine digits."""
     actual, expected = _without_zones(actual), _without_zones(expected)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    got, wanted = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected))
-    for left, right in zip(got, wanted):
-        assert all(map(_close, left, right)), f"{actual.column_names}\n{left}\n!=\n{right}"
-    assert len(got) == len(wanted)
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    got, wanted = _in_order(actual), _in_order(expected)
+    for name in got.column_names:
+        wrong = np.flatnonzero(~_agreement(got[name], wanted[name]))[:1]
+        assert not wrong.size, f"{name} differs:\n{got.take(wrong).to_pylist()}\n{wanted.take(wrong).to_pylist()}"
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

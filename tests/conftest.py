@@ -12,16 +12,19 @@ from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # A zone with a half-hour offset and clock changes: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        # The tests run thousands of tiny jobs, on which the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, whose time goes into compiling and describing their plans.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     with build_session("local[*]", settings) as session:
         yield session
@@ -41,6 +44,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Every dataset, without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    awkward_data.write_tables(folder, {})
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

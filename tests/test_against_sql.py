@@ -1,27 +1,49 @@
-"""Every query that has an SQL statement returns what the statement does."""
+"""Every query that has an SQL statement returns what the statement does, and every query copes with no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from railclock.queries import lake, streams, warehouse
 from railclock.queries.catalog import all_queries
-from railclock.queries.sql import statement_names
-from tests.comparison import assert_matches_sql
+from railclock.queries.sql import statement, statement_names
+from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_names()]
-JOB_MODULES = {module.__name__ for module in (lake, streams, warehouse)}
-REPORTS = [name for name in STATED if QUERIES[name].__module__ not in JOB_MODULES]
+# Totals are reported even over nothing.
+ROWS_OF_EMPTY_INPUT = {"star_table_statistics": 6, "delay_frequency": 5, "approx_distinct_runs": 1}
+
+
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir, data_root) -> dict[str, str]:
+    return {"awkward": awkward_dir, "empty": empty_dir, "sample": str(data_root / "sf0.001")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. One small query leaves most cores idle, so several run at once."""
+
+    def run(data: str, name: str):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+def test_query_matches_its_statement(results, folders, data, name):
+    expected = run_sql(statement(name), folders[data])
+    assert_same_table(results[data, name].result(), expected)
+    assert expected.num_rows > 0 or data == "sample"
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["empty"])
+def test_query_copes_with_no_rows(results, data, name):
+    assert results[data, name].result().num_rows == ROWS_OF_EMPTY_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("table", ["time_fact", "position_fact", "route_stop_dim"])
