@@ -114,7 +114,7 @@ def merge_load(table: Table, quarantine: Table, staged: DataFrame, rule: MergeRu
     taken = rows.where(f"NOT ({incomplete}) AND {on_time}")
     candidates = taken.selectExpr("*", "load_date AS first_load_date", "bigint(NULL) AS n_candidates")
     # A key may have moved to another date, so the dates that it leaves are rewritten as well.
-    touched = {*tally["taken"], *tally["matched"]}
+    touched = {*tally["taken"], *tally["matched"]} if table.partition_by else None
     merged = greatest_per_key(
         table.together_with(candidates, touched),
         [rule.key],
