@@ -50,11 +50,11 @@ def delay_statistics(series: DataFrame) -> DataFrame:
     )
 
 
-def station_delays(series: DataFrame, names: DataFrame) -> DataFrame:
-    """``delay_statistics`` with each station's name; ``names`` has one ``station`` per ``code``."""
-    statistics = delay_statistics(series)
-    named = statistics.join(names.selectExpr("code AS station_code", "station"), "station_code", "left")
-    return named.selectExpr("station_code", "station", *statistics.columns[1:])
+def with_station_names(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Put each row's ``station`` after its ``station_code``; ``names`` has one ``station`` per ``code``."""
+    columns = rows.columns
+    columns.insert(columns.index("station_code") + 1, "station")
+    return lookup(rows, names.selectExpr("code AS station_code", "station"), ["station_code"]).select(*columns)
 
 
 def dwell_times(snapshots: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.plans import collector
+from railclock.plans import collector, dashboard
 from railclock.plans.archive import archive_prefix
 from railclock.plans.backfill import backfill
 from railclock.plans.core import load_accounts, merge_loads
 from railclock.plans.marts import merge_and_refresh, refresh_marts
 from railclock.plans.retention import expire_partitions
-from railclock.plans.staging import load_lake_to_staging
+from railclock.plans.staging import lake_snapshots, load_lake_to_staging
 from railclock.plans.warehouse import Warehouse
 from railclock.plans.weekly import STAGES, Cycle
 from railclock.queries.catalog import all_queries
@@ -46,9 +46,12 @@ def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
     return Warehouse.under(spark, args.warehouse, staging=args.staging, core=args.core, marts=args.marts)
 
 
-def _report(rows: DataFrame, args: Args) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
+def _deliver(rows: DataFrame, args: Args) -> None:
+    writer = rows.write.format(args.format).options(**dict(option.split("=", 1) for option in args.option))
+    if args.table:
+        writer.saveAsTable(args.table)
+    elif args.output:
+        writer.save(args.output)
     else:
         rows.show(args.show, truncate=False)
 
@@ -57,7 +60,7 @@ def _collect(spark: SparkSession, args: Args) -> None:
     """Turn a folder of downloads into lake files, and report those that are rejected."""
     folder = Lake(spark, args.downloads)
     downloads = folder.read(folder.files()).withColumnRenamed("file_path", "file_name")
-    _report(collector.collect(downloads, Lake(spark, args.lake)), args)
+    _deliver(collector.collect(downloads, Lake(spark, args.lake)), args)
 
 
 def _load(spark: SparkSession, args: Args) -> None:
@@ -67,7 +70,7 @@ def _load(spark: SparkSession, args: Args) -> None:
 
 def _archive(spark: SparkSession, args: Args) -> None:
     """Move all JSON files under a prefix to the archive folder."""
-    _report(archive_prefix(Lake(spark, args.lake), args.prefix, args.to), args)
+    _deliver(archive_prefix(Lake(spark, args.lake), args.prefix, args.to), args)
 
 
 def _refresh(spark: SparkSession, args: Args) -> None:
@@ -80,7 +83,7 @@ def _core(spark: SparkSession, args: Args) -> None:
     warehouse = _warehouse(spark, args)
     merge = merge_and_refresh if args.with_marts else merge_loads
     merge(warehouse, staged_loads(spark, args.loads), accept_late=args.accept_late)
-    _report(load_accounts(warehouse).orderBy("table_name", "load_date"), args)
+    _deliver(load_accounts(warehouse).orderBy("table_name", "load_date"), args)
 
 
 def _marts(spark: SparkSession, args: Args) -> None:
@@ -90,7 +93,7 @@ def _marts(spark: SparkSession, args: Args) -> None:
 
 def _backfill(spark: SparkSession, args: Args) -> None:
     """Rebuild core and marts from all files of the lake, and report what was recovered."""
-    _report(backfill(Lake(spark, args.lake), _warehouse(spark, args)), args)
+    _deliver(backfill(Lake(spark, args.lake), _warehouse(spark, args)), args)
 
 
 def _expire(spark: SparkSession, args: Args) -> None:
@@ -102,23 +105,33 @@ def _expire(spark: SparkSession, args: Args) -> None:
             print(folder)
 
 
+def _report(spark: SparkSession, args: Args) -> None:
+    """Answer one of the dashboard's questions from the marts."""
+    _deliver(dashboard.report(_warehouse(spark, args), args.name, args.since, args.until), args)
+
+
+def _snapshots(spark: SparkSession, args: Args) -> None:
+    """Give the records of a whole lake as the train_snapshots dataset, which queries and streams read."""
+    _deliver(lake_snapshots(Lake(spark, args.lake)).drop("file_path"), args)
+
+
 def _sql(spark: SparkSession, args: Args) -> None:
     """Query the warehouse, whose tables are the views <layer>_<table>."""
     _warehouse(spark, args).register_views()
-    _report(spark.sql(args.statement), args)
+    _deliver(spark.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: Args) -> None:
     """Run a named query over a folder of datasets."""
-    _report(all_queries()[args.name](spark, args.data), args)
+    _deliver(all_queries()[args.name](spark, args.data), args)
 
 
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Stream the lake's landed files into a table of stops, and archive them."""
     job = LakeIngest(Lake(spark, args.lake), args.state)
-    job.ingest_available(args.batch_size)
+    job.ingest_available(args.batch_bytes)
     if args.every:
-        job.start(job.landing_stream(args.batch_size), every=args.every).awaitTermination()
+        job.start(job.landing_stream(args.batch_bytes), every=args.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
@@ -128,23 +141,27 @@ def _stream(spark: SparkSession, args: Args) -> None:
         job = partial(WatermarkDeduplicator, max_lateness=args.max_lateness)
     datasets = ["staged_time_fact", "staged_position_fact"] if job is ForecastPositions else ["train_snapshots"]
     sources = zip(args.sources, datasets, strict=True)
-    streams = [parquet_stream(spark, folder, SCHEMAS[name], args.batch_size) for folder, name in sources]
+    streams = [parquet_stream(spark, folder, SCHEMAS[name], args.batch_bytes) for folder, name in sources]
     job(spark, args.state).start(*streams, every=args.every).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``run`` to its function."""
-    lake, warehouse, report, late, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, warehouse, result, late, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     for layer in ("staging", "core", "marts"):
         warehouse.add_argument(f"--{layer}", help=f"folder of that layer, if not <warehouse>/{layer}")
-    report.add_argument("--output", help="write the whole result to this new Parquet folder")
-    report.add_argument("--show", type=int, default=40, help="rows to print without --output")
+    target = result.add_mutually_exclusive_group()
+    target.add_argument("--output", help="write the whole result to this new folder")
+    target.add_argument("--table", help="write the whole result to this new table of the session's catalog")
+    target.add_argument("--show", type=int, default=40, help="rows to print instead")
+    result.add_argument("--format", default="parquet", help="any Spark data source, such as csv, json or orc")
+    result.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="an option of that source")
     late.add_argument("--accept-late", action="store_true", help="also take rows at or before the high-water mark")
     stream.add_argument("--state", required=True, help="folder of the job's progress and tables")
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
-    stream.add_argument("--batch-size", help="most input per batch, such as '10g'")
+    stream.add_argument("--batch-bytes", type=int, help="most input per batch; by default all that is waiting")
 
     parser = argparse.ArgumentParser(prog="railclock", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
@@ -155,23 +172,28 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("collect", _collect, lake, report).add_argument("downloads", help="folder of downloaded documents")
+    command("collect", _collect, lake, result).add_argument("downloads", help="folder of downloaded documents")
     command("load", _load, lake, warehouse)
-    archive = command("archive", _archive, lake, report)
+    archive = command("archive", _archive, lake, result)
     archive.add_argument("--prefix", default=LANDING, help="start of the paths to move")
     archive.add_argument("--to", default=ARCHIVE, help="folder to move them to")
     refresh = command("refresh", _refresh, lake, warehouse, late)
     today = datetime.now(UTC).date()
     refresh.add_argument("--cycle", type=date.fromisoformat, default=today, help="its date; by default today in UTC")
     refresh.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES))
-    core = command("core", _core, warehouse, late, report)
+    core = command("core", _core, warehouse, late, result)
     core.add_argument("loads", help="folder of the staged_<table>.parquet datasets")
     core.add_argument("--with-marts", action="store_true", help="refresh both marts after each load")
     command("marts", _marts, warehouse)
-    command("backfill", _backfill, lake, warehouse, report)
+    command("backfill", _backfill, lake, warehouse, result)
     command("expire", _expire, warehouse).add_argument("--days", type=int, help="days to keep; by default all")
-    command("sql", _sql, warehouse, report).add_argument("statement")
-    query = command("query", _query, report)
+    report = command("report", _report, warehouse, result)
+    report.add_argument("name", choices=dashboard.REPORTS, metavar="name", help="one of: %(choices)s")
+    report.add_argument("--since", type=date.fromisoformat, help="first service date")
+    report.add_argument("--until", type=date.fromisoformat, help="last service date")
+    command("snapshots", _snapshots, lake, result)
+    command("sql", _sql, warehouse, result).add_argument("statement")
+    query = command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data", help="folder of the input datasets")
     command("ingest", _ingest, lake, stream)

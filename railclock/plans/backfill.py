@@ -7,7 +7,7 @@ from railclock.operators.records import records_with_stops
 from railclock.operators.star import build_star
 from railclock.plans.history import replace_core
 from railclock.plans.marts import refresh_marts
-from railclock.plans.staging import read_files
+from railclock.plans.staging import lake_snapshots
 from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
 from railclock.plans.weekly import cycle_after
 from railclock.schemas import RUN
@@ -37,7 +37,7 @@ def backfill(lake: Lake, warehouse: Warehouse, landings: DataFrame | None = None
     delay. A record is recovered if core lacked it. Where core is gone, pass the lake's ``landings``
     instead, and it is recovered if the weekly cycles would not have accepted it.
     """
-    snapshots = read_files(lake, lake.files().where("endswith(file_path, '.json')")).where("NOT corrupt")
+    snapshots = lake_snapshots(lake)
     records = records_with_stops(snapshots)
     time_fact = warehouse.core("time_fact")
     if landings is not None:

@@ -28,6 +28,12 @@ def read_files(lake: Lake, listing: DataFrame) -> DataFrame:
     return materialize(parse_lake_files(lake.read(listing)), "records")
 
 
+def lake_snapshots(lake: Lake) -> DataFrame:
+    """The records of all ``.json`` files of a lake, archived or not, with ``file_path`` and ``landed_at``."""
+    parsed = read_files(lake, lake.files().where("endswith(file_path, '.json')")).where("NOT corrupt")
+    return parsed.withColumnRenamed("modified_at", "landed_at").drop("n_bytes", "record_position", "corrupt")
+
+
 def write_staging(parsed: DataFrame, warehouse: Warehouse, load: Load | None = None) -> None:
     """Replace the staging tables by the star of the parsed files, and quarantine what is unfit for it."""
     spark = warehouse.spark

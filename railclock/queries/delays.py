@@ -94,7 +94,8 @@ def estimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, tail and share of delays at each station."""
     rows = snapshots(spark, data_dir)
-    return stations.station_delays(delays.stop_delay_series(rows), current_station_names(rows))
+    statistics = stations.delay_statistics(delays.stop_delay_series(rows))
+    return stations.with_station_names(statistics, current_station_names(rows))
 
 
 def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,10 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The current rows of the dates from ``first`` to ``last``."""
+        return self.read({name for name in self.partitions() - {UNDATED} if first <= date.fromisoformat(name) <= last})
+
     def together_with(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows of some or all partitions, if there are any, plus ``rows``."""
         stored = self.partitions() if partitions is None else self.partitions().intersection(partitions)

@@ -22,14 +22,14 @@ from railclock.sources.table import Load, Table
 _MAX_PIECES = 48
 
 
-def file_stream(spark: SparkSession, max_bytes_per_batch: str | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files that takes each one, however old. Spark's default ignores week-old ones."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: str | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below a folder."""
     return file_stream(spark, max_bytes_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)

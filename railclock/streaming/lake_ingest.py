@@ -48,7 +48,7 @@ class LakeIngest(StreamJob):
         self._claimed = self.table("claimed_files")
         self._sweeps = Folder(self.spark, f"{folder}/sweeps")
 
-    def landing_stream(self, max_bytes_per_batch: str | None = None) -> DataFrame:
+    def landing_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The files that arrive directly in the landing folder, as a stream of listings for ``start``."""
         landing = Folder(self.spark, f"{self.lake.root}/{LANDING}")
         landing.make()
@@ -67,7 +67,7 @@ class LakeIngest(StreamJob):
             self._sweep()
         return super().start(*streams, every=every)
 
-    def ingest_available(self, max_bytes_per_batch: str | None = None) -> None:
+    def ingest_available(self, max_bytes_per_batch: int | None = None) -> None:
         """Consume and archive every file that has landed, then stop."""
         self.drain(self.landing_stream(max_bytes_per_batch))
         if not self.stops.exists() or not self.lake.scan_landed().isEmpty():
