@@ -13,7 +13,7 @@ from railclock.functions.times import (
     collection_time,
     seconds_between,
     service_date,
-    stop_time_sql,
+    stop_time,
     utc_date,
     utc_second_of_day,
 )
@@ -25,31 +25,38 @@ from railclock.sources.scratch import materialize
 COLLECTION_INTERVAL_SECONDS = 300
 
 
-def _problem_rules() -> dict[str, Column]:
+def _record_rules() -> dict[str, Column]:
     codes = "array_compact(times.code)"
-    stop_times = [f"times.{event}.{kind}" for event in ("arrival", "departure") for kind in ("estimated", "scheduled")]
-    is_junk = f"text -> text IS NOT NULL AND {stop_time_sql('text')} IS NULL"
     return {
         "bad_stamp": F.isnull(collection_time("collected_at")),
         "bad_date": F.isnull(service_date("instance")),
         "no_stops": F.coalesce(entry_count(), F.lit(0)) == 0,
-        "null_code": F.expr("exists(times.code, code -> code IS NULL)"),
+        "null_code": F.expr(f"array_size({codes})") < entry_count(),
         "repeated_code": F.expr(f"array_size(array_distinct({codes})) < array_size({codes})"),
-        "bad_time": F.expr(f"exists(concat({', '.join(stop_times)}), {is_junk})"),
         "bad_position": F.expr("(lat IS NULL) != (lng IS NULL)") | ~possible_position(),
     }
 
 
+def _is_junk(text: str) -> Column:
+    return F.isnotnull(text) & stop_time(text).isNull()
+
+
 def snapshot_problems(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot and assumption of the load that it breaks."""
-    rules = _problem_rules()
+    rules = _record_rules()
     records = (
         snapshots.withColumns(rules)
-        .groupBy("train_id", "collected_at", "landed_at", *rules)
-        .agg(F.expr("count(*) AS n_copies"), F.expr("count(*) > 1 AS copied"))
+        .selectExpr("*", "posexplode_outer(concat(times.arrival, times.departure)) AS (place, event)")
+        .groupBy("train_id", "collected_at", *rules)
+        .agg(
+            F.expr("min(landed_at) AS landed_at"),
+            F.bool_or(_is_junk("event.estimated") | _is_junk("event.scheduled")).alias("bad_time"),
+            F.expr("count_if(coalesce(place, 0) = 0) AS n_copies"),
+        )
+        .withColumn("copied", F.col("n_copies") > 1)
     )
     kept = ["train_id", "collected_at", "n_copies", "landed_at"]
-    verdicts = records.unpivot(kept, [*rules, "copied"], "problem", "found")
+    verdicts = records.unpivot(kept, [*rules, "bad_time", "copied"], "problem", "found")
     return verdicts.where("found").select("train_id", "collected_at", "problem", "n_copies", "landed_at")
 
 
@@ -59,8 +66,8 @@ def collection_health(snapshots: DataFrame, late_seconds: int = COLLECTION_INTER
     records = (
         parse_records(snapshots)
         .where("collected_at IS NOT NULL")
-        .groupBy("train_id", "collected_at", "landed_at")
-        .agg(F.expr("count(*) AS n_copies"))
+        .groupBy("train_id", "collected_at")
+        .agg(F.expr("count(*) AS n_copies"), F.expr("min(landed_at) AS landed_at"))
     )
     slot = (utc_second_of_day("collected_at") / COLLECTION_INTERVAL_SECONDS).cast("int")
     days = records.groupBy(utc_date("collected_at").alias("collection_date")).agg(
@@ -96,26 +103,32 @@ def _declared_paths(declared: StructType, prefix: str = "") -> Iterator[tuple[st
             yield from _declared_paths(inner, f"{prefix}{field.name}.")
 
 
-def _descend(members: DataFrame, into: str, objects: str) -> DataFrame:
-    """Beside each member for which ``into`` holds, add the members of the ``objects`` in its value."""
-    children = f"""transform(
-        flatten(transform(array_compact({objects}), object -> map_entries(object))),
-        child -> struct(concat(field_path, '.', child.key) AS field_path, child.value AS value, depth + 1 AS depth)
-    )"""
-    family = f"concat(array(struct(field_path, value, depth)), coalesce(if({into}, {children}, NULL), array()))"
-    return members.selectExpr("file_path", "modified_at", f"inline({family})")
+def _members(files: DataFrame) -> DataFrame:
+    """The ``field_path`` and ``value`` of every member of the records, their entries and those entries' events."""
+    entries = f"coalesce(try_cast(try_element_at(record, 'times') AS array<{MEMBERS}>), array())"
+    events = [
+        f"'times.{event}.', if(place > 0, try_cast(try_element_at(parent, '{event}') AS {MEMBERS}), NULL)"
+        for event in ("arrival", "departure")
+    ]
+    return (
+        split_records(files, MEMBERS)
+        .selectExpr("*", f"posexplode(concat(array(record), {entries})) AS (place, parent)")
+        .selectExpr("*", f"stack(3, if(place > 0, 'times.', ''), parent, {', '.join(events)}) AS (prefix, object)")
+        .selectExpr("*", "explode(object) AS (name, value)")
+        .selectExpr("file_path", "modified_at", "concat(prefix, name) AS field_path", "value")
+    )
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """The fields and JSON types found in lake files, each judged 'ok', 'mistyped' or 'unknown'."""
-    members = split_records(files, MEMBERS).selectExpr("*", "explode(record) AS (field_path, value)", "1 AS depth")
-    members = _descend(members, "field_path = 'times'", f"try_cast(value AS array<{MEMBERS}>)")
-    is_event = "depth = 2 AND field_path IN ('times.arrival', 'times.departure')"
-    members = _descend(members, is_event, f"array(try_cast(value AS {MEMBERS}))")
-    seen = members.groupBy("field_path", json_type("value").alias("json_type")).agg(
-        F.expr("count(*) AS n_values"),
-        F.expr("count(DISTINCT file_path) AS n_files"),
-        F.expr("min(modified_at) AS first_modified_at"),
+    seen = (
+        _members(files)
+        .groupBy("field_path", json_type("value").alias("json_type"))
+        .agg(
+            F.expr("count(*) AS n_values"),
+            F.expr("count(DISTINCT file_path) AS n_files"),
+            F.expr("min(modified_at) AS first_modified_at"),
+        )
     )
     declared = F.create_map(*(F.lit(text) for pair in _declared_paths(LAKE_RECORD) for text in pair))
     verdict = """CASE

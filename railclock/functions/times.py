@@ -15,23 +15,26 @@ _COLLECTION_STAMP = _DAY + r"_\d\d_\d\d\z"
 _STOP_TIME = _DAY + r"T\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def collection_time(text: Column | str) -> Column:
-    """The UTC minute named by a collector's stamp, ``yyyy-MM-dd_HH_mm``."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd_HH_mmX"))
-    return F.when(F.rlike(text, F.lit(_COLLECTION_STAMP)), instant)
+def _in_utc(clock_time: str) -> str:
+    # Looking up a zone or applying a pattern costs more than the rest of the parse; UTC needs neither.
+    return f"timestamp_seconds(to_unix_timestamp(try_cast({clock_time} AS timestamp_ntz)))"
 
 
-def service_date(text: Column | str) -> Column:
-    """The day named by ``yyyy-MM-dd``."""
+def collection_time(text: str) -> Column:
+    """The UTC minute named by a column of collector's stamps, ``yyyy-MM-dd_HH_mm``."""
+    clock_time = f"concat(substr({text}, 1, 10), ' ', substr({text}, 12, 2), ':', substr({text}, 15, 2))"
+    return F.expr(f"if({text} RLIKE r'{_COLLECTION_STAMP}', {_in_utc(clock_time)}, NULL)")
+
+
+def service_date(text: str) -> Column:
+    """The day named by a column of ``yyyy-MM-dd``."""
     return F.when(F.rlike(text, F.lit(_SERVICE_DATE)), F.try_to_date(text))
 
 
-def stop_time_sql(text: str) -> str:
-    """SQL for the instant that the expression ``text`` names as ``yyyy-MM-ddTHH:mm:ss`` plus ``Z`` or an offset."""
-    # Looking up the zone is most of the cost of a cast, and a time in UTC can do without.
-    in_utc = f"timestamp_seconds(to_unix_timestamp(try_cast(substr({text}, 1, 19) AS timestamp_ntz)))"
-    instant = f"if(endswith({text}, 'Z'), {in_utc}, try_cast({text} AS timestamp_ltz))"
-    return f"if({text} RLIKE r'{_STOP_TIME}', {instant}, NULL)"
+def stop_time(text: str) -> Column:
+    """The instant named by a column of ``yyyy-MM-ddTHH:mm:ss`` plus ``Z`` or an offset."""
+    instant = f"if(endswith({text}, 'Z'), {_in_utc(f'substr({text}, 1, 19)')}, try_cast({text} AS timestamp_ltz))"
+    return F.expr(f"if({text} RLIKE r'{_STOP_TIME}', {instant}, NULL)")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.geo import possible_position
-from railclock.functions.times import collection_time, service_date, stop_time_sql
+from railclock.functions.times import collection_time, service_date, stop_time
 from railclock.schemas import REACHED, RUN
 
 # Entry columns besides the station code, and where each lies inside an element of ``times``.
@@ -97,7 +97,18 @@ def raw_entries(records: DataFrame) -> DataFrame:
 def parse_stop_times(entries: DataFrame) -> DataFrame:
     """Turn the stop time columns that are present and still text into instants."""
     text = [name for name, kind in entries.dtypes if kind == "string" and name in ("scheduled", *CALL_TIMES)]
-    return entries.withColumns({name: F.expr(stop_time_sql(name)) for name in text})
+    return entries.withColumns({name: stop_time(name) for name in text})
+
+
+def typed_entries(records: DataFrame) -> DataFrame:
+    """One row per entry with its ``entry_position`` and every field, parsed. For callers that use them all."""
+    entries = records.selectExpr("* EXCEPT (times)", "posexplode(times) AS (place, entry)").selectExpr(
+        "* EXCEPT (place, entry)",
+        "place + 1 AS entry_position",
+        "entry.code AS station_code",
+        *(f"entry.{path} AS {name}" for name, path in _ENTRY_FIELDS.items()),
+    )
+    return parse_stop_times(entries)
 
 
 def usable_entries(snapshots: DataFrame) -> DataFrame:
@@ -107,7 +118,7 @@ def usable_entries(snapshots: DataFrame) -> DataFrame:
 
 def flatten_stop_times(snapshots: DataFrame) -> DataFrame:
     """One typed row per entry of every snapshot, usable or not. Copies stay."""
-    return parse_stop_times(raw_entries(parse_records(snapshots))).selectExpr(
+    return typed_entries(parse_records(snapshots)).selectExpr(
         "train_id",
         "from_loc",
         "to_loc",

@@ -9,10 +9,15 @@ from railclock.functions.keys import KEY_PARTS, star_keys
 from railclock.functions.times import weekday_name
 from railclock.operators.joins import lookup, union_all
 from railclock.operators.merge import greatest_per_key
-from railclock.operators.records import ENTRY_VALUES, parse_stop_times, records_with_stops, usable_entries
-from railclock.operators.stops import run_stops
+from railclock.operators.records import (
+    ENTRY_VALUES,
+    records_with_stops,
+    typed_entries,
+    usable_entries,
+    usable_records,
+)
+from railclock.operators.stops import stored_numbering
 from railclock.schemas import RUN, STOP
-from railclock.sources.scratch import materialize
 
 MERGE_KEYS = {
     "time_fact": "train_stop_record_id",
@@ -59,15 +64,21 @@ def key_position_fact(positions: DataFrame, stops: DataFrame) -> DataFrame:
 
 def time_fact(snapshots: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per entry of each usable record, with its three surrogate keys. Copies stay."""
-    return key_time_fact(parse_stop_times(usable_entries(snapshots)), stops)
+    return key_time_fact(typed_entries(usable_records(snapshots)), stops)
 
 
 def position_fact(snapshots: DataFrame, stops: DataFrame) -> DataFrame:
     """Each reported position, plausible or not, once for every stop that its record lists."""
-    positions = usable_entries(snapshots.where("lat IS NOT NULL AND lng IS NOT NULL")).selectExpr(
-        *STOP, "collected_at AS collected_at_t", "lat AS latitude", "lng AS longitude", "speed", "direction"
+    records = usable_records(snapshots.where("lat IS NOT NULL AND lng IS NOT NULL")).selectExpr(
+        *RUN,
+        "collected_at AS collected_at_t",
+        "lat AS latitude",
+        "lng AS longitude",
+        "speed",
+        "direction",
+        "array_distinct(times.code) AS codes",
     )
-    return key_position_fact(positions.distinct(), stops)
+    return key_position_fact(records.distinct().withColumn("station_code", F.explode("codes")), stops)
 
 
 def _last_seen(sightings: DataFrame, *columns: str) -> DataFrame:
@@ -128,8 +139,8 @@ def plain_dimensions(snapshots: DataFrame) -> dict[str, DataFrame]:
 
 
 def numbered_tables(snapshots: DataFrame) -> dict[str, DataFrame]:
-    """The three tables whose keys follow the stop numbering, by name. The numbering is computed at once, once."""
-    stops = materialize(run_stops(snapshots).selectExpr(*STOP, "stop_number"), "stops")
+    """The three tables whose keys follow the stop numbering, by name."""
+    stops = stored_numbering(usable_entries(snapshots))
     return {
         "time_fact": time_fact(snapshots, stops),
         "position_fact": position_fact(snapshots, stops),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from railclock.operators.records import CALL_TIMES, is_reached, parse_stop_times, usable_entries
 from railclock.schemas import RUN, STOP
+from railclock.sources.scratch import materialize
 
 SCHEDULE = ["arrival_scheduled", "departure_scheduled"]
 
@@ -58,6 +59,14 @@ def run_stops(snapshots: DataFrame, *fields: str) -> DataFrame:
     return number_stops(usable_entries(snapshots), *fields)
 
 
+def stored_numbering(entries: DataFrame) -> DataFrame:
+    """Each stop's ``stop_number``, computed now and stored for the facts to join.
+
+    Spark then plans those joins by its true size: a small numbering spares the entries a shuffle.
+    """
+    return materialize(number_stops(entries).selectExpr(*STOP, "stop_number"), "stops")
+
+
 def stop_states(entries: DataFrame) -> DataFrame:
     """All that the delay series needs to know of each stop, in a form that can be combined later.
 

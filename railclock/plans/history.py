@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from railclock.operators.high_water import HighWaterMark
 from railclock.operators.merge import greatest_per_key
 from railclock.operators.star import MERGE_KEYS, key_position_fact, key_route_stops, key_time_fact
-from railclock.operators.stops import number_stops
+from railclock.operators.stops import stored_numbering
 from railclock.plans.warehouse import Warehouse
-from railclock.schemas import STAR_TABLES, STOP
+from railclock.schemas import STAR_TABLES
 from railclock.session import run_together
-from railclock.sources.scratch import materialize
 from railclock.sources.table import Load
 
 _NUMBERED = ("time_fact", "position_fact", "route_stop_dim")
@@ -49,7 +48,7 @@ def _merge_numbered(warehouse: Warehouse, names: Collection[str], load: Load | N
     mark = HighWaterMark(time_fact, "collected_at")
     accepted = staged.read() if accept_late else staged.read().where(mark.is_passed())
     entries = time_fact.together_with(accepted, dates).drop(*_FOLLOWS_NUMBERING)
-    stops = materialize(number_stops(entries).selectExpr(*STOP, "stop_number"), "stops")
+    stops = stored_numbering(entries)
 
     def merge_time_fact() -> None:
         time_fact.replace(key_time_fact(entries.distinct(), stops), dates, load, mark.notes)

@@ -9,11 +9,12 @@ from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.operators import core_delays
 from railclock.operators.delays import with_routes
+from railclock.operators.joins import union_all
 from railclock.operators.merge import outdated_rows
 from railclock.plans.core import load_dates, merge_loads
 from railclock.plans.warehouse import FINAL_STOPS, MARTS, STOP_SERIES, Warehouse
@@ -32,32 +33,36 @@ _SERIES = Recipe(core_delays.first_arrivals, core_delays.series_of_arrivals)
 _FINAL_STOPS = Recipe(core_delays.last_stops, with_routes)
 
 
-def _dates_sharing_a_run(time_fact: Table) -> set[str]:
+def _dates_sharing_a_run(mart: Table, *parts: DataFrame) -> set[str]:
     """The dates on which a run id occurs that also occurs on another; none unless ids have collided."""
-    rows = time_fact.read()
-    if core_delays.is_own_star(rows):
-        return set()
-    runs = rows.select("train_instance_id", time_fact.partition_name().alias("day")).distinct()
-    shared = runs.groupBy("train_instance_id").agg(F.collect_set("day").alias("days")).where("size(days) > 1")
-    return {day for (day,) in shared.selectExpr("explode(days)").distinct().collect()}
+    runs = union_all(rows.select("train_instance_id", mart.partition_by) for rows in parts).distinct()
+    n_dates = F.count("*").over(Window.partitionBy("train_instance_id"))
+    return mart.partitions_of(runs.withColumn("n_dates", n_dates).where("n_dates > 1"))
 
 
-def _outdated_dates(mart: Table, dates: set[str], dimension: DataFrame) -> set[str]:
-    return mart.partitions_of(outdated_rows(mart.read(dates), dimension)) if dates else set()
+def _refresh(mart: Table, source: Table, dimension: DataFrame, recipe: Recipe, ids_may_collide: bool = False) -> None:
+    """Create a mart or merge its source's changes into it.
 
-
-def _refresh(
-    mart: Table, source: Table, dimension: DataFrame, recipe: Recipe, tied_dates: Callable[[], set[str]] = set
-) -> None:
-    """Create a mart or merge its source's changes into it. ``tied_dates`` can only be rebuilt together."""
+    Dates that share a run id are tied and can only be rebuilt together. Each other date has its own
+    runs in the mart, so the source's unchanged history is never read.
+    """
     before = mart.version().notes
     changed = source.changed_since(before.get("source_version", 0))
-    find_outdated = partial(_outdated_dates, mart, mart.partitions() - changed, dimension)
-    tied, outdated = run_together(mart.spark, [tied_dates, find_outdated])
+    rebuilt = changed | set(before.get("tied_dates", []))
+    settled = mart.partitions() - (rebuilt if changed else set())
+
+    def find_tied() -> set[str]:
+        stored = [mart.read(settled)] if settled else []
+        return _dates_sharing_a_run(mart, source.read(rebuilt), *stored) if ids_may_collide else set()
+
+    def find_outdated() -> set[str]:
+        return mart.partitions_of(outdated_rows(mart.read(settled), dimension)) if settled else set()
+
+    tied, outdated = run_together(mart.spark, [find_tied, find_outdated])
     if mart.exists() and not changed and not outdated:
         return
 
-    rebuilt = changed | tied | set(before.get("tied_dates", []))
+    rebuilt |= tied
     rows = recipe.one_row_per_key(source.read(rebuilt))
     if corrected := outdated - rebuilt:
         rows = rows.unionByName(mart.read(corrected).selectExpr(*rows.columns))
@@ -73,7 +78,8 @@ def refresh_marts(
     series = warehouse.marts(STOP_SERIES)
     if STOP_SERIES in marts:
         route_stops = core["route_stop_dim"].read().selectExpr("train_stop_id", "station_code", "stop_number")
-        _refresh(series, core["time_fact"], route_stops, _SERIES, partial(_dates_sharing_a_run, core["time_fact"]))
+        is_foreign = not core_delays.is_own_star(core["time_fact"].read([]))
+        _refresh(series, core["time_fact"], route_stops, _SERIES, ids_may_collide=is_foreign)
     if FINAL_STOPS in marts:
         # The series rewrites tied dates together, so they all count as changed here.
         routes = core_delays.routes(core["train_dim"].read())

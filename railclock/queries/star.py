@@ -1,10 +1,13 @@
 """Flattened stops and the star schema, straight from the snapshots."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.operators import records, star
-from railclock.operators.stops import run_stops
+from railclock.operators.stops import run_stops, stored_numbering
 from railclock.plans.staging import first_fact_rows
+from railclock.session import run_together
 from railclock.sources.datasets import snapshots
 from railclock.sources.scratch import workspace
 from railclock.sources.table import Table
@@ -17,6 +20,10 @@ def quarantine_unusable(rows: DataFrame) -> Table:
     return quarantine
 
 
+def _numbering(rows: DataFrame) -> DataFrame:
+    return stored_numbering(records.usable_entries(rows))
+
+
 def flatten_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per train, collection and stop; text that is no valid time reads as null."""
     return records.flatten_stop_times(snapshots(spark, data_dir))
@@ -30,14 +37,14 @@ def number_run_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_time_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time fact with its surrogate keys; unusable records go to quarantine."""
     rows = snapshots(spark, data_dir)
-    quarantine_unusable(rows)
-    return star.time_fact(rows, run_stops(rows)).drop("entry_position")
+    stops, _ = run_together(spark, [partial(_numbering, rows), partial(quarantine_unusable, rows)])
+    return star.time_fact(rows, stops).drop("entry_position")
 
 
 def build_position_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position fact, keyed like the time fact."""
     rows = snapshots(spark, data_dir)
-    return star.position_fact(rows, run_stops(rows)).drop("station_code")
+    return star.position_fact(rows, _numbering(rows)).drop("station_code")
 
 
 def build_train_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +76,4 @@ def star_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five fact rows that a load shows as a first look at its result."""
     rows = snapshots(spark, data_dir)
-    return first_fact_rows(star.time_fact(rows, run_stops(rows)))
+    return first_fact_rows(star.time_fact(rows, _numbering(rows)))

@@ -21,11 +21,21 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Runtime options that the jobs are tuned for. A session that has its own value for one keeps it.
+TUNING = {
+    # Snapshots repeat each other and compress some twentyfold, so Spark's smallest tasks, of 4 MB of
+    # input or 1 MB of shuffle, would leave most cores idle on a modest load. Large loads are not affected.
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Join without sorting the facts, once every partition of the other side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` it runs wherever ``spark-submit`` sent it."""
     builder = SparkSession.builder.appName("railclock").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
 def set_default(spark: SparkSession, key: str, value: str) -> None:
@@ -34,6 +44,13 @@ def set_default(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """The same session, with ``TUNING`` wherever its owner has not chosen otherwise."""
+    for key, value in TUNING.items():
+        set_default(spark, key, value)
+    return spark
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime options for the length of a ``with`` block."""

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.schemas import COLUMN_NAMES, FEED_ENTRY, STAR_TABLES
-from railclock.session import set_default
+from railclock.session import tuned
 
 _ENTRY_TYPES = {COLUMN_NAMES.get(field.name, field.name): field.dataType.simpleString() for field in FEED_ENTRY}
 
@@ -47,10 +47,7 @@ SCHEMAS = {
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` under its declared schema, or under a narrower one."""
-    # Snapshots repeat each other and compress some twentyfold, so Spark's smallest split of 4 MB
-    # would leave most cores idle on a modest input. Large inputs are split as before.
-    set_default(spark, "spark.sql.files.openCostInBytes", "128k")
-    return spark.read.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return tuned(spark).read.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def snapshots(spark: SparkSession, data_dir: str, entry_fields: Iterable[str] = tuple(_ENTRY_TYPES)) -> DataFrame:

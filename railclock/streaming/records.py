@@ -14,16 +14,17 @@ from railclock.operators.records import (
     next_stop,
     parse_records,
     parse_stop_times,
+    raw_entries,
     unusable_snapshots,
-    usable_entries,
     usable_records,
 )
-from railclock.schemas import STOP
+from railclock.schemas import RUN, STOP
 from railclock.session import cached, run_together
 from railclock.sources.table import Load
 from railclock.streaming.job import StreamJob
 
 _RECORD = ["train_id", "collected_at"]
+_STOP_STATE = ["eta", "diff_min", *CALL_TIMES]
 
 
 def _stamped_records(snapshots: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ class RecordDeduplicator(StreamJob):
 
     def _append_new(self, batch: DataFrame, load: Load) -> None:
         with cached(_stamped_records(batch)) as records:
-            new = records.distinct()
+            new = records.groupBy(*records.drop("landed_at").columns).agg(F.expr("min(landed_at) AS landed_at"))
             if self.records.exists():
                 new = new.join(self.records.read(self.records.partitions_of(records)), _RECORD, "left_anti")
             self.records.append(new, load)
@@ -101,9 +102,10 @@ class StopStateUpserter(StreamJob):
         run_together(self.spark, [partial(self._merge, batch, load), set_aside])
 
     def _merge(self, batch: DataFrame, load: Load) -> None:
-        state = ["collected_at", "eta", "diff_min", *CALL_TIMES]
-        newest = F.max_by(F.struct(*state), "collected_at").alias("newest")
-        stops = usable_entries(batch).where("is_first_visit").groupBy(*STOP).agg(newest).select(*STOP, "newest.*")
+        # Of a run's records that list the same stops only the latest can win, so the others are never exploded.
+        latest = F.expr("max_by(struct(collected_at, times), collected_at) AS latest")
+        records = usable_records(batch).groupBy(*RUN, "times.code").agg(latest).select(*RUN, "latest.*")
+        stops = raw_entries(records).where("is_first_visit").select(*STOP, "collected_at", *_STOP_STATE)
         with cached(parse_stop_times(stops)) as stops:
             upsert(self.stops, stops, STOP, ["collected_at"], self.stops.partitions_of(stops), load)
 

@@ -2,9 +2,7 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import functions as F
-
-from railclock.functions.times import collection_time, seconds_between, service_date, stop_time_sql, utc_date
+from railclock.functions.times import collection_time, seconds_between, service_date, stop_time, utc_date
 from railclock.operators.lake_records import parse_lake_files
 from tests.builders import at, frame, tuples
 
@@ -38,7 +36,7 @@ def test_stop_time(spark):
     endings = ["12:00:00", "12:00Z", "12:00:00.5Z", "24:00:00Z", "12:00:60Z", "12:00:00z", "12:00:00+0500"]
     junk = [None, "", "2025-02-30T12:00:00Z", "2025-08-16 12:00:00Z", "2025-08-16T12:00:00+05:60"]
     expected |= dict.fromkeys([*junk, *(f"2025-08-16T{ending}" for ending in endings)])
-    assert parsed(spark, expected, F.expr(stop_time_sql("text"))) == expected
+    assert parsed(spark, expected, stop_time("text")) == expected
 
 
 def test_seconds_are_cut_toward_zero_and_days_are_utc(spark):
