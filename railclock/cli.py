@@ -178,8 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
     archive.add_argument("--prefix", default=LANDING, help="start of the paths to move")
     archive.add_argument("--to", default=ARCHIVE, help="folder to move them to")
     refresh = command("refresh", _refresh, lake, warehouse, late)
-    today = datetime.now(UTC).date()
-    refresh.add_argument("--cycle", type=date.fromisoformat, default=today, help="its date; by default today in UTC")
+    now = datetime.now(UTC)
+    refresh.add_argument("--cycle", type=datetime.fromisoformat, default=now, help="its UTC start; by default now")
     refresh.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES))
     core = command("core", _core, warehouse, late, result)
     core.add_argument("loads", help="folder of the staged_<table>.parquet datasets")

@@ -8,6 +8,7 @@ from railclock.operators.merge import greatest_per_key
 from railclock.schemas import REACHED, ROUTE, RUN
 
 _SERIES_KEY = ["train_instance_id", "train_stop_id"]
+_PLACE = ["station_code", "stop_number"]
 _ARRIVAL = [
     "train_stop_record_id",
     "train_id",
@@ -28,25 +29,25 @@ def is_own_star(time_fact: DataFrame) -> bool:
 
 def first_arrivals(time_fact: DataFrame) -> DataFrame:
     """One row per ``train_instance_id`` and ``train_stop_id``: the first that reports the arrival."""
-    order = ["arrival_scheduled", "collected_at", "train_stop_record_id"]
+    columns, order = [*_ARRIVAL, "collected_at"], ["arrival_scheduled", "collected_at", "train_stop_record_id"]
     if is_own_star(time_fact):
         # As in ``stop_delay_series``: no code means no stop, and list position tells two visits apart.
         time_fact = time_fact.where("station_code IS NOT NULL")
-        order.append("entry_position")
-    others = [name for name in _ARRIVAL if name not in (*_SERIES_KEY, *order)]
+        columns, order = [*columns, *_PLACE], [*order, "entry_position"]
+    others = [name for name in columns if name not in (*_SERIES_KEY, *order)]
     return (
         time_fact.where(f"eta = '{REACHED}'")
         .groupBy(*_SERIES_KEY)
         .agg(F.expr(f"min(struct({', '.join(order + others)})) AS earliest"))
-        .selectExpr(*(name if name in _SERIES_KEY else f"earliest.{name}" for name in (*_ARRIVAL, "collected_at")))
+        .selectExpr(*(name if name in _SERIES_KEY else f"earliest.{name}" for name in columns))
     )
 
 
-def series_of_arrivals(arrivals: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """Give ``first_arrivals`` their stations and stop numbers, and with those their delays."""
-    placed = arrivals.join(route_stops, "train_stop_id", "left")
+def series_of_arrivals(arrivals: DataFrame, route_stops: DataFrame | None = None) -> DataFrame:
+    """The delays of ``first_arrivals``. Those that do not name their stops take them from ``route_stops``."""
+    placed = arrivals if route_stops is None else arrivals.join(route_stops, "train_stop_id", "left")
     along_run = Window.partitionBy("train_instance_id").orderBy("stop_number", "train_stop_id")
-    return with_delays(placed.selectExpr(*_ARRIVAL, "station_code", "stop_number", "collected_at"), along_run)
+    return with_delays(placed.selectExpr(*_ARRIVAL, *_PLACE, "collected_at"), along_run)
 
 
 def last_stops(series: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def merge_load(table: Table, quarantine: Table, staged: DataFrame, rule: MergeRu
     The table adds ``first_load_date`` and ``n_candidates``, the key's rows in its latest load. The load's
     account is stored in the same step as its rows.
     """
-    load = Load.of_day("staging", load_date)
+    load = Load.at("staging", load_date)
     if table.holds(load):
         return
     mark = HighWaterMark(table, rule.time_column) if rule.drop_late else None

@@ -3,6 +3,8 @@
 A load numbers the stops that it sees, so a run that spans two loads may be numbered differently in
 each. The facts are therefore merged by what they describe rather than by hashed id, and the runs on
 the dates concerned are then numbered afresh. Core ends up as if it had been built in one go.
+
+Positions are kept however late they come. While the time fact lacks their stops they have no stop number.
 """
 
 from collections.abc import Collection, Mapping
@@ -47,11 +49,13 @@ def _merge_numbered(warehouse: Warehouse, names: Collection[str], load: Load | N
     # If the time fact has taken this load already, the mark now excludes it and the entries are the same.
     mark = HighWaterMark(time_fact, "collected_at")
     accepted = staged.read() if accept_late else staged.read().where(mark.is_passed())
-    entries = time_fact.together_with(accepted, dates).drop(*_FOLLOWS_NUMBERING)
+    entries = time_fact.together_with(accepted, dates)
     stops = stored_numbering(entries)
 
     def merge_time_fact() -> None:
-        time_fact.replace(key_time_fact(entries.distinct(), stops), dates, load, mark.notes)
+        touched = time_fact.partitions_of(accepted)
+        rows = time_fact.together_with(accepted, touched).drop(*_FOLLOWS_NUMBERING).distinct()
+        time_fact.replace(key_time_fact(rows, stops), touched, load, mark.notes)
 
     def merge_positions() -> None:
         positions = position_fact.together_with(warehouse.staging("position_fact").read(), dates)

@@ -14,33 +14,35 @@ from pyspark.sql import functions as F
 
 from railclock.operators import core_delays
 from railclock.operators.delays import with_routes
-from railclock.operators.joins import union_all
 from railclock.operators.merge import outdated_rows
 from railclock.plans.core import load_dates, merge_loads
 from railclock.plans.warehouse import FINAL_STOPS, MARTS, STOP_SERIES, Warehouse
 from railclock.session import run_together
 from railclock.sources.table import Table
 
+_RUN_DATE = ["train_instance_id", "train_instance_date"]
+
 
 class Recipe(NamedTuple):
     """A mart in two steps: reduce its source to one row per key, then add what depends on a dimension."""
 
     one_row_per_key: Callable[[DataFrame], DataFrame]
-    complete: Callable[[DataFrame, DataFrame], DataFrame]
+    complete: Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 _SERIES = Recipe(core_delays.first_arrivals, core_delays.series_of_arrivals)
 _FINAL_STOPS = Recipe(core_delays.last_stops, with_routes)
 
 
-def _dates_sharing_a_run(mart: Table, *parts: DataFrame) -> set[str]:
+def _dates_sharing_a_run(mart: Table, runs: DataFrame) -> set[str]:
     """The dates on which a run id occurs that also occurs on another; none unless ids have collided."""
-    runs = union_all(rows.select("train_instance_id", mart.partition_by) for rows in parts).distinct()
     n_dates = F.count("*").over(Window.partitionBy("train_instance_id"))
-    return mart.partitions_of(runs.withColumn("n_dates", n_dates).where("n_dates > 1"))
+    return mart.partitions_of(runs.distinct().withColumn("n_dates", n_dates).where("n_dates > 1"))
 
 
-def _refresh(mart: Table, source: Table, dimension: DataFrame, recipe: Recipe, ids_may_collide: bool = False) -> None:
+def _refresh(
+    mart: Table, source: Table, recipe: Recipe, dimension: DataFrame | None = None, ids_may_collide: bool = False
+) -> None:
     """Create a mart or merge its source's changes into it.
 
     Dates that share a run id are tied and can only be rebuilt together. Each other date has its own
@@ -49,14 +51,18 @@ def _refresh(mart: Table, source: Table, dimension: DataFrame, recipe: Recipe, i
     before = mart.version().notes
     changed = source.changed_since(before.get("source_version", 0))
     rebuilt = changed | set(before.get("tied_dates", []))
-    settled = mart.partitions() - (rebuilt if changed else set())
+    settled = mart.partitions() - changed
 
     def find_tied() -> set[str]:
-        stored = [mart.read(settled)] if settled else []
-        return _dates_sharing_a_run(mart, source.read(rebuilt), *stored) if ids_may_collide else set()
+        if not ids_may_collide:
+            return set()
+        runs = source.read(rebuilt).select(*_RUN_DATE)
+        return _dates_sharing_a_run(mart, runs.union(mart.read(settled).select(*_RUN_DATE)) if settled else runs)
 
     def find_outdated() -> set[str]:
-        return mart.partitions_of(outdated_rows(mart.read(settled), dimension)) if settled else set()
+        if dimension is None or not settled:
+            return set()
+        return mart.partitions_of(outdated_rows(mart.read(settled), dimension))
 
     tied, outdated = run_together(mart.spark, [find_tied, find_outdated])
     if mart.exists() and not changed and not outdated:
@@ -76,14 +82,15 @@ def refresh_marts(
     """Bring the named marts up to date with ``core``, by default as it is now. The series comes first."""
     core = core or warehouse.pinned_core()
     series = warehouse.marts(STOP_SERIES)
-    if STOP_SERIES in marts:
+    if STOP_SERIES in marts and core_delays.is_own_star(core["time_fact"].read([])):
+        _refresh(series, core["time_fact"], _SERIES)
+    elif STOP_SERIES in marts:
         route_stops = core["route_stop_dim"].read().selectExpr("train_stop_id", "station_code", "stop_number")
-        is_foreign = not core_delays.is_own_star(core["time_fact"].read([]))
-        _refresh(series, core["time_fact"], route_stops, _SERIES, ids_may_collide=is_foreign)
+        _refresh(series, core["time_fact"], _SERIES, route_stops, ids_may_collide=True)
     if FINAL_STOPS in marts:
         # The series rewrites tied dates together, so they all count as changed here.
         routes = core_delays.routes(core["train_dim"].read())
-        _refresh(warehouse.marts(FINAL_STOPS), series.pinned(), routes, _FINAL_STOPS)
+        _refresh(warehouse.marts(FINAL_STOPS), series.pinned(), _FINAL_STOPS, routes)
 
 
 def merge_and_refresh(

@@ -1,13 +1,13 @@
 """The scheduled job: take the files that have landed through staging and core to both marts.
 
-A *cycle* is one run of it, named by a date. It first stores the list of files that it will consume, and
+A *cycle* is one run of it, named by a minute. It first stores the list of files that it will consume, and
 then marks each stage as it finishes. Every stage can be repeated safely, so after a failure the same
 call, or that of the next cycle, carries on from stored state alone.
 """
 
 import logging
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # Each stage and the one that must have finished before it.
 STAGES = {"staging": None, "archive": "staging", "core": "staging", "marts": "core"}
 
+_NAME_FORMAT = "%Y-%m-%d_%H_%M"
+
 
 def cycle_after(instant: Column | str) -> Column:
     """The date of the first weekly cycle, Sundays at 00:00 UTC, strictly after an instant."""
@@ -35,20 +37,20 @@ def cycle_after(instant: Column | str) -> Column:
 
 
 class Cycle:
-    """One run of the job, and its stored progress."""
+    """One run of the job, and its stored progress. A plain date as ``start`` means its midnight."""
 
-    def __init__(self, lake: Lake, warehouse: Warehouse, day: date, accept_late: bool = False):
+    def __init__(self, lake: Lake, warehouse: Warehouse, start: date | datetime, accept_late: bool = False):
         self.lake = lake
         self.warehouse = warehouse
-        self.day = day
+        self.name = start.strftime(_NAME_FORMAT)
         self.accept_late = accept_late
-        self._load = Load.of_day("cycle", day)
+        self._load = Load.at("cycle", start)
         self._cycles = Folder(warehouse.spark, f"{warehouse.control_dir}/cycles")
-        self._files = warehouse.control(f"cycles/{day}/files")
+        self._files = warehouse.control(f"cycles/{self.name}/files")
 
     def finished_stages(self) -> list[str]:
         """The stages that are marked as done."""
-        marks = self._cycles.names(str(self.day))
+        marks = self._cycles.names(self.name)
         return [stage for stage in STAGES if f"{stage}.done" in marks]
 
     def consumed_files(self) -> DataFrame:
@@ -65,25 +67,25 @@ class Cycle:
         for stage, needs in STAGES.items():
             if stage in stages and stage not in finished:
                 if needs and needs not in finished:
-                    raise ValueError(f"cycle {self.day} cannot run {stage} before {needs}")
+                    raise ValueError(f"cycle {self.name} cannot run {stage} before {needs}")
                 actions[stage]()
-                self._cycles.publish(f"{self.day}/{stage}.done", "")
+                self._cycles.publish(f"{self.name}/{stage}.done", "")
                 finished.append(stage)
-                log.info("Cycle %s finished %s", self.day, stage)
+                log.info("Cycle %s finished %s", self.name, stage)
 
     def merge_core(self, tables: Collection[str] = STAR_TABLES) -> None:
         """Merge this cycle's staging into some or all core tables."""
         if not holds_only(self.warehouse, self._load):
-            raise ValueError(f"the staging tables are not those of cycle {self.day}")
+            raise ValueError(f"the staging tables are not those of cycle {self.name}")
         merge_star(self.warehouse, self._load, tables, self.accept_late)
 
     def _finish_previous(self) -> None:
-        begun = [date.fromisoformat(name) for name in self._cycles.names() if name[0].isdigit()]
-        latest = max(begun, default=self.day)
-        if latest < self.day:
-            Cycle(self.lake, self.warehouse, latest, self.accept_late).run()
-        elif latest > self.day and self.day not in begun:
-            raise ValueError(f"cycle {self.day} cannot begin after cycle {latest}")
+        begun = [name for name in self._cycles.names() if name[0].isdigit()]
+        latest = max(begun, default=self.name)
+        if latest < self.name:
+            Cycle(self.lake, self.warehouse, datetime.strptime(latest, _NAME_FORMAT), self.accept_late).run()
+        elif latest > self.name and self.name not in begun:
+            raise ValueError(f"cycle {self.name} cannot begin after cycle {latest}")
 
     def _stage(self) -> None:
         if not self._files.exists():

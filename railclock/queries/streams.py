@@ -46,7 +46,7 @@ def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record once, with state that a watermark clears. The watermark is as wide as the feed has been late."""
-    rows = snapshots(spark, data_dir)
+    rows = snapshots(spark, data_dir, ["code"])
     return _replay(partial(WatermarkDeduplicator, max_lateness=f"{lateness_bound_seconds(rows)} seconds"), rows)
 
 

@@ -27,8 +27,8 @@ TUNING = {
     # input or 1 MB of shuffle, would leave most cores idle on a modest load. Large loads are not affected.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Join without sorting the facts, once every partition of the other side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark takes a file's size for that of its rows, and would broadcast tables far above its threshold.
+    "spark.sql.sources.fileCompressionFactor": "5",
 }
 
 
@@ -51,22 +51,6 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime options for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a ``with`` block. Lineage stays, so a lost part is recomputed."""

@@ -35,14 +35,14 @@ class Lake:
         self.root = Folder(spark, root).uri().rstrip("/")
 
     def files(self, prefix: str = "") -> DataFrame:
-        """``file_path``, ``modified_at`` and ``n_bytes`` of the files whose top folder starts with ``prefix``.
+        """``file_path``, ``modified_at`` and ``n_bytes`` of the files, at any depth, whose path starts with ``prefix``.
 
         The listing is stored at once, so it stays the same when files land or move afterwards.
         """
-        tops = [info.base_name for info in object_tasks.Store(self.root).contents("") if not info.is_file]
-        folders = [name for name in tops if name.startswith(prefix) and name != object_tasks.HOUSEKEEPING]
-        listing = self._list(["", *folders], recursive=True).where(F.startswith("file_path", F.lit(prefix)))
-        return materialize(listing, "listing")
+        wanted = F.startswith("file_path", F.lit(prefix)) & (F.col("file_path") != f"{object_tasks.HOUSEKEEPING}/")
+        top = self._contents(prefix.rpartition("/")[0]).where(wanted)
+        spread = top.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        return materialize(self._open_folders(spread, recursive=True), "listing")
 
     def landed_files(self) -> DataFrame:
         """A stored listing, as from ``files``, of the files that wait to be loaded."""
@@ -50,7 +50,7 @@ class Lake:
 
     def scan_landed(self) -> DataFrame:
         """Like ``landed_files``, but the folder is listed anew by every action. For callers that store it."""
-        return self._list([LANDING], recursive=False).where(is_landed_file())
+        return self._contents(LANDING).where(is_landed_file())
 
     def read(self, listing: DataFrame) -> DataFrame:
         """Add each listed file's text as ``body``; null if it is not UTF-8."""
@@ -72,10 +72,14 @@ class Lake:
         spread = checked.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
         spread.foreachPartition(partial(object_tasks.move_files, self.root))
 
-    def _list(self, folders: list[str], recursive: bool) -> DataFrame:
-        one_per_task = self.spark.range(len(folders), numPartitions=len(folders))
-        named = one_per_task.select(F.lit(folders)[F.col("id")].alias("folder"))
-        return named.mapInArrow(partial(object_tasks.list_files, self.root, recursive), _LISTING)
+    def _contents(self, folder: str) -> DataFrame:
+        """The files and subfolders directly in a folder."""
+        unknown = [F.expr("timestamp(NULL) AS modified_at"), F.expr("bigint(NULL) AS n_bytes")]
+        named = self.spark.range(1, numPartitions=1).select(F.lit(f"{folder}/").alias("file_path"), *unknown)
+        return self._open_folders(named, recursive=False)
+
+    def _open_folders(self, listing: DataFrame, recursive: bool) -> DataFrame:
+        return listing.mapInArrow(partial(object_tasks.open_folders, self.root, recursive), _LISTING)
 
     def _spread(self, listing: DataFrame) -> DataFrame:
         """Deal a listing out to enough tasks to occupy every core and keep each task short."""

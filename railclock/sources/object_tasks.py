@@ -4,9 +4,11 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Row
@@ -34,13 +36,15 @@ class Store:
             raise ValueError(f"{path!r} is not a path inside the lake")
         return f"{self.root}/{path}"
 
-    def relative(self, info: fs.FileInfo) -> str:
-        """The path of a listed object below the root."""
-        return info.path[len(self.root) :].lstrip("/")
-
-    def contents(self, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
-        """What lies in a folder; nothing if the folder is missing."""
-        return self.fs.get_file_info(fs.FileSelector(self.locate(folder), allow_not_found=True, recursive=recursive))
+    def contents(self, folder: str, recursive: bool) -> Iterator[tuple[str, int | None, int | None]]:
+        """Path, modification time and size of a folder's files; unless ``recursive``, also its subfolders' paths."""
+        selector = fs.FileSelector(self.locate(folder).rstrip("/"), allow_not_found=True, recursive=recursive)
+        for info in self.fs.get_file_info(selector):
+            path = info.path[len(self.root) :].lstrip("/")
+            if info.is_file:
+                yield path, info.mtime_ns // 1000, info.size
+            elif not recursive:
+                yield f"{path}/", None, None
 
     def info(self, path: str) -> fs.FileInfo:
         """Kind, size and modification time of an object."""
@@ -69,14 +73,14 @@ class Store:
         self.fs.create_dir(posixpath.dirname(self.locate(path)))
 
 
-def list_files(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the files in each ``folder``. The root itself, named '', is never descended into."""
+def open_folders(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the folders of a listing, whose paths end in '/', by their contents."""
     store = Store(root)
     for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            files = [info for info in store.contents(folder, recursive and folder != "") if info.is_file]
-            for start in range(0, len(files), _BATCH_FILES):
-                rows = [(store.relative(f), f.mtime_ns // 1000, f.size) for f in files[start : start + _BATCH_FILES]]
+        is_folder = pc.ends_with(batch["file_path"], "/")
+        yield batch.filter(pc.invert(is_folder)).cast(_LISTING)
+        for folder in batch["file_path"].filter(is_folder).to_pylist():
+            for rows in batched(store.contents(folder, recursive), _BATCH_FILES):
                 yield pa.record_batch(list(zip(*rows)), schema=_LISTING)
 
 

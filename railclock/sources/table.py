@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +37,9 @@ class Load(NamedTuple):
     number: int
 
     @classmethod
-    def of_day(cls, source: str, day: date) -> "Load":
-        """The load that a date names, numbered yyyyMMdd."""
-        return cls(source, day.year * 10_000 + day.month * 100 + day.day)
+    def at(cls, source: str, time: date | datetime) -> "Load":
+        """The load that a date or a minute names, numbered yyyyMMddHHmm."""
+        return cls(source, int(f"{time:%Y%m%d%H%M}"))
 
 
 @dataclass(frozen=True)
@@ -160,7 +160,9 @@ class Table:
         base = self.version()
         if base.holds(load):
             return
-        grown = {name: base.folders.get(name, []) + folders for name, folders in self._write(rows).items()}
+        # Appended rows are often a few from each task of a large scan, and would each make a file.
+        written = self._write(rows if self.partition_by else rows.hint("rebalance"))
+        grown = {name: base.folders.get(name, []) + folders for name, folders in written.items()}
         self._publish(replace(base, schema=rows.schema.jsonValue(), folders=base.folders | grown), load)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:

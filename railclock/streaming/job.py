@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from railclock.session import overriding
+from railclock.session import set_default
 from railclock.sources.table import Load, Table
 
 # A date is rewritten as one piece once this many batches have added to it: four hours of collections.
 _MAX_PIECES = 48
+_LEAST_LISTING_TASKS = 16
 
 
 def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
     """A reader of arriving files that takes each one, however old. Spark's default ignores week-old ones."""
+    # By default Spark would spend one task on looking up each small file of a batch.
+    tasks = max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
@@ -70,10 +74,7 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as '5 minutes', or else until no input is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.trigger(**trigger)
-        # By default Spark would spend one task on looking up each small file of a batch.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with overriding(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
 
     def drain(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the saved progress, then stop."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.functions.geo import possible_position
-from railclock.functions.times import utc_date
+from railclock.functions.times import collection_time, utc_date
 from railclock.operators.merge import upsert
 from railclock.operators.records import (
     CALL_TIMES,
@@ -27,9 +27,8 @@ _RECORD = ["train_id", "collected_at"]
 _STOP_STATE = ["eta", "diff_min", *CALL_TIMES]
 
 
-def _stamped_records(snapshots: DataFrame) -> DataFrame:
-    stamped = parse_records(snapshots).where("collected_at IS NOT NULL")
-    return stamped.select(
+def _brief_records(snapshots: DataFrame, *more: str) -> DataFrame:
+    return parse_records(snapshots).select(
         *_RECORD,
         "train_instance_date",
         "from_loc",
@@ -39,6 +38,7 @@ def _stamped_records(snapshots: DataFrame) -> DataFrame:
         entry_count().alias("n_entries"),
         "landed_at",
         utc_date("collected_at").alias("collection_date"),
+        *more,
     )
 
 
@@ -49,16 +49,22 @@ class RecordDeduplicator(StreamJob):
         super().__init__(spark, folder)
         self.records = self.table("records", "collection_date")
 
+    def prepare(self, snapshots: DataFrame) -> DataFrame:
+        # A batch cannot be pruned any more, so only the rows to set aside carry their whole content into it.
+        unstamped = F.when(collection_time("collected_at").isNull(), F.expr("struct(*, 'bad_stamp' AS reason)"))
+        return _brief_records(snapshots.withColumn("unstamped", unstamped), "unstamped")
+
     def process(self, batch: DataFrame, load: Load) -> None:
-        unstamped = unusable_snapshots(batch).where("reason = 'bad_stamp'")
-        run_together(self.spark, [partial(self._append_new, batch, load), partial(self.set_aside, unstamped, load)])
+        with cached(batch):
+            append = partial(self._append_new, batch.where("unstamped IS NULL").drop("unstamped"), load)
+            set_aside = partial(self.set_aside, batch.where("unstamped IS NOT NULL").select("unstamped.*"), load)
+            run_together(self.spark, [append, set_aside])
 
-    def _append_new(self, batch: DataFrame, load: Load) -> None:
-        with cached(_stamped_records(batch)) as records:
-            new = records.groupBy(*records.drop("landed_at").columns).agg(F.expr("min(landed_at) AS landed_at"))
-            if self.records.exists():
-                new = new.join(self.records.read(self.records.partitions_of(records)), _RECORD, "left_anti")
-            self.records.append(new, load)
+    def _append_new(self, records: DataFrame, load: Load) -> None:
+        new = records.groupBy(*records.drop("landed_at").columns).agg(F.expr("min(landed_at) AS landed_at"))
+        if self.records.exists():
+            new = new.join(self.records.read(self.records.partitions_of(records)), _RECORD, "left_anti")
+        self.records.append(new, load)
 
     def result(self) -> DataFrame:
         return self.records.read().drop("collection_date")
@@ -77,8 +83,8 @@ class WatermarkDeduplicator(StreamJob):
         self.records = self.table("records", "collection_date")
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
-        records = _stamped_records(snapshots).withWatermark("collected_at", self.max_lateness)
-        return records.dropDuplicatesWithinWatermark(_RECORD)
+        records = _brief_records(snapshots).where("collected_at IS NOT NULL")
+        return records.withWatermark("collected_at", self.max_lateness).dropDuplicatesWithinWatermark(_RECORD)
 
     def process(self, batch: DataFrame, load: Load) -> None:
         if self.records.holds(load):

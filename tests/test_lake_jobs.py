@@ -42,6 +42,12 @@ def test_the_collector_stamps_whole_records_and_reports_what_it_rejects(spark, l
     assert reasons == ["unsafe_name", "record_not_an_object", "not_a_json_object", "bad_stamp"]
 
 
+def test_a_download_of_very_many_trains_reaches_the_lake_whole(spark, lake):
+    document = {str(train): {"times": [stop("A", ("12:00", "12:01"))]} for train in range(20_000)}
+    collect(frame(spark, "file_name string, body string", [("feed_2025-08-16_12_10.json", json.dumps(document))]), lake)
+    assert tuples(staging.lake_snapshots(lake), "count(DISTINCT train_id)", "sum(size(times))") == [(20_000, 20_000)]
+
+
 def test_a_load_stages_quarantines_and_archives_exactly_what_it_read(lake, warehouse, monkeypatch, caplog):
     land(lake, "datafiles/good.json", [*two_trains(), snapshot("9", "10:00", [stop("A")], instance="soon")])
     land(lake, "datafiles/empty.json", "")
@@ -112,6 +118,15 @@ def test_archiving_that_stopped_halfway_reaches_the_same_end_and_loses_no_conten
     assert visible(lake) == expected
 
 
+@pytest.mark.parametrize("prefix", ["", "a", "a/", "a/b", "a/b/", "missing/x"])
+def test_a_listing_holds_the_files_below_any_prefix(lake, prefix):
+    paths = ["a.json", "a/b.json", "a/b/c/d.json", "a/bb/e", "ab/f.json", "z"]
+    for path in [*paths, f"{HOUSEKEEPING}/drafts/1"]:
+        land(lake, path, path)
+    expected = [(path, len(path)) for path in paths if path.startswith(prefix)]
+    assert tuples(lake.files(prefix), "file_path", "n_bytes") == expected
+
+
 def test_no_path_leads_out_of_the_lake(spark, lake):
     with pytest.raises(Exception, match="not a path inside the lake"):
         lake.put(frame(spark, "file_path string, body string", [("datafiles/../../outside.json", "[]")]))

@@ -13,8 +13,7 @@ from railclock.operators.stops import stored_numbering
 from railclock.queries import delays, geography
 from railclock.queries import star as star_queries
 from railclock.queries.catalog import all_queries
-from railclock.session import overriding
-from tests.builders import snapshot, snapshots, stop
+from tests.builders import overriding, snapshot, snapshots, stop
 
 REPORTS = [name for name, query in all_queries().items() if query.__module__ == delays.__name__]
 

@@ -7,8 +7,7 @@ from railclock.operators import star
 from railclock.operators.delays import final_stop_per_run, stop_delay_series
 from railclock.operators.stops import run_stops
 from railclock.queries import star as queries
-from railclock.session import overriding
-from tests.builders import at, frame, snapshot, snapshots, stop, tuples, two_trains
+from tests.builders import at, frame, overriding, snapshot, snapshots, stop, tuples, two_trains
 
 
 @pytest.fixture

@@ -1,7 +1,7 @@
 """The scheduled job over two weeks: with and without failures, and followed by a backfill."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -16,7 +16,7 @@ from railclock.sources.lake import Lake
 from tests.builders import lake_content, land, snapshot, snapshots, stop, tuples
 from tests.comparison import assert_same_rows
 
-FIRST, SECOND, THIRD = date(2025, 8, 17), date(2025, 8, 24), date(2025, 8, 31)
+FIRST, SECOND, THIRD = date(2025, 8, 17), date(2025, 8, 24), datetime(2025, 8, 24, 6, 30)
 
 ORIGIN, MIDDLE, END = stop("A", None, ("11:00", "11:00")), stop("B", ("12:00", "12:04")), stop("C", ("13:00", "13:09"))
 # The first week's list lacks the origin, so the second week renumbers the run.
@@ -112,6 +112,15 @@ def test_a_cycle_completes_the_one_before_it_and_without_files_adds_nothing(spar
     assert {table.version().number for table in stored_tables(warehouse)} == {2}
 
 
+@pytest.mark.parametrize(("accept_late", "delays"), [(False, [(4.0,)]), (True, [(1.0,)])])
+def test_a_late_record_rewrites_its_date_only_if_it_is_accepted(spark, after_two_weeks, tmp_path, accept_late, delays):
+    lake, warehouse = open_site(spark, shutil.copytree(after_two_weeks, tmp_path / "site"))
+    land(lake, "datafiles/later.json", [snapshot("1", "12:05", [stop("B", ("12:00", "12:01"))])])
+    Cycle(lake, warehouse, THIRD, accept_late).run()
+    assert bool(warehouse.core("time_fact").changed_since(2)) == accept_late
+    assert tuples(warehouse.marts(STOP_SERIES).read().where("station_code = 'B'"), "delay_minutes") == delays
+
+
 def test_stages_and_cycles_keep_their_order(spark, after_two_weeks):
     site = open_site(spark, after_two_weeks)
     with pytest.raises(ValueError, match="cannot run archive before staging"):
