@@ -1,15 +1,16 @@
 """Learn the path of the track between neighbouring stations from the positions of many runs.
 
-One run leaves only a few fixes between two stations, but each run leaves them at other places. Every
-fix is placed on its leg by the share of the leg's time that had passed. Fixes of about the same share
-then give one point of the path, their median, which stray positions do not move.
+One run leaves only a few fixes between two stations, but each run leaves them at other places. Time
+says which leg a fix belongs to and where the stations are. It cannot order the fixes of a leg, because
+trains also stand on the open line, so their distances from the two stations do that. Neighbouring
+fixes of both directions then give one point of the path: their median, which stray positions do not move.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.functions.geo import great_circle_km
-from railclock.functions.times import seconds_between
+from railclock.functions.times import minutes_between, seconds_between
 from railclock.operators.joins import lookup
 from railclock.operators.records import fixes
 from railclock.operators.sequences import as_of
@@ -18,53 +19,93 @@ from railclock.sources.scratch import materialize
 
 SEGMENT = ["from_code", "to_code"]
 
+# A fix is astray if the way through it is this many times longer than the straight line between the stations.
+_GREATEST_DETOUR = 3
+
 
 def fixes_on_legs(snapshots: DataFrame, series: DataFrame) -> DataFrame:
-    """The fixes taken between a departure and the next stop's arrival, with their ``progress`` from 0 to 1."""
+    """The fixes from one stop of a run to the next, with the ``delay_minutes`` interpolated between the two.
+
+    ``progress`` is the share of the riding time that had passed; 0 while the train stood at the first stop.
+    """
     along_run = Window.partitionBy(*RUN).orderBy("stop_number")
-    following = F.lead(F.struct("stop_number", "station_code", "arrival_eta")).over(along_run)
+    following = F.lead(F.struct("stop_number", "station_code", "arrival_eta", "delay_minutes")).over(along_run)
+    leaving_delay = minutes_between("departure_scheduled", "departure_estimated")
     leg = """struct(
-        stop_number, station_code AS from_code, following.station_code AS to_code,
-        departure_estimated AS left_at, following.arrival_eta AS arrived_at
+        stop_number, station_code AS from_code, departure_estimated AS left_at, leaving_delay,
+        following.station_code AS to_code, following.arrival_eta AS arrived_at, following.delay_minutes AS end_delay
     ) AS event"""
-    departures = (
-        series.withColumn("following", following)
+    legs = (
+        series.withColumns({"following": following, "leaving_delay": leaving_delay})
         .where("following.stop_number = stop_number + 1 AND departure_estimated < following.arrival_eta")
-        .selectExpr(*RUN, "departure_estimated AS collected_at", leg)
+        .selectExpr(*RUN, "least(arrival_eta, departure_estimated) AS collected_at", leg)
     )
-    progress = seconds_between("left_at", "collected_at") / seconds_between("left_at", "arrived_at")
+    ridden = F.greatest(seconds_between("left_at", "collected_at"), F.lit(0))
+    delay = "leaving_delay + progress * (end_delay - leaving_delay) AS delay_minutes"
     return (
-        as_of(fixes(snapshots), departures, RUN, "collected_at")
+        as_of(fixes(snapshots), legs, RUN, "collected_at")
         .select("*", "event.*")
         .where("collected_at <= arrived_at")
-        .select(*SEGMENT, progress.alias("progress"), "latitude", "longitude")
+        .withColumn("progress", ridden / seconds_between("left_at", "arrived_at"))
+        .selectExpr(*SEGMENT, "progress", "latitude", "longitude", delay)
     )
 
 
+def _median(name: str) -> Column:
+    # Of two middle fixes the mean is taken. The lesser latitude and the lesser longitude may lie off the track.
+    return (F.percentile_approx(name, 0.5) - F.percentile_approx(-F.col(name), 0.5)) / 2
+
+
+def _point() -> Column:
+    medians = [_median(name).alias(name) for name in ("latitude", "longitude")]
+    return F.struct(*medians, F.expr("count(*) AS n_fixes"), F.expr("avg(delay_minutes) AS mean_delay_minutes"))
+
+
+def _km_from(point: Column) -> Column:
+    return great_circle_km(point["latitude"], point["longitude"], F.col("latitude"), F.col("longitude"))
+
+
+def station_points(placed_fixes: DataFrame) -> DataFrame:
+    """Each ``station_code`` with the ``point`` of the fixes nearest in time to the calls there.
+
+    Nearness goes in twentieths of a leg. Too few fixes to outvote a stray one count as two steps farther.
+    """
+    station = F.expr("if(progress <= 0.5, from_code, to_code) AS station_code")
+    step = F.expr("ceil(20 * least(progress, 1 - progress)) AS step")
+    candidates = placed_fixes.groupBy(station, step).agg(_point().alias("point"))
+    nearest = F.expr("min_by(point, step + if(point.n_fixes < 3, 2.5, 0)) AS point")
+    return candidates.groupBy("station_code").agg(nearest)
+
+
 def track_paths(placed_fixes: DataFrame, fixes_per_point: int = 5, max_points: int = 32) -> DataFrame:
-    """A line per directed segment: its points in order, each with its fixes and its distance along the line.
+    """A line per pair of neighbouring stations, from the lesser code to the greater, as numbered points.
 
-    All fixes are used. The more a segment has, the more points it gets, up to ``max_points``.
+    Lines begin and end at the ``station_points``, so they join up on a map. The more fixes a line has,
+    the more points it gets in between, up to ``max_points``. Each point has its distance along the line,
+    the number of its fixes and the mean delay of the trains there.
     """
     placed = materialize(placed_fixes, "placed-fixes")
-    n_points = f"least(greatest(count(*) div {fixes_per_point}, 2), {max_points}) AS n_points"
-    detail = placed.groupBy(*SEGMENT).agg(F.expr(n_points))
-    points = (
-        lookup(placed, detail, SEGMENT)
-        .groupBy(*SEGMENT, F.expr("least(floor(progress * n_points), n_points - 1) AS slot"))
-        .agg(
-            *(F.percentile_approx(name, 0.5).alias(name) for name in ("progress", "latitude", "longitude")),
-            F.expr("count(*) AS n_fixes"),
-        )
+    undirected = placed.withColumns({"from_code": F.least(*SEGMENT), "to_code": F.greatest(*SEGMENT)})
+    n_points = f"least(ceil(count_if(progress > 0) / {fixes_per_point}), {max_points}) AS n_points"
+    lines, stations = undirected.groupBy(*SEGMENT).agg(F.expr(n_points)), station_points(placed)
+    for code, end in zip(SEGMENT, ("start", "finish")):
+        lines = lookup(lines, stations.toDF(code, end), [code], "inner")
+    lines = materialize(lines, "lines")
+
+    behind, ahead = _km_from(F.col("start")), _km_from(F.col("finish"))
+    straight = great_circle_km(*(F.col(end)[axis] for end in ("start", "finish") for axis in ("latitude", "longitude")))
+    between = (
+        lookup(undirected.where("progress > 0"), lines, SEGMENT, "inner")
+        .where((behind > 0) & (ahead > 0) & (behind + ahead <= _GREATEST_DETOUR * straight))
+        .groupBy(*SEGMENT, F.floor(F.col("n_points") * behind / (behind + ahead)).alias("slot"))
+        .agg(_point().alias("point"))
     )
-    along_path = Window.partitionBy(*SEGMENT).orderBy("slot")
-    before = [F.lag(name).over(along_path) for name in ("latitude", "longitude")]
-    return points.withColumn("step_km", great_circle_km(*before, F.col("latitude"), F.col("longitude"))).select(
-        *SEGMENT,
-        F.row_number().over(along_path).alias("point_number"),
-        "latitude",
-        "longitude",
-        "progress",
-        F.sum(F.expr("coalesce(step_km, 0)")).over(along_path).alias("path_km"),
-        "n_fixes",
+    ends = lines.selectExpr(*SEGMENT, "stack(2, -1L, start, n_points + 1, finish) AS (slot, point)")
+    along_line = Window.partitionBy(*SEGMENT).orderBy("slot")
+    return (
+        between.unionByName(ends)
+        .select("*", "point.*")
+        .withColumn("step_km", F.coalesce(_km_from(F.lag("point").over(along_line)), F.lit(0.0)))
+        .withColumns({"point_number": F.row_number().over(along_line), "path_km": F.sum("step_km").over(along_line)})
+        .select(*SEGMENT, "point_number", "latitude", "longitude", "path_km", "n_fixes", "mean_delay_minutes")
     )

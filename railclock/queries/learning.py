@@ -49,6 +49,6 @@ def detect_unusual_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconstruct_track_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path of the track between neighbouring stations, as numbered points to draw on a map."""
+    """The path of the track between neighbouring stations, as points with the mean delay there, for a map."""
     rows = snapshots(spark, data_dir)
     return track_paths.track_paths(track_paths.fixes_on_legs(rows, stop_delay_series(rows)))

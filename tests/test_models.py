@@ -120,21 +120,27 @@ def test_planted_incidents_and_feed_faults_are_the_only_unusual_runs(spark):
     ]
 
 
-def test_a_curved_track_is_recovered_despite_stray_positions(spark):
+def test_a_curved_track_is_recovered_despite_halts_and_stray_positions(spark):
     def on_track(share: float) -> tuple[float, float]:
         return 45 + 0.3 * math.sin(math.pi * share), 9 + share
 
     dice, records = Random(4), []
-    for day in range(30):
-        delay = dice.randrange(15)
-        records.append(finished_run("1", day, [delay]))
-        for minute in range(day % 5, 60 + delay, 5):
-            lat, lng = dice.choices([on_track(minute / (60 + delay)), (10.0, 10.0), (0.0, 0.0)], [30, 1, 1])[0]
-            records.append(snapshot("1", clock(minute), None, DAY + timedelta(day), lat=lat, lng=lng))
+    for number in range(30):
+        # Every other run goes back from B to A. Each is late by a halt somewhere on the open line.
+        day, halt_at, delay = DAY + timedelta(number), dice.randrange(60), dice.choice([0, 10, 50])
+        first, last = "BA" if number % 2 else "AB"
+        calls = [stop(first, None, ("12:00", "12:00"), day=day), stop(last, ("13:00", clock(60 + delay)), day=day)]
+        records.append(snapshot("1", "23:00", calls, day))
+        for minute in range(number % 5, 60 + delay, 5):
+            share = (minute - min(max(minute - halt_at, 0), delay)) / 60
+            places = [on_track(1 - share if number % 2 else share), (10.0, 10.0), (0.0, 0.0)]
+            lat, lng = dice.choices(places, [30, 1, 1])[0]
+            records.append(snapshot("1", clock(minute), None, day, lat=lat, lng=lng))
 
     rows = snapshots(spark, records)
     path = track_paths.track_paths(track_paths.fixes_on_legs(rows, stop_delay_series(rows)))
-    _, lats, lngs, kilometres = np.array(tuples(path, "point_number", "latitude", "longitude", "path_km")).T
-    assert len(lngs) > 20 and list(lngs) == sorted(lngs)
+    numbers, lats, lngs, kilometres = np.array(tuples(path, "point_number", "latitude", "longitude", "path_km")).T
+    assert list(numbers) == list(range(1, 35))
+    assert (lngs[0], lngs[-1]) == (9, 10) and list(lngs) == sorted(lngs)
     assert list(lats) == pytest.approx([on_track(lng - 9)[0] for lng in lngs], abs=0.01)
-    assert kilometres[-1] == pytest.approx(105, rel=0.07)
+    assert kilometres[-1] == pytest.approx(106, rel=0.01)
