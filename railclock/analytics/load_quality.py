@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.operators.joins import lookup, union_all
+from railclock.operators.joins import union_all
 
 
 class KeyMeaning(NamedTuple):
@@ -50,16 +50,14 @@ LINKS = (
 def _ambiguous_values(rows: DataFrame, check: KeyMeaning) -> DataFrame:
     pairs = rows.select(check.key, *check.meaning).distinct()
     meanings = pairs.groupBy(check.key).agg(F.expr("count(*) AS n_meanings"))
-    # Findings are rare, so their details are gathered in a second pass over the few rows concerned.
-    return (
-        lookup(rows, meanings.where("n_meanings > 1"), [check.key], "inner")
-        .groupBy(F.lit(check.key).alias("key_name"), F.col(check.key).alias("key_value"), "n_meanings")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT train_id) AS n_trains"),
-            F.expr("min(load_date) AS first_load_date"),
-        )
+    # Both sides have one row per value before they meet, even if a third of all rows share one.
+    uses = rows.groupBy(check.key).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT train_id) AS n_trains"),
+        F.expr("min(load_date) AS first_load_date"),
     )
+    findings = meanings.where("n_meanings > 1").join(uses, check.key).withColumnRenamed(check.key, "key_value")
+    return findings.select(F.lit(check.key).alias("key_name"), "*")
 
 
 def surrogate_key_audit(loads: Mapping[str, DataFrame]) -> DataFrame:

@@ -21,23 +21,27 @@ def count_in_range(probes: DataFrame, events: DataFrame, keys: Sequence[str], le
     busy its key is. A running total by value within each cell then answers all its askers at once.
     """
     cell = [*keys, "cell_start", "cell_width"]
+    widths = F.explode(F.lit([1, _MINUTE]))
     counted = (
-        events.withColumn("cell_width", F.explode(F.lit([1, _MINUTE])))
+        events.withColumn("cell_width", widths)
         .withColumn("cell_start", F.expr("second - pmod(second, cell_width)"))
         .groupBy(*cell, "value")
         .agg(F.expr("count(*) AS n_events"))
     )
     cells = counted.groupBy(*cell).agg(F.expr("sum(n_events) AS cell_events"))
 
-    # A range overlaps at most two blocks of its own length, which turns the search into an equi-join.
-    block_length = length + 1
-    blocks = f"explode(sequence(floor(start / {block_length}), floor((start + {length}) / {block_length}))) AS block"
-    asking = probes.select(*keys, "start", "bound").distinct().selectExpr("*", blocks)
+    # Blocks turn the search into an equi-join. A range's whole minutes lie in at most two blocks of its
+    # own length, and its single seconds in its first and last minute.
+    block_length = f"if(cell_width = 1, {_MINUTE}, {length + 1})"
+    blocks = f"array_distinct(array(floor(start / {block_length}), floor((start + {length}) / {block_length})))"
+    asking = probes.select(*keys, "start", "bound").distinct().withColumn("cell_width", widths)
+    asking = asking.selectExpr("*", f"explode({blocks}) AS block")
+    cells = cells.selectExpr("*", f"floor(cell_start / {block_length}) AS block")
     minute_start = F.expr(f"cell_start - pmod(cell_start, {_MINUTE})")
-    minute_inside = minute_start.between(F.col("start"), F.col("start") + block_length - _MINUTE)
+    minute_inside = minute_start.between(F.col("start"), F.col("start") + length + 1 - _MINUTE)
     second_inside = F.col("cell_start").between(F.col("start"), F.col("start") + length)
     asks = (
-        lookup(asking, cells.selectExpr("*", f"floor(cell_start / {block_length}) AS block"), [*keys, "block"], "inner")
+        lookup(asking, cells, [*keys, "cell_width", "block"], "inner")
         .where(F.when(F.col("cell_width") == _MINUTE, minute_inside).otherwise(second_inside & ~minute_inside))
         .selectExpr(*cell, "bound AS value", "0L AS n_events", "start", "cell_events")
     )

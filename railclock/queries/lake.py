@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railclock.operators.lake_records import parse_lake_files
 from railclock.operators.records import CALL_TIMES, entry_count
 from railclock.operators.star import stop_observations
-from railclock.plans import collector, staging
+from railclock.plans import collector, dashboard, staging
 from railclock.plans.archive import archive_prefix
 from railclock.plans.backfill import backfill
 from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
@@ -112,6 +112,13 @@ def resume_interrupted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.select(*STOP, "stop_number", "collected_at", *CALL_TIMES, *delays)
 
 
+def station_delays_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole way to the dashboard: one cycle over all landed files, then the station report from its marts."""
+    warehouse = Warehouse.under(spark, workspace(spark, "warehouse"))
+    Cycle(_restored_lake(read_dataset(spark, data_dir, "lake_files")), warehouse, date.today()).run()
+    return dashboard.report(warehouse, "station_delays")
+
+
 def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from all raw files, and show per run what the weekly cycles had missed."""
     objects = read_dataset(spark, data_dir, "lake_files")
