@@ -1,7 +1,8 @@
 -- The mark that each load meets: the greatest collection time among the rows that earlier loads kept.
 -- uses: ranked_fact_rows
 WITH RECURSIVE loads AS (
-    SELECT load_date, lead(load_date) OVER (ORDER BY load_date) AS next_load FROM (SELECT DISTINCT load_date FROM staged_time_fact)
+    SELECT load_date, lead(load_date) OVER (ORDER BY load_date) AS next_load
+    FROM (SELECT DISTINCT load_date FROM staged_time_fact)
 ), marks AS (
     SELECT min(load_date) AS load_date, '-infinity'::TIMESTAMP AS mark FROM loads
     UNION ALL

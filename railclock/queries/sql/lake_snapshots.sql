@@ -19,4 +19,7 @@ SELECT
         "departure": {"estimated": "VARCHAR", "scheduled": "VARCHAR"},
         "arrival": {"estimated": "VARCHAR", "scheduled": "VARCHAR"}
     }]') AS times
-FROM (SELECT * EXCLUDE (records), unnest(records) AS r, generate_subscripts(records, 1) AS record_position FROM lake_documents)
+FROM (
+    SELECT * EXCLUDE (records), unnest(records) AS r, generate_subscripts(records, 1) AS record_position
+    FROM lake_documents
+)

@@ -4,7 +4,8 @@ SELECT r.*, coalesce(n_stops, 0) AS n_stops, coalesce(n_reached, 0) AS n_reached
 FROM (
     SELECT
         train_id, train_instance_date,
-        CASE WHEN bool_or(arrived) THEN 'arrived' WHEN bool_or(departed) THEN 'lost' ELSE 'not_departed' END AS run_status,
+        CASE WHEN bool_or(arrived) THEN 'arrived' WHEN bool_or(departed)
+            THEN 'lost' ELSE 'not_departed' END AS run_status,
         count(*) AS n_records, min(collected_at) AS first_collected_at, max(collected_at) AS last_collected_at
     FROM distinct_records GROUP BY 1, 2
 ) r

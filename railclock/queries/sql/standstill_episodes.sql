@@ -7,7 +7,8 @@ WITH marked AS (
     ) AS continues
     FROM fixes WINDOW w AS (PARTITION BY train_id, train_instance_date ORDER BY collected_at)
 ), episodes AS (
-    SELECT *, sum((NOT continues)::INT) OVER (PARTITION BY train_id, train_instance_date ORDER BY collected_at) AS episode
+    SELECT *, sum((NOT continues)::INT) OVER (PARTITION BY train_id, train_instance_date ORDER BY collected_at)
+        AS episode
     FROM marked
 )
 SELECT

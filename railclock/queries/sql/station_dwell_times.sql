@@ -4,7 +4,8 @@ SELECT
     max(dwell)::BIGINT AS max_dwell_seconds, count(*) FILTER (dwell > planned) AS n_overruns,
     avg(epoch(departure_estimated) - epoch(departure_scheduled)) AS mean_departure_delay_seconds
 FROM (
-    SELECT *, epoch(departure_estimated) - epoch(arrival_eta) AS dwell, epoch(departure_scheduled) - epoch(arrival_scheduled) AS planned
+    SELECT *, epoch(departure_estimated) - epoch(arrival_eta) AS dwell,
+        epoch(departure_scheduled) - epoch(arrival_scheduled) AS planned
     FROM usable_entries
     WHERE eta = 'ARR' AND station_code IS NOT NULL
     QUALIFY row_number() OVER (

@@ -6,7 +6,8 @@ FROM (
     FROM (
         SELECT
             train_id, train_instance_date, station_code, stop_number, collected_at, arrival_eta, arrival_scheduled,
-            departure_estimated, departure_scheduled, (epoch(arrival_eta) - epoch(arrival_scheduled)) / 60 AS delay_minutes
+            departure_estimated, departure_scheduled,
+            (epoch(arrival_eta) - epoch(arrival_scheduled)) / 60 AS delay_minutes
         FROM numbered_entries
         WHERE eta = 'ARR' AND station_code IS NOT NULL
         QUALIFY row_number() OVER (

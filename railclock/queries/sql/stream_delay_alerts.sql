@@ -9,7 +9,8 @@ WITH readings AS (
 )
 SELECT train_id, train_instance_date, opened_at, closed_at, count(*) AS n_records, max(delay) AS peak_delay_minutes
 FROM (
-    SELECT *, min(collected_at) FILTER (delay >= 15) OVER (PARTITION BY train_id, train_instance_date, closed_at) AS opened_at
+    SELECT *, min(collected_at) FILTER (delay >= 15) OVER (PARTITION BY train_id, train_instance_date, closed_at)
+        AS opened_at
     FROM readings
 )
 WHERE collected_at >= opened_at AND delay >= 10

@@ -5,10 +5,12 @@ WITH patterns AS (
         (epoch(min(departure_scheduled)) - epoch(train_instance_date))::BIGINT AS start_seconds
     FROM number_run_stops GROUP BY 1, 2
 ), changes AS (
-    SELECT *, stop_codes IS DISTINCT FROM lag(stop_codes) OVER w OR start_seconds IS DISTINCT FROM lag(start_seconds) OVER w AS changed
+    SELECT *, stop_codes IS DISTINCT FROM lag(stop_codes) OVER w
+        OR start_seconds IS DISTINCT FROM lag(start_seconds) OVER w AS changed
     FROM patterns WINDOW w AS (PARTITION BY train_id ORDER BY train_instance_date)
 ), versions AS (
-    SELECT *, (sum(changed::INT) OVER (PARTITION BY train_id ORDER BY train_instance_date))::INT AS version_number FROM changes
+    SELECT *, (sum(changed::INT) OVER (PARTITION BY train_id ORDER BY train_instance_date))::INT AS version_number
+    FROM changes
 )
 SELECT
     train_id, version_number, stop_codes, start_seconds, min(train_instance_date) AS valid_from,

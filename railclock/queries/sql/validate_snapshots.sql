@@ -17,7 +17,8 @@ FROM (
             count(*) OVER (PARTITION BY train_id, stamp) AS n_copies,
             [e.code FOR e IN times IF e.code IS NOT NULL] AS codes,
             list_filter(
-                flatten([[e.arrival.estimated, e.arrival.scheduled, e.departure.estimated, e.departure.scheduled] FOR e IN times]),
+                flatten([[e.arrival.estimated, e.arrival.scheduled, e.departure.estimated, e.departure.scheduled]
+                    FOR e IN times]),
                 lambda t: t IS NOT NULL AND (try_cast(t AS TIMESTAMPTZ) IS NULL
                     OR NOT regexp_full_match(t, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:[0-5]\d)'))
             ) AS bad_times
