@@ -8,16 +8,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.operators.star import table_statistics
 from railclock.plans import collector, dashboard
 from railclock.plans.archive import archive_prefix
 from railclock.plans.backfill import backfill
 from railclock.plans.core import load_accounts, merge_loads
+from railclock.plans.history import merge_star
 from railclock.plans.marts import merge_and_refresh, refresh_marts
 from railclock.plans.retention import expire_partitions
 from railclock.plans.staging import lake_snapshots, load_lake_to_staging
 from railclock.plans.warehouse import Warehouse
-from railclock.plans.weekly import STAGES, Cycle
+from railclock.plans.weekly import STAGES, Cycle, latest_start
 from railclock.queries.catalog import all_queries
+from railclock.schemas import STAR_TABLES
 from railclock.session import build_session
 from railclock.sources.datasets import SCHEMAS, staged_loads
 from railclock.sources.lake import ARCHIVE, LANDING, Lake
@@ -65,7 +68,11 @@ def _collect(spark: SparkSession, args: Args) -> None:
 
 def _load(spark: SparkSession, args: Args) -> None:
     """Replace staging by the star of all landed files, then archive them."""
-    load_lake_to_staging(Lake(spark, args.lake), _warehouse(spark, args))
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    if start := latest_start(warehouse):
+        # An unfinished cycle still needs the staging tables that are about to be replaced.
+        Cycle(lake, warehouse, start).run()
+    load_lake_to_staging(lake, warehouse)
 
 
 def _archive(spark: SparkSession, args: Args) -> None:
@@ -75,11 +82,19 @@ def _archive(spark: SparkSession, args: Args) -> None:
 
 def _refresh(spark: SparkSession, args: Args) -> None:
     """Run or resume a cycle of the scheduled job, from the lake to the marts."""
-    Cycle(Lake(spark, args.lake), _warehouse(spark, args), args.cycle, args.accept_late).run(args.stages)
+    warehouse = _warehouse(spark, args)
+    continued = None if "staging" in args.stages else latest_start(warehouse)
+    start = args.cycle or continued or datetime.now(UTC)
+    Cycle(Lake(spark, args.lake), warehouse, start, args.accept_late).run(args.stages)
 
 
 def _core(spark: SparkSession, args: Args) -> None:
-    """Merge dated staging loads into core, and report what became of their rows."""
+    """Merge the staging tables into core."""
+    merge_star(_warehouse(spark, args), accept_late=args.accept_late)
+
+
+def _merge(spark: SparkSession, args: Args) -> None:
+    """Merge dated staging loads that were made elsewhere into core, and report what became of their rows."""
     warehouse = _warehouse(spark, args)
     merge = merge_and_refresh if args.with_marts else merge_loads
     merge(warehouse, staged_loads(spark, args.loads), accept_late=args.accept_late)
@@ -105,6 +120,12 @@ def _expire(spark: SparkSession, args: Args) -> None:
             print(folder)
 
 
+def _statistics(spark: SparkSession, args: Args) -> None:
+    """Count the rows and merge keys of the six star tables of a layer."""
+    table = getattr(_warehouse(spark, args), args.layer)
+    _deliver(table_statistics({name: table(name).read() for name in STAR_TABLES}), args)
+
+
 def _report(spark: SparkSession, args: Args) -> None:
     """Answer one of the dashboard's questions from the marts."""
     _deliver(dashboard.report(_warehouse(spark, args), args.name, args.since, args.until), args)
@@ -178,15 +199,18 @@ def build_parser() -> argparse.ArgumentParser:
     archive.add_argument("--prefix", default=LANDING, help="start of the paths to move")
     archive.add_argument("--to", default=ARCHIVE, help="folder to move them to")
     refresh = command("refresh", _refresh, lake, warehouse, late)
-    now = datetime.now(UTC)
-    refresh.add_argument("--cycle", type=datetime.fromisoformat, default=now, help="its UTC start; by default now")
-    refresh.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES))
-    core = command("core", _core, warehouse, late, result)
-    core.add_argument("loads", help="folder of the staged_<table>.parquet datasets")
-    core.add_argument("--with-marts", action="store_true", help="refresh both marts after each load")
+    refresh.add_argument("--cycle", type=datetime.fromisoformat, help="its start in UTC; by default now")
+    refresh.add_argument(
+        "--stages", nargs="+", choices=STAGES, default=list(STAGES), help="without staging, the last cycle is continued"
+    )
+    command("core", _core, warehouse, late)
+    merge = command("merge", _merge, warehouse, late, result)
+    merge.add_argument("loads", help="folder of the staged_<table>.parquet datasets")
+    merge.add_argument("--with-marts", action="store_true", help="refresh both marts after each load")
     command("marts", _marts, warehouse)
     command("backfill", _backfill, lake, warehouse, result)
     command("expire", _expire, warehouse).add_argument("--days", type=int, help="days to keep; by default all")
+    command("statistics", _statistics, warehouse, result).add_argument("layer", choices=["staging", "core"])
     report = command("report", _report, warehouse, result)
     report.add_argument("name", choices=dashboard.REPORTS, metavar="name", help="one of: %(choices)s")
     report.add_argument("--since", type=date.fromisoformat, help="first service date")

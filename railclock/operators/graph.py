@@ -98,8 +98,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     masses = flows.where("node = target AND share = 0").selectExpr("node", "1D AS mass", "0D AS before")
     while not masses.where(F.expr("mass - before") > tolerance).isEmpty():
         for _ in range(_RANK_STEPS_PER_PASS):
+            # Each step leaves the masses partitioned by node, so a merge join needs no exchange of its own.
             masses = (
-                flows.join(masses, "node")
+                flows.join(masses.hint("merge"), "node")
                 .groupBy(F.expr("target AS node"))
                 .agg(F.expr("1 + sum(share * mass) AS mass"), F.expr("max(if(node = target, mass, NULL)) AS before"))
             )

@@ -36,6 +36,16 @@ def cycle_after(instant: Column | str) -> Column:
     return F.next_day(utc_date(instant), "Sunday")
 
 
+def _cycles_folder(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.control_dir}/cycles")
+
+
+def latest_start(warehouse: Warehouse) -> datetime | None:
+    """The start of the last cycle that has begun, finished or not."""
+    begun = [name for name in _cycles_folder(warehouse).names() if name[0].isdigit()]
+    return datetime.strptime(max(begun), _NAME_FORMAT) if begun else None
+
+
 class Cycle:
     """One run of the job, and its stored progress. A plain date as ``start`` means its midnight."""
 
@@ -45,7 +55,7 @@ class Cycle:
         self.name = start.strftime(_NAME_FORMAT)
         self.accept_late = accept_late
         self._load = Load.at("cycle", start)
-        self._cycles = Folder(warehouse.spark, f"{warehouse.control_dir}/cycles")
+        self._cycles = _cycles_folder(warehouse)
         self._files = warehouse.control(f"cycles/{self.name}/files")
 
     def finished_stages(self) -> list[str]:
@@ -80,12 +90,13 @@ class Cycle:
         merge_star(self.warehouse, self._load, tables, self.accept_late)
 
     def _finish_previous(self) -> None:
-        begun = [name for name in self._cycles.names() if name[0].isdigit()]
-        latest = max(begun, default=self.name)
-        if latest < self.name:
-            Cycle(self.lake, self.warehouse, datetime.strptime(latest, _NAME_FORMAT), self.accept_late).run()
-        elif latest > self.name and self.name not in begun:
-            raise ValueError(f"cycle {self.name} cannot begin after cycle {latest}")
+        start = latest_start(self.warehouse)
+        if start is None or self._cycles.exists(self.name):
+            return
+        latest = Cycle(self.lake, self.warehouse, start, self.accept_late)
+        if latest.name > self.name:
+            raise ValueError(f"cycle {self.name} cannot begin after cycle {latest.name}")
+        latest.run()
 
     def _stage(self) -> None:
         if not self._files.exists():

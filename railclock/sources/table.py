@@ -153,6 +153,8 @@ class Table:
             raise ValueError(f"rows for {sorted(strays)} lie outside the partitions being replaced")
         else:
             kept = {name: folders for name, folders in base.folders.items() if name not in partitions}
+        if kept:
+            self._check_columns(base, rows)
         self._publish(replace(base, schema=rows.schema.jsonValue(), folders=kept | written), load, notes)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
@@ -160,6 +162,8 @@ class Table:
         base = self.version()
         if base.holds(load):
             return
+        if base.folders:
+            self._check_columns(base, rows)
         # Appended rows are often a few from each task of a large scan, and would each make a file.
         written = self._write(rows if self.partition_by else rows.hint("rebalance"))
         grown = {name: base.folders.get(name, []) + folders for name, folders in written.items()}
@@ -184,6 +188,11 @@ class Table:
         stored = (folder for write in self._folder.names("data") for (folder,) in self._folders_of(write).values())
         return [f"{self.path}/data/{folder}" for folder in stored if folder not in used]
 
+    def _check_columns(self, base: Version, rows: DataFrame) -> None:
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(base.schema)}
+        if differing := stored.items() ^ set(rows.dtypes):
+            raise ValueError(f"the new rows and those of {self.path} differ in the columns {sorted(differing)}")
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         write = f"write=w{uuid.uuid4().hex}"
         if self.partition_by:

@@ -10,6 +10,7 @@ from railclock.cli import build_parser
 from railclock.plans import dashboard
 from railclock.plans.warehouse import FINAL_STOPS, Warehouse
 from railclock.queries.sql import statement
+from railclock.schemas import STAR_TABLES
 from railclock.sources.scratch import shared_folder
 from railclock.streaming.records import LiveBoard
 from tests.builders import as_feed, land, tuples, two_trains
@@ -77,9 +78,24 @@ def test_streams(spark, run, site, lake, tmp_path):
     assert (tmp_path / "lake/processed/a.json").exists()
 
 
-def test_core_marts_and_retention_run_on_their_own(spark, run, awkward_dir, tmp_path, capsys):
+def test_layer_by_layer_nothing_is_lost_to_an_unfinished_cycle(spark, run, lake, warehouse, tmp_path):
+    layers = ["--warehouse", tmp_path / "warehouse"]
+    land(lake, "datafiles/first.json", two_trains()[:3])
+    run("refresh", "--lake", lake.root, *layers, "--cycle", "2025-08-17T06:30", "--stages", "staging")
+    run("refresh", "--lake", lake.root, *layers, "--stages", "archive")
+    assert (tmp_path / "lake/processed/first.json").exists() and not warehouse.core("time_fact").exists()
+
+    land(lake, "datafiles/second.json", two_trains()[3:])
+    run("load", "--lake", lake.root, *layers)
+    run("core", *layers)
+    run("statistics", "core", *layers, "--output", tmp_path / "statistics")
+    counts = spark.read.parquet(str(tmp_path / "statistics")).where("n_rows = n_keys")
+    assert dict(tuples(counts, "table_name", "n_rows")) == dict(zip(STAR_TABLES, [12, 6, 2, 4, 1, 6]))
+
+
+def test_merge_marts_and_retention_run_on_their_own(spark, run, awkward_dir, tmp_path, capsys):
     layers = ["--warehouse", tmp_path, "--marts", tmp_path / "elsewhere"]
-    run("core", awkward_dir, *layers)
+    run("merge", awkward_dir, *layers)
     run("marts", *layers)
     expected = run_sql(statement("refresh_final_stop_mart"), awkward_dir)
     mart = Warehouse.under(spark, str(tmp_path), marts=str(tmp_path / "elsewhere")).marts(FINAL_STOPS)

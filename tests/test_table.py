@@ -52,6 +52,10 @@ def test_a_failed_write_changes_nothing(table, spark, rows):
         table.replace(spark.range(3).selectExpr("current_date() AS day", "bigint(raise_error('task failed')) AS id"))
     with pytest.raises(ValueError, match="outside the partitions"):
         table.replace(rows((FIRST, 9)), [str(SECOND)])
+    with pytest.raises(ValueError, match="differ in the columns"):
+        table.replace(rows((FIRST, 9)).selectExpr("day", "string(id)"), [str(FIRST)])
+    with pytest.raises(ValueError, match="differ in the columns"):
+        table.append(rows((FIRST, 9)).selectExpr("*", "1 AS extra"))
     assert ids(table) == [1, 2, 3, 4, 5]
 
 
