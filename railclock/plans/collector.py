@@ -30,6 +30,7 @@ def prepare_downloads(downloads: DataFrame) -> DataFrame:
 
     A download must be named ``...<yyyy-MM-dd_HH_mm>.json`` and hold one JSON object from train id to
     record. Each record gets its train id and the name's stamp, in place of any such fields of its own.
+    The file lists them by train id.
     """
     return (
         with_document(downloads, "body", f"map<string,{MEMBERS}>")

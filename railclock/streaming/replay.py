@@ -11,6 +11,9 @@ from railclock.sources.folder import Folder
 from railclock.sources.scratch import workspace
 from railclock.streaming.job import StreamJob, parquet_stream
 
+# A task reads whole row groups. These rows compress so well that a file would otherwise be a single one.
+_ROW_GROUPS = {"parquet.block.row.count.limit": "10000"}
+
 
 def with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
     """Add ``delivery``, from 0: which of that many equal spans of time a row's ``arrival`` lies in."""
@@ -27,7 +30,7 @@ class Feed:
         spark = rows.sparkSession
         self._folder = Folder(spark, workspace(spark, "feed"))
         numbered = with_delivery(rows, arrival, deliveries)
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
+        numbered.write.options(**_ROW_GROUPS).partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
         landed = f"{self._folder.path}/landed"
         if self._folder.exists("waiting/delivery=0"):
             self._folder.make("landed")

@@ -1,16 +1,34 @@
 """Times and JSON are read strictly, and bad text never fails a job. The broken inputs are made up for the tests."""
 
+import json
+import re
 from datetime import UTC, date, datetime, timedelta
+from random import Random
 
 from railclock.functions.times import collection_time, seconds_between, service_date, stop_time, utc_date
 from railclock.operators.lake_records import parse_lake_files
+from railclock.plans.collector import prepare_downloads
 from tests.builders import at, frame, tuples
 
+JSON_LETTERS = '[]{}"",: \n\\01e-.é'
+
 
 def parsed(spark, texts, expression) -> dict:
     return dict(tuples(frame(spark, "text string", [(text,) for text in texts]).select("text", expression)))
 
 
+def garbled(text: str, alphabet: str, n: int) -> set[str]:
+    """Copies of a text in which up to three characters are replaced, added or left out."""
+    dice, copies = Random(text), set()
+    for _ in range(n):
+        letters = list(text)
+        for place in dice.sample(range(len(text)), dice.choice([1, 1, 2, 3])):
+            other = dice.choice(alphabet)
+            letters[place] = dice.choice([other, other, other, letters[place] + other, ""])
+        copies.add("".join(letters))
+    return copies
+
+
 def test_collection_time(spark):
     junk = [None, "", "2025-08-16_08", "2025-08-16_8_30", "2025-08-16_24_00", "2025-02-29_10_00", "2025-08-16_08_30\n"]
     expected = {"2025-08-16_08_30": at("08:30"), "2024-02-29_23_59": at("23:59", date(2024, 2, 29))}
@@ -39,6 +57,28 @@ def test_stop_time(spark):
     assert parsed(spark, expected, stop_time("text")) == expected
 
 
+def test_garbled_times_read_as_they_do_in_python(spark):
+    def seconds(text: str, shapes: list[str], pattern: str) -> int | None:
+        try:
+            time = datetime.strptime(text, pattern)
+        except ValueError:
+            return None
+        offset = time.utcoffset() or timedelta()
+        if re.sub("[0-9]", "9", text) not in shapes or abs(offset) > timedelta(hours=18):
+            return None
+        return int((time.replace(tzinfo=None) - datetime(1970, 1, 1) - offset).total_seconds())
+
+    stop_shapes = [f"9999-99-99T99:99:99{zone}" for zone in ("Z", "+99:99", "-99:99")]
+    for read, example, shapes, pattern in [
+        (collection_time, "2024-02-29_23_55", ["9999-99-99_99_99"], "%Y-%m-%d_%H_%M"),
+        (stop_time, "2025-10-31T20:00:50Z", stop_shapes, "%Y-%m-%dT%H:%M:%S%z"),
+        (stop_time, "2000-02-29T03:30:00-05:00", stop_shapes, "%Y-%m-%dT%H:%M:%S%z"),
+    ]:
+        texts = garbled(example, "0123456789" * 3 + "+-:_. TZ", 4000)
+        expected = {text: seconds(text, shapes, pattern) for text in texts}
+        assert parsed(spark, expected, read("text").cast("bigint")) == expected
+
+
 def test_seconds_are_cut_toward_zero_and_days_are_utc(spark):
     start = at("01:00", date(2025, 3, 9))
     spans = [(start, start + timedelta(seconds=seconds)) for seconds in (-1.1, 0.9, 86_400)]
@@ -73,3 +113,46 @@ def test_a_field_of_the_wrong_json_type_is_null_and_its_record_stays(spark):
         (3, None, None, None, None, None, None, 1),
         (4, None, 2.5, None, None, None, None, None),
     ]
+
+
+def loaded(text: str, kind: type):
+    """The JSON value of a text if it is a list or dict, as asked, that holds only objects."""
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    members = value.values() if isinstance(value, dict) else value
+    return value if isinstance(value, kind) and all(isinstance(member, dict) for member in members) else None
+
+
+def test_garbled_lake_files_read_as_they_do_in_python(spark):
+    example = '[{"from": "12", "lat": -45.5, "arrived": true, "times": [{"code": "34"}, null]}, {"lat": "5", "to": 7}]'
+    bodies = sorted(garbled(example, JSON_LETTERS, 4000))
+
+    def field(record, name, *kinds):
+        return record[name] if isinstance(record, dict) and type(record.get(name)) in kinds else None
+
+    expected = []
+    for file, records in enumerate(loaded(body, list) for body in bodies):
+        if records is None:
+            expected.append((file, 0, None, None, None, None))
+        for position, record in enumerate(records or [], start=1):
+            times = field(record, "times", list)
+            fields = field(record, "from", str), field(record, "lat", int, float), field(record, "arrived", bool)
+            expected.append((file, position, *fields, times and [field(entry, "code", str) for entry in times]))
+    columns = ["file", "record_position", "from_loc", "lat", "arrived", "times.code"]
+    assert tuples(lake_files(spark, *bodies), *columns) == expected
+
+
+def test_garbled_downloads_are_rewritten_as_they_would_be_in_python(spark):
+    stamp = "2025-08-16_12_10"
+    bodies = garbled('{"1": {"train_id": 1, "x": [2.50, "é\\n"]}, "11": {"y": {"z": null}}}', JSON_LETTERS, 3000)
+    downloads = {f"{n}_{stamp}.json": body for n, body in enumerate(bodies)}
+    prepared = prepare_downloads(frame(spark, "file_name string, body string", downloads.items()))
+    rows = tuples(prepared, "file_name", "content")
+    assert len(rows) == len(downloads)
+    for name, content in rows:
+        trains = loaded(downloads[name], dict)
+        assert (content is None) == (trains is None), downloads[name]
+        if content:
+            assert json.loads(content) == [trains[n] | {"train_id": n, "collected_at": stamp} for n in sorted(trains)]
