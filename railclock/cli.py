@@ -149,7 +149,7 @@ def _query(spark: SparkSession, args: Args) -> None:
 
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Stream the lake's landed files into a table of stops, and archive them."""
-    job = LakeIngest(Lake(spark, args.lake), args.state)
+    job = LakeIngest(Lake(spark, args.lake), args.state, args.snapshots)
     job.ingest_available(args.batch_bytes)
     if args.every:
         job.start(job.landing_stream(args.batch_bytes), every=args.every).awaitTermination()
@@ -166,6 +166,11 @@ def _stream(spark: SparkSession, args: Args) -> None:
     job(spark, args.state).start(*streams, every=args.every).awaitTermination()
 
 
+def _live(spark: SparkSession, args: Args) -> None:
+    """Give the current result of a stream job, which may be running."""
+    _deliver(STREAM_JOBS[args.job](spark, args.state).result(), args)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``run`` to its function."""
     lake, warehouse, result, late, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
@@ -220,11 +225,14 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data", help="folder of the input datasets")
-    command("ingest", _ingest, lake, stream)
+    command("ingest", _ingest, lake, stream).add_argument("--snapshots", help="folder in which to pass records on")
     streaming = command("stream", _stream, stream)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("sources", nargs="+", help="folder of snapshots; for forecast-positions those of both facts")
     streaming.add_argument("--max-lateness", help="for dedupe: drop records later than this, such as '2 hours'")
+    live = command("live", _live, result)
+    live.add_argument("job", choices=STREAM_JOBS)
+    live.add_argument("--state", required=True, help="folder of the job's progress and tables")
     return parser
 
 

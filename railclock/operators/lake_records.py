@@ -31,3 +31,9 @@ def parse_lake_files(files: DataFrame) -> DataFrame:
     records = split_records(files, variant_shape(LAKE_RECORD).simpleString())
     typed = records.withColumn("record", F.expr(strictly_typed_sql("record", LAKE_RECORD, COLUMN_NAMES)))
     return typed.selectExpr("* EXCEPT (record)", "record_position = 0 AS corrupt", "record.*")
+
+
+def landed_snapshots(parsed: DataFrame) -> DataFrame:
+    """The records of parsed, listed files that are not corrupt, with ``file_path`` and ``landed_at``."""
+    sound = parsed.where("NOT corrupt").drop("n_bytes", "record_position", "corrupt")
+    return sound.withColumnRenamed("modified_at", "landed_at")

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from railclock.operators.lake_records import parse_lake_files
+from railclock.operators.lake_records import landed_snapshots, parse_lake_files
 from railclock.operators.records import unusable_snapshots
 from railclock.operators.star import numbered_tables, plain_dimensions
 from railclock.plans.archive import archive_consumed
@@ -29,9 +29,8 @@ def read_files(lake: Lake, listing: DataFrame) -> DataFrame:
 
 
 def lake_snapshots(lake: Lake) -> DataFrame:
-    """The records of all ``.json`` files of a lake, archived or not, with ``file_path`` and ``landed_at``."""
-    parsed = read_files(lake, lake.files().where("endswith(file_path, '.json')")).where("NOT corrupt")
-    return parsed.withColumnRenamed("modified_at", "landed_at").drop("n_bytes", "record_position", "corrupt")
+    """The ``landed_snapshots`` of all ``.json`` files of a lake, archived or not."""
+    return landed_snapshots(read_files(lake, lake.files().where("endswith(file_path, '.json')")))
 
 
 def write_staging(parsed: DataFrame, warehouse: Warehouse, load: Load | None = None) -> None:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from railclock.operators.lake_records import parse_lake_files
+from railclock.operators.lake_records import landed_snapshots, parse_lake_files
 from railclock.operators.records import parse_records, parse_stop_times, raw_entries
 from railclock.plans.archive import archive_consumed
 from railclock.session import cached, run_together
@@ -39,11 +39,15 @@ class LakeIngest(StreamJob):
 
     A batch first stores the list of its files and then works from that list alone. If it is replayed, it
     therefore finishes the same files, even when some of them have been archived already.
+
+    With ``snapshots_dir`` the records are also passed on, as Parquet files in that folder, to the other
+    stream jobs. A replay may pass some on twice, which those jobs count once.
     """
 
-    def __init__(self, lake: Lake, folder: str):
+    def __init__(self, lake: Lake, folder: str, snapshots_dir: str | None = None):
         super().__init__(lake.spark, folder)
         self.lake = lake
+        self.snapshots_dir = snapshots_dir
         self.stops = self.table("stops", "train_instance_date")
         self._claimed = self.table("claimed_files")
         self._sweeps = Folder(self.spark, f"{folder}/sweeps")
@@ -84,6 +88,8 @@ class LakeIngest(StreamJob):
         self._claimed.replace(listing, load=load)
         files = self._claimed.read()
         with cached(parse_lake_files(self.lake.read(files))) as parsed:
+            if self.snapshots_dir and not self.stops.holds(load):
+                landed_snapshots(parsed).drop("file_path").write.mode("append").parquet(self.snapshots_dir)
             store = partial(self.stops.append, _flat_stops(parsed), load)
             corrupt = parsed.where("corrupt").select(*files.columns)
             run_together(self.spark, [store, partial(self.set_aside, corrupt, load)])

@@ -12,8 +12,7 @@ from railclock.plans.warehouse import FINAL_STOPS, Warehouse
 from railclock.queries.sql import statement
 from railclock.schemas import STAR_TABLES
 from railclock.sources.scratch import shared_folder
-from railclock.streaming.records import LiveBoard
-from tests.builders import as_feed, land, tuples, two_trains
+from tests.builders import as_feed, at, land, tuples, two_trains
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 
 
@@ -70,12 +69,16 @@ def test_a_query_writes_its_result_but_never_over_another(run, site, tmp_path):
     assert_same_table(pq.read_table(tmp_path / "series"), run_sql(statement("stop_delay_series"), site))
 
 
-def test_streams(spark, run, site, lake, tmp_path):
-    run("stream", "board", site / "train_snapshots.parquet", "--state", tmp_path / "board")
-    assert tuples(LiveBoard(spark, str(tmp_path / "board")).result(), "train_id") == [("60",), ("61",), ("62",)]
-    land(lake, "datafiles/a.json", two_trains())
-    run("ingest", "--lake", lake.root, "--state", tmp_path / "ingest", "--batch-bytes", 1_000_000)
-    assert (tmp_path / "lake/processed/a.json").exists()
+def test_landed_files_reach_the_live_board_through_two_streams(spark, run, lake, tmp_path):
+    snapshots, state = tmp_path / "snapshots", ["--state", tmp_path / "board"]
+    for number, records in enumerate([two_trains()[:3], two_trains()[3:]]):
+        land(lake, f"datafiles/{number}.json", records)
+        run("ingest", "--lake", lake.root, "--state", tmp_path / "ingest", "--snapshots", snapshots)
+        run("stream", "board", snapshots, *state, "--batch-bytes", 1_000_000)
+    run("live", "board", *state, "--output", tmp_path / "now")
+    board = tuples(spark.read.parquet(str(tmp_path / "now")), "train_id", "collected_at", "latitude")
+    assert board == [("60", at("14:45"), 45.1), ("61", at("14:45"), None), ("62", at("12:10"), None)]
+    assert (tmp_path / "lake/processed/1.json").exists()
 
 
 def test_layer_by_layer_nothing_is_lost_to_an_unfinished_cycle(spark, run, lake, warehouse, tmp_path):

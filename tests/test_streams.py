@@ -182,3 +182,19 @@ def test_ingest_reads_every_landed_file_once_whatever_its_name_or_age(lake, tmp_
     assert trains == ["again", "datafiles/1 é%41.json", "datafiles/2.json", "datafiles/_hidden.json"]
     assert tuples(job.quarantine.read(), "file_path") == [("datafiles/empty.json",)]
     assert sorted(path for path in lake_content(lake) if path.startswith("datafiles/")) == sorted(unread)
+
+
+def test_a_running_ingest_takes_files_as_they_land(lake, tmp_path):
+    job = LakeIngest(lake, str(tmp_path / "job"))
+    query = job.start(job.landing_stream(), every="100 milliseconds")
+    try:
+        for train in "12":
+            land(lake, "draft", [snapshot(train, "10:00", [stop("A")])])
+            (tmp_path / "lake/draft").rename(tmp_path / f"lake/datafiles/{train}.json")
+            # The first wait may end with a trigger that listed the folder just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.result(), "train_id") == [("1",), ("2",)]
+    assert sorted(lake_content(lake)) == ["processed/1.json", "processed/2.json"]
