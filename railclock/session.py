@@ -29,6 +29,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Spark takes a file's size for that of its rows, and would broadcast tables far above its threshold.
     "spark.sql.sources.fileCompressionFactor": "5",
+    # A small stream batch would otherwise be cached in as many parts as there are shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

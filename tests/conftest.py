@@ -15,6 +15,7 @@ from tests import awkward_data
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         # A zone with a half-hour offset and clock changes: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",

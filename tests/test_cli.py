@@ -12,7 +12,7 @@ from railclock.plans.warehouse import FINAL_STOPS, Warehouse
 from railclock.queries.sql import statement
 from railclock.schemas import STAR_TABLES
 from railclock.sources.scratch import shared_folder
-from tests.builders import as_feed, at, land, tuples, two_trains
+from tests.builders import as_feed, at, lake_content, land, tuples, two_trains
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 
 
@@ -69,6 +69,14 @@ def test_a_query_writes_its_result_but_never_over_another(run, site, tmp_path):
     assert_same_table(pq.read_table(tmp_path / "series"), run_sql(statement("stop_delay_series"), site))
 
 
+def test_archiving_one_subfolder_with_its_report_in_a_catalog_table(spark, run, lake):
+    for path in ("datafiles/retry/a.json", "datafiles/b.json"):
+        land(lake, path, "[]")
+    run("archive", "--lake", lake.root, "--prefix", "datafiles/retry/", "--to", "attic", "--table", "moved_files")
+    assert tuples(spark.table("moved_files")) == [("attic/a.json", "datafiles/retry/a.json", 1)]
+    assert sorted(lake_content(lake)) == ["attic/a.json", "datafiles/b.json"]
+
+
 def test_landed_files_reach_the_live_board_through_two_streams(spark, run, lake, tmp_path):
     snapshots, state = tmp_path / "snapshots", ["--state", tmp_path / "board"]
     for number, records in enumerate([two_trains()[:3], two_trains()[3:]]):
