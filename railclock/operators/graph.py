@@ -1,14 +1,15 @@
 """Graph algorithms as repeated joins.
 
 Each runs until its answer is exact or provably within tolerance. Every pass is written to the shared
-folder, so plans stay short and a lost executor costs only the tasks of the current pass.
+folder, so plans stay short and a lost executor costs only the tasks of the current pass, and it is
+removed as soon as the next one is complete.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.operators.joins import lookup
-from railclock.sources.scratch import materialize
+from railclock.sources.scratch import Scratch
 
 _RANK_STEPS_PER_PASS = 8
 
@@ -24,13 +25,14 @@ def find_roots(forest: DataFrame) -> DataFrame:
         "if(parent IS NULL, 0L, 1L) AS depth",
         "parent IS NULL AS done",
     )
-    state = materialize(state, "roots")
-    while not state.where("NOT done").isEmpty():
-        ahead = state.selectExpr("node AS root", "struct(root, depth, done) AS ahead")
-        jump = {"root": F.col("ahead.root"), "depth": F.expr("depth + ahead.depth"), "done": F.col("ahead.done")}
-        advanced = state.where("NOT done").join(ahead, "root").withColumns(jump).drop("ahead")
-        state = materialize(state.where("done").unionByName(advanced), "roots")
-    return state.drop("done")
+    jump = {"root": F.col("ahead.root"), "depth": F.expr("depth + ahead.depth"), "done": F.col("ahead.done")}
+    with Scratch(forest.sparkSession, "roots") as scratch:
+        state = scratch.store(state)
+        while not state.where("NOT done").isEmpty():
+            ahead = state.selectExpr("node AS root", "struct(root, depth, done) AS ahead")
+            advanced = state.where("NOT done").join(ahead, "root").withColumns(jump).drop("ahead")
+            state = scratch.advance(state, state.where("done").unionByName(advanced))
+        return scratch.keep(state).drop("done")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,16 +47,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         return edges.groupBy("high").agg(F.expr("min(low) AS least"))
 
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    edges = materialize(edges.withColumn("moved", F.lit(True)), "components")
-    while not edges.where("moved").isEmpty():
-        large = lookup(edges, least_below(edges).withColumnRenamed("high", "low"), ["low"]).selectExpr(
-            "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-        )
-        small = lookup(large, least_below(large), ["high"]).selectExpr(
-            "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
-        )
-        edges = materialize(small.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved")), "components")
-    return edges.selectExpr("high AS node", "low AS component")
+    with Scratch(links.sparkSession, "components") as scratch:
+        edges = scratch.store(edges.withColumn("moved", F.lit(True)))
+        while not edges.where("moved").isEmpty():
+            large = lookup(edges, least_below(edges).withColumnRenamed("high", "low"), ["low"]).selectExpr(
+                "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+            )
+            small = lookup(large, least_below(large), ["high"]).selectExpr(
+                "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
+            )
+            edges = scratch.advance(edges, small.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved")))
+        return scratch.keep(edges).selectExpr("high AS node", "low AS component")
 
 
 def shortest_paths(lines: DataFrame, starts: DataFrame) -> DataFrame:
@@ -66,19 +69,20 @@ def shortest_paths(lines: DataFrame, starts: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("line").orderBy("line_hops").rowsBetween(Window.unboundedPreceding, 0)
     boarding = F.expr("if(improved, struct(cost - line_cost AS cost, hops - line_hops AS hops), NULL)")
-    best = materialize(starts.selectExpr("node", "0L AS cost", "0 AS hops", "true AS improved"), "paths")
-    while not best.where("improved").isEmpty():
-        offers = (
-            lines.join(best.where("improved"), "node", "left")
-            .withColumn("boarded", F.min(boarding).over(so_far))
-            .where("boarded IS NOT NULL")
-            .selectExpr("node", "boarded.cost + line_cost AS cost", "boarded.hops + line_hops AS hops")
-            .withColumn("improved", F.lit(True))
-        )
-        known = best.withColumn("improved", F.lit(False))
-        least = known.unionByName(offers).groupBy("node").agg(F.expr("min(struct(cost, hops, improved)) AS least"))
-        best = materialize(least.select("node", "least.*"), "paths")
-    return best.drop("improved")
+    with Scratch(lines.sparkSession, "paths") as scratch:
+        best = scratch.store(starts.selectExpr("node", "0L AS cost", "0 AS hops", "true AS improved"))
+        while not best.where("improved").isEmpty():
+            offers = (
+                lines.join(best.where("improved"), "node", "left")
+                .withColumn("boarded", F.min(boarding).over(so_far))
+                .where("boarded IS NOT NULL")
+                .selectExpr("node", "boarded.cost + line_cost AS cost", "boarded.hops + line_hops AS hops")
+                .withColumn("improved", F.lit(True))
+            )
+            known = best.withColumn("improved", F.lit(False))
+            least = known.unionByName(offers).groupBy("node").agg(F.expr("min(struct(cost, hops, improved)) AS least"))
+            best = scratch.advance(best, least.select("node", "least.*"))
+        return scratch.keep(best).drop("improved")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -92,16 +96,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
     share = f"{damping}D * weight / total AS share"
     shares = lookup(edges, totals, ["source"]).selectExpr("source AS node", "target", share)
-    # An empty loop on every node keeps it in each step and carries its previous mass along.
-    flows = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share")), "flows")
-
-    masses = flows.where("node = target AND share = 0").selectExpr("node", "1D AS mass", "0D AS before")
-    while not masses.where(F.expr("mass - before") > tolerance).isEmpty():
-        for _ in range(_RANK_STEPS_PER_PASS):
-            masses = (
-                flows.join(masses, "node")
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("1 + sum(share * mass) AS mass"), F.expr("max(if(node = target, mass, NULL)) AS before"))
-            )
-        masses = materialize(masses, "masses")
+    step = [F.expr("1 + sum(share * mass) AS mass"), F.expr("max(if(node = target, mass, NULL)) AS before")]
+    with Scratch(nodes.sparkSession, "ranks") as scratch:
+        # An empty loop on every node keeps it in each step and carries its previous mass along.
+        flows = scratch.store(shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share")))
+        loops = flows.where("node = target AND share = 0")
+        stored = masses = scratch.store(loops.selectExpr("node", "1D AS mass", "0D AS before"))
+        while not masses.where(F.expr("mass - before") > tolerance).isEmpty():
+            for _ in range(_RANK_STEPS_PER_PASS):
+                masses = flows.join(masses, "node").groupBy(F.expr("target AS node")).agg(*step)
+            stored = masses = scratch.advance(stored, masses)
+        scratch.keep(masses)
     return masses.select("node", (F.col("mass") / masses.selectExpr("sum(mass)").scalar()).alias("score"))

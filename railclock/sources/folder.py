@@ -71,3 +71,7 @@ class Folder:
         self.make(target.rpartition("/")[0])
         if not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"could not rename {source} to {target} in {self.path}")
+
+    def remove(self, name: str = "") -> None:
+        """Delete a file or folder. Only for what the caller has itself created in this run."""
+        self._fs.delete(self._at(name), True)

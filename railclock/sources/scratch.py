@@ -1,10 +1,24 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.sources.folder import Folder
+
+
+@cache
+def _own_folder() -> str:
+    """A new folder that goes when this process ends, for a session whose tasks all run in its own machine."""
+    folder = tempfile.mkdtemp(prefix="railclock-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -12,10 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="railclock-"))
-    return context.getCheckpointDir()
+    return _own_folder()
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
@@ -23,12 +36,57 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/railclock-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and read them back from the shared folder.
+    """Compute rows once and read them back from the shared folder, for a result that outlives its job.
 
     This cuts lineage like a checkpoint, but later plans can still prune columns and see a true size,
     so Spark broadcasts the result only while it really is small.
     """
-    path = workspace(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, workspace(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A job's own new folder for intermediate results, which are removed at the end of its ``with`` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.folder = Folder(spark, workspace(spark, purpose))
+        self._names: dict[DataFrame, str] = {}
+        self._keeps_a_result = False
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        if self._keeps_a_result:
+            self.release(*self._names)
+        else:
+            self.folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the result can be read only inside the block."""
+        name = uuid.uuid4().hex
+        stored = _written(rows, f"{self.folder.path}/{name}")
+        self._names[stored] = name
+        return stored
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a result of ``store`` outlive the block, because the job returns it."""
+        del self._names[stored]
+        self._keeps_a_result = True
+        return stored
+
+    def release(self, *results: DataFrame) -> None:
+        """Free results of ``store`` before the block ends."""
+        for stored in results:
+            self.folder.remove(self._names.pop(stored))
+
+    def advance(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next pass of an iteration, and free the one that it was computed from."""
+        stored = self.store(rows)
+        self.release(previous)
+        return stored
