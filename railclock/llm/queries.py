@@ -1,9 +1,18 @@
 """The training-data operators with their production settings, as functions of ``(spark, data_dir)``."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railclock.llm.corpus import tuned_for_text
+from railclock.llm.impact_search import top_inner_products
 from railclock.llm.jaccard import jaccard_join
+from railclock.llm.language import identify_language, train_language_model
+from railclock.llm.mixing import mixing_schedule, temperature_weights
+from railclock.llm.pieces import encode_texts
+from railclock.llm.prefix_forest import nearest_neighbours
+from railclock.llm.secret_scan import BASE_PATTERNS, OPAQUE, scan_secrets
 from railclock.llm.substrings import remove_repeated_windows
 from railclock.llm.suffix_dedup import remove_repeated_bytes
 
@@ -13,6 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tuned_for_text(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def piece_model(folder: str | None = None) -> str:
+    """The path of the SentencePiece model in a folder of tokenizers, by default the one in ``TOKENIZER_DIR``."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError("set TOKENIZER_DIR to the folder that holds piece_bpe_32k.model")
+    return os.path.join(folder, "piece_bpe_32k.model")
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, Jaccard similarity of 0.75 or more."""
     components = jaccard_join(read_table(spark, data_dir, "documents"), threshold=0.75, width=5)
@@ -31,3 +47,55 @@ def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 13-word windows of earlier documents, and a digest of the rest."""
     cut = remove_repeated_windows(read_table(spark, data_dir, "documents"), width=13, keep_spacing=False)
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(coalesce(kept_text, ''), 256) AS kept_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that has not seen the third of them that is held out."""
+    docs, fold = read_table(spark, data_dir, "documents"), F.expr("crc32(string(doc_id)) % 3")
+    predicted = identify_language(docs, train_language_model(docs.where(fold != 1)))
+    return predicted.select("doc_id", fold.eqNullSafe(1).alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, and the verdicts. A document is a repository of its source."""
+
+    def listed(secrets: str) -> str:
+        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def counted(field: str, value: str) -> str:
+        return f"bigint(size(filter(secrets, s -> s.{field} = '{value}'))) AS n_{value}"
+
+    base = listed(f"filter(secrets, s -> s.kind != '{OPAQUE}')")
+    return scan_secrets(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source").selectExpr(
+        "doc_id",
+        *(counted("kind", kind) for kind, _, _ in BASE_PATTERNS),
+        f"sha2({base}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        "array_join(secrets.verdict, ',') AS verdicts",
+        counted("verdict", "live"),
+        counted("verdict", "example"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stream as long as the corpus, in which each source weighs as the square root of its size."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing_schedule(docs, temperature_weights(docs, temperature=2)).selectExpr("doc.*", "* EXCEPT (doc)")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), piece_model())
+    return encoded.selectExpr("doc_id", "bigint(array_size(token_ids)) AS n_tokens", "token_ids", "round_trip")
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, exactly the five of all others with the highest inner product on a grid of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five nearest of all others that the prefix forest finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
