@@ -1,8 +1,8 @@
-"""Strict reading of JSON through Spark's variant type.
+"""Strict reading of JSON documents of any size, with one variant for each of their records.
 
-``from_json`` turns a number or an object into text when the schema asks for a string, and overlooks
-whatever follows the first document. A variant keeps each value's JSON type, so a mistyped field can
-be told from a good one and read as null without costing the rest of its record.
+With a plain schema, ``from_json`` turns a number or an object into text when a string is asked for. A variant
+keeps each value's JSON type, so a mistyped field can be told from a good one and read as null without costing
+the rest of its record.
 """
 
 from collections.abc import Mapping
@@ -15,6 +15,16 @@ from railclock.session import set_default
 
 MEMBERS = "map<string,variant>"
 
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+_UNLIMITED = 2**31 - 1
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "columnNameOfCorruptRecord": "flaw",
+}
+
 _JSON_TYPES = {
     StringType: "string",
     NumericType: "number",
@@ -24,20 +34,62 @@ _JSON_TYPES = {
 }
 
 
-def with_document(rows: DataFrame, text: str, shape: str) -> DataFrame:
-    """Add ``document``: the JSON in column ``text`` cast to the SQL type ``shape``.
+def _parsed_sql(text: str, schema: str, **limits: int) -> str:
+    """SQL for the JSON object in ``text`` under a schema, with ``flaw`` set if any part of it could not be read."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in (_PARSER_OPTIONS | limits).items())
+    return f"from_json(concat({text}), '{schema}, flaw string', map({options}))"
+
 
-    It is null unless the text is exactly one complete JSON value of that shape. Of members with the
-    same name the last wins.
+def _is_one_value_sql(text: str) -> str:
+    """SQL that tells whether a text is a JSON value, by skipping over it, which no size or depth can prevent.
+
+    Only a single value is valid both as a member of an object and as an element of an array.
     """
-    set_default(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
+    wrappings = [f"""'{{"skipped":{left}', {text}, '{right},"end":1}}'""" for left, right in (("", ""), "[]")]
+    checks = (_parsed_sql(wrapped, "end int", maxNestingDepth=_UNLIMITED) for wrapped in wrappings)
+    return " AND ".join(f"{check} <=> struct(1 AS end, string(NULL) AS flaw)" for check in checks)
+
+
+def _with_document(rows: DataFrame, text: str, keyed: bool) -> DataFrame:
+    """Add ``document``: the JSON array, or object if ``keyed``, of variants in ``text``; null for any other text."""
+    spark = rows.sparkSession
+    set_default(spark, _REPEATED_NAMES, "true")
+    if spark.conf.get(_REPEATED_NAMES).lower() != "true":
+        raise ValueError(f"set {_REPEATED_NAMES} to true: the feed repeats member names, and the last must win")
+    kind, opening, closing = ("map<string,variant>", '{"":', "}") if keyed else ("array<variant>", "[", "]")
     # The parser stops after one value. Following the text with its checksum forces it to read on.
     checksum = f"crc32(binary({text}))"
-    wrapped = F.expr(f"try_parse_json(concat('[', {text}, ',', string({checksum}), ']'))")
-    complete = F.expr(f"try_variant_get(document, '$[1]', 'bigint') = {checksum}")
-    return rows.withColumn("document", wrapped).withColumn(
-        "document", F.when(complete, F.try_variant_get("document", "$[0]", shape))
-    )
+    wrapped = f"""'{{"values":[', {text}, ',{opening}', string({checksum}), '{closing}]}}'"""
+    end = "get(map_values(parsed.values[1]), 0)" if keyed else "get(parsed.values[1], 0)"
+    first_record = r'\{\s*"' if keyed else r"\[\s*\{"
+    document = f"""CASE
+        WHEN parsed.flaw IS NULL
+            THEN if(size(parsed.values) = 2 AND try_cast({end} AS bigint) = {checksum}, parsed.values[0], NULL)
+        WHEN {text} RLIKE r'\\A\\s*{first_record}' AND {_is_one_value_sql(text)}
+            THEN raise_error(concat('a valid document has a record too large or deep to hold: ', left({text}, 200)))
+    END"""
+    parsed = rows.withColumn("parsed", F.expr(_parsed_sql(wrapped, f"values array<{kind}>")))
+    return parsed.withColumn("document", F.expr(document)).drop("parsed")
+
+
+def with_listed_records(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``records``, one variant per element, if column ``text`` is exactly one JSON array, and else null.
+
+    Size never makes a text invalid. A single record that no variant can hold, of over 128 MiB or a thousand
+    levels, fails the job instead. Of members with the same name the last wins.
+    """
+    return _with_document(rows, text, keyed=False).withColumnRenamed("document", "records")
+
+
+def with_named_records(rows: DataFrame, text: str) -> DataFrame:
+    """Like ``with_listed_records`` for a JSON object: ``records`` has each ``name`` and ``value``, by name."""
+    places = "array_sort(transform(map_keys(document), (name, place) -> struct(name, place)))"
+    records = """transform(
+        filter(places, (member, n) -> NOT member.name <=> get(places, n + 1).name),
+        member -> struct(member.name AS name, map_values(document)[member.place] AS value)
+    )"""
+    ordered = _with_document(rows, text, keyed=True).withColumn("places", F.expr(places))
+    return ordered.withColumn("records", F.expr(records)).drop("document", "places")
 
 
 def json_type(value: Column | str) -> Column:

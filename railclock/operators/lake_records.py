@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.json_values import strictly_typed_sql, variant_shape, with_document
+from railclock.functions.json_values import strictly_typed_sql, variant_shape, with_listed_records
 from railclock.schemas import COLUMN_NAMES, LAKE_RECORD
 
 
@@ -17,7 +17,8 @@ def split_records(files: DataFrame, record_shape: str) -> DataFrame:
     records = "posexplode(if(forall(document, r -> r IS NOT NULL), document, array(NULL))) AS (place, record)"
     kept = [name for name in files.columns if name != "body"]
     return (
-        with_document(files, "body", f"array<{record_shape}>")
+        with_listed_records(files, "body")
+        .withColumn("document", F.col("records").try_cast(f"array<{record_shape}>"))
         .selectExpr(*kept, records)
         .selectExpr(*kept, "if(record IS NULL, 0, place + 1) AS record_position", "record")
     )

@@ -1,25 +1,28 @@
 """The collector: turn downloads of the feed, keyed by train, into stamped array files in the lake."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.json_values import MEMBERS, with_document
+from railclock.functions.json_values import MEMBERS, with_named_records
 from railclock.functions.times import collection_time
+from railclock.session import run_together
 from railclock.sources.lake import LANDING, Lake
-from railclock.sources.scratch import materialize
+from railclock.sources.scratch import Scratch
 
 _REJECTION = """CASE
     WHEN NOT has_stamp THEN 'bad_stamp'
     WHEN array_contains(split(file_name, '/'), '..') THEN 'unsafe_name'
-    WHEN document IS NULL THEN 'not_a_json_object'
-    WHEN exists(map_values(document), record -> record IS NULL) THEN 'record_not_an_object'
+    WHEN trains IS NULL THEN 'not_a_json_object'
+    WHEN exists(trains, train -> train.value IS NULL) THEN 'record_not_an_object'
 END"""
 
 # Records stay maps of JSON values, so fields that the declared schema lacks reach the lake too.
 _STAMPED_RECORDS = """transform(
-    map_entries(document),
+    trains,
     train -> map_concat(
-        map('train_id', cast(train.key AS variant), 'collected_at', cast(stamp AS variant)),
+        map('train_id', cast(train.name AS variant), 'collected_at', cast(stamp AS variant)),
         map_filter(train.value, (name, value) -> name NOT IN ('train_id', 'collected_at'))
     )
 )"""
@@ -33,7 +36,8 @@ def prepare_downloads(downloads: DataFrame) -> DataFrame:
     The file lists them by train id.
     """
     return (
-        with_document(downloads, "body", f"map<string,{MEMBERS}>")
+        with_named_records(downloads, "body")
+        .withColumn("trains", F.col("records").try_cast(f"array<struct<name: string, value: {MEMBERS}>>"))
         .withColumn("stamp", F.regexp_extract("file_name", r"(.{16})\.json\z", 1))
         .withColumn("has_stamp", collection_time("stamp").isNotNull())
         .withColumn("reason", F.expr(_REJECTION))
@@ -46,7 +50,10 @@ def collect(downloads: DataFrame, lake: Lake) -> DataFrame:
 
     A file keeps the name of its download, so collecting the same downloads again adds none.
     """
-    prepared = materialize(prepare_downloads(downloads), "downloads")
-    accepted = prepared.where("reason IS NULL")
-    lake.put(accepted.selectExpr(f"concat('{LANDING}/', file_name) AS file_path", "content AS body"))
-    return prepared.where("reason IS NOT NULL").select("file_name", "reason")
+    with Scratch(lake.spark, "downloads") as scratch:
+        prepared = scratch.store(prepare_downloads(downloads))
+        accepted = prepared.where("reason IS NULL")
+        files = accepted.selectExpr(f"concat('{LANDING}/', file_name) AS file_path", "content AS body")
+        rejected = prepared.where("reason IS NOT NULL").select("file_name", "reason")
+        _, rejected = run_together(lake.spark, [partial(lake.put, files), partial(scratch.store, rejected)])
+        return scratch.keep(rejected)
