@@ -1,11 +1,14 @@
 """The lake: JSON files that land under ``datafiles/`` and are archived under ``processed/``.
 
-Listings are DataFrames, and tasks read, write and move the files that they name. Spark's own file
-readers do not serve here: they pass over empty files, which must be reported as corrupt, and cannot
-be held to a stored list of files, which is how a load archives exactly what it has read.
+Listings are DataFrames, and a load archives exactly the files that it has listed and read. Spark reads the
+contents through the session's own connectors. Tasks list, write and move files, which Spark cannot do, and
+fetch the few that its readers pass over, such as empty ones, which must be reported as corrupt.
 """
 
+import posixpath
+import re
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +21,6 @@ LANDING = "datafiles"
 ARCHIVE = "processed"
 
 _LISTING = "file_path string, modified_at timestamp, n_bytes bigint"
-_TASK_BYTES = 128 << 20
-_OPEN_COST_BYTES = 64 << 10
 
 
 def is_landed_file() -> Column:
@@ -28,19 +29,29 @@ def is_landed_file() -> Column:
 
 
 class Lake:
-    """The files below one root on shared storage."""
+    """The files below one root on shared storage.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Unfinished files, and those that archiving replaces, lie outside it in the ``annex``: another folder of the
+    same file system, by default ``<root>.annex``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, annex: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root).uri().rstrip("/")
+        if not annex and not urlsplit(self.root).path:
+            raise ValueError(f"a lake that fills all of {self.root} needs an annex elsewhere")
+        self.annex = Folder(spark, annex).uri().rstrip("/") if annex else f"{self.root}.annex"
+
+    def superseded(self) -> "Lake":
+        """The files that archiving has replaced by others of the same name."""
+        return Lake(self.spark, f"{self.annex}/{object_tasks.SUPERSEDED}", self.annex)
 
     def files(self, prefix: str = "") -> DataFrame:
         """``file_path``, ``modified_at`` and ``n_bytes`` of the files, at any depth, whose path starts with ``prefix``.
 
         The listing is stored at once, so it stays the same when files land or move afterwards.
         """
-        wanted = F.startswith("file_path", F.lit(prefix)) & (F.col("file_path") != f"{object_tasks.HOUSEKEEPING}/")
-        top = self._contents(prefix.rpartition("/")[0]).where(wanted)
+        top = self._contents(prefix.rpartition("/")[0]).where(F.startswith("file_path", F.lit(prefix)))
         spread = top.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
         return materialize(self._open_folders(spread, recursive=True), "listing")
 
@@ -54,14 +65,20 @@ class Lake:
 
     def read(self, listing: DataFrame) -> DataFrame:
         """Add each listed file's text as ``body``; null if it is not UTF-8."""
-        schema = listing.withColumn("body", F.lit(None).cast("binary")).schema
-        files = self._spread(listing).mapInArrow(partial(object_tasks.read_files, self.root), schema)
+        bounds = "min(file_path)", "max(file_path)", "unix_millis(min(modified_at))", "unix_millis(max(modified_at))"
+        first, last, oldest, newest = listing.selectExpr(*bounds).first()
+        files = listing.withColumn("body", F.lit(None).cast("binary"))
+        if first is not None:
+            readable = self._readable(posixpath.dirname(posixpath.commonprefix([first, last])), oldest, newest)
+            passed_over = listing.join(readable, "file_path", "left_anti")
+            fetched = passed_over.mapInArrow(partial(object_tasks.read_files, self.root), files.schema)
+            files = listing.join(readable, "file_path").unionByName(fetched)
         return files.withColumn("body", F.expr("try_validate_utf8(string(body))"))
 
     def put(self, objects: DataFrame) -> None:
         """Write each row's ``body`` to its ``file_path``."""
         contents = objects.selectExpr("file_path", "binary(body)")
-        contents.foreachPartition(partial(object_tasks.put_files, self.root))
+        contents.foreachPartition(partial(object_tasks.put_files, self.root, self.annex))
 
     def move(self, moves: DataFrame) -> None:
         """Move listed files to their ``target`` paths; a null target marks a file as superseded.
@@ -70,7 +87,7 @@ class Lake:
         """
         checked = moves.selectExpr("file_path", "unix_millis(modified_at)", "n_bytes", "target")
         spread = checked.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-        spread.foreachPartition(partial(object_tasks.move_files, self.root))
+        spread.foreachPartition(partial(object_tasks.move_files, self.root, self.annex))
 
     def _contents(self, folder: str) -> DataFrame:
         """The files and subfolders directly in a folder."""
@@ -81,8 +98,12 @@ class Lake:
     def _open_folders(self, listing: DataFrame, recursive: bool) -> DataFrame:
         return listing.mapInArrow(partial(object_tasks.open_folders, self.root, recursive), _LISTING)
 
-    def _spread(self, listing: DataFrame) -> DataFrame:
-        """Deal a listing out to enough tasks to occupy every core and keep each task short."""
-        work = listing.selectExpr(f"coalesce(sum(n_bytes + {_OPEN_COST_BYTES}), 0)").first()[0]
-        cores = min(self.spark.sparkContext.defaultParallelism, work // _OPEN_COST_BYTES)
-        return listing.repartition(max(cores, work // _TASK_BYTES, 1), "file_path")
+    def _readable(self, folder: str, oldest_millis: int, newest_millis: int) -> DataFrame:
+        """``file_path`` and ``body`` of the files below a folder, from a span of time, that Spark's reader delivers."""
+        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.root}/{folder}")
+        files = self.spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+        landed = f"BETWEEN timestamp_millis({oldest_millis}) AND timestamp_millis({newest_millis})"
+        # Hadoop cannot open a file with a colon in its name.
+        return files.where(f"length > 0 AND modificationTime {landed} AND _metadata.file_name NOT LIKE '%:%'").select(
+            F.substr("path", F.lit(len(self.root) + 2)).alias("file_path"), F.col("content").alias("body")
+        )

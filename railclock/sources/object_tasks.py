@@ -13,8 +13,9 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Row
 
-# The folder inside a lake that holds unfinished and superseded files. Listings leave it out.
-HOUSEKEEPING = "_railclock"
+# The folders, in a place beside the lake, of unfinished files and of those that archiving has replaced.
+DRAFTS = "drafts"
+SUPERSEDED = "superseded"
 
 _BATCH_FILES = 10_000
 _BATCH_BYTES = 8 << 20
@@ -55,18 +56,16 @@ class Store:
         with self.fs.open_input_stream(self.locate(path), compression=None) as stream:
             return stream.readall()
 
-    def put(self, path: str, content: bytes) -> None:
-        """Write an object so that no reader sees a part of it."""
-        draft = f"{HOUSEKEEPING}/drafts/{uuid.uuid4().hex}"
-        self.make_parent(draft)
-        with self.fs.open_output_stream(self.locate(draft), compression=None) as stream:
+    def write(self, path: str, content: bytes) -> None:
+        """Create an object."""
+        self.make_parent(path)
+        with self.fs.open_output_stream(self.locate(path), compression=None) as stream:
             stream.write(content)
-        self.move(draft, path)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename an object. On an object store the source goes only after its copy exists."""
-        self.make_parent(target)
-        self.fs.move(self.locate(source), self.locate(target))
+    def move(self, source: str, store: "Store", target: str) -> None:
+        """Rename an object within its file system. On an object store the source goes only after its copy exists."""
+        store.make_parent(target)
+        self.fs.move(self.locate(source), store.locate(target))
 
     def make_parent(self, path: str) -> None:
         """Create the folder that holds a path."""
@@ -97,30 +96,31 @@ def read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                 bodies, size = [], 0
 
 
-def put_files(root: str, objects: Iterable[Row]) -> None:
-    """Write each ``body`` to its ``file_path``. A path that ends in '/' is a folder."""
-    store = Store(root)
+def put_files(root: str, annex_root: str, objects: Iterable[Row]) -> None:
+    """Write each ``body`` to its ``file_path``, so that no reader sees a part. A path that ends in '/' is a folder."""
+    store, annex = Store(root), Store(annex_root)
     for path, body in objects:
         if path.endswith("/"):
             store.make_parent(path)
         else:
-            store.put(path, body)
+            annex.write(draft := f"{DRAFTS}/{uuid.uuid4().hex}", body)
+            annex.move(draft, store, path)
 
 
-def move_files(root: str, moves: Iterable[Row]) -> None:
+def move_files(root: str, annex_root: str, moves: Iterable[Row]) -> None:
     """Move each file to its target, if it is still the file that was listed.
 
     No content is lost: a file without a target, and one that is in the way, are kept as superseded.
     """
-    store = Store(root)
-    shelf = f"{HOUSEKEEPING}/superseded/{uuid.uuid4().hex}"
+    store, annex = Store(root), Store(annex_root)
+    shelf = f"{SUPERSEDED}/{uuid.uuid4().hex}"
     for source, modified_millis, n_bytes, target in moves:
         found = store.info(source)
         if not found.is_file or (found.mtime_ns // 1_000_000, found.size) != (modified_millis, n_bytes):
             continue
         if target and store.info(target).is_file:
-            store.move(target, f"{shelf}/{target}")
-        store.move(source, target or f"{shelf}/{source}")
+            store.move(target, annex, f"{shelf}/{target}")
+        store.move(source, store if target else annex, target or f"{shelf}/{source}")
 
 
 # Tasks carry this module's code with them, so the package need not be installed on executors.

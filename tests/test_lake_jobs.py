@@ -3,22 +3,21 @@
 import json
 import logging
 
+import pyarrow as pa
 import pytest
 
+from railclock.analytics.feed_quality import schema_drift
 from railclock.plans import staging
 from railclock.plans.archive import archive_consumed, archive_prefix
 from railclock.plans.collector import collect
 from railclock.schemas import STAR_TABLES
+from railclock.session import overridden
+from railclock.sources import object_tasks
 from railclock.sources.lake import Lake
-from railclock.sources.object_tasks import HOUSEKEEPING
 from railclock.sources.table import Table
 from tests.builders import DAY, frame, lake_content, land, snapshot, stop, tuples, two_trains
 
 
-def visible(lake) -> dict[str, bytes]:
-    return {path: content for path, content in lake_content(lake).items() if not path.startswith(HOUSEKEEPING)}
-
-
 def test_the_collector_stamps_whole_records_and_reports_what_it_rejects(spark, lake):
     record = {"from": "É", "lat": 45.25, "speed": "n/a", "notes": [{"text": 'a "b"\n'}, None], "to": None}
     downloads = [
@@ -64,7 +63,7 @@ def test_a_load_stages_quarantines_and_archives_exactly_what_it_read(lake, wareh
         staging.load_lake_to_staging(lake, warehouse)
 
     archived = {f"processed/{name}.json" for name in ("good", "empty", "latin")}
-    assert visible(lake).keys() == {"datafiles/meanwhile.json", "datafiles/retry/nested.json", *archived}
+    assert lake_content(lake).keys() == {"datafiles/meanwhile.json", "datafiles/retry/nested.json", *archived}
     assert [warehouse.staging(name).read().count() for name in STAR_TABLES] == [12, 6, 2, 4, 1, 6]
     assert warehouse.staging("time_fact").partitions() == warehouse.staging("position_fact").partitions() == {str(DAY)}
     corrupt = warehouse.quarantine(staging.CORRUPT_FILES).read()
@@ -84,7 +83,7 @@ def test_a_failed_load_archives_nothing(lake, warehouse, monkeypatch):
     monkeypatch.setattr(Table, "replace", fail)
     with pytest.raises(OSError, match="storage is down"):
         staging.load_lake_to_staging(lake, warehouse)
-    assert list(visible(lake)) == ["datafiles/good.json"]
+    assert list(lake_content(lake)) == ["datafiles/good.json"]
 
 
 def test_a_file_that_changed_after_it_was_listed_is_not_archived(lake):
@@ -92,7 +91,7 @@ def test_a_file_that_changed_after_it_was_listed_is_not_archived(lake):
     listing = lake.landed_files()
     land(lake, "datafiles/a.json", "[{}]")
     archive_consumed(lake, listing)
-    assert visible(lake) == {"datafiles/a.json": b"[{}]"}
+    assert lake_content(lake) == {"datafiles/a.json": b"[{}]"}
 
 
 def test_archiving_that_stopped_halfway_reaches_the_same_end_and_loses_no_content(lake, monkeypatch):
@@ -112,16 +111,16 @@ def test_archiving_that_stopped_halfway_reaches_the_same_end_and_loses_no_conten
     archive_prefix(lake)
 
     expected = {path: path.encode() for path in staying} | {"processed/a.json": b"datafiles_old/a.json"}
-    assert visible(lake) == expected
-    assert sorted(lake_content(lake).values()) == sorted(path.encode() for path in rivals + staying)
+    assert lake_content(lake) == expected
+    assert sorted(lake_content(lake.superseded()).values()) == [path.encode() for path in rivals if "old" not in path]
     assert archive_prefix(lake).isEmpty()
-    assert visible(lake) == expected
+    assert lake_content(lake) == expected
 
 
 @pytest.mark.parametrize("prefix", ["", "a", "a/", "a/b", "a/b/", "missing/x"])
 def test_a_listing_holds_the_files_below_any_prefix(lake, prefix):
-    paths = ["a.json", "a/b.json", "a/b/c/d.json", "a/bb/e", "ab/f.json", "z"]
-    for path in [*paths, f"{HOUSEKEEPING}/drafts/1"]:
+    paths = [".a", "_railclock/a.json", "a.json", "a/b.json", "a/b/c/d.json", "a/bb/e", "ab/f.json", "z"]
+    for path in paths:
         land(lake, path, path)
     expected = [(path, len(path)) for path in paths if path.startswith(prefix)]
     assert tuples(lake.files(prefix), "file_path", "n_bytes") == expected
@@ -130,3 +129,42 @@ def test_a_listing_holds_the_files_below_any_prefix(lake, prefix):
 def test_no_path_leads_out_of_the_lake(spark, lake):
     with pytest.raises(Exception, match="not a path inside the lake"):
         lake.put(frame(spark, "file_path string, body string", [("datafiles/../../outside.json", "[]")]))
+
+
+def test_spark_reads_ordinary_files_and_tasks_fetch_only_those_that_it_passes_over(spark, tmp_path, monkeypatch):
+    def marked(root, batches):
+        for batch in batches:
+            yield batch.append_column("body", pa.array([b"fetched"] * len(batch), pa.binary()))
+
+    lake = Lake(spark, str(tmp_path / "a [lake] {1}"))
+    ordinary, passed_over = ["a.json", "b é%41*.json", "c=1/d.json"], ["_e.json", ".f.json", "10:00.json", "_g/h.json"]
+    for name in ordinary + passed_over:
+        land(lake, f"datafiles/{name}", name)
+    assert tuples(lake.read(lake.files()), "body") == [(name,) for name in sorted(ordinary + passed_over)]
+    monkeypatch.setattr(object_tasks, "read_files", marked)
+    assert tuples(lake.read(lake.files()), "body") == [(body,) for body in ordinary + ["fetched"] * len(passed_over)]
+
+
+@pytest.mark.parametrize(("n_records", "n_characters"), [(135, 1_000_000), (1, 21_000_000)])
+def test_size_makes_no_document_corrupt(spark, lake, warehouse, tmp_path, n_records, n_characters):
+    record = {"instance": str(DAY), "times": [{"code": "A"}], "notes": "x" * n_characters}
+    inbox = Lake(spark, str(tmp_path / "downloads"))
+    land(inbox, "feed_2025-08-16_12_10.json", json.dumps(dict.fromkeys(range(n_records), record)))
+    assert collect(inbox.read(inbox.files()).withColumnRenamed("file_path", "file_name"), lake).isEmpty()
+    drift = schema_drift(lake.read(lake.landed_files())).where("verdict = 'unknown'")
+    assert tuples(drift, "field_path", "n_values") == [("notes", n_records)]
+    staging.load_lake_to_staging(lake, warehouse)
+    assert warehouse.staging("time_fact").read().count() == n_records
+
+
+def test_a_valid_file_that_cannot_be_held_fails_the_load_and_is_not_archived(lake, warehouse):
+    land(lake, "datafiles/deep.json", '[{"notes": ' + "[" * 2000 + "]" * 2000 + "}]")
+    with pytest.raises(Exception, match="too large or deep"):
+        staging.load_lake_to_staging(lake, warehouse)
+    assert list(lake_content(lake)) == ["datafiles/deep.json"]
+
+
+def test_a_session_that_forbids_repeated_names_is_refused(spark, lake):
+    downloads = frame(spark, "file_name string, body string", [])
+    with overridden(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}), pytest.raises(ValueError, match="true"):
+        collect(downloads, lake)
