@@ -1,14 +1,15 @@
 """Retention: take old service dates out of a table."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from railclock.sources.table import UNDATED, Table
+from railclock.sources.table import READER_GRACE, UNDATED, Table
 
 
-def expire_partitions(table: Table, retention_days: int | None = None) -> list[date]:
+def expire_partitions(table: Table, retention_days: int | None = None, grace: timedelta = READER_GRACE) -> list[date]:
     """Drop the dates that lie ``retention_days`` or more before the table's latest, and return them.
 
-    By default nothing expires, and rows without a date never do. No remaining file is rewritten.
+    By default nothing expires, and rows without a date never do. No remaining file is rewritten. The folders of
+    expired dates are then reclaimed like those of any other change, after ``grace`` for running readers.
     """
     if retention_days is None:
         return []
@@ -17,4 +18,5 @@ def expire_partitions(table: Table, retention_days: int | None = None) -> list[d
     days = sorted(date.fromisoformat(name) for name in table.partitions() - {UNDATED})
     expired = [day for day in days if (days[-1] - day).days >= retention_days]
     table.drop_partitions({day.isoformat() for day in expired})
+    table.reclaim(grace)
     return expired

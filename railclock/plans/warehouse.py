@@ -1,11 +1,12 @@
 """Where the warehouse keeps its layers, and how each table is laid out."""
 
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from railclock.schemas import STAR_TABLES
-from railclock.sources.table import Table
+from railclock.sources.table import READER_GRACE, Table
 
 STOP_SERIES = "stop_series"
 FINAL_STOPS = "final_stops"
@@ -17,13 +18,18 @@ _BY_SERVICE_DATE = {"time_fact", "position_fact", *MARTS}
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The folders of the three layers, and a fourth for quarantined rows and the record of each cycle."""
+    """The folders of the three layers, and a fourth for quarantined rows and the record of each cycle.
+
+    With a ``namespace``, every refresh publishes the marts there. ``reader_grace`` is how long replaced data stays.
+    """
 
     spark: SparkSession
     staging_dir: str
     core_dir: str
     marts_dir: str
     control_dir: str
+    namespace: str | None = None
+    reader_grace: timedelta = READER_GRACE
     _open: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
@@ -52,6 +58,10 @@ class Warehouse:
         """One of the two delay marts."""
         return self._layer_table(self.marts_dir, name)
 
+    def dimension_use(self, mart: str) -> Table:
+        """Which keys of its dimension a mart holds on which dates."""
+        return self.control(f"dimension_use/{mart}")
+
     def quarantine(self, name: str) -> Table:
         """Rows or files that were set aside, with the reason."""
         return self.control(f"quarantine/{name}")
@@ -61,16 +71,16 @@ class Warehouse:
         path = f"{self.control_dir}/{name}"
         return self._open.setdefault(path, Table(self.spark, path))
 
+    def tables(self) -> dict[tuple[str, str], Table]:
+        """The tables of all three layers, existing or not, by layer and name."""
+        return {(layer, name): getattr(self, layer)(name) for layer, names in _LAYER_TABLES.items() for name in names}
+
     def register_views(self) -> list[str]:
         """Offer each existing table to Spark SQL, as it is now, as the view ``<layer>_<table>``."""
-        views = []
-        for layer, names in _LAYER_TABLES.items():
-            for name in names:
-                table = getattr(self, layer)(name)
-                if table.exists():
-                    views.append(f"{layer}_{name}")
-                    table.read().createOrReplaceTempView(views[-1])
-        return views
+        views = {"_".join(names): table for names, table in self.tables().items() if table.exists()}
+        for view, table in views.items():
+            table.read().createOrReplaceTempView(view)
+        return list(views)
 
     def _layer_table(self, folder: str, name: str) -> Table:
         path = f"{folder}/{name}"

@@ -41,6 +41,10 @@ class Folder:
         statuses = self._fs.listStatus(self._at(name)) if self.exists(name) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in and below a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
+
     def make(self, name: str = "") -> None:
         """Create a subfolder if it is missing."""
         if not self.exists(name):

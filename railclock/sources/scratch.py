@@ -4,6 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Self
 
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railclock.sources.folder import Folder
 
+_JOB_SCRATCH: ContextVar["Scratch | None"] = ContextVar("job_scratch", default=None)
+
 
 @cache
 def _own_folder() -> str:
@@ -42,12 +47,13 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and read them back from the shared folder, for a result that outlives its job.
+    """Compute rows once and read them back from the shared folder. See ``temporary_results`` for how long.
 
     This cuts lineage like a checkpoint, but later plans can still prune columns and see a true size,
     so Spark broadcasts the result only while it really is small.
     """
-    return _written(rows, workspace(rows.sparkSession, purpose))
+    scratch = _JOB_SCRATCH.get()
+    return scratch.store(rows) if scratch else _written(rows, workspace(rows.sparkSession, purpose))
 
 
 class Scratch:
@@ -90,3 +96,17 @@ class Scratch:
         stored = self.store(rows)
         self.release(previous)
         return stored
+
+
+@contextmanager
+def temporary_results(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """Remove, at the end of a ``with`` block, all that ``materialize`` has stored inside it.
+
+    Outside such a block its results stay, because a lazy DataFrame may read them at any later time.
+    """
+    with Scratch(spark, purpose) as scratch:
+        token = _JOB_SCRATCH.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _JOB_SCRATCH.reset(token)

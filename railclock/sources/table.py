@@ -7,16 +7,20 @@ write goes to a new folder, and a small numbered file then says which folders ma
     <table>/versions/<number>.json
 
 A job that fails before that file appears has changed nothing, and dates that a change does not touch
-keep their files. Nothing is ever deleted: ``unused_folders`` tells storage housekeeping what may go.
-A table has one writer at a time and any number of readers.
+keep their files. A table has one writer at a time and any number of readers.
+
+``reclaim`` removes the replaced folders that this same process has written, and never any other. What earlier
+processes have left is named by ``unused_folders``, for the storage's own housekeeping.
 """
 
 import copy
 import json
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +33,12 @@ from railclock.sources.folder import Folder
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 WHOLE = ""
 
+# How long a reader that began before a change has to finish, unless a job is told otherwise.
+READER_GRACE = timedelta(minutes=15)
+
+# By table, the data folders that this process has written, each with the time at which it went out of use.
+_WRITTEN_HERE: dict[str, dict[str, float | None]] = defaultdict(dict)
+
 
 class Load(NamedTuple):
     """A place in a rising sequence of writes. A table takes each at most once."""
@@ -52,6 +62,10 @@ class Version:
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def used_folders(self) -> set[str]:
+        """The data folders of all partitions."""
+        return {folder for folders in self.folders.values() for folder in folders}
+
     def holds(self, load: Load | None) -> bool:
         """Whether this load, or a later one from its source, has been written."""
         return load is not None and self.loads.get(load.source, -1) >= load.number
@@ -80,7 +94,7 @@ class Table:
         """The version of that number, by default the latest."""
         if number is None:
             if self._follows_writes and self._folder.exists(_version_file(self._latest.number + 1)):
-                self._latest = self.version(self._folder.count("versions"))
+                self._latest = self.version(self._last_number(self._latest.number + 1))
             return self._latest
         return Version(**json.loads(self._folder.read(_version_file(number)))) if number else Version()
 
@@ -157,7 +171,7 @@ class Table:
             self._check_columns(base, rows)
         self._publish(replace(base, schema=rows.schema.jsonValue(), folders=kept | written), load, notes)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None, notes: Mapping | None = None) -> None:
         """Add rows without rewriting any."""
         base = self.version()
         if base.holds(load):
@@ -167,7 +181,7 @@ class Table:
         # Appended rows are often a few from each task of a large scan, and would each make a file.
         written = self._write(rows if self.partition_by else rows.hint("rebalance"))
         grown = {name: base.folders.get(name, []) + folders for name, folders in written.items()}
-        self._publish(replace(base, schema=rows.schema.jsonValue(), folders=base.folders | grown), load)
+        self._publish(replace(base, schema=rows.schema.jsonValue(), folders=base.folders | grown), load, notes)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table."""
@@ -184,10 +198,43 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the latest version: replaced, dropped, or of a write that is unfinished."""
-        used = {folder for folders in self.version().folders.values() for folder in folders}
+        used = self.version().used_folders()
         stored = (folder for write in self._folder.names("data") for (folder,) in self._folders_of(write).values())
         return [f"{self.path}/data/{folder}" for folder in stored if folder not in used]
 
+    def reclaim(self, grace: timedelta = READER_GRACE) -> int:
+        """Remove the folders that this process wrote and that have been out of use for ``grace``; give their bytes.
+
+        The remains of its failed writes go at once, for no reader has seen them. Call it between writes.
+        """
+        own, freed = _WRITTEN_HERE[self.path], 0
+        used = self.version().used_folders()
+        for folder in own.keys() - used:
+            if own[folder] is not None and own[folder] <= time.time() - grace.total_seconds():
+                write = f"data/{folder.partition('/')[0]}"
+                freed += self._folder.size(f"data/{folder}")
+                self._folder.remove(f"data/{folder}")
+                if self._folder.count(write) == self._folder.exists(f"{write}/_SUCCESS"):
+                    self._folder.remove(write)
+                del own[folder]
+        return freed
+
+    def stored_rows(self) -> DataFrame:
+        """One row, without columns, for each row in any data file of the table, whether in use or not."""
+        if not self._folder.exists("data"):
+            return self.spark.range(0).select()
+        files = self.spark.read.schema(StructType()).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return files.parquet(f"{self.path}/data")
+
+    def _last_number(self, known: int) -> int:
+        """Versions are numbered without gaps, so a few probes find the last, however many there are."""
+        step = 1
+        while self._folder.exists(_version_file(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self._folder.exists(_version_file(known + step))
+        return known
+
     def _check_columns(self, base: Version, rows: DataFrame) -> None:
         stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(base.schema)}
         if differing := stored.items() ^ set(rows.dtypes):
@@ -199,8 +246,13 @@ class Table:
             # Unlike repartition, the hint lets Spark split a crowded date over many tasks.
             order = filter(None, [self.partition_by, self.cluster_by])
             rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(*order)
+        own = _WRITTEN_HERE[self.path]
+        own[write] = 0
         rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
-        return self._folders_of(write)
+        if written := self._folders_of(write):
+            del own[write]
+            own.update({folder: 0 for (folder,) in written.values()})
+        return written
 
     def _folders_of(self, write: str) -> dict[str, list[str]]:
         if not self.partition_by:
@@ -218,6 +270,9 @@ class Table:
         )
         self._folder.publish(_version_file(version.number), json.dumps(asdict(version)))
         self._latest = version
+        own, used = _WRITTEN_HERE[self.path], version.used_folders()
+        own.update({folder: time.time() for folder in own.keys() - used if own[folder] is None})
+        own.update(dict.fromkeys(own.keys() & used))
 
 
 def _version_file(number: int) -> str:

@@ -105,3 +105,13 @@ def test_the_high_water_mark_follows_rewritten_and_dropped_dates(spark, tmp_path
     assert mark() == at("10:00").timestamp()
     table.drop_partitions([str(SECOND)])
     assert mark() is None
+
+
+@pytest.mark.parametrize("n_versions", [1, 2, 3, 8, 13])
+def test_a_new_reader_finds_the_last_of_many_versions(spark, tmp_path, rows, n_versions):
+    days = [FIRST + timedelta(number) for number in range(n_versions)]
+    table = Table(spark, str(tmp_path), "day")
+    table.replace(rows(*((day, 1) for day in days)))
+    for day in days[1:]:
+        table.drop_partitions([str(day)])
+    assert Table(spark, str(tmp_path), "day").version().number == n_versions
