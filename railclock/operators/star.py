@@ -11,13 +11,15 @@ from railclock.operators.joins import lookup, union_all
 from railclock.operators.merge import greatest_per_key
 from railclock.operators.records import (
     ENTRY_VALUES,
+    raw_entries,
     records_with_stops,
     typed_entries,
     usable_entries,
     usable_records,
 )
-from railclock.operators.stops import stored_numbering
+from railclock.operators.stops import named_stops, number_stops, stored_numbering
 from railclock.schemas import RUN, STOP
+from railclock.sources.scratch import materialize
 
 MERGE_KEYS = {
     "time_fact": "train_stop_record_id",
@@ -43,6 +45,12 @@ _TIME_FACT = [
     "entry_position",
 ]
 _POSITION = ["latitude", "longitude", "speed", "direction"]
+_RECORD_ORDER = ["train_instance_date", "train_id", "collected_at"]
+
+# A week of collections lists a stop less often than this, so only copies make one crowded.
+_CROWDED_ENTRIES = 2500
+# Bounds the broadcast to a few megabytes. Any further stop has less than that fraction of all entries.
+_MOST_CROWDED_STOPS = 100_000
 
 
 def _numbered(entries: DataFrame, stops: DataFrame, *keys: str) -> DataFrame:
@@ -63,8 +71,31 @@ def key_position_fact(positions: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def time_fact(snapshots: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row per entry of each usable record, with its three surrogate keys. Copies stay."""
-    return key_time_fact(typed_entries(usable_records(snapshots)), stops)
+    """One row per entry of each usable record, with its three surrogate keys. Copies stay.
+
+    ``stops`` is the ``stored_numbering``. Copies of one record may make up much of a load, and would all meet in one
+    task of the join. So the most crowded stops are broadcast, and their entries are numbered where they lie.
+    """
+    entries = typed_entries(usable_records(snapshots))
+    crowded = stops.where(F.col("n_entries") > _CROWDED_ENTRIES)
+    if crowded.isEmpty():
+        return key_time_fact(entries, stops)
+    crowded = F.broadcast(materialize(crowded.orderBy(F.desc("n_entries")).limit(_MOST_CROWDED_STOPS), "crowded"))
+    return key_time_fact(entries.join(crowded, STOP, "left_anti"), stops).unionByName(
+        key_time_fact(entries.join(crowded, STOP, "left_semi"), crowded)
+    )
+
+
+def first_fact_rows(facts: DataFrame, n: int = 5) -> DataFrame:
+    """A repeatable glance at a time fact: its first rows by run, collection and list position."""
+    return facts.orderBy(*_RECORD_ORDER, "entry_position").limit(n)
+
+
+def time_fact_preview(snapshots: DataFrame, n: int = 5) -> DataFrame:
+    """The ``first_fact_rows`` of a time fact that is not built. Only the runs of these rows are numbered."""
+    records = materialize(records_with_stops(snapshots).orderBy(*_RECORD_ORDER).limit(n), "preview")
+    own_runs = usable_records(snapshots).join(F.broadcast(records.select(*RUN)), RUN, "left_semi")
+    return first_fact_rows(key_time_fact(typed_entries(records), number_stops(raw_entries(own_runs))), n)
 
 
 def position_fact(snapshots: DataFrame, stops: DataFrame) -> DataFrame:
@@ -161,6 +192,49 @@ def table_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def star_statistics(snapshots: DataFrame) -> DataFrame:
+    """The ``table_statistics`` of a star that is not built: two narrow scans and no join.
+
+    Each scan names what it sees of a table as a ``key``, the ``variant`` of a row under that key, and for the facts
+    a whole record's rows and keys. Repeats add to the rows of the time fact only.
+    """
+
+    def seen(table: str, key: str, variant: str = "NULL", rows: str = "1", keys: str = "1") -> str:
+        values = f"string({key}) AS key, string({variant}) AS variant, int({rows}) AS n_rows, int({keys}) AS n_keys"
+        return f"struct('{table}' AS table_name, {values})"
+
+    record = "concat_ws(' ', unix_seconds(collected_at), train_instance_date, train_id)"
+    n_positions = "if(lat IS NULL OR lng IS NULL, 0, n_codes)"
+    of_record = [
+        seen("time_fact", record, rows="size(times.code)", keys="n_codes"),
+        seen("position_fact", record, rows=n_positions, keys=n_positions),
+        seen("train_dim", "train_id", "to_json(struct(from_loc, to_loc))"),
+        seen("date_dim", "train_instance_date"),
+    ]
+    names = seen("station_dim", "station_code", "name.station", keys="station_code IS NOT NULL")
+    route_stop = seen("route_stop_dim", "to_json(struct(train_id, station_code, stop_number))")
+    records = records_with_stops(snapshots).withColumn("n_codes", F.expr("size(array_distinct(times.code))"))
+    sightings = [
+        records.selectExpr(f"inline(array({', '.join(of_record)}))"),
+        named_stops(usable_entries(snapshots)).selectExpr(
+            f"inline(array_append(transform(names, name -> {names}), {route_stop}))"
+        ),
+        snapshots.sparkSession.sql(
+            f"SELECT inline(array({', '.join(seen(name, 'NULL', rows='0', keys='0') for name in MERGE_KEYS)}))"
+        ),
+    ]
+    n_keys = F.expr("max(n_keys) AS n_keys")
+    return (
+        union_all(sightings)
+        .groupBy("table_name", "key", "variant")
+        .agg(F.expr("if(table_name = 'time_fact', sum(n_rows), max(n_rows)) AS n_rows"), n_keys)
+        .groupBy("table_name", "key")
+        .agg(F.expr("sum(n_rows) AS n_rows"), n_keys)
+        .groupBy("table_name")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_keys) AS n_keys"))
+    )
+
+
 def stop_observations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The time fact with its station, position and weekday, found by following the star's keys."""
     record_id = "train_stop_record_id"

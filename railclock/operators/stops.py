@@ -5,7 +5,7 @@ those repeats in a hash aggregation before the shuffle, and only then parses and
 copies or collections a run has, the windows over it see one row per stop.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.operators.records import CALL_TIMES, is_reached, parse_stop_times, usable_entries
@@ -18,16 +18,17 @@ SCHEDULE = ["arrival_scheduled", "departure_scheduled"]
 _COLLECTION_RANK = "shiftleft(unix_seconds(collected_at) div 60, 30)"
 
 
-def distinct_listings(entries: DataFrame, *fields: str) -> DataFrame:
-    """One row per stop and combination of ``fields``, with its stop times parsed.
+def distinct_listings(entries: DataFrame, *fields: str, keep_uncoded: bool = False) -> DataFrame:
+    """One row per stop and combination of ``fields``, with its ``n_entries`` and its stop times parsed.
 
     The least ``first_rank`` belongs to the earliest entry and the greatest ``last_rank`` to the latest;
-    within one record both favour the entry listed first. Entries without a code are left out.
+    within one record both favour the entry listed first. Entries without a code are left out by default.
     """
     listings = (
-        entries.where("station_code IS NOT NULL")
+        entries.where("true" if keep_uncoded else "station_code IS NOT NULL")
         .groupBy(*STOP, *fields)
         .agg(
+            F.expr("count(*) AS n_entries"),
             F.expr("min(collected_at) AS first_collected_at"),
             F.expr(f"min({_COLLECTION_RANK} + entry_position) AS first_rank"),
             F.expr(f"max({_COLLECTION_RANK} - entry_position) AS last_rank"),
@@ -59,12 +60,27 @@ def run_stops(snapshots: DataFrame, *fields: str) -> DataFrame:
     return number_stops(usable_entries(snapshots), *fields)
 
 
+def _latest_schedule() -> Column:
+    return F.expr(f"max_by(struct({', '.join(SCHEDULE)}), last_rank) AS latest")
+
+
+def named_stops(entries: DataFrame) -> DataFrame:
+    """Each stop's ``stop_number`` and all its ``names``. A run's entries without a code are one unnumbered stop."""
+    listings = distinct_listings(entries, "station", *SCHEDULE, keep_uncoded=True)
+    stops = listings.groupBy(*STOP).agg(_latest_schedule(), F.expr("collect_set(struct(station)) AS names"))
+    order = Window.partitionBy(*RUN).orderBy(F.isnull("station_code"), *SCHEDULE, "station_code")
+    number = F.when(F.isnotnull("station_code"), F.row_number().over(order))
+    return stops.select("*", "latest.*").select(*STOP, "names", number.alias("stop_number"))
+
+
 def stored_numbering(entries: DataFrame) -> DataFrame:
-    """Each stop's ``stop_number``, computed now and stored for the facts to join.
+    """Each stop's ``stop_number`` and ``n_entries``, computed now and stored for the facts to join.
 
     Spark then plans those joins by its true size: a small numbering spares the entries a shuffle.
     """
-    return materialize(number_stops(entries).selectExpr(*STOP, "stop_number"), "stops")
+    totals = _latest_schedule(), F.expr("sum(n_entries) AS n_entries")
+    stops = distinct_listings(entries, *SCHEDULE).groupBy(*STOP).agg(*totals).select("*", "latest.*")
+    return materialize(with_stop_numbers(stops).select(*STOP, "stop_number", "n_entries"), "stops")
 
 
 def stop_states(entries: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from railclock.operators.joins import union_all
 from railclock.operators.lake_records import landed_snapshots, parse_lake_files
 from railclock.operators.records import unusable_snapshots
-from railclock.operators.star import numbered_tables, plain_dimensions
+from railclock.operators.star import first_fact_rows, numbered_tables, plain_dimensions
 from railclock.plans.archive import archive_consumed
 from railclock.plans.warehouse import Warehouse
 from railclock.schemas import LAKE_RECORD, STAR_TABLES
 from railclock.session import run_together
 from railclock.sources.lake import Lake
-from railclock.sources.scratch import materialize
+from railclock.sources.scratch import materialize, temporary_results
 from railclock.sources.table import Load
 
 log = logging.getLogger(__name__)
@@ -29,8 +31,14 @@ def read_files(lake: Lake, listing: DataFrame) -> DataFrame:
 
 
 def lake_snapshots(lake: Lake) -> DataFrame:
-    """The ``landed_snapshots`` of all ``.json`` files of a lake, archived or not."""
-    return landed_snapshots(read_files(lake, lake.files().where("endswith(file_path, '.json')")))
+    """The ``landed_snapshots`` of all ``.json`` files of a lake: waiting, archived or superseded."""
+
+    def contents(part: Lake, label: str) -> DataFrame:
+        files = part.read(part.files().where("endswith(file_path, '.json')"))
+        return files.withColumn("file_path", F.concat(F.lit(label), "file_path"))
+
+    parts = run_together(lake.spark, [partial(contents, lake, ""), partial(contents, lake.superseded(), "superseded/")])
+    return landed_snapshots(materialize(parse_lake_files(union_all(parts)), "records"))
 
 
 def write_staging(parsed: DataFrame, warehouse: Warehouse, load: Load | None = None) -> None:
@@ -56,16 +64,12 @@ def holds_only(warehouse: Warehouse, load: Load) -> bool:
     return all(warehouse.staging(name).version().notes.get("load") == list(load) for name in STAR_TABLES)
 
 
-def first_fact_rows(time_fact: DataFrame, n: int = 5) -> DataFrame:
-    """A repeatable glance at a time fact: its first rows by run, collection and list position."""
-    return time_fact.orderBy("train_instance_date", "train_id", "collected_at", "entry_position").limit(n)
-
-
 def load_lake_to_staging(lake: Lake, warehouse: Warehouse) -> None:
     """Stage all landed files and, once every table is written, archive exactly those files."""
-    listing = lake.landed_files()
     log.info("Reading %s as\n%s", lake.root, LAKE_RECORD.treeString())
-    write_staging(read_files(lake, listing), warehouse)
-    for (row,) in first_fact_rows(warehouse.staging("time_fact").read()).selectExpr("to_json(struct(*))").collect():
-        log.info("Staged %s", row)
-    archive_consumed(lake, listing)
+    with temporary_results(lake.spark, "staging"):
+        listing = lake.landed_files()
+        write_staging(read_files(lake, listing), warehouse)
+        glance = first_fact_rows(warehouse.staging("time_fact").read()).selectExpr("to_json(struct(*))")
+        for (row,) in run_together(lake.spark, [glance.collect, partial(archive_consumed, lake, listing)])[0]:
+            log.info("Staged %s", row)

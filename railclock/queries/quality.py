@@ -10,10 +10,10 @@ from railclock.sources.scratch import workspace
 from railclock.sources.table import Table
 
 
-def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_snapshots(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every record that breaks an assumption of the load, and why; unusable ones go to quarantine."""
     rows = snapshots(spark, data_dir)
-    quarantine_unusable(rows)
+    quarantine_unusable(rows, quarantine)
     return feed_quality.snapshot_problems(rows)
 
 

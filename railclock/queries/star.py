@@ -1,22 +1,25 @@
 """Flattened stops and the star schema, straight from the snapshots."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.operators import records, star
 from railclock.operators.stops import run_stops, stored_numbering
-from railclock.plans.staging import first_fact_rows
 from railclock.session import run_together
 from railclock.sources.datasets import snapshots
 from railclock.sources.scratch import workspace
 from railclock.sources.table import Table
 
+log = logging.getLogger(__name__)
 
-def quarantine_unusable(rows: DataFrame) -> Table:
-    """Write the snapshots that lack a collection time or a service date, whole, to a new table."""
-    quarantine = Table(rows.sparkSession, workspace(rows.sparkSession, "quarantine"))
+
+def quarantine_unusable(rows: DataFrame, folder: str | None = None) -> Table:
+    """Add the snapshots that lack a collection time or a service date, whole, to the table in a folder or a new one."""
+    quarantine = Table(rows.sparkSession, folder or workspace(rows.sparkSession, "quarantine"))
     quarantine.append(records.unusable_snapshots(rows))
+    log.info("Unusable records are quarantined in %s", quarantine.path)
     return quarantine
 
 
@@ -34,10 +37,10 @@ def number_run_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stops(snapshots(spark, data_dir), "station")
 
 
-def build_time_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_time_fact(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """The time fact with its surrogate keys; unusable records go to quarantine."""
     rows = snapshots(spark, data_dir)
-    stops, _ = run_together(spark, [partial(_numbering, rows), partial(quarantine_unusable, rows)])
+    stops, _ = run_together(spark, [partial(_numbering, rows), partial(quarantine_unusable, rows, quarantine)])
     return star.time_fact(rows, stops).drop("entry_position")
 
 
@@ -70,10 +73,9 @@ def build_route_stop_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct merge keys of the six star tables."""
-    return star.table_statistics(star.build_star(snapshots(spark, data_dir)))
+    return star.star_statistics(snapshots(spark, data_dir))
 
 
 def time_fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five fact rows that a load shows as a first look at its result."""
-    rows = snapshots(spark, data_dir)
-    return first_fact_rows(star.time_fact(rows, _numbering(rows)))
+    return star.time_fact_preview(snapshots(spark, data_dir))
