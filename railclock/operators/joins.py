@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Bounds the Bloom filter of ``possibly_among``, which every task receives, to 32 MB.
+_MOST_FILTER_WORDS = 1 << 22
+_BITS_PER_KEY = 6
+
 
 def lookup(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on columns of the same name, with null as a key like any other.
@@ -20,6 +24,21 @@ def lookup(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(values.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """All rows whose ``key`` is one of ``n_keys`` keys, and few others, found without a shuffle of the rows.
+
+    Put it before a join with a much smaller side that is still too large to broadcast. It is a Bloom filter with
+    one word per key, which passes one other row in thousands; beyond some 30 million keys it passes ever more.
+    """
+    n_words = max(1, min(n_keys, _MOST_FILTER_WORDS))
+    word = f"int(pmod(xxhash64(`{key}`, 0), {n_words}))"
+    mask = " | ".join(f"shiftleft(1L, int(xxhash64(`{key}`, {n + 1}) & 63))" for n in range(_BITS_PER_KEY))
+    blank = rows.sparkSession.range(n_words).selectExpr("int(id) AS word", "0L AS bits")
+    words = blank.union(keys.selectExpr(word, mask)).groupBy("word").agg(F.expr("bit_or(bits) AS bits"))
+    bloom = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return rows.where(F.get(bloom, F.expr(word)).bitwiseAND(F.expr(mask)) == F.expr(mask))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.operators.high_water import HighWaterMark
-from railclock.operators.joins import union_all
+from railclock.operators.joins import possibly_among, union_all
 from railclock.operators.merge import greatest_per_key
 from railclock.operators.star import MERGE_KEYS
 from railclock.plans.warehouse import Warehouse
 from railclock.session import run_together
-from railclock.sources.table import Load, Table
+from railclock.sources.table import WHOLE, Load, Table
 
 log = logging.getLogger(__name__)
 
+# Up to this many loads, shuffling the keys of all history costs less than building a filter for them.
+_LOADS_OF_SHORT_HISTORY = 8
+
 
 class Account(NamedTuple):
     """What one load did to one table: three counts of staged rows, two of keys, and the rows stored afterwards."""
@@ -59,25 +62,45 @@ def merge_rules(accept_late: bool = False) -> dict[str, MergeRule]:
     return rules
 
 
-def _tally(table: Table, judged: DataFrame, key: str) -> dict[str, Counter]:
-    """Count, in one query and per partition of the table, what a load does.
+def _counted(*kinds: DataFrame) -> dict[str, Counter]:
+    tally = defaultdict(Counter)
+    for kind, part, n in union_all(kinds).groupBy("outcome", "part").count().collect():
+        tally[kind][part] = n
+    return tally
+
+
+def _tally(table: Table, judged: DataFrame, key: str, last: Account) -> dict[str, Counter]:
+    """Count, per partition of the table, what a load does.
 
     The kinds are the ``outcome`` of the staged rows, their distinct 'key's, and the stored rows that are
-    'matched' by one of these or 'kept'. Of the stored table it reads the key column alone.
+    'matched' by one of these. An id may come back from any date, so the key column of all history is read.
+    Once that is much longer than a load, it is thinned out before anything is shuffled.
     """
     partition = table.partition_name().alias("part")
     keys = judged.where("outcome = 'taken'").select(key).distinct()
-    counted = [judged.select("outcome", partition), keys.selectExpr("'key' AS outcome", "'' AS part")]
-    if table.exists():
-        stored = table.read().join(keys.withColumn("outcome", F.lit("matched")), key, "left")
-        counted.append(stored.select(F.expr("coalesce(outcome, 'kept') AS outcome"), partition))
-    tally = defaultdict(Counter)
-    for kind, part, n in union_all(counted).groupBy("outcome", "part").count().collect():
-        tally[kind][part] = n
-    return tally
+    staged = [judged.select("outcome", partition), keys.selectExpr("'key' AS outcome", "'' AS part")]
 
+    def matched(stored: DataFrame) -> DataFrame:
+        return stored.join(keys, key, "left_semi").select(F.lit("matched").alias("outcome"), partition)
 
-def _account(tally: Mapping[str, Counter]) -> Account:
+    if not table.exists():
+        return _counted(*staged)
+    if last.n_core <= _LOADS_OF_SHORT_HISTORY * last.n_staged:
+        return _counted(*staged, matched(table.read()))
+    tally = _counted(*staged)
+    return tally | _counted(matched(possibly_among(table.read(), keys, key, tally["key"].total())))
+
+
+def _last_account(table: Table) -> Account:
+    """The account of the latest load. Its ``n_core`` is counted anew if another job has changed the table since."""
+    version = table.version()
+    accounts = version.notes.get("accounts")
+    last = Account(**accounts[max(accounts)]) if accounts else Account(0, 0, 0, 0, 0, 0)
+    unchanged = version.notes.get("accounted_version", 0) == version.number
+    return last if unchanged else last._replace(n_core=table.read().count())
+
+
+def _account(tally: Mapping[str, Counter], last: Account) -> Account:
     n = Counter({kind: counts.total() for kind, counts in tally.items()})
     return Account(
         n_staged=n["rejected"] + n["skipped"] + n["taken"],
@@ -85,10 +108,22 @@ def _account(tally: Mapping[str, Counter]) -> Account:
         n_skipped=n["skipped"],
         n_inserted=n["key"] - n["matched"],
         n_matched=n["matched"],
-        n_core=n["kept"] + n["key"],
+        n_core=last.n_core + n["key"] - n["matched"],
     )
 
 
+def _merged(table: Table, taken: DataFrame, key: str, touched: set[str], matched: set[str]) -> DataFrame:
+    """The new content of the ``touched`` partitions, some of which have ``matched`` keys. Only the load is reduced."""
+    candidates = taken.selectExpr("*", "load_date AS first_load_date", "1L AS n_candidates")
+    rows = greatest_per_key(candidates, [key], n_candidates=F.sum("n_candidates"))
+    if matched:
+        stored = table.read(matched)
+        known = rows.join(stored.selectExpr(key, "first_load_date AS known_since"), key, "left")
+        known = known.withColumn("first_load_date", F.least("known_since", "first_load_date")).select(rows.columns)
+        rows = known.unionByName(stored.join(taken, key, "left_anti"))
+    return table.together_with(rows, touched - matched)
+
+
 def merge_load(table: Table, quarantine: Table, staged: DataFrame, rule: MergeRule, load_date: date) -> None:
     """Merge one load into one table. A load that the table already holds, or an older one, is ignored.
 
@@ -105,25 +140,19 @@ def merge_load(table: Table, quarantine: Table, staged: DataFrame, rule: MergeRu
     outcome = f"CASE WHEN {incomplete} THEN 'rejected' WHEN {on_time} THEN 'taken' ELSE 'skipped' END AS outcome"
     rows = staged.where(f"load_date = DATE '{load_date}'")
 
-    tally = _tally(table, rows.selectExpr("*", outcome), rule.key)
-    account = _account(tally)
+    last = _last_account(table)
+    tally = _tally(table, rows.selectExpr("*", outcome), rule.key, last)
+    account = _account(tally, last)
     if account.n_rejected:
         reason = f"if({rule.key} IS NULL, 'no_key', 'no_collection_time') AS reason"
         quarantine.append(rows.where(incomplete).selectExpr("*", reason), load)
 
     taken = rows.where(f"NOT ({incomplete}) AND {on_time}")
-    candidates = taken.selectExpr("*", "load_date AS first_load_date", "bigint(NULL) AS n_candidates")
-    # A key may have moved to another date, so the dates that it leaves are rewritten as well.
-    touched = {*tally["taken"], *tally["matched"]} if table.partition_by else None
-    merged = greatest_per_key(
-        table.together_with(candidates, touched),
-        [rule.key],
-        prefer=["load_date"],
-        first_load_date=F.min("first_load_date"),
-        n_candidates=F.expr("coalesce(sum(if(n_candidates IS NULL, 1, NULL)), max(n_candidates))"),
-    )
     accounts = table.version().notes.get("accounts", {}) | {load_date.isoformat(): account._asdict()}
-    table.replace(merged, touched, load, notes={"accounts": accounts} | (mark.notes if mark else {}))
+    notes = {"accounts": accounts, "accounted_version": table.version().number + 1} | (mark.notes if mark else {})
+    # A key may have moved to another date, so the dates that it leaves are rewritten as well.
+    touched = {*tally["taken"], *tally["matched"]} if table.partition_by else {WHOLE}
+    table.replace(_merged(table, taken, rule.key, touched, set(tally["matched"])), touched, load, notes)
     log.info("Merged the load of %s into %s: %s", load_date, table.path, account)
 
 

@@ -2,10 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railclock.analytics import journeys, network, punctuality, stations
+from railclock.plans.publishing import PUBLISHED_NAMES
 from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
+from railclock.schemas import ROUTE
 
 # Each report, the mart that it reads and the function that computes it.
 REPORTS = {
@@ -35,3 +38,19 @@ def report(warehouse: Warehouse, name: str, since: date | None = None, until: da
     if "station_code" in result.columns:
         return stations.with_station_names(result, warehouse.core("station_dim").read())
     return result
+
+
+def published_route_summary(spark: SparkSession, namespace: str) -> DataFrame:
+    """Each route's runs, delayed runs, stops and greatest delay, as anyone can read them from the published marts."""
+    series, runs = (spark.table(f"{namespace}.{PUBLISHED_NAMES[name]}") for name in (STOP_SERIES, FINAL_STOPS))
+    stops = series.groupBy("train_instance_id").agg(F.expr("count(*) AS n"), F.expr("max(delay_minutes) AS worst"))
+    return (
+        runs.join(stops, "train_instance_id")
+        .groupBy(*ROUTE)
+        .agg(
+            F.expr("count(*) AS n_runs"),
+            F.expr("count_if(arrival_eta > arrival_scheduled) AS n_delayed_runs"),
+            F.expr("sum(n) AS n_stops"),
+            F.expr("max(worst) AS max_stop_delay"),
+        )
+    )

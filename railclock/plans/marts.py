@@ -2,20 +2,23 @@
 
 A mart remembers the version of the table that it was built from. A refresh merges in the runs of the
 service dates that have changed since, each replacing the stored rows of its key. Rows that a changed
-dimension has put out of date are corrected from the mart itself, without going back to the facts.
+dimension has put out of date are found through a small index and corrected from the mart itself,
+without going back to the facts.
 """
 
 from collections.abc import Callable, Collection, Mapping
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.operators import core_delays
 from railclock.operators.delays import with_routes
-from railclock.operators.merge import outdated_rows
+from railclock.operators.dimension_use import DimensionUse
 from railclock.plans.core import load_dates, merge_loads
+from railclock.plans.publishing import publish_mart
 from railclock.plans.warehouse import FINAL_STOPS, MARTS, STOP_SERIES, Warehouse
 from railclock.session import run_together
 from railclock.sources.table import Table
@@ -30,78 +33,88 @@ class Recipe(NamedTuple):
     complete: Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
-_SERIES = Recipe(core_delays.first_arrivals, core_delays.series_of_arrivals)
-_FINAL_STOPS = Recipe(core_delays.last_stops, with_routes)
+_RECIPES = {
+    STOP_SERIES: Recipe(core_delays.first_arrivals, core_delays.series_of_arrivals),
+    FINAL_STOPS: Recipe(core_delays.last_stops, with_routes),
+}
 
 
-def _dates_sharing_a_run(mart: Table, runs: DataFrame) -> set[str]:
-    """The dates on which a run id occurs that also occurs on another; none unless ids have collided."""
-    n_dates = F.count("*").over(Window.partitionBy("train_instance_id"))
-    return mart.partitions_of(runs.distinct().withColumn("n_dates", n_dates).where("n_dates > 1"))
+def _dates_sharing_a_run(mart: Table, runs: DataFrame, settled: Collection[str]) -> set[str]:
+    """The dates on which one of the runs' ids occurs that also occurs on another; none unless ids have collided."""
+    runs = runs.select(*_RUN_DATE).distinct()
+    if settled:
+        runs = runs.union(mart.read(settled).select(*_RUN_DATE).join(runs, "train_instance_id", "left_semi"))
+    dates = runs.groupBy("train_instance_id").agg(F.collect_set(mart.partition_name()).alias("dates"))
+    return {name for (name,) in dates.where("size(dates) > 1").select(F.explode("dates")).distinct().collect()}
 
 
 def _refresh(
-    mart: Table, source: Table, recipe: Recipe, dimension: DataFrame | None = None, ids_may_collide: bool = False
-) -> None:
-    """Create a mart or merge its source's changes into it.
+    warehouse: Warehouse, name: str, source: Table, dimension: DataFrame | None, ids_may_collide: bool = False
+) -> list[Callable[[], None]]:
+    """Create a mart or merge its source's changes into it. Returns the bookkeeping that is then due.
 
     Dates that share a run id are tied and can only be rebuilt together. Each other date has its own
     runs in the mart, so the source's unchanged history is never read.
     """
+    mart, recipe = warehouse.marts(name), _RECIPES[name]
+    use = None if dimension is None else DimensionUse(warehouse.dimension_use(name), mart, dimension)
     before = mart.version().notes
     changed = source.changed_since(before.get("source_version", 0))
     rebuilt = changed | set(before.get("tied_dates", []))
     settled = mart.partitions() - changed
+    find_tied = partial(_dates_sharing_a_run, mart, source.read(rebuilt), settled) if ids_may_collide else set
+    tied, outdated = run_together(mart.spark, [find_tied, partial(use.outdated_dates, settled) if use else set])
 
-    def find_tied() -> set[str]:
-        if not ids_may_collide:
-            return set()
-        runs = source.read(rebuilt).select(*_RUN_DATE)
-        return _dates_sharing_a_run(mart, runs.union(mart.read(settled).select(*_RUN_DATE)) if settled else runs)
-
-    def find_outdated() -> set[str]:
-        if dimension is None or not settled:
-            return set()
-        return mart.partitions_of(outdated_rows(mart.read(settled), dimension))
-
-    tied, outdated = run_together(mart.spark, [find_tied, find_outdated])
-    if mart.exists() and not changed and not outdated:
-        return
-
-    rebuilt |= tied
-    rows = recipe.one_row_per_key(source.read(rebuilt))
-    if corrected := outdated - rebuilt:
-        rows = rows.unionByName(mart.read(corrected).selectExpr(*rows.columns))
-    notes = {"source_version": source.version().number, "tied_dates": sorted(tied)}
-    mart.replace(recipe.complete(rows, dimension), rebuilt | corrected, notes=notes)
+    if changed or outdated or not mart.exists():
+        rebuilt |= tied
+        rows = recipe.one_row_per_key(source.read(rebuilt))
+        if corrected := outdated - rebuilt:
+            rows = rows.unionByName(mart.read(corrected).selectExpr(*rows.columns))
+        notes = {"source_version": source.version().number, "tied_dates": sorted(tied)}
+        mart.replace(recipe.complete(rows, dimension), rebuilt | corrected, notes=notes)
+    due = [partial(publish_mart, warehouse, name)] if warehouse.namespace else []
+    return [*due, use.update] if use else due
 
 
 def refresh_marts(
     warehouse: Warehouse, marts: Collection[str] = MARTS, core: Mapping[str, Table] | None = None
 ) -> None:
-    """Bring the named marts up to date with ``core``, by default as it is now. The series comes first."""
+    """Bring the named marts, and their published names, up to date with ``core``, by default as it is now."""
     core = core or warehouse.pinned_core()
-    series = warehouse.marts(STOP_SERIES)
+
+    def refresh_final_stops() -> None:
+        # The series rewrites tied dates together, so they all count as changed here.
+        series, routes = warehouse.marts(STOP_SERIES).pinned(), core_delays.routes(core["train_dim"].read())
+        run_together(warehouse.spark, _refresh(warehouse, FINAL_STOPS, series, routes))
+
+    due = [refresh_final_stops] if FINAL_STOPS in marts else []
     if STOP_SERIES in marts and core_delays.is_own_star(core["time_fact"].read([])):
-        _refresh(series, core["time_fact"], _SERIES)
+        due += _refresh(warehouse, STOP_SERIES, core["time_fact"], None)
     elif STOP_SERIES in marts:
         route_stops = core["route_stop_dim"].read().selectExpr("train_stop_id", "station_code", "stop_number")
-        _refresh(series, core["time_fact"], _SERIES, route_stops, ids_may_collide=True)
-    if FINAL_STOPS in marts:
-        # The series rewrites tied dates together, so they all count as changed here.
-        routes = core_delays.routes(core["train_dim"].read())
-        _refresh(warehouse.marts(FINAL_STOPS), series.pinned(), _FINAL_STOPS, routes)
+        due += _refresh(warehouse, STOP_SERIES, core["time_fact"], route_stops, ids_may_collide=True)
+    run_together(warehouse.spark, due)
 
 
 def merge_and_refresh(
-    warehouse: Warehouse, loads: Mapping[str, DataFrame], marts: Collection[str] = MARTS, accept_late: bool = False
+    warehouse: Warehouse,
+    loads: Mapping[str, DataFrame],
+    marts: Collection[str] = MARTS,
+    accept_late: bool = False,
+    after_refresh: Callable[[date], None] | None = None,
 ) -> None:
-    """Take each staging load in turn through core and then through the marts.
+    """Take each staging load in turn through core and the marts, and then pass its date to ``after_refresh``.
 
     The marts read core as a load left it, so the next load can be merged while they are refreshed.
     """
+
+    def refresh(day: date, core: Mapping[str, Table]) -> None:
+        refresh_marts(warehouse, marts, core)
+        if after_refresh:
+            after_refresh(day)
+
     due = []
     for day in load_dates(loads):
         run_together(warehouse.spark, [partial(merge_loads, warehouse, loads, [day], accept_late), *due])
-        due = [partial(refresh_marts, warehouse, marts, warehouse.pinned_core())]
+        due = [partial(refresh, day, warehouse.pinned_core())]
     run_together(warehouse.spark, due)

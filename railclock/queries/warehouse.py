@@ -1,20 +1,29 @@
 """The core and mart jobs over the weekly staging loads. Each fills a new warehouse, load by load."""
 
+import uuid
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railclock.operators.joins import lookup
-from railclock.plans.core import load_accounts, merge_loads
-from railclock.plans.marts import merge_and_refresh
+from railclock.operators.joins import lookup, union_all
+from railclock.plans.core import load_accounts, load_dates, merge_loads
+from railclock.plans.dashboard import published_route_summary
+from railclock.plans.marts import merge_and_refresh, refresh_marts
+from railclock.plans.publishing import PUBLISHED_COLUMNS, PUBLISHED_NAMES
 from railclock.plans.retention import expire_partitions
+from railclock.plans.storage import reclaim_storage, storage_report
 from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
-from railclock.schemas import ROUTE
+from railclock.session import run_together
 from railclock.sources.datasets import staged, staged_loads
-from railclock.sources.scratch import workspace
+from railclock.sources.scratch import materialize, workspace
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.under(spark, workspace(spark, "warehouse"))
+def _new_warehouse(spark: SparkSession, namespace: str | None = None) -> Warehouse:
+    """A warehouse that nobody else reads, so replaced data need not be kept."""
+    return replace(Warehouse.under(spark, workspace(spark, "warehouse")), namespace=namespace, reader_grace=timedelta())
 
 
 def _core_table(spark: SparkSession, data_dir: str, name: str, accept_late: bool = False) -> DataFrame:
@@ -69,15 +78,45 @@ def refresh_stop_series_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-series mart, refreshed from core after each load."""
     warehouse = _new_warehouse(spark)
     merge_and_refresh(warehouse, staged_loads(spark, data_dir, "time_fact", "route_stop_dim"), [STOP_SERIES])
-    return warehouse.marts(STOP_SERIES).read().drop("collected_at")
+    return warehouse.marts(STOP_SERIES).read().selectExpr(*PUBLISHED_COLUMNS[STOP_SERIES])
 
 
 def refresh_final_stop_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final-stop mart, refreshed from the stop series and core after each load."""
     warehouse = _new_warehouse(spark)
     merge_and_refresh(warehouse, staged_loads(spark, data_dir, "time_fact", "route_stop_dim", "train_dim"))
-    arrival, departure = ["arrival_eta", "arrival_scheduled"], ["departure_estimated", "departure_scheduled"]
-    return warehouse.marts(FINAL_STOPS).read().select("train_instance_id", "train_id", *arrival, *ROUTE, *departure)
+    return warehouse.marts(FINAL_STOPS).read().selectExpr(*PUBLISHED_COLUMNS[FINAL_STOPS])
+
+
+def _as_of_load(rows: DataFrame, day: date) -> DataFrame:
+    """Rows as they are now, stored under a ``load_date``. The empty load that stands in for none gives no rows."""
+    return materialize(rows.selectExpr(f"DATE '{day}' AS load_date", "*").where(F.lit(day != date.min)), "report")
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both marts after each load, and summarise each route from the published names alone."""
+    warehouse, summaries = _new_warehouse(spark, namespace=f"marts_{uuid.uuid4().hex}"), []
+    loads = staged_loads(spark, data_dir, "time_fact", "route_stop_dim", "train_dim")
+
+    def summarise(day: date) -> None:
+        summaries.append(_as_of_load(published_route_summary(spark, warehouse.namespace), day))
+
+    merge_and_refresh(warehouse, loads, after_refresh=summarise)
+    return union_all(summaries)
+
+
+def reclaim_warehouse_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each load through all three layers, free what it has replaced, and compare stored with live rows."""
+    warehouse, loads, reports = _new_warehouse(spark), staged_loads(spark, data_dir), []
+    for day in load_dates(loads):
+        load = {name: rows.where(f"load_date = DATE '{day}'") for name, rows in loads.items()}
+        run_together(spark, [partial(warehouse.staging(name).replace, rows) for name, rows in load.items()])
+        merge_loads(warehouse, {name: warehouse.staging(name).read() for name in loads}, [day])
+        refresh_marts(warehouse)
+        freed = ", ".join(f"'{layer} {name}', {n}L" for (layer, name), n in reclaim_storage(warehouse).items())
+        report = storage_report(warehouse).selectExpr("*", f"map({freed})[layer || ' ' || table_name] AS bytes_freed")
+        reports.append(_as_of_load(report, day))
+    return union_all(reports).replace(PUBLISHED_NAMES, subset="table_name")
 
 
 def expire_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +124,8 @@ def expire_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     day = "train_instance_date"
     table = _new_warehouse(spark).core("time_fact")
     table.replace(staged(spark, data_dir, "time_fact"))
-    written = table.read().groupBy(day).agg(F.expr("count(*) AS n_rows_written"))
-    expire_partitions(table, retention_days=14)
+    written = materialize(table.read().groupBy(day).agg(F.expr("count(*) AS n_rows_written")), "written")
+    expire_partitions(table, retention_days=14, grace=timedelta())
     n_runs = F.expr("count(DISTINCT train_instance_id) AS n_runs")
     left = table.read().groupBy(day).agg(F.expr("count(*) AS n_rows"), n_runs)
     return lookup(written, left, [day]).selectExpr(

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.operators.delays import current_routes, last_arrivals, series_of_stops, with_routes
-from railclock.operators.merge import outdated_rows, upsert
+from railclock.operators.dimension_use import DimensionUse
+from railclock.operators.merge import upsert
 from railclock.operators.records import usable_entries
 from railclock.operators.stops import combine_stop_states, number_stop_states, stop_states
 from railclock.schemas import ROUTE
@@ -27,6 +28,7 @@ class DelayMarts(StreamJob):
         self.routes = self.table("routes")
         self.stop_series = self.table("stop_series", "train_instance_date")
         self.final_stops = self.table("final_stops", "train_instance_date")
+        self._route_use = self.table("route_use")
 
     def process(self, batch: DataFrame, load: Load) -> None:
         merge_routes = partial(upsert, self.routes, current_routes(batch), ["train_id"], ["seen_at"], load=load)
@@ -54,10 +56,10 @@ class DelayMarts(StreamJob):
 
     def _refresh_final_stops(self, load: Load) -> None:
         mart, routes = self.final_stops, self.routes.read().select("train_id", *ROUTE)
-        dates = self._changed_dates(mart)
-        if untouched := mart.partitions() - dates:
-            dates |= mart.partitions_of(outdated_rows(mart.read(untouched), routes))
+        dates, use = self._changed_dates(mart), DimensionUse(self._route_use, mart, routes)
+        dates |= use.outdated_dates(mart.partitions() - dates)
         self._store(mart, with_routes(last_arrivals(self._series(dates)), routes), dates, load)
+        use.update()
 
     def result(self) -> DataFrame:
         return self.stop_series.read()

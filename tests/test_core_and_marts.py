@@ -9,6 +9,7 @@ from railclock.plans.core import load_accounts, merge_loads
 from railclock.plans.marts import merge_and_refresh, refresh_marts
 from railclock.plans.warehouse import FINAL_STOPS, MARTS, STOP_SERIES, Warehouse
 from railclock.sources.folder import Folder
+from railclock.sources.table import Table
 from tests.awkward_data import LOADS, SCHEMAS
 from tests.builders import at, tuples
 from tests.comparison import assert_same_rows
@@ -128,6 +129,26 @@ def test_changed_dimensions_correct_old_dates_and_no_others(spark, warehouse, tm
     assert series.version().number == final_stops.version().number == 2
 
 
+def test_a_refresh_with_unchanged_routes_reads_no_settled_date_of_the_final_stops(spark, warehouse, monkeypatch):
+    facts = [fact(0, 1, "10:00"), fact(0, 2, "10:00", TUESDAY, run=2), fact(1, 3, "11:00", WEDNESDAY, run=3)]
+    routes = [route(0, "1", "B"), route(1, "1", "B"), route(1, "3", "C"), route(2, "2", "D")]
+    loads, dates_read, read = loads_of(spark, time_fact=facts, route_stop_dim=[], train_dim=routes), [], Table.read
+
+    def noting_read(table, partitions=None):
+        if table.path == warehouse.marts(FINAL_STOPS).path:
+            dates_read[-1].update(table.partitions() if partitions is None else partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", noting_read)
+    for load in LOADS[:3]:
+        dates_read.append(set())
+        merge_loads(warehouse, loads, [load])
+        refresh_marts(warehouse)
+    # The last load brings the first route of a train whose run had none.
+    assert dates_read[1:] == [{str(WEDNESDAY)}, {str(TUESDAY)}]
+    assert tuples(warehouse.marts(FINAL_STOPS).read(), "final_arrival_destination") == [("B",), ("C",), ("D",)]
+
+
 def test_a_run_id_under_two_dates_keeps_one_row_per_stop(spark, warehouse, tmp_path):
     # The last load gives the winning row's id to another run, so the row of the other date takes over.
     facts = [fact(0, 1, "10:00"), fact(1, 2, "11:00", TUESDAY), fact(2, 1, "12:00", WEDNESDAY, run=2)]
