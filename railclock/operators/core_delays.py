@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railclock.operators.delays import FINAL_STOP, ROUTE_NAMES, with_delays
 from railclock.operators.merge import greatest_per_key
+from railclock.operators.records import CALL_TIMES
 from railclock.schemas import REACHED, ROUTE, RUN
 
 _SERIES_KEY = ["train_instance_id", "train_stop_id"]
@@ -24,20 +25,22 @@ _ARRIVAL = [
 
 def is_own_star(time_fact: DataFrame) -> bool:
     """Whether this package staged a time fact. Its rows then name their stops, and no run id spans dates."""
-    return {"station_code", "entry_position"} <= set(time_fact.columns)
+    return "first_arrival" in time_fact.columns
 
 
 def first_arrivals(time_fact: DataFrame) -> DataFrame:
     """One row per ``train_instance_id`` and ``train_stop_id``: the first that reports the arrival."""
     columns, order = [*_ARRIVAL, "collected_at"], ["arrival_scheduled", "collected_at", "train_stop_record_id"]
     if is_own_star(time_fact):
-        # As in ``stop_delay_series``: no code means no stop, and list position tells two visits apart.
-        time_fact = time_fact.where("station_code IS NOT NULL")
-        columns, order = [*columns, *_PLACE], [*order, "entry_position"]
+        # As in ``stop_delay_series``: no code means no stop, and of two visits either may be the arrival.
+        times = {name: F.col(f"first_arrival.{name}") for name in CALL_TIMES}
+        reports = time_fact.where("station_code IS NOT NULL AND first_arrival IS NOT NULL").withColumns(times)
+        columns = [*columns, *_PLACE]
+    else:
+        reports = time_fact.where(f"eta = '{REACHED}'")
     others = [name for name in columns if name not in (*_SERIES_KEY, *order)]
     return (
-        time_fact.where(f"eta = '{REACHED}'")
-        .groupBy(*_SERIES_KEY)
+        reports.groupBy(*_SERIES_KEY)
         .agg(F.expr(f"min(struct({', '.join(order + others)})) AS earliest"))
         .selectExpr(*(name if name in _SERIES_KEY else f"earliest.{name}" for name in columns))
     )

@@ -8,10 +8,12 @@ from railclock.operators.star import build_star
 from railclock.plans.history import replace_core
 from railclock.plans.marts import refresh_marts
 from railclock.plans.staging import lake_snapshots
+from railclock.plans.storage import reclaim_storage
 from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
 from railclock.plans.weekly import cycle_after
 from railclock.schemas import RUN
 from railclock.sources.lake import Lake, is_landed_file
+from railclock.sources.scratch import temporary_results
 
 _RECORD = [*RUN, "collected_at"]
 
@@ -30,31 +32,40 @@ def accepted_by_weekly_cycles(records: DataFrame, landings: DataFrame) -> DataFr
     return offered.where(on_time).select(*_RECORD)
 
 
-def backfill(lake: Lake, warehouse: Warehouse, landings: DataFrame | None = None) -> DataFrame:
-    """Replace core and both marts by a build from all ``.json`` files of the lake, which stay where they are.
+def _record_counts(records: DataFrame, held: DataFrame) -> DataFrame:
+    """Per run, its records in the files, those of them that were not held, and those held that no file has."""
+    sides = records.selectExpr(*_RECORD, "true AS in_file").union(held.selectExpr(*_RECORD, "false AS in_file"))
+    seen = sides.groupBy(*_RECORD).agg(F.expr("any(in_file) AS in_file"), F.expr("any(NOT in_file) AS was_held"))
+    counts = {"n_records": "in_file", "n_recovered": "NOT was_held", "n_lost": "NOT in_file"}
+    return seen.groupBy(*RUN).agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
 
-    Returns one row per run with its records, those of them that are recovered, its arrivals and its final
-    delay. A record is recovered if core lacked it. Where core is gone, pass the lake's ``landings``
-    instead, and it is recovered if the weekly cycles would not have accepted it.
+
+def backfill(
+    lake: Lake, warehouse: Warehouse, landings: DataFrame | None = None, allow_loss: bool = False
+) -> DataFrame:
+    """Replace core and both marts by a build from all ``.json`` files of the lake, superseded ones included.
+
+    Returns one row per run with its records, those of them that are recovered, those that are lost, its arrivals
+    and its final delay. A record is recovered if core lacked it. Where core is gone, pass the lake's ``landings``
+    instead, and it is recovered if the weekly cycles would not have accepted it. A record is lost if core holds it
+    and no file does; unless ``allow_loss``, that is an error and nothing changes. No file is moved.
     """
-    snapshots = lake_snapshots(lake)
-    records = records_with_stops(snapshots)
-    time_fact = warehouse.core("time_fact")
-    if landings is not None:
-        held = accepted_by_weekly_cycles(records, landings)
-    else:
-        held = time_fact.read() if time_fact.exists() else records.limit(0)
-
-    replace_core(warehouse, build_star(snapshots))
+    with temporary_results(lake.spark, "backfill") as scratch:
+        snapshots = lake_snapshots(lake)
+        records = records_with_stops(snapshots)
+        time_fact = warehouse.core("time_fact")
+        if landings is not None:
+            held = accepted_by_weekly_cycles(records, landings)
+        else:
+            held = time_fact.read() if time_fact.exists() else records.limit(0)
+        counts = scratch.store(_record_counts(records, held))
+        if not allow_loss and (lost := counts.where("n_lost > 0").select(*RUN).take(5)):
+            raise ValueError(f"core holds records that no file has, as of the runs {[tuple(run) for run in lost]}")
+        replace_core(warehouse, build_star(snapshots))
+        scratch.keep(counts)
     refresh_marts(warehouse)
+    reclaim_storage(warehouse)
 
-    counts = (
-        records.select(*_RECORD)
-        .distinct()
-        .join(held.selectExpr(*_RECORD, "true AS was_held").distinct(), _RECORD, "left")
-        .groupBy(*RUN)
-        .agg(F.expr("count(*) AS n_records"), F.expr("count_if(was_held IS NULL) AS n_recovered"))
-    )
     arrivals = warehouse.marts(STOP_SERIES).read().groupBy(*RUN).agg(F.expr("count(*) AS n_arrivals"))
     endings = warehouse.marts(FINAL_STOPS).read().selectExpr(*RUN, "delay_minutes AS final_delay_minutes")
     return counts.join(arrivals, RUN, "left").join(endings, RUN, "left").fillna({"n_arrivals": 0})

@@ -1,28 +1,55 @@
 """Carry a star that this package has staged into core, keeping one stop numbering for each run.
 
-A load numbers the stops that it sees, so a run that spans two loads may be numbered differently in
-each. The facts are therefore merged by what they describe rather than by hashed id, and the runs on
-the dates concerned are then numbered afresh. Core ends up as if it had been built in one go.
+Each core fact has one row per record and station code, and its ``train_stop_record_id`` follows from just those, so
+the two facts join on it one to one. A load numbers the stops that it sees, so a run that spans two loads may be
+numbered differently in each; the runs on the dates concerned are therefore numbered afresh. Route stops that an
+earlier numbering has added stay in their dimension.
 
-Positions are kept however late they come. While the time fact lacks their stops they have no stop number.
+Positions are kept however late they come. While the time fact lacks their stops they keep the numbers of their load.
 """
 
 from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from railclock.functions.keys import star_keys, surrogate_key
 from railclock.operators.high_water import HighWaterMark
 from railclock.operators.merge import greatest_per_key
-from railclock.operators.star import MERGE_KEYS, key_position_fact, key_route_stops, key_time_fact
+from railclock.operators.records import is_reached
+from railclock.operators.star import MERGE_KEYS, key_route_stops
 from railclock.operators.stops import stored_numbering
 from railclock.plans.warehouse import Warehouse
-from railclock.schemas import STAR_TABLES
+from railclock.schemas import STAR_TABLES, STOP
 from railclock.session import run_together
+from railclock.sources.scratch import temporary_results
 from railclock.sources.table import Load
 
 _NUMBERED = ("time_fact", "position_fact", "route_stop_dim")
-_FOLLOWS_NUMBERING = ("stop_number", "train_stop_id", "train_stop_record_id")
+
+
+def _with_first_arrival(time_fact: DataFrame) -> DataFrame:
+    """Core keeps only the first visit of a station, so it notes beside it the arrival that the marts go by."""
+    times = ["arrival_scheduled", "entry_position", "arrival_eta", "departure_estimated", "departure_scheduled"]
+    return time_fact.withColumn("first_arrival", F.when(is_reached(), F.struct(*times)))
+
+
+def _keyed_times(entries: DataFrame) -> DataFrame:
+    """Of each record and code, the entry listed first."""
+    key = [*STOP, "collected_at"]
+    ranked = entries.withColumns({"train_stop_record_id": surrogate_key(*key), "earliness": -F.col("entry_position")})
+    return greatest_per_key(ranked, key, ["earliness"], first_arrival=F.min("first_arrival")).drop("earliness")
+
+
+def _keyed_positions(positions: DataFrame) -> DataFrame:
+    key = [*STOP, "collected_at_t"]
+    return greatest_per_key(positions.withColumn("train_stop_record_id", surrogate_key(*key)), key)
+
+
+def _renumbered(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    joined = rows.join(stops.selectExpr(*STOP, "stop_number AS new_number"), STOP, "left")
+    return joined.withColumn("stop_number", F.coalesce("new_number", "stop_number")).select(rows.columns)
 
 
 def _current(name: str, rows: DataFrame) -> DataFrame:
@@ -48,18 +75,18 @@ def _merge_numbered(warehouse: Warehouse, names: Collection[str], load: Load | N
     dates = staged.partitions()
     # If the time fact has taken this load already, the mark now excludes it and the entries are the same.
     mark = HighWaterMark(time_fact, "collected_at")
-    accepted = staged.read() if accept_late else staged.read().where(mark.is_passed())
+    accepted = _with_first_arrival(staged.read().where("true" if accept_late else mark.is_passed()))
     entries = time_fact.together_with(accepted, dates)
-    stops = stored_numbering(entries)
+    number, locate = partial(stored_numbering, entries), partial(time_fact.partitions_of, accepted)
+    stops, touched = run_together(warehouse.spark, [number, locate])
 
     def merge_time_fact() -> None:
-        touched = time_fact.partitions_of(accepted)
-        rows = time_fact.together_with(accepted, touched).drop(*_FOLLOWS_NUMBERING).distinct()
-        time_fact.replace(key_time_fact(rows, stops), touched, load, mark.notes)
+        rows = _renumbered(_keyed_times(time_fact.together_with(accepted, touched)), stops)
+        time_fact.replace(rows.withColumns(star_keys("train_stop_id")), touched, load, mark.notes)
 
     def merge_positions() -> None:
         positions = position_fact.together_with(warehouse.staging("position_fact").read(), dates)
-        position_fact.replace(key_position_fact(positions.drop(*_FOLLOWS_NUMBERING).distinct(), stops), dates, load)
+        position_fact.replace(_renumbered(_keyed_positions(positions), stops), dates, load)
 
     def merge_route_stops() -> None:
         _merge_dimension(warehouse, "route_stop_dim", key_route_stops(entries, stops), load)
@@ -83,14 +110,35 @@ def merge_star(
     merges = [partial(_merge_dimension, warehouse, name, warehouse.staging(name).read(), load) for name in plain]
     if len(plain) < len(due):
         merges.append(partial(_merge_numbered, warehouse, due, load, accept_late))
-    run_together(warehouse.spark, merges)
+    with temporary_results(warehouse.spark, "core"):
+        run_together(warehouse.spark, merges)
 
 
 def replace_core(warehouse: Warehouse, star: Mapping[str, DataFrame]) -> None:
     """Make a freshly built star the whole content of core."""
-
-    def replace(name: str) -> None:
-        rows = star[name].distinct() if name.endswith("_fact") else _current(name, star[name])
-        warehouse.core(name).replace(rows)
-
-    run_together(warehouse.spark, [partial(replace, name) for name in star])
+    core = {name: _current(name, rows) for name, rows in star.items()}
+    core["time_fact"] = _keyed_times(_with_first_arrival(star["time_fact"]))
+    core["position_fact"] = _keyed_positions(star["position_fact"])
+    run_together(warehouse.spark, [partial(warehouse.core(name).replace, rows) for name, rows in core.items()])
+
+
+def joined_facts(warehouse: Warehouse) -> DataFrame:
+    """One row per record id of either core fact, as a user's join gives it, with the number of its route stop."""
+    record_id, times = "train_stop_record_id", ["eta", "arrival_eta", "arrival_scheduled"]
+    numbers = warehouse.core("route_stop_dim").read().select("train_stop_id", "stop_number")
+    timed = warehouse.core("time_fact").read().drop("stop_number").join(numbers, "train_stop_id", "left")
+    placed = warehouse.core("position_fact").read().withColumnRenamed("collected_at_t", "collected_at")
+    shared = ["train_id", "train_instance_date", "collected_at", "station_code"]
+    return (
+        timed.alias("t")
+        .join(placed.alias("p"), record_id, "full")
+        .selectExpr(
+            record_id,
+            *(f"coalesce(t.{name}, p.{name}) AS {name}" for name in shared),
+            "t.train_stop_id IS NOT NULL AS in_time_fact",
+            "t.stop_number",
+            *times,
+            "latitude",
+            "longitude",
+        )
+    )

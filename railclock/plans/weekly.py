@@ -8,6 +8,7 @@ call, or that of the next cycle, carries on from stored state alone.
 import logging
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,15 @@ from railclock.functions.times import utc_date
 from railclock.plans.archive import archive_consumed
 from railclock.plans.history import merge_star
 from railclock.plans.marts import refresh_marts
+from railclock.plans.reconciliation import write_receipts
 from railclock.plans.staging import holds_only, read_files, write_staging
+from railclock.plans.storage import reclaim_storage
 from railclock.plans.warehouse import Warehouse
 from railclock.schemas import STAR_TABLES
+from railclock.session import run_together
 from railclock.sources.folder import Folder
 from railclock.sources.lake import Lake
+from railclock.sources.scratch import temporary_results
 from railclock.sources.table import Load
 
 log = logging.getLogger(__name__)
@@ -101,10 +106,15 @@ class Cycle:
     def _stage(self) -> None:
         if not self._files.exists():
             self._files.replace(self.lake.scan_landed())
-        write_staging(read_files(self.lake, self.consumed_files()), self.warehouse, self._load)
+        spark, listing = self.warehouse.spark, self.consumed_files()
+        with temporary_results(spark, "staging"):
+            parsed = read_files(self.lake, listing)
+            account = partial(write_receipts, self.warehouse, listing, parsed, self._load, self.accept_late)
+            run_together(spark, [partial(write_staging, parsed, self.warehouse, self._load), account])
 
     def _archive(self) -> None:
         archive_consumed(self.lake, self.consumed_files())
 
     def _marts(self) -> None:
         refresh_marts(self.warehouse)
+        reclaim_storage(self.warehouse)

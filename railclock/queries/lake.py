@@ -1,7 +1,8 @@
 """The jobs that work on files. Each first restores a lake from the ``lake_files`` table, or fills a new one."""
 
 import logging
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from railclock.operators.star import stop_observations
 from railclock.plans import collector, dashboard, staging
 from railclock.plans.archive import archive_prefix
 from railclock.plans.backfill import backfill
+from railclock.plans.history import joined_facts
+from railclock.plans.reconciliation import COUNTS, reconcile
 from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
 from railclock.plans.weekly import Cycle, cycle_after
 from railclock.schemas import STAR_TABLES, STOP
@@ -78,15 +81,35 @@ def archive_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.files().join(moved, "file_path", "left").selectExpr("file_path", *origin, "n_bytes")
 
 
+def _after_weekly_cycles(objects: DataFrame) -> Warehouse:
+    spark = objects.sparkSession
+    lake = Lake(spark, workspace(spark, "lake"))
+    warehouse = replace(Warehouse.under(spark, workspace(spark, "warehouse")), reader_grace=timedelta())
+    for day, landing in _weekly_arrivals(objects).items():
+        lake.put(landing)
+        Cycle(lake, warehouse, day).run()
+    return warehouse
+
+
 def weekly_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the files land week by week, run each Sunday's cycle, and return the final-stop mart."""
-    lake, warehouse = Lake(spark, workspace(spark, "lake")), Warehouse.under(spark, workspace(spark, "warehouse"))
-    for day, objects in _weekly_arrivals(read_dataset(spark, data_dir, "lake_files")).items():
-        lake.put(objects)
-        Cycle(lake, warehouse, day).run()
+    warehouse = _after_weekly_cycles(read_dataset(spark, data_dir, "lake_files"))
     return warehouse.marts(FINAL_STOPS).read().drop("train_instance_id")
 
 
+def maintain_keyed_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly cycles, and join the two core facts that they keep on the record id alone."""
+    return joined_facts(_after_weekly_cycles(read_dataset(spark, data_dir, "lake_files")))
+
+
+def reconcile_lake_with_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly cycles, and say for every object of the lake what became of it and of each of its records."""
+    objects = read_dataset(spark, data_dir, "lake_files")
+    files = objects.select("file_path").where("NOT endswith(file_path, '/')")
+    accounts = files.join(reconcile(_after_weekly_cycles(objects)), "file_path", "left")
+    return accounts.fillna({"file_status": "ignored"} | dict.fromkeys(COUNTS, 0))
+
+
 def resume_interrupted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly cycles with two stops and restarts, and return the stop-series mart.
 
@@ -123,4 +146,5 @@ def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from all raw files, and show per run what the weekly cycles had missed."""
     objects = read_dataset(spark, data_dir, "lake_files")
     warehouse = Warehouse.under(spark, workspace(spark, "warehouse"))
-    return backfill(_restored_lake(objects), warehouse, landings=objects.select("file_path", "modified_at"))
+    landings = objects.select("file_path", "modified_at")
+    return backfill(_restored_lake(objects), warehouse, landings).drop("n_lost")

@@ -47,7 +47,7 @@ def _agreement(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order; doubles to nine digits."""
-    actual, expected = _without_zones(actual), _without_zones(expected)
+    actual, expected = _without_zones(actual.flatten()), _without_zones(expected.flatten())
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"

@@ -6,15 +6,19 @@ from datetime import date, datetime
 import pytest
 
 from railclock.operators.delays import final_stop_per_run, stop_delay_series
+from railclock.operators.star import table_statistics
 from railclock.plans.backfill import backfill
+from railclock.plans.history import joined_facts
+from railclock.plans.reconciliation import reconcile
 from railclock.plans.staging import CORRUPT_FILES
 from railclock.plans.warehouse import FINAL_STOPS, MARTS, STOP_SERIES, Warehouse
 from railclock.plans.weekly import STAGES, Cycle
+from railclock.queries.lake import maintain_keyed_core
 from railclock.schemas import STAR_TABLES
 from railclock.sources.folder import Folder
 from railclock.sources.lake import Lake
 from tests.builders import lake_content, land, snapshot, snapshots, stop, tuples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 FIRST, SECOND, THIRD = date(2025, 8, 17), date(2025, 8, 24), datetime(2025, 8, 24, 6, 30)
 
@@ -135,7 +139,69 @@ def test_a_backfill_recovers_the_late_record_and_moves_no_file(spark, after_two_
     lake, warehouse = open_site(spark, shutil.copytree(after_two_weeks, tmp_path / "site"))
     files = lake_content(lake)
     report = backfill(lake, warehouse).drop("train_instance_date")
-    assert tuples(report) == [("1", 2, 0, 3, 9.0), ("2", 1, 1, 2, 4.0)]
+    assert tuples(report) == [("1", 2, 0, 0, 3, 9.0), ("2", 1, 1, 0, 2, 4.0)]
     everything = snapshots(spark, FIRST_WEEK + SECOND_WEEK + LATE)
     assert_same_rows(warehouse.marts(STOP_SERIES).read(), stop_delay_series(everything))
     assert lake_content(lake) == files
+
+
+def test_a_backfill_keeps_the_records_of_a_file_that_another_has_superseded(lake, warehouse):
+    for cycle, train, collected in [(FIRST, "9", "12:10"), (SECOND, "10", "12:15")]:
+        land(lake, "datafiles/a.json", [snapshot(train, collected, [MIDDLE])])
+        Cycle(lake, warehouse, cycle).run()
+    assert list(lake_content(lake)) == ["processed/a.json"]
+    assert tuples(backfill(lake, warehouse), "train_id", "n_records", "n_lost") == [("10", 1, 0), ("9", 1, 0)]
+    assert tuples(warehouse.marts(FINAL_STOPS).read(), "train_id") == [("10",), ("9",)]
+
+
+def test_a_backfill_that_would_lose_a_run_needs_consent_and_reports_it(spark, after_one_week, tmp_path, lake):
+    _, warehouse = open_site(spark, shutil.copytree(after_one_week, tmp_path / "site"))
+    land(lake, "processed/other.json", LATE)
+    with pytest.raises(ValueError, match="records that no file has"):
+        backfill(lake, warehouse)
+    assert warehouse.core("time_fact").version().number == 1
+    report = backfill(lake, warehouse, allow_loss=True)
+    assert tuples(report, "train_id", "n_records", "n_lost") == [("1", 0, 1), ("2", 1, 0)]
+
+
+def test_core_is_keyed_despite_second_visits_missing_codes_and_late_records(spark, lake, warehouse):
+    # Only the second visit of B reports an arrival, which the marts must still find.
+    loop = [ORIGIN, MIDDLE | {"eta": "5 min"}, stop(None), stop(None, eta="1 h"), stop("B", ("14:00", "14:30"))]
+    on_time = [snapshot("1", "15:00", loop, lat=45.0, lng=-73.0)]
+    for cycle, records in [(FIRST, on_time * 2), (SECOND, on_time + LATE)]:
+        land(lake, f"datafiles/{cycle}.json", records)
+        Cycle(lake, warehouse, cycle).run()
+        counts = table_statistics({name: warehouse.core(name).read() for name in STAR_TABLES})
+        assert counts.where("n_rows != n_keys").isEmpty()
+
+    assert tuples(joined_facts(warehouse), "train_id", "station_code", "in_time_fact", "eta", "latitude") == [
+        ("1", None, True, "ARR", 45.0),
+        ("1", "A", True, "ARR", 45.0),
+        ("1", "B", True, "5 min", 45.0),
+        ("2", "A", False, None, 46.0),
+        ("2", "B", False, None, 46.0),
+    ]
+    assert tuples(warehouse.core("position_fact").read().where("train_id = '2'"), "stop_number") == [(1,), (2,)]
+    assert_same_rows(warehouse.marts(STOP_SERIES).read(), stop_delay_series(snapshots(spark, on_time)))
+
+
+def test_the_joined_facts_match_their_statement(spark, awkward_dir):
+    facts = maintain_keyed_core(spark, awkward_dir)
+    n_rows = assert_matches_sql(facts.drop("train_stop_record_id"), "maintain_keyed_core_without_keys", awkward_dir)
+    assert facts.select("train_stop_record_id").dropna().distinct().count() == n_rows > 0
+
+
+def test_every_consumed_record_is_accounted_for_and_a_missing_one_is_an_error(spark, after_two_weeks, tmp_path):
+    _, warehouse = open_site(spark, shutil.copytree(after_two_weeks, tmp_path / "site"))
+    assert tuples(reconcile(warehouse)) == [
+        ("datafiles/copy.json", "loaded", SECOND, 2, 0, 0, 1, 0, 1, 1),
+        ("datafiles/cut.json", "corrupt", SECOND, 0, 0, 0, 0, 0, 0, 0),
+        ("datafiles/first.json", "loaded", FIRST, 1, 0, 0, 0, 0, 1, 1),
+        ("datafiles/late.json", "loaded", SECOND, 1, 0, 0, 0, 1, 0, 0),
+        ("datafiles/second.json", "loaded", SECOND, 1, 0, 0, 1, 0, 0, 0),
+    ]
+    time_fact = warehouse.core("time_fact")
+    time_fact.replace(time_fact.read().where("station_code = 'A'"))
+    with pytest.raises(ValueError, match="first.json"):
+        reconcile(warehouse)
+    assert reconcile(warehouse, since=SECOND).count() == 4
