@@ -89,12 +89,6 @@ def collection_health(snapshots: DataFrame, late_seconds: int = COLLECTION_INTER
     )
 
 
-def lateness_bound_seconds(snapshots: DataFrame) -> int:
-    """A watermark delay under which none of these records is late, if they arrive in the order they landed."""
-    lags = parse_records(snapshots).select(seconds_between("collected_at", "landed_at").alias("lag"))
-    return lags.selectExpr(f"coalesce(max(lag) - min(lag), 0) + {COLLECTION_INTERVAL_SECONDS}").first()[0]
-
-
 def _declared_paths(declared: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
     for field in declared:
         yield prefix + field.name, declared_json_type(field.dataType)

@@ -3,7 +3,8 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ from railclock.plans.backfill import backfill
 from railclock.plans.core import load_accounts, merge_loads
 from railclock.plans.history import merge_star
 from railclock.plans.marts import merge_and_refresh, refresh_marts
+from railclock.plans.reconciliation import reconcile
 from railclock.plans.retention import expire_partitions
 from railclock.plans.staging import lake_snapshots, load_lake_to_staging
+from railclock.plans.storage import reclaim_storage, storage_report, unused_folders
 from railclock.plans.warehouse import Warehouse
 from railclock.plans.weekly import STAGES, Cycle, latest_start
 from railclock.queries.catalog import all_queries
@@ -24,6 +27,7 @@ from railclock.schemas import STAR_TABLES
 from railclock.session import build_session
 from railclock.sources.datasets import SCHEMAS, staged_loads
 from railclock.sources.lake import ARCHIVE, LANDING, Lake
+from railclock.sources.table import READER_GRACE
 from railclock.streaming.forecast_positions import ForecastPositions
 from railclock.streaming.job import parquet_stream
 from railclock.streaming.lake_ingest import LakeIngest
@@ -46,7 +50,16 @@ STREAM_JOBS = {
 
 
 def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
-    return Warehouse.under(spark, args.warehouse, staging=args.staging, core=args.core, marts=args.marts)
+    folders = Warehouse.under(spark, args.warehouse, staging=args.staging, core=args.core, marts=args.marts)
+    return replace(folders, namespace=args.namespace, reader_grace=args.reader_minutes)
+
+
+def _lake(spark: SparkSession, args: Args) -> Lake:
+    return Lake(spark, args.lake, args.annex)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
 
 
 def _deliver(rows: DataFrame, args: Args) -> None:
@@ -63,12 +76,12 @@ def _collect(spark: SparkSession, args: Args) -> None:
     """Turn a folder of downloads into lake files, and report those that are rejected."""
     folder = Lake(spark, args.downloads)
     downloads = folder.read(folder.files()).withColumnRenamed("file_path", "file_name")
-    _deliver(collector.collect(downloads, Lake(spark, args.lake)), args)
+    _deliver(collector.collect(downloads, _lake(spark, args)), args)
 
 
 def _load(spark: SparkSession, args: Args) -> None:
     """Replace staging by the star of all landed files, then archive them."""
-    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    lake, warehouse = _lake(spark, args), _warehouse(spark, args)
     if start := latest_start(warehouse):
         # An unfinished cycle still needs the staging tables that are about to be replaced.
         Cycle(lake, warehouse, start).run()
@@ -77,7 +90,7 @@ def _load(spark: SparkSession, args: Args) -> None:
 
 def _archive(spark: SparkSession, args: Args) -> None:
     """Move all JSON files under a prefix to the archive folder."""
-    _deliver(archive_prefix(Lake(spark, args.lake), args.prefix, args.to), args)
+    _deliver(archive_prefix(_lake(spark, args), args.prefix, args.to), args)
 
 
 def _refresh(spark: SparkSession, args: Args) -> None:
@@ -85,7 +98,7 @@ def _refresh(spark: SparkSession, args: Args) -> None:
     warehouse = _warehouse(spark, args)
     continued = None if "staging" in args.stages else latest_start(warehouse)
     start = args.cycle or continued or datetime.now(UTC)
-    Cycle(Lake(spark, args.lake), warehouse, start, args.accept_late).run(args.stages)
+    Cycle(_lake(spark, args), warehouse, start, args.accept_late).run(args.stages)
 
 
 def _core(spark: SparkSession, args: Args) -> None:
@@ -98,6 +111,7 @@ def _merge(spark: SparkSession, args: Args) -> None:
     warehouse = _warehouse(spark, args)
     merge = merge_and_refresh if args.with_marts else merge_loads
     merge(warehouse, staged_loads(spark, args.loads), accept_late=args.accept_late)
+    reclaim_storage(warehouse)
     _deliver(load_accounts(warehouse).orderBy("table_name", "load_date"), args)
 
 
@@ -108,7 +122,7 @@ def _marts(spark: SparkSession, args: Args) -> None:
 
 def _backfill(spark: SparkSession, args: Args) -> None:
     """Rebuild core and marts from all files of the lake, and report what was recovered."""
-    _deliver(backfill(Lake(spark, args.lake), _warehouse(spark, args)), args)
+    _deliver(backfill(_lake(spark, args), _warehouse(spark, args), allow_loss=args.allow_loss), args)
 
 
 def _expire(spark: SparkSession, args: Args) -> None:
@@ -120,6 +134,22 @@ def _expire(spark: SparkSession, args: Args) -> None:
             print(folder)
 
 
+def _unused(spark: SparkSession, args: Args) -> None:
+    """Print the folders of all layers that no table uses any more."""
+    for folder in unused_folders(_warehouse(spark, args)):
+        print(folder)
+
+
+def _storage(spark: SparkSession, args: Args) -> None:
+    """Compare each table's rows with those in all its stored files."""
+    _deliver(storage_report(_warehouse(spark, args)).orderBy("layer", "table_name"), args)
+
+
+def _reconcile(spark: SparkSession, args: Args) -> None:
+    """Account for every file and record that cycles have consumed, and fail if core lacks an accepted one."""
+    _deliver(reconcile(_warehouse(spark, args), args.since), args)
+
+
 def _statistics(spark: SparkSession, args: Args) -> None:
     """Count the rows and merge keys of the six star tables of a layer."""
     table = getattr(_warehouse(spark, args), args.layer)
@@ -133,7 +163,7 @@ def _report(spark: SparkSession, args: Args) -> None:
 
 def _snapshots(spark: SparkSession, args: Args) -> None:
     """Give the records of a whole lake as the train_snapshots dataset, which queries and streams read."""
-    _deliver(lake_snapshots(Lake(spark, args.lake)).drop("file_path"), args)
+    _deliver(lake_snapshots(_lake(spark, args)).drop("file_path"), args)
 
 
 def _sql(spark: SparkSession, args: Args) -> None:
@@ -149,7 +179,7 @@ def _query(spark: SparkSession, args: Args) -> None:
 
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Stream the lake's landed files into a table of stops, and archive them."""
-    job = LakeIngest(Lake(spark, args.lake), args.state, args.snapshots)
+    job = LakeIngest(_lake(spark, args), args.state, args.snapshots)
     job.ingest_available(args.batch_bytes)
     if args.every:
         job.start(job.landing_stream(args.batch_bytes), every=args.every).awaitTermination()
@@ -175,9 +205,12 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``run`` to its function."""
     lake, warehouse, result, late, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--annex", help="folder of its unfinished and superseded files, if not <lake>.annex")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     for layer in ("staging", "core", "marts"):
         warehouse.add_argument(f"--{layer}", help=f"folder of that layer, if not <warehouse>/{layer}")
+    warehouse.add_argument("--namespace", help="namespace of the catalog in which refreshes publish the marts")
+    warehouse.add_argument("--reader-minutes", type=_minutes, default=READER_GRACE, help="how long replaced data stays")
     target = result.add_mutually_exclusive_group()
     target.add_argument("--output", help="write the whole result to this new folder")
     target.add_argument("--table", help="write the whole result to this new table of the session's catalog")
@@ -213,7 +246,12 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("loads", help="folder of the staged_<table>.parquet datasets")
     merge.add_argument("--with-marts", action="store_true", help="refresh both marts after each load")
     command("marts", _marts, warehouse)
-    command("backfill", _backfill, lake, warehouse, result)
+    rebuild = command("backfill", _backfill, lake, warehouse, result)
+    rebuild.add_argument("--allow-loss", action="store_true", help="go on if core has records that no file has")
+    account = command("reconcile", _reconcile, warehouse, result)
+    account.add_argument("--since", type=date.fromisoformat, help="day of the first cycle to account for")
+    command("storage", _storage, warehouse, result)
+    command("unused", _unused, warehouse)
     command("expire", _expire, warehouse).add_argument("--days", type=int, help="days to keep; by default all")
     command("statistics", _statistics, warehouse, result).add_argument("layer", choices=["staging", "core"])
     report = command("report", _report, warehouse, result)
@@ -229,7 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = command("stream", _stream, stream)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("sources", nargs="+", help="folder of snapshots; for forecast-positions those of both facts")
-    streaming.add_argument("--max-lateness", help="for dedupe: drop records later than this, such as '2 hours'")
+    streaming.add_argument("--max-lateness", type=_minutes, help="for dedupe: set aside records so many minutes late")
     live = command("live", _live, result)
     live.add_argument("job", choices=STREAM_JOBS)
     live.add_argument("--state", required=True, help="folder of the job's progress and tables")

@@ -1,12 +1,11 @@
 """The stream jobs, each fed a whole stored table in several deliveries with a restart between them."""
 
 from collections.abc import Callable
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railclock.analytics.feed_quality import lateness_bound_seconds
 from railclock.sources.datasets import read_dataset, snapshots, staged
 from railclock.sources.lake import Lake
 from railclock.sources.scratch import workspace
@@ -44,10 +43,10 @@ def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(RecordDeduplicator, snapshots(spark, data_dir))
 
 
-def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record once, with state that a watermark clears. The watermark is as wide as the feed has been late."""
-    rows = snapshots(spark, data_dir, ["code"])
-    return _replay(partial(WatermarkDeduplicator, max_lateness=f"{lateness_bound_seconds(rows)} seconds"), rows)
+def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Each record once, with state that a watermark clears. Those over two hours late go to quarantine."""
+    job = WatermarkDeduplicator(spark, state or workspace(spark, "stream"), max_lateness=timedelta(hours=2))
+    return replay(job, [snapshots(spark, data_dir, ["code"])], arrival="landed_at")
 
 
 def stream_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

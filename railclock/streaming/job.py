@@ -3,7 +3,7 @@
 Files can land days late and no record may be dropped for it, so no watermark could ever clear Spark's
 state store. The jobs keep their history in tables partitioned by date instead. A batch reads and
 rewrites only the dates that it touches, and each table takes a batch once, so one that is replayed
-after a failure changes nothing.
+after a failure changes nothing. What a running job has replaced is removed after each batch.
 """
 
 from abc import ABC, abstractmethod
@@ -16,27 +16,27 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from railclock.session import set_default
-from railclock.sources.table import Load, Table
+from railclock.sources.table import READER_GRACE, Load, Table
 
 # A date is rewritten as one piece once this many batches have added to it: four hours of collections.
 _MAX_PIECES = 48
 _LEAST_LISTING_TASKS = 16
 
 
-def file_stream(spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files that takes each one, however old. Spark's default ignores week-old ones."""
+def file_stream(spark: SparkSession, max_file_age: str, max_bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. It remembers the names of those up to an age, and ignores older ones."""
     # By default Spark would spend one task on looking up each small file of a batch.
     tasks = max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
     set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", max_file_age)
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
 
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere below a folder."""
-    return file_stream(spark, max_bytes_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
+    """The rows of the Parquet files that arrive anywhere below a folder, however old they are."""
+    return file_stream(spark, "36500d", max_bytes_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -45,6 +45,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.reader_grace = READER_GRACE
         self._tables: list[Table] = []
         self.quarantine = self.table("quarantine", "set_aside_on")
 
@@ -84,6 +85,7 @@ class StreamJob(ABC):
         self.process(batch, Load("stream", number))
         for table in self._tables:
             table.compact(_MAX_PIECES)
+            table.reclaim(self.reader_grace)
 
 
 class History:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railclock.operators.lake_records import landed_snapshots, parse_lake_files
@@ -17,6 +18,8 @@ from railclock.streaming.job import StreamJob, file_stream
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's file source delivers neither empty files nor those that it takes for hidden.
 _PASSED_OVER = "(n_bytes = 0 OR file_path RLIKE '/[_.]')"
+# Consumed files leave the folder, so Spark need not remember their names for long.
+_REMEMBERED = "1d"
 
 
 def _flat_stops(parsed: DataFrame) -> DataFrame:
@@ -56,10 +59,10 @@ class LakeIngest(StreamJob):
         """The files that arrive directly in the landing folder, as a stream of listings for ``start``."""
         landing = Folder(self.spark, f"{self.lake.root}/{LANDING}")
         landing.make()
-        reader = file_stream(self.spark, max_bytes_per_batch).format("binaryFile").schema(_BINARY_FILE)
+        reader = file_stream(self.spark, _REMEMBERED, max_bytes_per_batch).format("binaryFile").schema(_BINARY_FILE)
         depth = sum(1 for part in landing.uri().split("/") if part) + 1
         return (
-            reader.load(landing.path, pathGlobFilter="*.json", recursiveFileLookup=True)
+            reader.load(landing.path, pathGlobFilter="*.json", recursiveFileLookup=True, ignoreMissingFiles=True)
             .where(f"regexp_count(path, '[^/]+') = {depth}")
             .selectExpr(
                 "substring_index(path, '/', -2) AS file_path", "modificationTime AS modified_at", "length AS n_bytes"
@@ -78,8 +81,11 @@ class LakeIngest(StreamJob):
             self._sweep()
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        passed_over = self.lake.scan_landed().where(_PASSED_OVER)
-        self._consume(passed_over.unionByName(batch.where(f"NOT {_PASSED_OVER}")), load)
+        # Spark delivers files from the oldest on. So all that wait up to a batch's newest are due, also those that
+        # it ignores for their age or for a name that it has seen before.
+        (newest,) = batch.selectExpr("max(unix_millis(modified_at))").first()
+        due = F.expr(_PASSED_OVER) | (F.unix_millis("modified_at") <= F.lit(newest))
+        self._consume(self.lake.scan_landed().where(due), load)
 
     def result(self) -> DataFrame:
         return self.stops.read()

@@ -1,7 +1,10 @@
 """Streams of snapshots into tables of records, stops and trains."""
 
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,24 +76,42 @@ class RecordDeduplicator(StreamJob):
 class WatermarkDeduplicator(StreamJob):
     """Append each record once, remembering recent ones in Spark's state store and never reading the table.
 
-    This is the cheaper way for a feed with a known ``max_lateness``. Records that are later than that are
-    dropped, as the high-water mark drops them in the batch job, and so are those without a collection time.
+    This is the cheaper way for a feed with a known ``max_lateness``. A record is too late if an earlier batch had
+    one collected more than that after it. Such rows are set aside, and so are those without a collection time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str):
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: timedelta):
         super().__init__(spark, folder)
-        self.max_lateness = max_lateness
+        self.lateness_seconds = int(max_lateness.total_seconds())
         self.records = self.table("records", "collection_date")
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
-        records = _brief_records(snapshots).where("collected_at IS NOT NULL")
-        return records.withWatermark("collected_at", self.max_lateness).dropDuplicatesWithinWatermark(_RECORD)
+        rows = _brief_records(snapshots.withColumn("stamp", F.col("collected_at")), "stamp")
+
+        def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+        # Tasks drop their own copies first, or all copies of a record would go to one state store. Spark would drop
+        # late rows without a trace, so its watermark trails ours, and all rows also pass by it to be judged.
+        firsts = (
+            rows.where("collected_at IS NOT NULL")
+            .mapInArrow(without_copies, rows.schema)
+            .withWatermark("collected_at", f"{self.lateness_seconds + 1} seconds")
+            .dropDuplicatesWithinWatermark(_RECORD)
+        )
+        return firsts.withColumn("is_first", F.lit(True)).unionByName(rows.withColumn("is_first", F.lit(False)))
 
     def process(self, batch: DataFrame, load: Load) -> None:
-        if self.records.holds(load):
-            # The state store learns a batch's records only while they are read, on a replay too.
-            batch.write.format("noop").mode("append").save()
-        self.records.append(batch, load)
+        with cached(batch):
+            # This also runs on a replay, for the state store learns a batch's records only while they are read.
+            seen = self.records.version().notes.get("newest")
+            (newest,) = batch.select(F.greatest(F.max(F.unix_seconds("collected_at")), F.lit(seen))).first()
+            late = F.unix_seconds("collected_at") + self.lateness_seconds < F.lit(seen)
+            judged = batch.withColumn("reason", F.when(F.isnull("collected_at"), "bad_stamp").when(late, "too_late"))
+            self.set_aside(judged.where("NOT is_first AND reason IS NOT NULL").drop("is_first"), load)
+            new = judged.where("is_first AND reason IS NULL").drop("stamp", "is_first", "reason")
+            self.records.append(new, load, notes={"newest": newest})
 
     def result(self) -> DataFrame:
         return self.records.read().drop("collection_date")

@@ -1,6 +1,7 @@
 """Feed stored history to a stream job, as when a new job has to catch up."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,8 +49,10 @@ class Feed:
 def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: str, deliveries: int = 3) -> DataFrame:
     """Stream whole tables through a job in order of ``arrival``, and return its result.
 
-    The job stops after each delivery and resumes from its saved progress for the next.
+    The job stops after each delivery and resumes from its saved progress for the next. Nobody reads its
+    tables meanwhile, so what a batch replaces is removed at once.
     """
+    job.reader_grace = timedelta()
     feeds = run_together(job.spark, [partial(Feed, rows, arrival, deliveries) for rows in tables])
     for number in range(deliveries):
         for feed in feeds:

@@ -1,6 +1,8 @@
 """Stream jobs under late records, copies, restarts and replayed batches."""
 
+import os
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from railclock.operators.delays import final_stop_per_run, stop_delay_series
+from railclock.operators.records import parse_records
+from railclock.queries.streams import stream_dedupe_within_watermark
 from railclock.sources.datasets import SCHEMAS
 from railclock.sources.lake import Lake
 from railclock.streaming import job as stream_job
@@ -74,11 +78,12 @@ def test_each_record_is_passed_on_once_and_unstamped_ones_are_set_aside(spark, t
     assert len(job.result().inputFiles()) == 1
 
 
-def test_a_watermark_drops_copies_and_what_is_later_than_allowed(spark, tmp_path):
-    rig = Rig(spark, tmp_path, WatermarkDeduplicator, "2 hours")
+def test_a_watermark_drops_copies_and_sets_aside_what_is_later_than_allowed(spark, tmp_path):
+    rig = Rig(spark, tmp_path, WatermarkDeduplicator, timedelta(hours=2))
     rig.deliver_twice([reading("12:00"), reading("12:00")])
-    job = rig.deliver([reading("12:00"), reading("11:00"), reading("09:00")])
-    assert tuples(job.result(), "collected_at") == [(at("11:00"),), (at("12:00"),)]
+    job = rig.deliver([reading("12:00"), reading("10:00"), reading("09:59"), reading("13:00", collected_at="noon")])
+    assert tuples(job.result(), "collected_at") == [(at("10:00"),), (at("12:00"),)]
+    assert tuples(job.quarantine.read(), "stamp", "reason") == [("2025-08-16_09_59", "too_late"), ("noon", "bad_stamp")]
 
 
 def test_a_late_record_adds_stops_but_replaces_none(spark, tmp_path):
@@ -188,13 +193,26 @@ def test_a_running_ingest_takes_files_as_they_land(lake, tmp_path):
     job = LakeIngest(lake, str(tmp_path / "job"))
     query = job.start(job.landing_stream(), every="100 milliseconds")
     try:
-        for train in "12":
+        # The second file is dated far earlier than any that Spark would still deliver.
+        for train in "123":
             land(lake, "draft", [snapshot(train, "10:00", [stop("A")])])
+            if train == "2":
+                os.utime(tmp_path / "lake/draft", (1e9, 1e9))
             (tmp_path / "lake/draft").rename(tmp_path / f"lake/datafiles/{train}.json")
             # The first wait may end with a trigger that listed the folder just before the file landed.
             query.processAllAvailable()
             query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(job.result(), "train_id") == [("1",), ("2",)]
-    assert sorted(lake_content(lake)) == ["processed/1.json", "processed/2.json"]
+    assert tuples(job.result(), "train_id") == [("1",), ("2",), ("3",)]
+    assert sorted(lake_content(lake)) == [f"processed/{train}.json" for train in "123"]
+
+
+def test_every_row_of_a_feed_is_passed_on_a_copy_or_set_aside(spark, awkward_dir, tmp_path):
+    passed = stream_dedupe_within_watermark(spark, awkward_dir, str(tmp_path))
+    aside = WatermarkDeduplicator(spark, str(tmp_path), timedelta()).quarantine.read()
+    feed = parse_records(spark.read.parquet(f"{awkward_dir}/train_snapshots.parquet"))
+    record = ["train_id", "collected_at"]
+    assert passed.count() == passed.select(record).distinct().count()
+    assert feed.count() == feed.join(passed, record, "left_semi").count() + aside.count()
+    assert tuples(aside.select("reason").distinct()) == [("bad_stamp",), ("too_late",)]
