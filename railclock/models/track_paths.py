@@ -68,44 +68,51 @@ def _km_from(point: Column) -> Column:
 def station_points(placed_fixes: DataFrame) -> DataFrame:
     """Each ``station_code`` with the ``point`` of the fixes nearest in time to the calls there.
 
-    Nearness goes in twentieths of a leg. Too few fixes to outvote a stray one count as two steps farther.
+    Nearness goes in twentieths of a leg. The fewer fixes there are to outvote a stray one, the farther they count.
     """
     station = F.expr("if(progress <= 0.5, from_code, to_code) AS station_code")
     step = F.expr("ceil(20 * least(progress, 1 - progress)) AS step")
     candidates = placed_fixes.groupBy(station, step).agg(_point().alias("point"))
-    nearest = F.expr("min_by(point, step + if(point.n_fixes < 3, 2.5, 0)) AS point")
+    nearest = F.expr("min_by(point, struct(step + 6 / pow(point.n_fixes, 2), step)) AS point")
     return candidates.groupBy("station_code").agg(nearest)
 
 
-def track_paths(placed_fixes: DataFrame, fixes_per_point: int = 5, max_points: int = 32) -> DataFrame:
+def track_paths(placed_fixes: DataFrame, fixes_per_point: int = 5, km_per_point: float = 2.5) -> DataFrame:
     """A line per pair of neighbouring stations, from the lesser code to the greater, as numbered points.
 
-    Lines begin and end at the ``station_points``, so they join up on a map. The more fixes a line has,
-    the more points it gets in between, up to ``max_points``. Each point has its distance along the line,
-    the number of its fixes and the mean delay of the trains there.
+    Lines begin and end at the ``station_points``, so they join up on a map. In between, a line gets a
+    point for every ``km_per_point``, as far as its fixes suffice. Each point has its distance along the
+    line, the number of its fixes and the mean delay of the trains there. ``n_stray_fixes`` counts the
+    fixes of the whole line that lie too far off to shape it.
     """
     placed = materialize(placed_fixes, "placed-fixes")
     undirected = placed.withColumns({"from_code": F.least(*SEGMENT), "to_code": F.greatest(*SEGMENT)})
-    n_points = f"least(ceil(count_if(progress > 0) / {fixes_per_point}), {max_points}) AS n_points"
-    lines, stations = undirected.groupBy(*SEGMENT).agg(F.expr(n_points)), station_points(placed)
+    lines = undirected.groupBy(*SEGMENT).agg(F.expr("count_if(progress > 0) AS n_underway"))
+    stations = station_points(placed)
     for code, end in zip(SEGMENT, ("start", "finish")):
         lines = lookup(lines, stations.toDF(code, end), [code], "inner")
-    lines = materialize(lines, "lines")
+    straight = great_circle_km(*(F.col(end)[axis] for end in ("start", "finish") for axis in ("latitude", "longitude")))
+    n_points = F.ceil(F.least(F.col("n_underway") / fixes_per_point, straight / km_per_point))
+    lines = materialize(lines.withColumn("n_points", n_points), "lines")
 
     behind, ahead = _km_from(F.col("start")), _km_from(F.col("finish"))
-    straight = great_circle_km(*(F.col(end)[axis] for end in ("start", "finish") for axis in ("latitude", "longitude")))
+    slot = F.when(behind + ahead <= _GREATEST_DETOUR * straight, F.floor(F.col("n_points") * behind / (behind + ahead)))
     between = (
         lookup(undirected.where("progress > 0"), lines, SEGMENT, "inner")
-        .where((behind > 0) & (ahead > 0) & (behind + ahead <= _GREATEST_DETOUR * straight))
-        .groupBy(*SEGMENT, F.floor(F.col("n_points") * behind / (behind + ahead)).alias("slot"))
+        .where((behind > 0) & (ahead > 0))
+        .groupBy(*SEGMENT, slot.alias("slot"))
         .agg(_point().alias("point"))
     )
     ends = lines.selectExpr(*SEGMENT, "stack(2, -1L, start, n_points + 1, finish) AS (slot, point)")
+    strays = F.sum(F.expr("if(slot IS NULL, n_fixes, 0)")).over(Window.partitionBy(*SEGMENT))
+    place = ["point_number", "latitude", "longitude", "path_km"]
     along_line = Window.partitionBy(*SEGMENT).orderBy("slot")
     return (
         between.unionByName(ends)
         .select("*", "point.*")
+        .withColumn("n_stray_fixes", strays)
+        .where("slot IS NOT NULL")
         .withColumn("step_km", F.coalesce(_km_from(F.lag("point").over(along_line)), F.lit(0.0)))
         .withColumns({"point_number": F.row_number().over(along_line), "path_km": F.sum("step_km").over(along_line)})
-        .select(*SEGMENT, "point_number", "latitude", "longitude", "path_km", "n_fixes", "mean_delay_minutes")
+        .select(*SEGMENT, *place, "n_fixes", "mean_delay_minutes", "n_stray_fixes")
     )

@@ -2,7 +2,7 @@
 
 Every run gives a number of readings, such as its delay at a station. What is usual is the median of
 the same reading over the train's runs, and its spread comes from the quartiles, so the very runs that
-are sought do not distort either. A train with few runs is held against the whole network instead.
+are sought do not distort either. The fewer runs a train has, the more the whole network counts too.
 """
 
 from typing import NamedTuple
@@ -66,21 +66,25 @@ def _of_signal(field: str) -> Column:
     return F.create_map(*values)[F.col("signal")]
 
 
-def score_runs(readings: DataFrame, threshold: float = 5.0, min_runs: int = 5) -> DataFrame:
+def score_runs(readings: DataFrame, threshold: float = 5.0, network_runs: float = 2.0) -> DataFrame:
     """One row per run with its most unusual reading.
 
     ``score`` is that reading's distance from the ``usual`` value in spreads. From ``threshold`` on the run
-    ``is_unusual``, and ``likely_cause`` is 'incident' or 'feed_fault'. ``compared_with`` says whether the
-    yardstick was the 'train' or the 'network'.
+    ``is_unusual``, and ``likely_cause`` is 'incident' or 'feed_fault'. The yardstick blends the train's
+    quartiles with the network's, which count like ``network_runs`` other runs of the train. ``train_weight``
+    is the train's share in it, and ``compared_with`` names the greater share, 'train' or 'network'.
     """
     readings = materialize(readings, "readings")
     quartiles = [0.25, 0.5, 0.75]
     network = readings.groupBy("signal").agg(F.percentile_approx("observed", quartiles).alias("network"))
     # At most one reading per service date.
     alike = Window.partitionBy("train_id", "signal", "station_code")
-    own = F.when(F.count("*").over(alike) >= min_runs, F.percentile("observed", quartiles).over(alike))
-    compared = lookup(readings.withColumn("own", own), network, ["signal"]).selectExpr(
-        "*", "coalesce(own, network) AS quartiles", "if(own IS NULL, 'network', 'train') AS compared_with"
+    others = F.count("*").over(alike) - 1
+    own = {"own": F.percentile("observed", quartiles).over(alike), "train_weight": others / (others + network_runs)}
+    compared = lookup(readings.withColumns(own), network, ["signal"]).selectExpr(
+        "*",
+        "zip_with(own, network, (a, b) -> train_weight * a + (1 - train_weight) * b) AS quartiles",
+        "if(train_weight >= 0.5, 'train', 'network') AS compared_with",
     )
     spread = F.greatest(F.expr(f"(quartiles[2] - quartiles[0]) / {_QUARTILE_DISTANCE}D"), _of_signal("least_spread"))
     distance = F.expr("observed - quartiles[1]") / spread
@@ -92,6 +96,7 @@ def score_runs(readings: DataFrame, threshold: float = 5.0, min_runs: int = 5) -
         "observed",
         F.expr("quartiles[1] AS usual"),
         "compared_with",
+        "train_weight",
         cause.alias("cause"),
     )
     return (
