@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the datasets at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +55,18 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def data_folder(tmp_path_factory):
+    """Makes a data folder from the rows of some datasets, given by name."""
+
+    def write(**datasets: list[dict]) -> str:
+        folder = tmp_path_factory.mktemp("data")
+        awkward_data.write_tables(folder, datasets)
+        return str(folder)
+
+    return write
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -8,29 +8,14 @@ from random import Random
 import numpy as np
 import pytest
 
-from railclock.models import final_delay, late_run, track_paths, unusual_runs
+from railclock.models import final_delay, late_run
 from railclock.models.holdout import labelled_arrivals
 from railclock.models.station_kinds import FEATURES, cluster_stations
-from railclock.operators.delays import stop_delay_series
 from railclock.queries import learning
-from tests.builders import DAY, at, frame, snapshot, snapshots, stop, tuples
+from tests.builders import DAY, clock, finished_run, frame, snapshot, snapshots, stop, tuples
 from tests.comparison import assert_matches_sql
 
 
-def clock(minutes_after_noon: float) -> str:
-    return f"{at('12:00') + timedelta(minutes=minutes_after_noon):%H:%M:%S}"
-
-
-def finished_run(train: str, day_number: int, delays: list[float]) -> dict:
-    """A run that left at noon and has called at B, C and so on, one per hour, that many minutes late."""
-    day = DAY + timedelta(days=day_number)
-    calls = [stop("A", None, ("12:00", "12:00"), day=day)]
-    for hour, (code, delay) in enumerate(zip("BCDEF", delays), start=1):
-        times = (clock(60 * hour), clock(60 * hour + delay))
-        calls.append(stop(code, times, times, day=day))
-    return snapshot(train, "23:00", calls, day)
-
-
 def test_the_final_delay_forecast_beats_assuming_that_nothing_changes(spark, data_root):
     folder = str(data_root / "sf0.1")
     predictions = learning.predict_final_delay(spark, folder)
@@ -94,7 +79,7 @@ def test_few_distinct_stations_each_form_a_kind(spark, sizes):
     assert Counter(tuples(kinds, "mean_delay", "cluster_id")) == {(kind, kind): n for kind, n in enumerate(sizes)}
 
 
-def test_planted_incidents_and_feed_faults_are_the_only_unusual_runs(spark):
+def test_planted_incidents_and_feed_faults_are_the_only_unusual_runs(spark, data_folder):
     dice, records = Random(3), []
     planted = {("prompt", 3): [1, 45, 45], ("slow", 5): [40, 40, -30], ("new", 0): [1, 1, 200]}
     usual = {"prompt": 1, "steady": 2, "calm": 0, "slow": 40}
@@ -106,8 +91,8 @@ def test_planted_incidents_and_feed_faults_are_the_only_unusual_runs(spark):
             speed = 20.0 if (train, day) == ("steady", 9) else dice.uniform(85, 95)
             records.append(snapshot(train, clock(5 * step), None, DAY + timedelta(day), lat=lat, lng=9.0, speed=speed))
 
-    rows = snapshots(spark, records)
-    scores = unusual_runs.score_runs(unusual_runs.run_readings(rows, stop_delay_series(rows)))
+    scores = learning.detect_unusual_runs(spark, data_folder(train_snapshots=records))
+    assert set(tuples(scores, "train_id = 'new'", "train_weight")) == {(True, 0), (False, 11 / 13)}
     day_number = f"datediff(train_instance_date, DATE '{DAY}')"
     verdicts = tuples(scores, "train_id", day_number, "likely_cause", "compared_with", "is_unusual")
     assert len(verdicts) == 49
@@ -120,9 +105,11 @@ def test_planted_incidents_and_feed_faults_are_the_only_unusual_runs(spark):
     ]
 
 
-def test_a_curved_track_is_recovered_despite_halts_and_stray_positions(spark):
+# Trains are seen at 60 places only, so a few of the 48 stretches of the longer line get no point.
+@pytest.mark.parametrize(("width", "n_points"), [(1, [34]), (1.5, range(44, 51))])
+def test_a_curved_track_is_recovered_despite_halts_and_stray_positions(spark, data_folder, width, n_points):
     def on_track(share: float) -> tuple[float, float]:
-        return 45 + 0.3 * math.sin(math.pi * share), 9 + share
+        return 45 + 0.3 * width * math.sin(math.pi * share), 9 + width * share
 
     dice, records = Random(4), []
     for number in range(30):
@@ -137,10 +124,11 @@ def test_a_curved_track_is_recovered_despite_halts_and_stray_positions(spark):
             lat, lng = dice.choices(places, [30, 1, 1])[0]
             records.append(snapshot("1", clock(minute), None, day, lat=lat, lng=lng))
 
-    rows = snapshots(spark, records)
-    path = track_paths.track_paths(track_paths.fixes_on_legs(rows, stop_delay_series(rows)))
+    path = learning.reconstruct_track_paths(spark, data_folder(train_snapshots=records))
+    strays = sum(record.get("lat") == 10 and not record["collected_at"].endswith("12_00") for record in records)
+    assert set(tuples(path, "n_stray_fixes")) == {(strays,)}
     numbers, lats, lngs, kilometres = np.array(tuples(path, "point_number", "latitude", "longitude", "path_km")).T
-    assert list(numbers) == list(range(1, 35))
-    assert (lngs[0], lngs[-1]) == (9, 10) and list(lngs) == sorted(lngs)
-    assert list(lats) == pytest.approx([on_track(lng - 9)[0] for lng in lngs], abs=0.01)
-    assert kilometres[-1] == pytest.approx(106, rel=0.01)
+    assert list(numbers) == list(range(1, len(numbers) + 1)) and len(numbers) in n_points
+    assert (lngs[0], lngs[-1]) == (9, 9 + width) and list(lngs) == sorted(lngs)
+    assert list(lats) == pytest.approx([on_track((lng - 9) / width)[0] for lng in lngs], abs=0.01)
+    assert kilometres[-1] == pytest.approx(106 * width, rel=0.01)

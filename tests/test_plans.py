@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+import statistics
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,10 +11,16 @@ from railclock.operators import star
 from railclock.operators.joins import lookup
 from railclock.operators.records import usable_entries
 from railclock.operators.stops import stored_numbering
+from railclock.plans.core import load_accounts, merge_loads
+from railclock.plans.warehouse import Warehouse
 from railclock.queries import delays, geography
 from railclock.queries import star as star_queries
 from railclock.queries.catalog import all_queries
-from tests.builders import overriding, snapshot, snapshots, stop
+from railclock.session import overridden
+from railclock.sources.scratch import materialize
+from tests.awkward_data import LOADS
+from tests.builders import snapshot, snapshots, stop, tuples
+from tests.test_core_and_marts import TUESDAY, fact, loads_of
 
 REPORTS = [name for name, query in all_queries().items() if query.__module__ == delays.__name__]
 
@@ -65,16 +72,50 @@ def test_the_delay_series_scans_once_and_reduces_before_its_two_shuffles(spark,
 
 def test_a_lookup_splits_a_hot_key(spark, plan):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, NULL) AS key", "xxhash64(id) AS value")
-    with overriding(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.count("count"), F.max("value"))
         assert joined.collect()[0][0] == 30_000
     assert "skew=true" in plan(joined, "simple")
 
 
-def test_the_time_fact_splits_a_record_with_very_many_copies(spark, plan):
-    records = [snapshot(str(n), "10:00", [stop("A")]) for n in range(50)]
-    rows = snapshots(spark, records + records[:1] * 20_000).repartition(8)
-    with overriding(spark, AS_IF_LARGE):
-        total = star.time_fact(rows, stored_numbering(usable_entries(rows))).agg(F.sum("stop_number"))
-        assert total.collect()[0][0] == 20_050
-    assert "skew=true" in plan(total, "simple")
+def test_no_task_of_the_time_fact_gets_all_copies_of_a_record(spark):
+    records = [snapshot(str(n), "10:00", [stop("A")]) for n in range(6000)]
+    rows = materialize(snapshots(spark, records + records[:1] * 3000).repartition(8), "rows")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, unaided):
+        facts = star.time_fact(rows, stored_numbering(usable_entries(rows)))
+        loads = [n for _, n in facts.groupBy(F.spark_partition_id()).sum("stop_number").collect()]
+    assert sum(loads) == 9000
+    assert max(loads) < 2 * statistics.median(loads)
+
+
+def test_the_star_statistics_scan_twice_and_join_nothing(spark, awkward_dir, plan):
+    text = plan(star_queries.star_table_statistics(spark, awkward_dir), "simple")
+    assert re.findall(r"- (FileScan|\w*Join)", text) == ["FileScan"] * 2
+
+
+def shuffled_rows(spark) -> int:
+    """The rows that the jobs of the current job group have written to shuffles, by the session's own metrics."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_what_a_load_shuffles_does_not_grow_with_untouched_history(spark, tmp_path):
+    def cost_of_a_load(n_old: int) -> int:
+        warehouse = Warehouse.under(spark, str(tmp_path / str(n_old)))
+        old = [fact(0, -record, "09:00") for record in range(1, n_old + 1)]
+        recent = [fact(load, record, f"1{load}:00", TUESDAY) for load in (1, 2) for record in range(100 * load)]
+        loads = {"time_fact": materialize(loads_of(spark, time_fact=old + recent)["time_fact"], "loads")}
+        merge_loads(warehouse, loads, LOADS[:2])
+        spark.sparkContext.setJobGroup(f"after {n_old} rows", "")
+        with overridden(spark, AS_IF_LARGE):
+            merge_loads(warehouse, loads, LOADS[2:3])
+        cost = shuffled_rows(spark)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert tuples(load_accounts(warehouse))[-1][2:] == (200, 0, 0, 100, 100, n_old + 200)
+        return cost
+
+    assert cost_of_a_load(100_000) < 1.2 * cost_of_a_load(2000)

@@ -1,5 +1,7 @@
 """Stop numbers, surrogate keys, the star schema and the delay products, on examples worked out by hand."""
 
+import logging
+
 import pytest
 
 from railclock.functions.keys import KEY_PARTS, surrogate_key
@@ -7,7 +9,10 @@ from railclock.operators import star
 from railclock.operators.delays import final_stop_per_run, stop_delay_series
 from railclock.operators.stops import run_stops
 from railclock.queries import star as queries
-from tests.builders import at, frame, overriding, snapshot, snapshots, stop, tuples, two_trains
+from railclock.queries.quality import validate_snapshots
+from railclock.session import overridden
+from railclock.sources.table import Table
+from tests.builders import at, frame, snapshot, snapshots, stop, tuples, two_trains
 
 
 @pytest.fixture
@@ -16,7 +21,7 @@ def records(spark):
 
 
 def test_sizes_of_the_star(records):
-    assert tuples(star.table_statistics(star.build_star(records))) == [
+    assert tuples(star.star_statistics(records)) == tuples(star.table_statistics(star.build_star(records))) == [
         ("date_dim", 1, 1),
         ("position_fact", 6, 6),
         ("route_stop_dim", 6, 6),
@@ -84,16 +89,20 @@ def test_each_id_stands_for_exactly_its_values_in_every_table(spark, awkward_dir
 
 def test_ids_depend_on_neither_the_batch_nor_the_time_zone(spark, records):
     def ids(rows):
-        return tuples(star.time_fact(rows, run_stops(rows)).where("train_id = '61'"), *KEY_PARTS)
+        return tuples(star.numbered_tables(rows)["time_fact"].where("train_id = '61'"), *KEY_PARTS)
 
     in_full_batch = ids(records)
-    with overriding(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert ids(records.where("train_id = '61'")) == in_full_batch
 
 
-def test_unusable_records_are_quarantined_whole(spark):
+@pytest.mark.parametrize("query", [queries.build_time_fact, validate_snapshots])
+def test_unusable_records_are_quarantined_whole(spark, data_folder, tmp_path, caplog, query):
     unusable = [snapshot("7", "10:00", [stop("A")], collected_at="noon"), snapshot("8", "10:00", instance=None)]
-    quarantine = queries.quarantine_unusable(snapshots(spark, two_trains() + unusable))
+    quarantine = Table(spark, str(tmp_path / "quarantine"))
+    with caplog.at_level(logging.INFO, "railclock"):
+        query(spark, data_folder(train_snapshots=two_trains() + unusable), quarantine.path)
+    assert quarantine.path in caplog.text
     assert tuples(quarantine.read(), "train_id", "collected_at", "times.code", "reason") == [
         ("7", "noon", ["A"], "bad_stamp"),
         ("8", "2025-08-16_10_00", [], "bad_date"),
