@@ -39,6 +39,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
+def sort_groups(values: np.ndarray, counts: np.ndarray) -> None:
+    """Sort each of consecutive groups in place, which is several times faster than one sort by group and value."""
+    for group in np.split(values, np.cumsum(counts[:-1])):
+        group.sort()
+
+
 def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the integers or flags in each group."""
     return np.diff(offsets_of(values)[offsets])
@@ -126,10 +132,3 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> pa.A
 def null_like(values: pa.Array, model: pa.Array) -> pa.Array:
     """The values, but null wherever the model is."""
     return pc.if_else(model.is_valid(), values, pa.scalar(None, values.type)) if model.null_count else values
-
-
-def lists_by_key(keys: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
-    """One row for each distinct ``key``, with the list of its values."""
-    order = np.argsort(keys)
-    starts, counts = runs(keys[order])
-    return pa.record_batch({"key": keys[order[starts]], name: list_array(values[order], counts)})

@@ -52,11 +52,3 @@ def keyed(docs: DataFrame) -> DataFrame:
 def raw_texts(rows: DataFrame) -> DataFrame:
     """``key``, ``doc_id`` and the UTF-8 bytes of the ``text`` of keyed rows."""
     return rows.select("key", "doc.doc_id", F.col("doc.text").cast("binary").alias("text"))
-
-
-def gather(lists: DataFrame, name: str) -> DataFrame:
-    """Join the partial lists of each ``key`` into one sorted list, which the length of its document bounds.
-
-    A task has at most one part per key, so there is nothing to combine before the shuffle.
-    """
-    return lists.repartition("key").groupBy("key").agg(F.sort_array(F.flatten(F.collect_list(name))).alias(name))

@@ -23,9 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.llm.arrays import find, list_lengths, lists_by_key, mix, offsets_of, ranges, runs, text_batches
-from railclock.llm.corpus import Workspace, gather, keyed, raw_texts
-from railclock.llm.shards import SHARD_ENTRIES, Entries, reduce_by_shard, shard_count, shard_of
+from railclock.llm.arrays import find, list_lengths, mix, ranges, runs, sort_groups, text_batches
+from railclock.llm.corpus import Workspace, keyed, raw_texts
+from railclock.llm.shards import SHARD_ENTRIES, Entries, ask_shards, shard_count, shard_of
 from railclock.llm.words import Words
 from railclock.operators.graph import connected_components
 from railclock.operators.joins import lookup
@@ -47,8 +47,7 @@ _DENSE_FROM = 1024
 def _incidence(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and shingle hash of every entry of the texts' incidence matrix."""
     shingles, counts = Words(texts, fold_case=True).windows(width, keep_short=True)
-    for own in np.split(shingles, np.cumsum(counts[:-1])):
-        own.sort()
+    sort_groups(shingles, counts)
     rows = np.repeat(np.arange(len(texts)), counts)
     distinct, _ = runs(rows, shingles)
     return rows[distinct], shingles[distinct]
@@ -82,8 +81,8 @@ def _deal_entries(width: int, n_shards: int, common: Broadcast, batches: Iterabl
         yield {"shard": shard_of(address, n_shards), "shingle": shingles, "key": keys[rows]}
 
 
-def _shared_columns(common: Broadcast, shard: int, entries: Entries) -> pa.RecordBatch:
-    """Each row's columns that hold another row too, under numbers that grow with the length of the column."""
+def _shared_columns(common: Broadcast, shard: int, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Key and column of each entry whose column holds another row too. Longer columns get higher numbers."""
     order = np.argsort(entries["shingle"])
     shingles = entries["shingle"][order]
     starts, lengths = runs(shingles)
@@ -93,7 +92,7 @@ def _shared_columns(common: Broadcast, shard: int, entries: Entries) -> pa.Recor
     numbers[listed >= 0] = 63 << 56 | ranks[listed[listed >= 0]]
     shared = (lengths > 1) | (listed >= 0)
     keys = entries["key"][order[ranges(starts[shared], lengths[shared])]]
-    return lists_by_key(keys, np.repeat(numbers[shared], lengths[shared]), "columns")
+    return keys, np.repeat(numbers[shared], lengths[shared])
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -171,18 +170,18 @@ def _rows_that_can_link(
     spark = texts.sparkSession
     n_shards = shard_count(spark, sizes.agg(F.sum("n")).first()[0] or 0, shard_entries)
     common = spark.sparkContext.broadcast(_common_columns(sizes))
-    parts = reduce_by_shard(
+    shared = ask_shards(
         texts.select("key", "text"),
         partial(_deal_entries, width, n_shards, common),
         {"shingle": np.uint64, "key": np.int64},
         n_shards,
         partial(_shared_columns, common),
-        "key long, columns array<long>",
+        np.int64,
     )
     # A row with a shingle of its own equals no other, whatever it shares.
     own = "if(size(columns) < n, key, NULL)"
     return (
-        gather(parts, "columns")
+        shared.withColumnRenamed("answers", "columns")
         .join(sizes.select("key", "doc_id", "n"), "key")
         .where(F.size("columns").cast("long") * threshold.denominator >= F.col("n") * threshold.numerator)
         .withColumn("digest", F.expr(f"struct(xxhash64(columns) AS a, xxhash64(n, columns) AS b, {own} AS own)"))

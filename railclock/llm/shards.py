@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railclock.llm.arrays import binary_array, runs, text_bytes
+from railclock.llm.arrays import binary_array, list_array, mix, runs, sort_groups, text_bytes
 
 Entries = dict[str, np.ndarray]
+Emitter = Callable[[Iterable[pa.RecordBatch]], Iterable[Entries]]
 
 SHARD_ENTRIES = 1 << 20
 # A task deals to so many destinations at most, which keeps rows full. More shards are reached in further steps.
@@ -60,25 +61,13 @@ def _in_portions(fields: Mapping[str, type], batches: Iterable[pa.RecordBatch])
         yield _unpack(held, fields)
 
 
-def _packed(rows: DataFrame, emit: Callable, fields: Mapping[str, type], span: int) -> DataFrame:
+def _packed(rows: DataFrame, emit: Emitter, fields: Mapping[str, type], span: int) -> DataFrame:
     schema = ", ".join(["route int", *(f"{name} binary" for name in fields)])
     return rows.mapInArrow(lambda batches: (_pack(entries, fields, span) for entries in emit(batches)), schema)
 
 
-def reduce_by_shard(
-    rows: DataFrame,
-    emit: Callable[[Iterable[pa.RecordBatch]], Iterable[Entries]],
-    fields: Mapping[str, type],
-    n_shards: int,
-    reduce: Callable[[int, Entries], pa.RecordBatch],
-    schema: str,
-    fan_out: int = FAN_OUT,
-) -> DataFrame:
-    """Turn rows into entries, bring those of each shard into one task, and turn them into rows of ``schema``.
-
-    ``emit`` yields the columns named in ``fields`` and the ``shard`` of each entry; it must itself spread hot keys.
-    ``reduce`` gets the number of a shard and its entries, in any order.
-    """
+def _routed(rows: DataFrame, emit: Emitter, fields: Mapping[str, type], n_shards: int, fan_out: int) -> DataFrame:
+    """The packed entries, with each shard in a partition of its own."""
     span = 1
     while span * fan_out < n_shards:
         span *= fan_out
@@ -86,11 +75,44 @@ def reduce_by_shard(
         addressed = {**fields, "shard": np.int32}
         rows = _packed(rows, emit, addressed, span).hint("rebalance", "route").sortWithinPartitions("route")
         emit, span = partial(_in_portions, addressed), span // fan_out
+    return _packed(rows, emit, fields, 1).repartitionById(n_shards, F.col("route"))
+
 
-    def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := [batch for batch in batches if len(batch)]:
-            shard, entries = held[0]["route"][0].as_py(), _unpack(held, fields)
-            held.clear()
-            yield reduce(shard, entries)
+def _whole_shard(fields: Mapping[str, type], batches: Iterable[pa.RecordBatch]) -> tuple[int, Entries] | None:
+    held = [batch for batch in batches if len(batch)]
+    return (held[0]["route"][0].as_py(), _unpack(held, fields)) if held else None
 
-    return _packed(rows, emit, fields, 1).repartitionById(n_shards, F.col("route")).mapInArrow(reduce_partition, schema)
+
+def ask_shards(
+    rows: DataFrame,
+    emit: Emitter,
+    fields: Mapping[str, type],
+    n_shards: int,
+    answer: Callable[[int, Entries], tuple[np.ndarray, np.ndarray]],
+    kind: type,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """Send the entries of documents to shards, and bring the shards' answers back to the documents.
+
+    ``emit`` yields the columns named in ``fields`` and the ``shard`` of each entry; it must itself spread hot keys.
+    ``answer`` gets the number of a shard and all its entries, and returns document keys and integers of ``kind``,
+    no more than it has entries. The result has one row for each such ``key``, with its sorted ``answers``.
+    """
+    reply, n_homes = {"key": np.int64, "answer": kind}, n_shards // 2 + 1
+
+    def replies(batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
+        if shard := _whole_shard(fields, batches):
+            keys, answers = answer(*shard)
+            order = np.argsort(keys, kind="stable")
+            yield {"shard": shard_of(mix(keys[order]), n_homes), "key": keys[order], "answer": answers[order]}
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shard := _whole_shard(reply, batches):
+            order = np.argsort(shard[1]["key"], kind="stable")
+            keys, answers = (column[order] for column in shard[1].values())
+            starts, counts = runs(keys)
+            sort_groups(answers, counts)
+            yield pa.record_batch({"key": keys[starts], "answers": list_array(answers, counts)})
+
+    homes = _routed(_routed(rows, emit, fields, n_shards, fan_out), replies, reply, n_homes, fan_out)
+    return homes.mapInArrow(listed, f"key long, answers array<{'long' if kind is np.int64 else 'int'}>")

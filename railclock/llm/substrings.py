@@ -22,7 +22,6 @@ from railclock.llm.arrays import (
     binary_array,
     group_sums,
     list_lengths,
-    lists_by_key,
     merge_spans,
     mix,
     null_like,
@@ -33,8 +32,8 @@ from railclock.llm.arrays import (
     span_mask,
     text_batches,
 )
-from railclock.llm.corpus import LAST_ID, Workspace, gather, keyed, raw_texts
-from railclock.llm.shards import SHARD_ENTRIES, Entries, reduce_by_shard, shard_count, shard_of
+from railclock.llm.corpus import LAST_ID, Workspace, keyed, raw_texts
+from railclock.llm.shards import SHARD_ENTRIES, Entries, ask_shards, shard_count, shard_of
 from railclock.llm.words import Words
 
 _BATCH_BYTES = 4 << 20
@@ -76,10 +75,10 @@ def _sketch(width: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Ite
         yield {"shard": shards, "probe": windows, "count": counts, "key": keys, "place": ranges(0, per_text)}
 
 
-def _estimated_repeated(depth: int, cells_per_window: float, _: int, entries: Entries) -> pa.RecordBatch:
+def _estimated_repeated(depth: int, cells_per_window: float, _: int, entries: Entries) -> tuple[np.ndarray, ...]:
     width = max(1, int(cells_per_window * len(entries["probe"])))
     repeated = count_min_estimates(entries["probe"], entries["count"], depth, width) > 1
-    return lists_by_key(entries["key"][repeated], entries["place"][repeated], "places")
+    return entries["key"][repeated], entries["place"][repeated]
 
 
 def _preceded(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -106,10 +105,10 @@ def _fingerprint(width: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -
         yield {"shard": shards, "high": high, "low": low, "id": ids, "later": later, "key": keys, "place": places}
 
 
-def _later_copies(_: int, entries: Entries) -> pa.RecordBatch:
+def _later_copies(_: int, entries: Entries) -> tuple[np.ndarray, ...]:
     later, undecided = entries["later"], ~entries["later"]
     later[undecided] = _preceded(*(entries[name][undecided] for name in ("high", "low", "id")))
-    return lists_by_key(entries["key"][later], entries["place"][later], "places")
+    return entries["key"][later], entries["place"][later]
 
 
 def _kept_texts(words: Words, kept: np.ndarray, keep_spacing: bool) -> pa.Array:
@@ -172,27 +171,27 @@ def remove_repeated_windows(
     with Workspace(spark, "windows") as work:
         n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
         n_shards = shard_count(spark, n_bytes // _BYTES_PER_WORD, shard_entries)
-        estimated = reduce_by_shard(
+        estimated = ask_shards(
             texts.select("key", "text"),
             partial(_sketch, width, n_shards),
             {"probe": np.uint32, "count": np.uint8, "key": np.int64, "place": np.int32},
             n_shards,
             partial(_estimated_repeated, sketch_depth, cells_per_window),
-            "key long, places array<int>",
+            np.int32,
         )
-        suspects = work.store(gather(estimated, "places"))
+        suspects = work.store(estimated.withColumnRenamed("answers", "places"))
 
         n_shards = shard_count(spark, suspects.agg(F.sum(F.size("places"))).first()[0] or 0, shard_entries // 2)
         ranked = texts.select("key", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), "text")
-        confirmed = reduce_by_shard(
+        confirmed = ask_shards(
             ranked.join(suspects, "key"),
             partial(_fingerprint, width, n_shards),
             {"high": np.uint64, "low": np.uint64, "id": np.int64, "later": bool, "key": np.int64, "place": np.int32},
             n_shards,
             _later_copies,
-            "key long, places array<int>",
+            np.int32,
         )
-        copies = work.finish(gather(confirmed, "places"))
+        copies = work.finish(confirmed.withColumnRenamed("answers", "places"))
     schema = f"{texts.select('doc_id').schema.toNullable().toDDL()}, {_RESULT}"
     result = texts.join(copies, "key", "left").mapInArrow(partial(_cut, width, keep_spacing), schema)
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))

@@ -3,10 +3,9 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from railclock.llm.shards import reduce_by_shard
+from railclock.llm.shards import ask_shards
 from railclock.llm.substrings import count_min_estimates, remove_repeated_windows
 from tests.llm.corpora import WORD, documents, in_order, odd_rows, true_runs
 
@@ -51,16 +50,18 @@ def test_the_sketch_never_underestimates_and_passes_few_unique_windows():
     assert 0 < (estimates[5000:100_000] >= 2).mean() < 0.01
 
 
-def test_entries_reach_their_shard_over_several_steps(spark):
+def test_entries_and_answers_find_their_way_over_several_steps(spark):
     def emit(batches):
-        for batch in batches:
-            yield {"shard": batch["id"].to_numpy() % 11, "value": batch["id"].to_numpy()}
+        for values in (batch["id"].to_numpy() for batch in batches):
+            yield {"shard": values % 11, "key": values % 100, "value": values}
 
-    def add_up(shard, entries):
-        return pa.record_batch({"shard": [shard], "total": [int(entries["value"].sum())]})
+    def shard_total(shard, entries):
+        assert (entries["value"] % 11 == shard).all()
+        return entries["key"], np.full(len(entries["key"]), entries["value"].sum())
 
-    sums = reduce_by_shard(spark.range(1000), emit, {"value": np.int16}, 11, add_up, "shard long, total long", 3)
-    assert dict(sums.collect()) == {shard: sum(range(shard, 1000, 11)) for shard in range(11)}
+    found = ask_shards(spark.range(1000), emit, {"key": np.int64, "value": np.int16}, 11, shard_total, np.int32, 3)
+    totals = [sum(range(value % 11, 1000, 11)) for value in range(1000)]
+    assert sorted(found.collect()) == [(key, sorted(totals[key::100])) for key in range(100)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, " ")]], ids=["no rows", "null", "blank"])
