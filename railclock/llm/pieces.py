@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from railclock.llm.arrays import (
     binary_array,
     find,
-    group_sums,
     list_array,
     list_lengths,
     null_like,
@@ -39,6 +38,7 @@ _NEVER = np.iinfo(np.int32).max
 _BATCH_BYTES = 16 << 20
 _INDEX_BYTES = 1 << 19
 _MEMO_BITS = 20
+_FEW_EDGES = 32
 # Tells models apart that normalise text or treat white space in another way.
 _PROBE = "  Two  words,\tﬁ ① é\n\U0001f9ed "
 
@@ -203,9 +203,17 @@ class Codec:
         order = np.argsort(turns, kind="stable")
 
         last = np.full(len(positions), self._no_piece, np.int32)
-        for edges in np.split(order, np.cumsum(np.bincount(turns))[:-1]):
+        per_turn = np.bincount(turns)
+        n_busy_turns = np.flatnonzero(per_turn >= _FEW_EDGES).max(initial=0) + 1
+        *busy_turns, rest = np.split(order, np.cumsum(per_turn[:n_busy_turns]))
+        for edges in busy_turns:
             taken = edges[self._stay_apart(last[starts[edges]], ids[edges])]
             last[ends[taken]] = ids[taken]
+        # The far ends of a few very long stretches have too few edges per turn to be worth array operations.
+        stay_apart = lru_cache(1 << 16)(lambda left, right: self._stay_apart(np.array([left]), np.array([right]))[0])
+        for start, end, piece in zip(starts[rest], ends[rest], ids[rest]):
+            if stay_apart(last[start], piece):
+                last[end] = piece
 
         on_path, at = np.zeros(len(positions), bool), cuts[1:]
         on_path[0] = True

@@ -35,7 +35,8 @@ def test_random_texts_get_the_ids_of_the_library(codec, library):
     awkward = [" ", " ", "  ", "▁", "\n", "\t", "\0", "a", "a", "l", "=", "-", ".", "😀", "\U0001f9ed", "é", "<s>"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))).replace("▁", rng.choice(["", " "])) for _ in range(4000)]
     texts += ["".join(part * rng.choice([1, 1, 2, 5, 19]) for part in rng.choices(awkward, k=12)) for _ in range(2000)]
-    texts += [symbol * length for symbol in " =-a*" for length in range(70)] + ["ab" * 3000, " " * 3000]
+    texts += [symbol * length for symbol in " =-a*" for length in range(70)]
+    texts += ["ab" * 3000, " " * 3000, "a" * 200_000]
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
