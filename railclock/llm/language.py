@@ -137,5 +137,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, whose language the model tells with a score above 0 and of at least ``min_score``."""
+    """The rows, unchanged, whose text has a letter and whose language the model tells with at least ``min_score``.
+
+    A model that has learned nothing cannot doubt any text, so it rejects only those without letters.
+    """
+    if not model.languages:
+        return docs.where(_text_with_letters().isNotNull())
     return docs.where(predicted_language(docs, model)["score"] >= max(min_score, np.finfo(float).tiny))

@@ -72,3 +72,4 @@ def test_an_empty_table_teaches_nothing(spark):
     nothing = train_language_model(empty)
     assert identify_language(empty, nothing).collect() == []
     assert identify_language(documents(spark, [(1, "text")]), nothing).first().lang_pred == "und"
+    assert [row.doc_id for row in keep_identified(documents(spark, [(1, "text"), (2, "3")]), nothing).collect()] == [1]
