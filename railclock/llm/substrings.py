@@ -171,8 +171,9 @@ def remove_repeated_windows(
     with Workspace(spark, "windows") as work:
         n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
         n_shards = shard_count(spark, n_bytes // _BYTES_PER_WORD, shard_entries)
+        # Where a window goes depends on its batch. Sorted rows give a repeated task the batches of the lost one.
         estimated = ask_shards(
-            texts.select("key", "text"),
+            texts.select("key", "text").sortWithinPartitions("key"),
             partial(_sketch, width, n_shards),
             {"probe": np.uint32, "count": np.uint8, "key": np.int64, "place": np.int32},
             n_shards,
@@ -184,7 +185,7 @@ def remove_repeated_windows(
         n_shards = shard_count(spark, suspects.agg(F.sum(F.size("places"))).first()[0] or 0, shard_entries // 2)
         ranked = texts.select("key", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), "text")
         confirmed = ask_shards(
-            ranked.join(suspects, "key"),
+            ranked.join(suspects, "key").sortWithinPartitions("key"),
             partial(_fingerprint, width, n_shards),
             {"high": np.uint64, "low": np.uint64, "id": np.int64, "later": bool, "key": np.int64, "place": np.int32},
             n_shards,
