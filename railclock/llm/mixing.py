@@ -26,7 +26,7 @@ LONGEST_PERIOD = 100_000
 MOST_SOURCES = 10_000
 _BUCKET_DOCS = 100_000
 
-type Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float]
 
 
 def source_sizes(docs: DataFrame) -> dict[str | None, int]:

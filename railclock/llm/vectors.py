@@ -15,9 +15,9 @@ from railclock.llm.arrays import find, list_lengths, ranges, runs
 from railclock.sources.scratch import materialize
 
 # Query, row and score of some pairs, the first two as indexes.
-type Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Takes the vectors of a shard. Returns a function of some queries and the index of each one's own row, or -1.
-type Indexer = Callable[[np.ndarray], Callable[[np.ndarray, np.ndarray], Pairs]]
+Indexer = Callable[[np.ndarray], Callable[[np.ndarray, np.ndarray], Pairs]]
 
 SHARD_COMPONENTS = 1 << 20
 _QUERIES_AT_ONCE = 128

@@ -8,7 +8,7 @@ import re
 import zlib
 from typing import NamedTuple
 
-type Fields = list[tuple[str, str]]
+Fields = list[tuple[str, str]]
 
 # A compressed body that grows beyond this is reported and not converted: it would take its executor down.
 LARGEST_BODY = 1 << 28

@@ -102,9 +102,10 @@ def test_markup_that_never_closes_is_read_in_one_pass(opening):
 
 def test_archives_are_read_and_written_record_for_record(spark, tmp_path):
     records = [response(number, b"WARC/1.1\r\n\r\n" + PAGE) for number in range(4)]
+    cut_off = gzip.compress(records[0])[:40]
     (tmp_path / "in").mkdir()
     (tmp_path / "in/plain.warc").write_bytes(records[0] + b"stray\r\nlines\r\n" + records[1])
-    (tmp_path / "in/cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:])) + gzip.compress(records[0])[:40])
+    (tmp_path / "in/cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:])) + cut_off)
     derived = derive_records(read_records(spark, str(tmp_path / "in")))
     assert dict(derived.groupBy("problem").count().collect()) == {None: 8, "malformed": 2}
     write_derivatives(derived, str(tmp_path / "out"))
