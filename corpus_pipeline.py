@@ -5,6 +5,8 @@ back, so a lost executor never costs more than the stage at hand. Every stage ac
 very long texts, repeated rows, further columns and an empty table; its operator says what becomes of each.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from railclock.llm.mixing import mix_sources, temperature_weights
 from railclock.llm.pieces import encode_texts
 from railclock.llm.queries import piece_model, read_table
 from railclock.llm.secret_scan import redact_secrets
+from railclock.session import build_session
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             work.release(*previous)
             previous = [docs]
         return work.keep(docs)
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
