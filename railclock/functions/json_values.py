@@ -7,7 +7,7 @@ the rest of its record.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType, VariantType
 
@@ -50,9 +50,13 @@ def _is_one_value_sql(text: str) -> str:
     return " AND ".join(f"{check} <=> struct(1 AS end, string(NULL) AS flaw)" for check in checks)
 
 
-def _with_document(rows: DataFrame, text: str, keyed: bool) -> DataFrame:
-    """Add ``document``: the JSON array, or object if ``keyed``, of variants in ``text``; null for any other text."""
-    spark = rows.sparkSession
+def let_sql(name: str, value: str, body: str) -> str:
+    """SQL that computes a value once and names it in ``body``. A column of its own would copy a whole document."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _document_sql(spark: SparkSession, text: str, keyed: bool) -> str:
+    """SQL for the JSON array, or object if ``keyed``, of variants in ``text``; null for any other text."""
     set_default(spark, _REPEATED_NAMES, "true")
     if spark.conf.get(_REPEATED_NAMES).lower() != "true":
         raise ValueError(f"set {_REPEATED_NAMES} to true: the feed repeats member names, and the last must win")
@@ -68,28 +72,26 @@ def _with_document(rows: DataFrame, text: str, keyed: bool) -> DataFrame:
         WHEN {text} RLIKE r'\\A\\s*{first_record}' AND {_is_one_value_sql(text)}
             THEN raise_error(concat('a valid document has a record too large or deep to hold: ', left({text}, 200)))
     END"""
-    parsed = rows.withColumn("parsed", F.expr(_parsed_sql(wrapped, f"values array<{kind}>")))
-    return parsed.withColumn("document", F.expr(document)).drop("parsed")
+    return let_sql("parsed", _parsed_sql(wrapped, f"values array<{kind}>"), document)
 
 
-def with_listed_records(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``records``, one variant per element, if column ``text`` is exactly one JSON array, and else null.
+def listed_records_sql(spark: SparkSession, text: str) -> str:
+    """SQL for one variant per element if column ``text`` is exactly one JSON array, and else for null.
 
     Size never makes a text invalid. A single record that no variant can hold, of over 128 MiB or a thousand
     levels, fails the job instead. Of members with the same name the last wins.
     """
-    return _with_document(rows, text, keyed=False).withColumnRenamed("document", "records")
+    return _document_sql(spark, text, keyed=False)
 
 
-def with_named_records(rows: DataFrame, text: str) -> DataFrame:
-    """Like ``with_listed_records`` for a JSON object: ``records`` has each ``name`` and ``value``, by name."""
+def named_records_sql(spark: SparkSession, text: str) -> str:
+    """Like ``listed_records_sql`` for a JSON object: each ``name`` and its ``value``, in the order of the names."""
     places = "array_sort(transform(map_keys(document), (name, place) -> struct(name, place)))"
     records = """transform(
         filter(places, (member, n) -> NOT member.name <=> get(places, n + 1).name),
         member -> struct(member.name AS name, map_values(document)[member.place] AS value)
     )"""
-    ordered = _with_document(rows, text, keyed=True).withColumn("places", F.expr(places))
-    return ordered.withColumn("records", F.expr(records)).drop("document", "places")
+    return let_sql("document", _document_sql(spark, text, keyed=True), let_sql("places", places, records))
 
 
 def json_type(value: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.json_values import strictly_typed_sql, variant_shape, with_listed_records
+from railclock.functions.json_values import listed_records_sql, strictly_typed_sql, variant_shape
 from railclock.schemas import COLUMN_NAMES, LAKE_RECORD
 
 
@@ -15,10 +15,10 @@ def split_records(files: DataFrame, record_shape: str) -> DataFrame:
     """
     # Corruption is read off the exploded record, so no filter on it can make Spark parse twice.
     records = "posexplode(if(forall(document, r -> r IS NOT NULL), document, array(NULL))) AS (place, record)"
+    document = F.expr(listed_records_sql(files.sparkSession, "body")).try_cast(f"array<{record_shape}>")
     kept = [name for name in files.columns if name != "body"]
     return (
-        with_listed_records(files, "body")
-        .withColumn("document", F.col("records").try_cast(f"array<{record_shape}>"))
+        files.withColumn("document", document)
         .selectExpr(*kept, records)
         .selectExpr(*kept, "if(record IS NULL, 0, place + 1) AS record_position", "record")
     )

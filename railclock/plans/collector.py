@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.json_values import MEMBERS, with_named_records
+from railclock.functions.json_values import MEMBERS, let_sql, named_records_sql
 from railclock.functions.times import collection_time
 from railclock.session import run_together
 from railclock.sources.lake import LANDING, Lake
@@ -35,13 +35,13 @@ def prepare_downloads(downloads: DataFrame) -> DataFrame:
     record. Each record gets its train id and the name's stamp, in place of any such fields of its own.
     The file lists them by train id.
     """
+    records = named_records_sql(downloads.sparkSession, "body")
+    trains = f"try_cast({records} AS array<struct<name: string, value: {MEMBERS}>>)"
+    verdict = f"struct(reason, if(reason IS NULL, to_json({_STAMPED_RECORDS}), NULL) AS content)"
     return (
-        with_named_records(downloads, "body")
-        .withColumn("trains", F.col("records").try_cast(f"array<struct<name: string, value: {MEMBERS}>>"))
-        .withColumn("stamp", F.regexp_extract("file_name", r"(.{16})\.json\z", 1))
+        downloads.select("file_name", "body", F.regexp_extract("file_name", r"(.{16})\.json\z", 1).alias("stamp"))
         .withColumn("has_stamp", collection_time("stamp").isNotNull())
-        .withColumn("reason", F.expr(_REJECTION))
-        .selectExpr("file_name", "reason", f"if(reason IS NULL, to_json({_STAMPED_RECORDS}), NULL) AS content")
+        .selectExpr("file_name", f"inline(array({let_sql('trains', trains, let_sql('reason', _REJECTION, verdict))}))")
     )
 
 

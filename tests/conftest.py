@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        "spark.driver.memory": "4g",
+        # One test takes a document of 135 MB through the collector.
+        "spark.driver.memory": "8g",
         # The tests run thousands of tiny jobs, whose time goes into compiling and describing their plans.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -2,6 +2,9 @@
 
 import re
 import statistics
+from contextlib import suppress
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,7 +15,6 @@ from railclock.operators.joins import lookup
 from railclock.operators.records import usable_entries
 from railclock.operators.stops import stored_numbering
 from railclock.plans.core import load_accounts, merge_loads
-from railclock.plans.warehouse import Warehouse
 from railclock.queries import delays, geography
 from railclock.queries import star as star_queries
 from railclock.queries.catalog import all_queries
@@ -94,28 +96,25 @@ def test_the_star_statistics_scan_twice_and_join_nothing(spark, awkward_dir, pla
     assert re.findall(r"- (FileScan|\w*Join)", text) == ["FileScan"] * 2
 
 
-def shuffled_rows(spark) -> int:
-    """The rows that the jobs of the current job group have written to shuffles, by the session's own metrics."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
-    group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-
-
-def test_what_a_load_shuffles_does_not_grow_with_untouched_history(spark, tmp_path):
-    def cost_of_a_load(n_old: int) -> int:
-        warehouse = Warehouse.under(spark, str(tmp_path / str(n_old)))
-        old = [fact(0, -record, "09:00") for record in range(1, n_old + 1)]
-        recent = [fact(load, record, f"1{load}:00", TUESDAY) for load in (1, 2) for record in range(100 * load)]
-        loads = {"time_fact": materialize(loads_of(spark, time_fact=old + recent)["time_fact"], "loads")}
-        merge_loads(warehouse, loads, LOADS[:2])
-        spark.sparkContext.setJobGroup(f"after {n_old} rows", "")
-        with overridden(spark, AS_IF_LARGE):
-            merge_loads(warehouse, loads, LOADS[2:3])
-        cost = shuffled_rows(spark)
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        assert tuples(load_accounts(warehouse))[-1][2:] == (200, 0, 0, 100, 100, n_old + 200)
-        return cost
-
-    assert cost_of_a_load(100_000) < 1.2 * cost_of_a_load(2000)
+def shuffle_files(spark) -> dict[Path, int]:
+    """The size of each shuffle file that the session still has."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes
+
+
+@pytest.mark.parametrize("n_old", [2000, 100_000])
+def test_what_a_load_shuffles_does_not_grow_with_untouched_history(spark, warehouse, n_old):
+    old = [fact(0, record, "09:00") for record in Random(0).sample(range(1000, 2**62), n_old)]
+    recent = [fact(load, record, f"1{load}:00", TUESDAY) for load in (1, 2) for record in range(100 * load)]
+    loads = {"time_fact": materialize(loads_of(spark, time_fact=old + recent)["time_fact"], "loads")}
+    merge_loads(warehouse, loads, LOADS[:2])
+    before = shuffle_files(spark)
+    with overridden(spark, AS_IF_LARGE):
+        merge_loads(warehouse, loads, LOADS[2:3])
+    # The keys of the longer history alone would take 800,000 bytes.
+    assert 0 < sum(size for file, size in shuffle_files(spark).items() if file not in before) < 50_000
+    assert tuples(load_accounts(warehouse))[-1][2:] == (200, 0, 0, 100, 100, n_old + 200)
