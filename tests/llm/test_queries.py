@@ -1,6 +1,7 @@
 """The queries against their SQL statements, and the pipeline from end to end."""
 
 import hashlib
+import inspect
 import random
 
 import pyarrow.parquet as pq
@@ -37,6 +38,14 @@ def test_repeated_byte_removal_matches_a_count_of_all_windows(spark, data_root):
     assert in_order(queries.repeated_byte_removal(spark, str(data_root / "sf0.001")).collect()) == in_order(expected)
 
 
+def test_every_query_copes_with_empty_tables(spark, tmp_path):
+    documents(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, [], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    functions = [function for _, function in inspect.getmembers(queries, inspect.isfunction)]
+    named = [query for query in functions if list(inspect.signature(query).parameters) == ["spark", "data_dir"]]
+    assert [query(spark, str(tmp_path)).collect() for query in named] == [[]] * 9
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(0)
     clean = [prose(rng, 200) for _ in range(18)]
