@@ -11,6 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType, VariantType
 
+from railclock.functions.expressions import let_sql
 from railclock.session import set_default
 
 MEMBERS = "map<string,variant>"
@@ -50,11 +51,6 @@ def _is_one_value_sql(text: str) -> str:
     return " AND ".join(f"{check} <=> struct(1 AS end, string(NULL) AS flaw)" for check in checks)
 
 
-def let_sql(name: str, value: str, body: str) -> str:
-    """SQL that computes a value once and names it in ``body``. A column of its own would copy a whole document."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _document_sql(spark: SparkSession, text: str, keyed: bool) -> str:
     """SQL for the JSON array, or object if ``keyed``, of variants in ``text``; null for any other text."""
     set_default(spark, _REPEATED_NAMES, "true")

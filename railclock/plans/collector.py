@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.json_values import MEMBERS, let_sql, named_records_sql
+from railclock.functions.expressions import let_sql
+from railclock.functions.json_values import MEMBERS, named_records_sql
 from railclock.functions.times import collection_time
 from railclock.session import run_together
 from railclock.sources.lake import LANDING, Lake
