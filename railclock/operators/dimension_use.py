@@ -29,8 +29,9 @@ class DimensionUse:
     def update(self) -> None:
         """Take in the dates that the mart has changed."""
         if self._unseen_dates():
-            uses = self._uses().groupBy(*self._dimension.columns).agg(F.expr("flatten(collect_list(dates)) AS dates"))
-            self._index.replace(uses, notes={"mart_version": self._mart.version().number})
+            uses = self._uses().withColumn("date", F.explode("dates")).groupBy(*self._dimension.columns)
+            notes = {"mart_version": self._mart.version().number}
+            self._index.replace(uses.agg(F.collect_set("date").alias("dates")), notes=notes)
 
     def _unseen_dates(self) -> set[str]:
         return self._mart.changed_since(self._index.version().notes.get("mart_version", 0))
@@ -38,8 +39,8 @@ class DimensionUse:
     def _uses(self) -> DataFrame:
         unseen = self._unseen_dates()
         dates = F.array(self._mart.partition_name()).alias("dates")
-        fresh = self._mart.read(unseen).select(*self._dimension.columns, dates).distinct()
+        fresh = self._mart.read(unseen).select(*self._dimension.columns, dates)
         if not self._index.exists():
             return fresh
         still_valid = F.array_except("dates", F.split(F.lit(" ".join(unseen)), " "))
-        return self._index.read().withColumn("dates", still_valid).where("size(dates) > 0").unionByName(fresh)
+        return self._index.read().withColumn("dates", still_valid).unionByName(fresh)

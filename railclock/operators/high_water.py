@@ -1,5 +1,6 @@
 """The high-water mark of a stored table: the latest instant that it holds."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.sources.table import Table
@@ -15,17 +16,26 @@ class HighWaterMark:
     """
 
     def __init__(self, table: Table, time_column: str):
-        table = table.pinned()
-        noted = table.version().notes.get(_NOTE, {"version": 0, "latest": {}})
-        changed = table.changed_since(noted["version"])
-        latest = {partition: micros for partition, micros in noted["latest"].items() if partition not in changed}
+        self._table, self._time_column = table.pinned(), time_column
+        version = self._table.version()
+        noted = version.notes.get(_NOTE, {"version": 0, "latest": {}})
+        changed = self._table.changed_since(noted["version"])
+        self._latest = {partition: micros for partition, micros in noted["latest"].items() if partition not in changed}
         if changed:
-            timed = table.read(changed).where(f"{time_column} IS NOT NULL")
-            latest.update(timed.groupBy(table.partition_name()).agg(F.max(F.unix_micros(time_column))).collect())
-        self._time_column = time_column
-        self.micros: int | None = max(latest.values(), default=None)
-        self.notes = {_NOTE: {"version": table.version().number, "latest": latest}}
+            self._latest |= self._latest_of(self._table.read(changed))
+        self.micros: int | None = max(self._latest.values(), default=None)
+        self.notes = {_NOTE: {"version": version.number, "latest": self._latest}}
+
+    def advanced_by(self, rows: DataFrame) -> tuple[set[str], dict]:
+        """The partitions of some rows, and the notes for a write that only adds them. No date need then be read."""
+        added = self._latest_of(rows)
+        latest = self._latest | {name: max(micros, self._latest.get(name, micros)) for name, micros in added.items()}
+        return set(added), {_NOTE: {"version": self._table.version().number + 1, "latest": latest}}
 
     def is_passed(self) -> str:
         """An SQL condition that holds for rows strictly later than the mark, and for all if there is none."""
         return "true" if self.micros is None else f"{self._time_column} > timestamp_micros({self.micros}L)"
+
+    def _latest_of(self, rows: DataFrame) -> dict[str, int]:
+        timed = rows.where(f"{self._time_column} IS NOT NULL").groupBy(self._table.partition_name())
+        return dict(timed.agg(F.max(F.unix_micros(self._time_column))).collect())

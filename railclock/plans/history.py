@@ -77,12 +77,12 @@ def _merge_numbered(warehouse: Warehouse, names: Collection[str], load: Load | N
     mark = HighWaterMark(time_fact, "collected_at")
     accepted = _with_first_arrival(staged.read().where("true" if accept_late else mark.is_passed()))
     entries = time_fact.together_with(accepted, dates)
-    number, locate = partial(stored_numbering, entries), partial(time_fact.partitions_of, accepted)
-    stops, touched = run_together(warehouse.spark, [number, locate])
+    number, locate = partial(stored_numbering, entries), partial(mark.advanced_by, accepted)
+    stops, (touched, notes) = run_together(warehouse.spark, [number, locate])
 
     def merge_time_fact() -> None:
         rows = _renumbered(_keyed_times(time_fact.together_with(accepted, touched)), stops)
-        time_fact.replace(rows.withColumns(star_keys("train_stop_id")), touched, load, mark.notes)
+        time_fact.replace(rows.withColumns(star_keys("train_stop_id")), touched, load, notes)
 
     def merge_positions() -> None:
         positions = position_fact.together_with(warehouse.staging("position_fact").read(), dates)
