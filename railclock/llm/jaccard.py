@@ -34,7 +34,7 @@ _BATCH_BYTES = 4 << 20
 # Columns too long for one task are recognised from one entry in so many. This steers the work and not the result.
 _PROBE_EVERY = 256
 _COMMON_PROBES = 4
-# Bounds the broadcast list of such columns to 16 MB.
+# Such a column must also have one in so many of all probes, which bounds their broadcast list to 16 MB.
 _MOST_COMMON = 1 << 20
 # A row counts as so many entries at least, which limits the rows of a block to 512.
 BLOCK_ENTRIES = 1 << 18
@@ -63,11 +63,11 @@ def _measure(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
         yield batch.drop_columns("text").append_column("n", sizes).append_column("probes", probes)
 
 
-def _common_columns(sizes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _common_columns(sizes: DataFrame, n_probes: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the longest columns, and the rank of each from shortest to longest."""
     probes = sizes.select(F.explode("probes").alias("shingle")).groupBy("shingle").count()
-    longest = probes.where(F.col("count") >= _COMMON_PROBES).orderBy(F.desc("count"), "shingle").limit(_MOST_COMMON)
-    shingles = longest.toArrow()["shingle"].to_numpy().view(np.uint64)[::-1]
+    longest = probes.where(F.col("count") >= max(_COMMON_PROBES, n_probes / _MOST_COMMON)).toArrow()
+    shingles = longest.sort_by([("count", "ascending"), ("shingle", "ascending")])["shingle"].to_numpy().view(np.uint64)
     ranks = np.argsort(shingles)
     return shingles[ranks], ranks
 
@@ -166,10 +166,11 @@ def _multiply(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterato
 def _rows_that_can_link(
     texts: DataFrame, sizes: DataFrame, width: int, threshold: Fraction, shard_entries: int
 ) -> DataFrame:
-    """The rows with enough shared ``columns``, each with a ``digest`` of its whole set and a MinHash ``anchor``."""
+    """The rows with enough shared ``columns``, each with a ``digest`` of these and its size, and an ``anchor``."""
     spark = texts.sparkSession
-    n_shards = shard_count(spark, sizes.agg(F.sum("n")).first()[0] or 0, shard_entries)
-    common = spark.sparkContext.broadcast(_common_columns(sizes))
+    n_entries, n_probes = sizes.agg(F.sum("n"), F.sum(F.size("probes"))).first()
+    n_shards = shard_count(spark, n_entries or 0, shard_entries)
+    common = spark.sparkContext.broadcast(_common_columns(sizes, n_probes or 0))
     shared = ask_shards(
         texts.select("key", "text"),
         partial(_deal_entries, width, n_shards, common),
