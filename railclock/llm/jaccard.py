@@ -5,7 +5,8 @@ from the set sizes alone, for a threshold t:
 
 1. A row of n shingles needs t·n of them in columns that hold another row too. The matrix is transposed once to
    find those columns and to number them from rare to common; all other rows leave.
-2. Equal rows become one row with a weight. The rest are cut into blocks of bounded size, similar rows together.
+2. Rows that agree in size and shared columns, such as copies or fillings of one template, become one row with a
+   weight. The rest are cut into blocks of bounded size, similar rows together.
 3. Two linked rows share one of their n - t·n + 1 rarest columns, and their sizes differ by the factor t at most.
    Only tiles, pairs of blocks, that meet both conditions are multiplied.
 
@@ -23,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railclock.functions.expressions import let_sql
 from railclock.llm.arrays import find, list_lengths, mix, ranges, runs, sort_groups, text_batches
 from railclock.llm.corpus import Workspace, keyed, raw_texts
 from railclock.llm.shards import SHARD_ENTRIES, Entries, ask_shards, shard_count, shard_of
@@ -39,6 +41,8 @@ _MOST_COMMON = 1 << 20
 # A row counts as so many entries at least, which limits the rows of a block to 512.
 BLOCK_ENTRIES = 1 << 18
 _LEAST_ROW_ENTRIES = 512
+# A column's number has the logarithm of its length from this bit up.
+_LENGTH_SHIFT = 56
 _PANEL_COLUMNS = 4096
 # A column that touches more than one in so many cells of a tile is cheaper as part of a dense product.
 _DENSE_FROM = 1024
@@ -86,10 +90,10 @@ def _shared_columns(common: Broadcast, shard: int, entries: Entries) -> tuple[np
     order = np.argsort(entries["shingle"])
     shingles = entries["shingle"][order]
     starts, lengths = runs(shingles)
-    numbers = np.log2(lengths).astype(np.int64) << 56 | shard << 28 | np.cumsum(lengths > 1)
+    numbers = np.log2(lengths).astype(np.int64) << _LENGTH_SHIFT | shard << 28 | np.cumsum(lengths > 1)
     hashes, ranks = common.value
     listed = find(hashes, shingles[starts])
-    numbers[listed >= 0] = 63 << 56 | ranks[listed[listed >= 0]]
+    numbers[listed >= 0] = 63 << _LENGTH_SHIFT | ranks[listed[listed >= 0]]
     shared = (lengths > 1) | (listed >= 0)
     keys = entries["key"][order[ranges(starts[shared], lengths[shared])]]
     return keys, np.repeat(numbers[shared], lengths[shared])
@@ -163,6 +167,12 @@ def _multiply(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterato
             yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["key", "root", "links"])
 
 
+def _n_rarest(threshold: Fraction) -> str:
+    """SQL for the number of a row's rarest shared ``columns`` among which every linked row has one."""
+    above, below = threshold.numerator, threshold.denominator
+    return f"int(size(columns) - (n * {above} + {below - 1}) DIV {below} + 1)"
+
+
 def _rows_that_can_link(
     texts: DataFrame, sizes: DataFrame, width: int, threshold: Fraction, shard_entries: int
 ) -> DataFrame:
@@ -179,21 +189,25 @@ def _rows_that_can_link(
         partial(_shared_columns, common),
         np.int64,
     )
-    # A row with a shingle of its own equals no other, whatever it shares.
-    own = "if(size(columns) < n, key, NULL)"
+    # The anchor is a MinHash among the columns about as long as the row's middle one. Those are what near copies have
+    # in common, whereas shorter columns stem from their edits and longer ones from boilerplate.
+    last_typical = f"element_at(columns, -int((n + 1) DIV 2)) | {(1 << _LENGTH_SHIFT) - 1}"
     return (
         shared.withColumnRenamed("answers", "columns")
         .join(sizes.select("key", "doc_id", "n"), "key")
         .where(F.size("columns").cast("long") * threshold.denominator >= F.col("n") * threshold.numerator)
-        .withColumn("digest", F.expr(f"struct(xxhash64(columns) AS a, xxhash64(n, columns) AS b, {own} AS own)"))
-        .withColumn("anchor", F.array_min(F.transform("columns", lambda column: F.xxhash64(column))))
+        .selectExpr(
+            "*",
+            "struct(xxhash64(columns) AS a, xxhash64(n, columns) AS b, n, size(columns) AS n_shared) AS digest",
+            let_sql("bound", last_typical, "array_max(filter(columns, column -> column <= bound))") + " AS anchor",
+        )
     )
 
 
 def _classes(rows: DataFrame, block_entries: int) -> DataFrame:
-    """One row per distinct set: its ``leader``, its ``copies`` and its ``block``. Crowded anchors fill many blocks."""
-    classes = rows.groupBy("digest", "anchor", "n").agg(F.min("key").alias("leader"), F.count("*").alias("copies"))
-    n_blocks = F.ceil(F.sum(F.greatest("n", F.lit(_LEAST_ROW_ENTRIES))) / block_entries).alias("n_blocks")
+    """One row per ``digest``: its ``leader``, its ``copies`` and its ``block``. Crowded anchors fill many blocks."""
+    classes = rows.groupBy("digest", "anchor").agg(F.min("key").alias("leader"), F.count("*").alias("copies"))
+    n_blocks = F.ceil(F.sum(F.greatest("digest.n", F.lit(_LEAST_ROW_ENTRIES))) / block_entries).alias("n_blocks")
     crowded = classes.groupBy("anchor").agg(n_blocks).where("n_blocks > 1")
     block = "xxhash64(anchor, pmod(xxhash64(leader), n_blocks)) AS block"
     return lookup(classes, crowded, ["anchor"]).selectExpr("digest", "leader", "copies", block)
@@ -202,7 +216,7 @@ def _classes(rows: DataFrame, block_entries: int) -> DataFrame:
 def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     """The rows of the ``left`` and ``right`` block of every tile that can hold a link."""
     above, below = threshold.numerator, threshold.denominator
-    rarest = f"explode(slice(columns, 1, int(size(columns) - (n * {above} + {below - 1}) DIV {below} + 1))) AS column"
+    rarest = f"explode(slice(columns, 1, {_n_rarest(threshold)})) AS column"
     pattern = blocks.selectExpr("block", "n", rarest).groupBy("column", "block")
     pattern = pattern.agg(F.min("n").alias("least"), F.max("n").alias("most"))
     sizes_fit = f"a.least * {above} <= b.most * {below} AND b.least * {above} <= a.most * {below}"
@@ -248,9 +262,10 @@ def _components(
         roots = connected_components(forest.selectExpr("key AS a", "root AS b")).withColumnRenamed("node", "leader")
         links = forest.groupBy(F.col("key").alias("leader")).agg(F.sum("links").alias("links"))
         classes = classes.join(roots, "leader", "left").join(links, "leader", "left")
-        classes = classes.selectExpr(
-            "digest", "coalesce(component, leader) AS root", "coalesce(links, 0) + copies - 1 AS n_links"
-        )
+        # The rows of a class have the same links to others. Among themselves they share just their shared columns.
+        alike = f"digest.n_shared * {ratio.denominator}L >= (2 * digest.n - digest.n_shared) * {ratio.numerator}"
+        n_links = f"coalesce(links, 0) + if({alike}, copies - 1, 0) AS n_links"
+        classes = classes.selectExpr("digest", "coalesce(component, leader) AS root", n_links).where("n_links > 0")
         linked = work.store(rows.select("key", "doc_id", "digest").join(classes, "digest").drop("digest"))
         firsts = linked.groupBy("root").agg(F.expr("min(struct(doc_id IS NULL, doc_id, key)) AS first"))
         result = sizes.join(lookup(linked.drop("doc_id"), firsts, ["root"]), "key", "left").selectExpr(

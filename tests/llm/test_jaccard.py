@@ -69,6 +69,17 @@ def test_a_large_group_of_near_copies_loses_no_link(spark):
     assert in_order(result.select(COLUMNS).collect()) == all_pairs(rows)
 
 
+def test_fillings_of_a_template_link_with_each_other_or_only_through_a_third(spark):
+    def filled(template, n_own, count):
+        body = " ".join(f"{template}{word}" for word in range(84))
+        return [" ".join([body, *(f"{template}-{copy}-{word}" for word in range(n_own))]) for copy in range(count)]
+
+    rows = list(enumerate(filled("a", 13, 5) + filled("b", 14, 5) + filled("c", 14, 5) + filled("c", 0, 1)))
+    result = jaccard_join(documents(spark, rows)).select(COLUMNS).collect()
+    assert in_order(result) == all_pairs(rows)
+    assert [row.n_links for row in sorted(result)] == [4] * 5 + [0] * 5 + [1] * 5 + [5]
+
+
 def test_sparse_and_dense_columns_add_up_over_many_panels():
     rng = np.random.default_rng(0)
     chances = np.where(np.arange(9000) % 50 == 0, 0.6, 0.02)
