@@ -45,7 +45,7 @@ COLLECTION_BYTES = 1 << 19
 _WIDEST_SYMBOL = 20
 _BATCH_BYTES = 4 << 20
 _SCAN_BYTES = 1 << 15
-_SEGMENTS = "key long, origin int, start int, length int, anchor long, digest binary"
+_SEGMENTS = "key long, origin int, start int, length int, anchor long, digest binary, copies long"
 _PIECES = "key long, origin int, anchor long, crowded boolean, text binary"
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept binary"
 
@@ -71,7 +71,10 @@ def _anchor_changes(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tupl
 
 
 def _segment(min_bytes: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut texts, which begin at ``origin`` in the document ``key``, into segments. Each window lies in one."""
+    """Cut texts, which begin at ``origin`` in the document ``key``, into segments. Each window lies in one.
+
+    Of equal segments in a batch, the first has the number of ``copies``; the others have 0 and are joined in runs.
+    """
     for batch in text_batches(batches, _BATCH_BYTES):
         data, offsets = text_bytes(batch["text"])
         if len(data) < min_bytes:
@@ -85,6 +88,11 @@ def _segment(min_bytes: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch
         anchors, text = anchors[np.searchsorted(changes, starts, "right") - 1], data.tobytes()
         anchors = b"".join([xxhash.xxh3_64_digest(text[at : at + anchor_bytes]) for at in anchors.tolist()])
         digests = [xxhash.xxh3_128_digest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        digests, copies = pa.array(digests, pa.binary()), np.zeros(len(rows), np.int64)
+        _, firsts, counts = np.unique(digests.dictionary_encode().indices, return_index=True, return_counts=True)
+        copies[firsts] = counts
+        heads, counts = runs(rows, np.where(copies > 0, starts, -1))
+        rows, starts, ends = rows[heads], starts[heads], ends[heads + counts - 1]
         origins = batch["origin"].to_numpy()[rows]
         yield pa.record_batch(
             {
@@ -92,8 +100,9 @@ def _segment(min_bytes: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch
                 "origin": origins,
                 "start": (origins + starts - offsets[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
-                "anchor": np.frombuffer(anchors, np.int64),
-                "digest": pa.array(digests, pa.binary()),
+                "anchor": np.frombuffer(anchors, np.int64)[heads],
+                "digest": digests.take(heads),
+                "copies": copies[heads],
             }
         )
 
@@ -146,11 +155,13 @@ def _repeated_spans(
     """Tables of ``key``, ``start`` and ``length`` that together cover exactly the repeated windows."""
     for anchor_bytes in sorted({max(1, min_bytes // 3), min_bytes - min_bytes // 25, min_bytes}):
         segments = work.store(texts.mapInArrow(partial(_segment, min_bytes, anchor_bytes), _SEGMENTS))
-        recurring = segments.groupBy("anchor").count().where("count > 1")
-        segments = work.advance(segments, lookup(segments, recurring, ["anchor"], "left_semi"))
+        yield segments.where("copies = 0").select("key", "start", "length")
+        segments = segments.where("copies > 0")
+        recurring = segments.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
+        segments = work.store(lookup(segments, recurring, ["anchor"], "left_semi"))
 
         any_place = [F.first(name).alias(name) for name in ("key", "origin", "start", "length")]
-        variants = work.store(segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *any_place))
+        variants = work.store(segments.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), *any_place))
         copied = segments.join(variants.where("copies > 1"), ["anchor", "digest"], "left_semi")
         yield copied.select("key", "start", "length")
 
