@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A cycle generates more classes than the default of 100, and would compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams and cached plans run in clones of the session, and each clone would compile its classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every adaptive change of a plan is described in full for the web page, even though that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,10 +23,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         # One test takes a document of 135 MB through the collector.
         "spark.driver.memory": "8g",
-        # The tests run thousands of tiny jobs, whose time goes into compiling and describing their plans.
+        # The tests run thousands of tiny jobs, whose time goes into compiling their plans.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
     }
     with build_session("local[*]", settings) as session:
         yield session
