@@ -191,7 +191,7 @@ def _rows_that_can_link(
     )
     # The anchor is a MinHash among the columns about as long as the row's middle one. Those are what near copies have
     # in common, whereas shorter columns stem from their edits and longer ones from boilerplate.
-    last_typical = f"element_at(columns, -int((n + 1) DIV 2)) | {(1 << _LENGTH_SHIFT) - 1}"
+    last_typical = f"element_at(columns, -int(least((n + 1) DIV 2, size(columns)))) | {(1 << _LENGTH_SHIFT) - 1}"
     return (
         shared.withColumnRenamed("answers", "columns")
         .join(sizes.select("key", "doc_id", "n"), "key")

@@ -43,7 +43,11 @@ def all_pairs(rows, threshold=Fraction(3, 4), width=5):
 
 @pytest.mark.parametrize(
     ("threshold", "width", "sizes"),
-    [(Fraction(3, 4), 5, {}), (Fraction(3, 5), 2, {"block_entries": 1500, "shard_entries": 3000})],
+    [
+        (Fraction(3, 4), 5, {}),
+        (Fraction(3, 5), 2, {"block_entries": 1500, "shard_entries": 3000}),
+        (Fraction(1, 5), 8, {}),
+    ],
 )
 def test_odd_rows_match_all_pairs(spark, threshold, width, sizes):
     rows = odd_rows(seed=width)
