@@ -1,30 +1,27 @@
 """Interleave sources to target weights by proportionate-fair (Pfair) scheduling.
 
-The stream is a row of slots, each filled with one block of documents from one source. Block j, counted from 0, of
-a source with weight w is released at slot ⌊j/w⌋ and due before slot ⌈(j+1)/w⌉. Always taking the released block
-with the earliest deadline meets all deadlines, and then after any number t of slots every source has had w·t
-blocks, give or take less than one (Baruah et al., "Proportionate progress", 1996).
-
-With weights that are whole shares of a period, the schedule repeats. So one period is worked out in advance, and
-the tasks derive the source and document of every position from it independently.
+Every block of a source has a release and a deadline, which follow from its weight, and the earliest deadline goes
+first; see ``pfair``. Spark cuts the stream into stretches, and each task works out the turns of its own. These are
+joined with each source's documents, which are ranked bucket by bucket.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Iterable, Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railclock.llm.corpus import keyed
+from railclock.llm.pfair import LONGEST_STRETCH, turns, whole_shares
 from railclock.operators.joins import lookup
 
-# These bound the two broadcast tables: the slots of one period and the sources.
-LONGEST_PERIOD = 100_000
-MOST_SOURCES = 10_000
+# Bounds the broadcast table of sources.
+MOST_SOURCES = 200_000
 _BUCKET_DOCS = 100_000
+_SHORTEST_STRETCH = 64
+_TURN = ["slot", "number", "block", "release", "deadline"]
 
 Weights = Mapping[str | None, float]
 
@@ -42,26 +39,18 @@ def temperature_weights(docs: DataFrame, temperature: float = 2) -> Weights:
     return {source: size ** (1 / temperature) for source, size in source_sizes(docs).items()}
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as slots of a period. They are exact if ``LONGEST_PERIOD`` allows, and one at least."""
-    total = math.fsum(weights)
-    parts = [Fraction(weight / total).limit_denominator(LONGEST_PERIOD * 100) for weight in weights]
-    period = min(math.lcm(*(part.denominator for part in parts)), LONGEST_PERIOD) if all(parts) else LONGEST_PERIOD
-    return [max(1, round(part * period)) for part in parts]
+def _slots(spark: SparkSession, shares: list[int], n_slots: int) -> DataFrame:
+    """Each ``slot`` with the ``number`` of its source, and that source's ``block``, ``release`` and ``deadline``."""
+    stretch = min(max(-(-n_slots // spark.sparkContext.defaultParallelism), _SHORTEST_STRETCH), LONGEST_STRETCH)
 
+    def interleave(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in batch["id"].to_pylist():
+                rows = np.fromiter(turns(shares, start, min(start + stretch, n_slots)), (np.int64, len(_TURN)))
+                yield pa.record_batch(list(rows.T), names=_TURN)
 
-def pfair_period(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """The source and its block in each slot of one period. Equal deadlines go to the source listed first."""
-    period, slots = sum(shares), []
-    waiting, released = [(0, source, 0) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        slots.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-    return slots
+    starts = spark.range(0, n_slots, stretch, numPartitions=max(1, -(-n_slots // stretch)))
+    return starts.mapInArrow(interleave, ", ".join(f"{name} long" for name in _TURN))
 
 
 def _shuffled(members: DataFrame, n_docs: int, seed: int) -> DataFrame:
@@ -93,38 +82,24 @@ def mixing_schedule(
     spark, rows = docs.sparkSession, keyed(docs)
     sizes = {source: size for source, size in source_sizes(docs).items() if weights.get(source)}
     n_docs, shares = sum(sizes.values()), whole_shares([weights[source] for source in sizes])
-    turns = pfair_period(shares)
-    period = max(1, len(turns))
-    slots = {"phase": range(len(turns)), "number": [turn[0] for turn in turns], "turn": [turn[1] for turn in turns]}
-    slots = spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in slots.items()}))
+    n_draws = n_docs if n_draws is None or not n_docs else n_draws
     numbers = {"number": range(len(sizes)), "share": shares, "size": sizes.values()}
     sources = {name: pa.array(values, pa.int64()) for name, values in numbers.items()}
     sources = F.broadcast(spark.createDataFrame(pa.table({"source": pa.array(sizes.keys(), pa.string()), **sources})))
 
     draws = (
-        spark.range(n_docs if n_draws is None or not n_docs else n_draws)
-        .selectExpr("id AS position", f"id DIV {block_docs} AS slot", f"(id DIV {block_docs}) % {period} AS phase")
-        .join(F.broadcast(slots), "phase")
+        _slots(spark, shares, -(-n_draws // block_docs))
+        .selectExpr("*", f"explode(sequence(0, {block_docs - 1})) AS place")
         .join(sources, "number")
-        .withColumn("block", F.expr(f"(slot DIV {period}) * share + turn"))
-        .withColumn("draw", F.expr(f"block * {block_docs} + position % {block_docs}"))
+        .selectExpr("*", f"slot * {block_docs} + place AS position", f"block * {block_docs} + place AS draw")
+        .where(F.col("position") < n_draws)
         .withColumn("rank", F.expr("draw % size"))
     )
     members = lookup(rows.select("key", "doc.source"), sources, ["source"], "inner").select("key", "number")
-    return (
-        draws.join(_shuffled(members, n_docs, seed), ["number", "rank"])
-        .join(rows, "key")
-        .selectExpr(
-            "position",
-            "slot",
-            "block",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
-            f"share / {period} AS target_weight",
-            "draw DIV size AS epoch",
-            "doc",
-        )
-    )
+    # Spark sizes the draws by the few rows that they grow from, and would broadcast them however many they are.
+    drawn = draws.hint("merge").join(_shuffled(members, n_docs, seed), ["number", "rank"]).join(rows, "key")
+    weight = f"share / {max(1, sum(shares))} AS target_weight"
+    return drawn.selectExpr("position", "slot", "block", "release", "deadline", weight, "draw DIV size AS epoch", "doc")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **settings: int) -> DataFrame:

@@ -1,12 +1,14 @@
 """Pfair mixing: every beginning of the stream is within one block of its targets."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings, strategies
 
-from railclock.llm.mixing import mix_sources, mixing_schedule, pfair_period, temperature_weights, whole_shares
+from railclock.llm.mixing import mix_sources, mixing_schedule, temperature_weights
+from railclock.llm.pfair import blocks_before, turns, whole_shares
 from tests.llm.corpora import documents
 
 SCHEMA = "doc_id long, text string, source string"
@@ -19,17 +21,63 @@ def assert_fair(sources, weights):
         assert all(abs(given_so_far[name] - weight * slots) < 1 for name, weight in weights.items())
 
 
+def slot_by_slot(shares, n_slots):
+    """Earliest deadline first, straight from its definition. Also gives the blocks had before each slot."""
+    weights, had = [Fraction(share, sum(shares)) for share in shares], [0] * len(shares)
+    for slot in range(n_slots):
+        windows = [(math.ceil((had[n] + 1) / weight), n, had[n] // weight) for n, weight in enumerate(weights)]
+        deadline, source, release = min(window for window in windows if window[2] <= slot)
+        yield (slot, source, had[source], release, deadline), list(had)
+        had[source] += 1
+
+
 @settings(database=None, deadline=None)
 @given(strategies.lists(strategies.integers(1, 60), min_size=1, max_size=8))
 def test_no_source_is_ever_a_block_ahead_or_behind(shares):
     weights = {source: Fraction(share, sum(shares)) for source, share in enumerate(shares)}
-    assert_fair([source for source, _ in pfair_period(shares)] * 2, weights)
+    assert_fair([turn[1] for turn in turns(shares, 0, 2 * sum(shares))], weights)
+
+
+@settings(database=None, deadline=None)
+@given(
+    strategies.lists(strategies.integers(1, 9) | strategies.integers(1, 500), min_size=1, max_size=12),
+    strategies.integers(1, 40),
+)
+def test_a_stretch_can_begin_at_any_slot(shares, step):
+    expected, had = zip(*slot_by_slot(shares, 240))
+    assert tuple(blocks_before(shares, slot, step) for slot in range(240)) == had
+    stretches = (turns(shares, start, min(start + step, 240)) for start in range(0, 240, step))
+    assert tuple(turn for stretch in stretches for turn in stretch) == expected
+
+
+def test_irrational_and_tiny_weights_do_not_drift_in_ten_billion_slots():
+    weights, slot = [math.sqrt(size) for size in (2, 3, 1000, 10**9 + 7)] + [1e-9], 10**10
+    shares = whole_shares(weights)
+    before, after = blocks_before(shares, slot), blocks_before(shares, slot + 50_000)
+    assert all(abs(had - slot * weight / sum(weights)) < 1 for had, weight in zip(before, weights))
+    between = Counter(turn[1] for turn in turns(shares, slot, slot + 50_000))
+    assert [had + between[source] for source, had in enumerate(before)] == after
 
 
 def test_simple_weights_are_exact_and_tiny_ones_still_count():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_shares([2**0.5] * 3) == [1, 1, 1]
-    assert whole_shares([1, 1e-12]) == [100_000, 1]
+    assert whole_shares([1, 1e-20]) == [2**40, 1]
+
+
+def test_tasks_give_the_stream_of_a_single_pass_over_very_many_sources(spark):
+    docs = spark.range(45_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id DIV 2)) AS source")
+    weights = temperature_weights(docs)
+    stream = mixing_schedule(docs, weights).orderBy("position").select("doc.source").toArrow()
+    names, shares = list(weights), whole_shares(list(weights.values()))
+    assert len(names) > 20_000
+    assert stream["source"].to_pylist() == [names[turn[1]] for turn in turns(shares, 0, 45_000)]
+
+
+def test_the_last_block_may_be_cut_short(spark):
+    docs = documents(spark, [(n, "text", "a") for n in range(20)], SCHEMA)
+    stream = mixing_schedule(docs, {"a": 1}, n_draws=10, block_docs=4)
+    assert sorted((draw.position, draw.slot) for draw in stream.collect()) == [(n, n // 4) for n in range(10)]
 
 
 @pytest.mark.parametrize("block_docs", [1, 4])
