@@ -12,6 +12,9 @@ from the set sizes alone, for a threshold t:
 
 A tile accumulates its overlap counts panel by panel, and hands on a spanning forest of its links and their number
 per row, never the pairs. Shingles are compared by their 64-bit hashes.
+
+Counting the links of a large group of near copies takes all its tiles. Where only the components are wanted, a tree
+of tiles first shows most of the group to be connected, and no further tile within that part is multiplied.
 """
 
 from collections.abc import Iterable, Iterator
@@ -46,6 +49,8 @@ _LENGTH_SHIFT = 56
 _PANEL_COLUMNS = 4096
 # A column that touches more than one in so many cells of a tile is cheaper as part of a dense product.
 _DENSE_FROM = 1024
+# The blocks that meet one block in the tree over a crowded anchor.
+_TREE_BRANCHES = 16
 
 
 def _incidence(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,25 +209,48 @@ def _rows_that_can_link(
     )
 
 
+def _crowded(classes: DataFrame, by: str, block_entries: int) -> DataFrame:
+    """The values of a column whose rows need more than one block, with their ``n_blocks``."""
+    n_blocks = F.ceil(F.sum(F.greatest("n", F.lit(_LEAST_ROW_ENTRIES))) / block_entries).alias("n_blocks")
+    return classes.groupBy(by).agg(n_blocks).where("n_blocks > 1")
+
+
+def _dealt(classes: DataFrame, block_entries: int) -> DataFrame:
+    """Add each row's ``block``. A crowded ``anchor`` fills many, numbered by ``part``; elsewhere that is null."""
+    sized = lookup(classes, _crowded(classes, "anchor", block_entries), ["anchor"])
+    parts = sized.selectExpr("* EXCEPT (n_blocks)", "pmod(xxhash64(key), n_blocks) AS part")
+    return parts.withColumn("block", F.xxhash64("anchor", "part"))
+
+
 def _classes(rows: DataFrame, block_entries: int) -> DataFrame:
-    """One row per ``digest``: its ``leader``, its ``copies`` and its ``block``. Crowded anchors fill many blocks."""
-    classes = rows.groupBy("digest", "anchor").agg(F.min("key").alias("leader"), F.count("*").alias("copies"))
-    n_blocks = F.ceil(F.sum(F.greatest("digest.n", F.lit(_LEAST_ROW_ENTRIES))) / block_entries).alias("n_blocks")
-    crowded = classes.groupBy("anchor").agg(n_blocks).where("n_blocks > 1")
-    block = "xxhash64(anchor, pmod(xxhash64(leader), n_blocks)) AS block"
-    return lookup(classes, crowded, ["anchor"]).selectExpr("digest", "leader", "copies", block)
+    """One dealt row per ``digest``, with the least ``key`` of its ``copies``."""
+    classes = rows.groupBy("digest", "anchor").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    return _dealt(classes.withColumn("n", F.col("digest.n")), block_entries)
 
 
 def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows of the ``left`` and ``right`` block of every tile that can hold a link."""
+    """The blocks ``a`` and ``b`` of every tile that can hold a link, but for links within a ``crowd``, if any."""
     above, below = threshold.numerator, threshold.denominator
+    has_crowds = "crowd" in blocks.columns
+    labels = ["block", "crowd"] if has_crowds else ["block"]
     rarest = f"explode(slice(columns, 1, {_n_rarest(threshold)})) AS column"
-    pattern = blocks.selectExpr("block", "n", rarest).groupBy("column", "block")
+    pattern = blocks.selectExpr(*labels, "n", rarest).groupBy("column", *labels)
     pattern = pattern.agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    seeking, wanted, loose = pattern, "a.block < b.block", blocks
+    if has_crowds:
+        # The largest crowd of a column is only sought by the others, so the join never pairs its own blocks.
+        crowds = pattern.where("crowd IS NOT NULL").groupBy("column")
+        largest = crowds.agg(F.mode("crowd", deterministic=True).alias("crowd"))
+        seeking, loose = pattern.join(largest, ["column", "crowd"], "left_anti"), blocks.where("crowd IS NULL")
+        wanted = "if(b.crowd IS NULL, a.crowd IS NULL AND a.block < b.block, NOT a.crowd <=> b.crowd)"
     sizes_fit = f"a.least * {above} <= b.most * {below} AND b.least * {above} <= a.most * {below}"
-    across = pattern.alias("a").join(pattern.alias("b"), "column").where(f"a.block < b.block AND {sizes_fit}")
-    within = blocks.groupBy("block").count().where("count > 1").selectExpr("block AS a", "block AS b")
-    tiles = across.selectExpr("a.block AS a", "b.block AS b").distinct().unionByName(within)
+    across = seeking.alias("a").join(pattern.alias("b"), "column").where(f"{wanted} AND {sizes_fit}")
+    across = across.selectExpr("least(a.block, b.block) AS a", "greatest(a.block, b.block) AS b").distinct()
+    return across.union(loose.groupBy("block").count().where("count > 1").select("block", "block"))
+
+
+def _forest(tiles: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """Multiply tiles: each linked ``key`` with its ``root`` in the tile and its ``links`` there."""
     row = "struct(key, n, copies, columns)"
     return (
         tiles.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
@@ -234,13 +262,43 @@ def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
             F.expr(f"collect_list({row}) FILTER (WHERE block != a)").alias("right"),
         )
         .select("left", "right")
+        .mapInArrow(partial(_multiply, threshold), "key long, root long, links long")
     )
 
 
+def _roots(forest: DataFrame) -> DataFrame:
+    """The ``component`` of each ``key`` of a forest, but for the least key of each."""
+    return connected_components(forest.selectExpr("key AS a", "root AS b")).withColumnRenamed("node", "key")
+
+
+def _connecting_forest(work: Workspace, blocks: DataFrame, threshold: Fraction, block_entries: int) -> DataFrame:
+    """A forest with the same components as that of all tiles, from a number of tiles linear in a group's size.
+
+    The blocks of each crowded anchor meet along a tree, and the anchors through their first blocks. Each large
+    component of that is a ``crowd`` and gets blocks of its own, which then meet only those of other rows.
+    """
+    crowded = blocks.where("part IS NOT NULL")
+    if crowded.isEmpty():
+        return work.store(_forest(_tiles(blocks, threshold), blocks, threshold))
+    parent = f"xxhash64(anchor, (part - 1) DIV {_TREE_BRANCHES}) AS a"
+    tree = crowded.where("part > 0").selectExpr(parent, "block AS b").distinct()
+    known = work.store(_forest(tree.union(_tiles(crowded.where("part = 0"), threshold)), crowded, threshold))
+
+    members = crowded.select("key", "n", "anchor").join(_roots(known), "key", "left")
+    members = members.withColumn("component", F.coalesce("component", "key"))
+    crowds = _crowded(members, "component", block_entries).selectExpr("component", "component AS crowd")
+    members = lookup(members, crowds, ["component"]).selectExpr("key", "n", "crowd", "struct(crowd, anchor) AS anchor")
+    places = _dealt(work.store(members), block_entries).select("key", "block", "crowd")
+    regrouped = work.store(crowded.drop("block").join(places, "key"))
+    blocks = blocks.where("part IS NULL").unionByName(regrouped, allowMissingColumns=True)
+    return known.union(work.store(_forest(_tiles(blocks, threshold), blocks, threshold)))
+
+
 def _components(
     docs: DataFrame,
     threshold: float,
     width: int,
+    count_links: bool,
     block_entries: int = BLOCK_ENTRIES,
     shard_entries: int = SHARD_ENTRIES,
 ) -> DataFrame:
@@ -254,18 +312,18 @@ def _components(
         sizes = work.store(texts.mapInArrow(partial(_measure, width), schema))
         rows = work.store(_rows_that_can_link(texts, sizes, width, ratio, shard_entries))
         classes = work.store(_classes(rows, block_entries))
-        leaders = classes.selectExpr("leader AS key", "copies", "block")
-        blocks = work.store(rows.select("key", "n", "columns").join(leaders, "key"))
-        products = _tiles(blocks, ratio).mapInArrow(partial(_multiply, ratio), "key long, root long, links long")
-        forest = work.store(products)
-
-        roots = connected_components(forest.selectExpr("key AS a", "root AS b")).withColumnRenamed("node", "leader")
-        links = forest.groupBy(F.col("key").alias("leader")).agg(F.sum("links").alias("links"))
-        classes = classes.join(roots, "leader", "left").join(links, "leader", "left")
+        blocks = work.store(rows.select("key", "columns").join(classes.drop("digest"), "key"))
+        if count_links:
+            forest = work.store(_forest(_tiles(blocks, ratio), blocks, ratio))
+        else:
+            forest = _connecting_forest(work, blocks, ratio, block_entries)
+
+        links = forest.groupBy("key").agg(F.sum("links").alias("links"))
+        classes = classes.join(_roots(forest), "key", "left").join(links, "key", "left")
         # The rows of a class have the same links to others. Among themselves they share just their shared columns.
         alike = f"digest.n_shared * {ratio.denominator}L >= (2 * digest.n - digest.n_shared) * {ratio.numerator}"
         n_links = f"coalesce(links, 0) + if({alike}, copies - 1, 0) AS n_links"
-        classes = classes.selectExpr("digest", "coalesce(component, leader) AS root", n_links).where("n_links > 0")
+        classes = classes.selectExpr("digest", "coalesce(component, key) AS root", n_links).where("n_links > 0")
         linked = work.store(rows.select("key", "doc_id", "digest").join(classes, "digest").drop("digest"))
         firsts = linked.groupBy("root").agg(F.expr("min(struct(doc_id IS NULL, doc_id, key)) AS first"))
         result = sizes.join(lookup(linked.drop("doc_id"), firsts, ["root"]), "key", "left").selectExpr(
@@ -276,25 +334,28 @@ def _components(
             "coalesce(n_links, 0) AS n_links",
             "coalesce(first.key = key, true) AS is_representative",
         )
-        return work.finish(result)
+        return work.finish(result if count_links else result.drop("n_links"))
 
 
-def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5, **sizes: int) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = True, **sizes: int
+) -> DataFrame:
     """Link all documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns for each row its ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to),
     ``n_links`` (linked documents, copies included) and ``is_representative`` (true for one row of each component,
-    the one with the least id). ``block_entries`` and ``shard_entries`` size the tasks and change no result.
+    the one with the least id). Without ``count_links`` there is no ``n_links``, and a large group of near copies
+    costs far less. ``block_entries`` and ``shard_entries`` size the tasks and change no result.
 
     A-Z count as a-z. A text of fewer words has one shingle; a null or blank text has none and links with nothing.
     Rows with a repeated or null ``doc_id`` are documents like any other; a component has a null id only if all
     its rows have. Texts of any length count in full. Other columns are ignored.
     """
-    return _components(keyed(docs), threshold, width, **sizes).drop("key")
+    return _components(keyed(docs), threshold, width, count_links, **sizes).drop("key")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """The representative of each component of ``jaccard_join``, with all its columns."""
     rows = keyed(docs)
-    surplus = _components(rows, threshold, width).where("NOT is_representative")
+    surplus = _components(rows, threshold, width, count_links=False).where("NOT is_representative")
     return rows.join(surplus, "key", "left_anti").select("doc.*")

@@ -73,6 +73,33 @@ def test_a_large_group_of_near_copies_loses_no_link(spark):
     assert in_order(result.select(COLUMNS).collect()) == all_pairs(rows)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_components_alone_are_those_of_all_pairs(spark, seed):
+    # Two crowds that overlap too little to link, strays around them and, the second time, one text that joins both.
+    rng, words = random.Random(seed), [f"w{number}" for number in range(140)]
+    bases = [" ".join(words[:120]), " ".join(words[20:])]
+    texts = [edited(rng, rng.choice(bases), rng.choice([1, 1, 1, 2, 3, 5])) for _ in range(700)]
+    texts += [" ".join(words[10:130])] * (seed - 1)
+    rows = list(enumerate(texts, start=10_000)) + odd_rows(seed)
+    result = jaccard_join(documents(spark, rows), count_links=False, block_entries=1 << 13)
+    assert "n_links" not in result.columns
+    assert in_order(result.select(COLUMNS[:3]).collect()) == in_order(row[:3] for row in all_pairs(rows))
+
+
+def test_components_alone_take_a_number_of_tiles_linear_in_the_group(spark, monkeypatch):
+    def counted(tiles, blocks, threshold):
+        n_tiles.append(tiles.count())
+        return forest(tiles, blocks, threshold)
+
+    rng, forest, n_tiles, n_blocks = random.Random(4), jaccard._forest, [], 100
+    base = " ".join(f"w{number}" for number in range(200))
+    rows = list(enumerate(edited(rng, base, 2) for _ in range(32 * n_blocks)))
+    monkeypatch.setattr(jaccard, "_forest", counted)
+    result = jaccard_join(documents(spark, rows), count_links=False, block_entries=1 << 14)
+    assert {row.component_id for row in result.collect()} == {0}
+    assert sum(n_tiles) < 5 * n_blocks
+
+
 def test_fillings_of_a_template_link_with_each_other_or_only_through_a_third(spark):
     def filled(template, n_own, count):
         body = " ".join(f"{template}{word}" for word in range(84))
