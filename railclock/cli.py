@@ -16,6 +16,7 @@ from railclock.plans.backfill import backfill
 from railclock.plans.core import load_accounts, merge_loads
 from railclock.plans.history import merge_star
 from railclock.plans.marts import merge_and_refresh, refresh_marts
+from railclock.plans.packing import pack_archive, redundant_originals, restore_files
 from railclock.plans.reconciliation import reconcile
 from railclock.plans.retention import expire_partitions
 from railclock.plans.staging import lake_snapshots, load_lake_to_staging
@@ -27,6 +28,7 @@ from railclock.schemas import STAR_TABLES
 from railclock.session import build_session
 from railclock.sources.datasets import SCHEMAS, staged_loads
 from railclock.sources.lake import ARCHIVE, LANDING, Lake
+from railclock.sources.packed import PackedFiles
 from railclock.sources.table import READER_GRACE
 from railclock.streaming.forecast_positions import ForecastPositions
 from railclock.streaming.job import parquet_stream
@@ -93,6 +95,18 @@ def _archive(spark: SparkSession, args: Args) -> None:
     _deliver(archive_prefix(_lake(spark, args), args.prefix, args.to), args)
 
 
+def _pack(spark: SparkSession, args: Args) -> None:
+    """Pack the archived files into a few per day, and list the originals that are then no longer needed."""
+    lake = _lake(spark, args)
+    pack_archive(lake)
+    _deliver(redundant_originals(lake), args)
+
+
+def _restore(spark: SparkSession, args: Args) -> None:
+    """Write the files of a packed table that a lake lacks."""
+    restore_files(PackedFiles(spark, args.packed), _lake(spark, args), args.prefix)
+
+
 def _refresh(spark: SparkSession, args: Args) -> None:
     """Run or resume a cycle of the scheduled job, from the lake to the marts."""
     warehouse = _warehouse(spark, args)
@@ -236,6 +250,10 @@ def build_parser() -> argparse.ArgumentParser:
     archive = command("archive", _archive, lake, result)
     archive.add_argument("--prefix", default=LANDING, help="start of the paths to move")
     archive.add_argument("--to", default=ARCHIVE, help="folder to move them to")
+    command("pack", _pack, lake, result)
+    restore = command("restore", _restore, lake)
+    restore.add_argument("packed", help="folder of the packed table, <annex>/packed of the lake that it came from")
+    restore.add_argument("--prefix", default="", help="start of the paths to restore; by default all")
     refresh = command("refresh", _refresh, lake, warehouse, late)
     refresh.add_argument("--cycle", type=datetime.fromisoformat, help="its start in UTC; by default now")
     refresh.add_argument(

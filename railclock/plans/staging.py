@@ -15,7 +15,8 @@ from railclock.plans.archive import archive_consumed
 from railclock.plans.warehouse import Warehouse
 from railclock.schemas import LAKE_RECORD, STAR_TABLES
 from railclock.session import run_together
-from railclock.sources.lake import Lake
+from railclock.sources.lake import Lake, as_text
+from railclock.sources.packed import LISTED
 from railclock.sources.scratch import materialize, temporary_results
 from railclock.sources.table import Load
 
@@ -31,13 +32,18 @@ def read_files(lake: Lake, listing: DataFrame) -> DataFrame:
 
 
 def lake_snapshots(lake: Lake) -> DataFrame:
-    """The ``landed_snapshots`` of all ``.json`` files of a lake: waiting, archived or superseded."""
-
-    def contents(part: Lake, label: str) -> DataFrame:
-        files = part.read(part.files().where("endswith(file_path, '.json')"))
-        return files.withColumn("file_path", F.concat(F.lit(label), "file_path"))
-
-    parts = run_together(lake.spark, [partial(contents, lake, ""), partial(contents, lake.superseded(), "superseded/")])
+    """The ``landed_snapshots`` of all ``.json`` files of a lake: waiting, archived, superseded or only packed."""
+
+    def contents(part: Lake, label: str) -> tuple[DataFrame, DataFrame]:
+        listing = part.files().where("endswith(file_path, '.json')")
+        return listing, part.read(listing).withColumn("file_path", F.concat(F.lit(label), "file_path"))
+
+    jobs = [partial(contents, lake, ""), partial(contents, lake.superseded(), "superseded/")]
+    (current, shelved), parts = zip(*run_together(lake.spark, jobs))
+    if (packed := lake.packed()).exists():
+        # A superseded file keeps its former path below one further folder.
+        loose = current.unionByName(shelved.withColumn("file_path", F.regexp_replace("file_path", r"\A[^/]*/", "")))
+        parts += (as_text(packed.read().join(loose, LISTED, "left_anti").select(*LISTED, "body")),)
     return landed_snapshots(materialize(parse_lake_files(union_all(parts)), "records"))
 
 

@@ -14,6 +14,7 @@ from railclock.plans import collector, dashboard, staging
 from railclock.plans.archive import archive_prefix
 from railclock.plans.backfill import backfill
 from railclock.plans.history import joined_facts
+from railclock.plans.packing import described_files, pack_archive, restore_files
 from railclock.plans.reconciliation import COUNTS, reconcile
 from railclock.plans.warehouse import FINAL_STOPS, STOP_SERIES, Warehouse
 from railclock.plans.weekly import Cycle, cycle_after
@@ -81,6 +82,16 @@ def archive_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.files().join(moved, "file_path", "left").selectExpr("file_path", *origin, "n_bytes")
 
 
+def compact_lake_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the lake, pack the archive into a few files per day, and describe the files restored from those."""
+    lake = _restored_lake(read_dataset(spark, data_dir, "lake_files"))
+    archive_prefix(lake)
+    pack_archive(lake)
+    restored = Lake(spark, workspace(spark, "restored"))
+    restore_files(lake.packed(), restored)
+    return described_files(restored, restored.files()).select("file_path", "stamp_date", "n_bytes", "content_sha256")
+
+
 def _after_weekly_cycles(objects: DataFrame) -> Warehouse:
     spark = objects.sparkSession
     lake = Lake(spark, workspace(spark, "lake"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railclock.sources import object_tasks
 from railclock.sources.folder import Folder
+from railclock.sources.packed import PackedFiles
 from railclock.sources.scratch import materialize
 
 LANDING = "datafiles"
@@ -28,11 +29,16 @@ def is_landed_file() -> Column:
     return F.rlike("file_path", F.lit(rf"\A{LANDING}/[^/]*\.json\z"))
 
 
+def as_text(files: DataFrame) -> DataFrame:
+    """Turn each file's ``body`` from bytes into text; null if it is not UTF-8."""
+    return files.withColumn("body", F.expr("try_validate_utf8(string(body))"))
+
+
 class Lake:
     """The files below one root on shared storage.
 
-    Unfinished files, and those that archiving replaces, lie outside it in the ``annex``: another folder of the
-    same file system, by default ``<root>.annex``.
+    Unfinished and packed files, and those that archiving replaces, lie outside it in the ``annex``: another folder
+    of the same file system, by default ``<root>.annex``.
     """
 
     def __init__(self, spark: SparkSession, root: str, annex: str | None = None):
@@ -46,6 +52,10 @@ class Lake:
         """The files that archiving has replaced by others of the same name."""
         return Lake(self.spark, f"{self.annex}/{object_tasks.SUPERSEDED}", self.annex)
 
+    def packed(self) -> PackedFiles:
+        """The table into which archived files are packed."""
+        return PackedFiles(self.spark, f"{self.annex}/packed")
+
     def files(self, prefix: str = "") -> DataFrame:
         """``file_path``, ``modified_at`` and ``n_bytes`` of the files, at any depth, whose path starts with ``prefix``.
 
@@ -65,6 +75,10 @@ class Lake:
 
     def read(self, listing: DataFrame) -> DataFrame:
         """Add each listed file's text as ``body``; null if it is not UTF-8."""
+        return as_text(self.read_bytes(listing))
+
+    def read_bytes(self, listing: DataFrame) -> DataFrame:
+        """Add each listed file's bytes as ``body``."""
         bounds = "min(file_path)", "max(file_path)", "unix_millis(min(modified_at))", "unix_millis(max(modified_at))"
         first, last, oldest, newest = listing.selectExpr(*bounds).first()
         files = listing.withColumn("body", F.lit(None).cast("binary"))
@@ -73,7 +87,7 @@ class Lake:
             passed_over = listing.join(readable, "file_path", "left_anti")
             fetched = passed_over.mapInArrow(partial(object_tasks.read_files, self.root), files.schema)
             files = listing.join(readable, "file_path").unionByName(fetched)
-        return files.withColumn("body", F.expr("try_validate_utf8(string(body))"))
+        return files
 
     def put(self, objects: DataFrame) -> None:
         """Write each row's ``body`` to its ``file_path``."""

@@ -240,15 +240,19 @@ class Table:
         if differing := stored.items() ^ set(rows.dtypes):
             raise ValueError(f"the new rows and those of {self.path} differ in the columns {sorted(differing)}")
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt to the tasks that write them."""
+        if not self.partition_by:
+            return rows
+        # Unlike repartition, the hint lets Spark split a crowded date over many tasks.
+        order = filter(None, [self.partition_by, self.cluster_by])
+        return rows.hint("rebalance", self.partition_by).sortWithinPartitions(*order)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         write = f"write=w{uuid.uuid4().hex}"
-        if self.partition_by:
-            # Unlike repartition, the hint lets Spark split a crowded date over many tasks.
-            order = filter(None, [self.partition_by, self.cluster_by])
-            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(*order)
         own = _WRITTEN_HERE[self.path]
         own[write] = 0
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
+        self._laid_out(rows).write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
         if written := self._folders_of(write):
             del own[write]
             own.update({folder: 0 for (folder,) in written.values()})
