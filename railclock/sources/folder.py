@@ -5,6 +5,14 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from railclock.sources.address import S3_PREFIX, Address
+
+
+def task_address(spark: SparkSession, uri: str) -> Address:
+    """What a task needs to open a folder as the session does."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    return Address(uri, dict(hadoop.getPropsWithPrefix(S3_PREFIX)) if uri.startswith("s3") else None)
+
 
 class Folder:
     """A folder, reached through the Hadoop connectors and credentials of the session."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.sources import object_tasks
-from railclock.sources.folder import Folder
+from railclock.sources.folder import Folder, task_address
 from railclock.sources.packed import PackedFiles
 from railclock.sources.scratch import materialize
 
@@ -47,6 +47,7 @@ class Lake:
         if not annex and not urlsplit(self.root).path:
             raise ValueError(f"a lake that fills all of {self.root} needs an annex elsewhere")
         self.annex = Folder(spark, annex).uri().rstrip("/") if annex else f"{self.root}.annex"
+        self._root_address, self._annex_address = task_address(spark, self.root), task_address(spark, self.annex)
 
     def superseded(self) -> "Lake":
         """The files that archiving has replaced by others of the same name."""
@@ -85,14 +86,14 @@ class Lake:
         if first is not None:
             readable = self._readable(posixpath.dirname(posixpath.commonprefix([first, last])), oldest, newest)
             passed_over = listing.join(readable, "file_path", "left_anti")
-            fetched = passed_over.mapInArrow(partial(object_tasks.read_files, self.root), files.schema)
+            fetched = passed_over.mapInArrow(partial(object_tasks.read_files, self._root_address), files.schema)
             files = listing.join(readable, "file_path").unionByName(fetched)
         return files
 
     def put(self, objects: DataFrame) -> None:
         """Write each row's ``body`` to its ``file_path``."""
         contents = objects.selectExpr("file_path", "binary(body)")
-        contents.foreachPartition(partial(object_tasks.put_files, self.root, self.annex))
+        contents.foreachPartition(partial(object_tasks.put_files, self._root_address, self._annex_address))
 
     def move(self, moves: DataFrame) -> None:
         """Move listed files to their ``target`` paths; a null target marks a file as superseded.
@@ -101,7 +102,7 @@ class Lake:
         """
         checked = moves.selectExpr("file_path", "unix_millis(modified_at)", "n_bytes", "target")
         spread = checked.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-        spread.foreachPartition(partial(object_tasks.move_files, self.root, self.annex))
+        spread.foreachPartition(partial(object_tasks.move_files, self._root_address, self._annex_address))
 
     def _contents(self, folder: str) -> DataFrame:
         """The files and subfolders directly in a folder."""
@@ -110,7 +111,7 @@ class Lake:
         return self._open_folders(named, recursive=False)
 
     def _open_folders(self, listing: DataFrame, recursive: bool) -> DataFrame:
-        return listing.mapInArrow(partial(object_tasks.open_folders, self.root, recursive), _LISTING)
+        return listing.mapInArrow(partial(object_tasks.open_folders, self._root_address, recursive), _LISTING)
 
     def _readable(self, folder: str, oldest_millis: int, newest_millis: int) -> DataFrame:
         """``file_path`` and ``body`` of the files below a folder, from a span of time, that Spark's reader delivers."""

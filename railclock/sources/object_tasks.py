@@ -5,7 +5,6 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +12,8 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Row
 
+from railclock.sources.address import Address
+
 # The folders, in a place beside the lake, of unfinished files and of those that archiving has replaced.
 DRAFTS = "drafts"
 SUPERSEDED = "superseded"
@@ -25,10 +26,8 @@ _LISTING = pa.schema([("file_path", pa.string()), ("modified_at", pa.timestamp("
 class Store:
     """The objects below one root, addressed by relative path."""
 
-    def __init__(self, root: str):
-        scheme, _, rest = root.partition(":")
-        arrow_scheme = {"s3a": "s3"}.get(scheme, scheme)
-        self.fs, path = fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(rest, safe='/:@')}")
+    def __init__(self, root: Address):
+        self.fs, path = root.open()
         self.root = path.rstrip("/")
 
     def locate(self, path: str) -> str:
@@ -72,7 +71,7 @@ class Store:
         self.fs.create_dir(posixpath.dirname(self.locate(path)))
 
 
-def open_folders(root: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def open_folders(root: Address, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the folders of a listing, whose paths end in '/', by their contents."""
     store = Store(root)
     for batch in batches:
@@ -83,7 +82,7 @@ def open_folders(root: str, recursive: bool, batches: Iterable[pa.RecordBatch])
                 yield pa.record_batch(list(zip(*rows)), schema=_LISTING)
 
 
-def read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_files(root: Address, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the ``body`` of each ``file_path``, holding only a few megabytes at a time."""
     store = Store(root)
     for batch in batches:
@@ -96,7 +95,7 @@ def read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                 bodies, size = [], 0
 
 
-def put_files(root: str, annex_root: str, objects: Iterable[Row]) -> None:
+def put_files(root: Address, annex_root: Address, objects: Iterable[Row]) -> None:
     """Write each ``body`` to its ``file_path``, so that no reader sees a part. A path that ends in '/' is a folder."""
     store, annex = Store(root), Store(annex_root)
     for path, body in objects:
@@ -107,7 +106,7 @@ def put_files(root: str, annex_root: str, objects: Iterable[Row]) -> None:
             annex.move(draft, store, path)
 
 
-def move_files(root: str, annex_root: str, moves: Iterable[Row]) -> None:
+def move_files(root: Address, annex_root: Address, moves: Iterable[Row]) -> None:
     """Move each file to its target, if it is still the file that was listed.
 
     No content is lost: a file without a target, and one that is in the way, are kept as superseded.
