@@ -10,11 +10,12 @@ lie in a file that the next pass reads once from front to back, merges with its
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import numpy as np
 from pyarrow import fs
 
+from railclock.sources.address import Address
+
 # An entry of the transform is its symbol above its row. Kept sorted, the entries are in the order of the suffixes
 # that begin with them, so the step from a row to the next longer suffix is a binary search for any alphabet.
 _ROW = 0xFFFFFFFF
@@ -43,9 +44,9 @@ class PassFiles:
 
 
 @contextmanager
-def pass_files(parent_uri: str) -> Iterator[PassFiles]:
+def pass_files(place: Address) -> Iterator[PassFiles]:
     """Files in a new folder of their own, so that a repeated task never meets those of a lost one."""
-    system, parent = fs.FileSystem.from_uri(quote(parent_uri.replace("s3a://", "s3://", 1), safe="/:@"))
+    system, parent = place.open()
     folder = f"{parent}/{uuid.uuid4().hex}"
     system.create_dir(folder)
     try:

@@ -39,6 +39,8 @@ from railclock.llm.arrays import (
 from railclock.llm.bwt import LONGEST_STRING, pass_files, sort_suffixes
 from railclock.llm.corpus import Workspace, keyed, raw_texts
 from railclock.operators.joins import lookup, union_all
+from railclock.sources.address import Address
+from railclock.sources.folder import task_address
 
 COLLECTION_BYTES = 1 << 19
 # The construction costs the square of a string's length, so several bytes are taken as one symbol.
@@ -121,7 +123,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, names=["key", "origin", "anchor", "crowded", "text"])
 
 
-def _repeats_in_collection(min_bytes: int, work_uri: str, collection: pa.Table) -> pa.Table:
+def _repeats_in_collection(min_bytes: int, place: Address, collection: pa.Table) -> pa.Table:
     """The spans of the windows whose suffixes share ``min_bytes`` with a neighbour in the suffix array.
 
     A symbol is a group of bytes. A segment enters once for each phase of that grouping, so that a suffix begins at
@@ -134,7 +136,7 @@ def _repeats_in_collection(min_bytes: int, work_uri: str, collection: pa.Table)
     symbols = groups.dictionary_encode().indices.to_numpy()
     phases = np.minimum(np.diff(offsets) - min_bytes + 1, stride)
     starts = ranges(offsets[:-1], phases)
-    with pass_files(work_uri) as files:
+    with pass_files(place) as files:
         lengths = (np.repeat(offsets[1:], phases) - starts) // stride
         suffixes, lcp = sort_suffixes(symbols, starts, lengths, stride, files)
 
@@ -150,7 +152,7 @@ def _repeats_in_collection(min_bytes: int, work_uri: str, collection: pa.Table)
 
 
 def _repeated_spans(
-    work: Workspace, texts: DataFrame, min_bytes: int, collection_bytes: int, work_uri: str
+    work: Workspace, texts: DataFrame, min_bytes: int, collection_bytes: int, place: Address
 ) -> Iterator[DataFrame]:
     """Tables of ``key``, ``start`` and ``length`` that together cover exactly the repeated windows."""
     for anchor_bytes in sorted({max(1, min_bytes // 3), min_bytes - min_bytes // 25, min_bytes}):
@@ -177,7 +179,7 @@ def _repeated_spans(
         collection = F.pmod("anchor", F.lit(sizes.get(False, 0) // collection_bytes + 1))
         collections = pieces.where("NOT crowded").select(collection.alias("collection"), "key", "origin", "text")
         yield collections.groupBy("collection").applyInArrow(
-            lambda rows: _repeats_in_collection(min_bytes, work_uri, rows), "key long, start int, length int"
+            lambda rows: _repeats_in_collection(min_bytes, place, rows), "key long, start int, length int"
         )
         if True not in sizes:
             return
@@ -224,7 +226,8 @@ def remove_repeated_bytes(
     texts = raw_texts(keyed(docs))
     with Workspace(docs.sparkSession, "suffixes") as work:
         whole = texts.select("key", F.lit(0).alias("origin"), "text")
-        found = _repeated_spans(work, whole, min_bytes, collection_bytes, work_uri or work.folder.uri())
+        place = task_address(docs.sparkSession, work_uri or work.folder.uri())
+        found = _repeated_spans(work, whole, min_bytes, collection_bytes, place)
         spans = union_all(found).repartition("key").groupBy("key")
         spans = work.finish(spans.agg(F.collect_list(F.struct("start", "length")).alias("spans")))
     schema = f"{texts.select('doc_id').schema.toNullable().toDDL()}, {_RESULT}"

@@ -9,6 +9,7 @@ import pytest
 
 from railclock.llm.bwt import pass_files, sort_suffixes
 from railclock.llm.suffix_dedup import remove_repeated_bytes
+from railclock.sources.address import Address
 from tests.llm.corpora import documents, in_order, odd_rows, prose, true_runs
 
 
@@ -34,7 +35,7 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(tmp_path, alphabet):
     rng = np.random.default_rng(alphabet)
     lengths = rng.integers(0, 30, 40)
     starts, symbols = np.cumsum(lengths) - lengths, rng.integers(0, alphabet, lengths.sum())
-    with pass_files(tmp_path.as_uri()) as files:
+    with pass_files(Address(tmp_path.as_uri())) as files:
         suffixes, lcp = sort_suffixes(symbols, starts, lengths, 1, files)
     ends = np.repeat(starts + lengths, lengths)
     expected = sorted((symbols[at:end].tolist(), at) for at, end in enumerate(ends))
