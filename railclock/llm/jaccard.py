@@ -166,10 +166,10 @@ def _tile_links(threshold: Fraction, left: pa.StructArray, right: pa.StructArray
     return np.stack((keys, keys[_least_connected(len(keys), a_nodes, b_nodes)], links))[:, links > 0]
 
 
-def _multiply(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if found := [_tile_links(threshold, a.values, b.values) for a, b in zip(batch["left"], batch["right"])]:
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["key", "root", "links"])
+def _multiply(threshold: Fraction, tile: pa.Table) -> pa.Table:
+    rows, is_left = tile.to_struct_array().combine_chunks(), tile["block"].to_numpy() == tile["a"].to_numpy()
+    found = _tile_links(threshold, rows.filter(is_left), rows.filter(~is_left))
+    return pa.table(list(found), names=["key", "root", "links"])
 
 
 def _n_rarest(threshold: Fraction) -> str:
@@ -251,18 +251,12 @@ def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _forest(tiles: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
     """Multiply tiles: each linked ``key`` with its ``root`` in the tile and its ``links`` there."""
-    row = "struct(key, n, copies, columns)"
+    # Grouped like this, a task holds one tile at a time. An aggregate would keep over a hundred on the heap.
     return (
         tiles.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
-        .join(blocks, "block")
-        .repartition("a", "b")
+        .join(blocks.select("block", "key", "n", "copies", "columns"), "block")
         .groupBy("a", "b")
-        .agg(
-            F.expr(f"collect_list({row}) FILTER (WHERE block = a)").alias("left"),
-            F.expr(f"collect_list({row}) FILTER (WHERE block != a)").alias("right"),
-        )
-        .select("left", "right")
-        .mapInArrow(partial(_multiply, threshold), "key long, root long, links long")
+        .applyInArrow(lambda tile: _multiply(threshold, tile), "key long, root long, links long")
     )
 
 
