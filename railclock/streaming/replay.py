@@ -31,7 +31,10 @@ class Feed:
         spark = rows.sparkSession
         self._folder = Folder(spark, workspace(spark, "feed"))
         numbered = with_delivery(rows, arrival, deliveries)
-        numbered.write.options(**_ROW_GROUPS).partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
+        # One scan for each delivery, because a partitioned write would make every task sort and spill all its rows.
+        for (number,) in numbered.select("delivery").distinct().collect():
+            delivery = numbered.where(F.col("delivery") == number).drop("delivery")
+            delivery.write.options(**_ROW_GROUPS).parquet(f"{self._folder.path}/waiting/delivery={number}")
         landed = f"{self._folder.path}/landed"
         if self._folder.exists("waiting/delivery=0"):
             self._folder.make("landed")
