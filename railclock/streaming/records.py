@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from railclock.functions.geo import possible_position
 from railclock.functions.times import collection_time, utc_date
+from railclock.operators.joins import possibly_among
 from railclock.operators.merge import upsert
 from railclock.operators.records import (
     CALL_TIMES,
@@ -23,6 +24,7 @@ from railclock.operators.records import (
 )
 from railclock.schemas import RUN, STOP
 from railclock.session import cached, run_together
+from railclock.sources.scratch import Scratch
 from railclock.sources.table import Load
 from railclock.streaming.job import StreamJob
 
@@ -117,6 +119,20 @@ class WatermarkDeduplicator(StreamJob):
         return self.records.read().drop("collection_date")
 
 
+def _latest_records(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Of a run's records that list the same stops, the latest. No other can hold the newest entry of a stop.
+
+    Spark has to sort whole records to pick one of them. So their times are compared first, which needs no sort,
+    and only the records that may be the latest go on with their lists.
+    """
+    record = F.xxhash64(*RUN, "collected_at").alias("record")
+    times = records.groupBy(*RUN, "times.code").agg(F.expr("max(collected_at) AS collected_at"))
+    wanted = scratch.store(times.select(record))
+    likely = possibly_among(records.select(*RUN, "collected_at", "times", record), wanted, "record", wanted.count())
+    latest = F.expr("max_by(struct(collected_at, times), collected_at) AS latest")
+    return likely.groupBy(*RUN, "times.code").agg(latest).select(*RUN, "latest.*")
+
+
 class StopStateUpserter(StreamJob):
     """Keep the newest entry of every stop of every run. A late record never replaces newer data."""
 
@@ -129,12 +145,11 @@ class StopStateUpserter(StreamJob):
         run_together(self.spark, [partial(self._merge, batch, load), set_aside])
 
     def _merge(self, batch: DataFrame, load: Load) -> None:
-        # Of a run's records that list the same stops only the latest can win, so the others are never exploded.
-        latest = F.expr("max_by(struct(collected_at, times), collected_at) AS latest")
-        records = usable_records(batch).groupBy(*RUN, "times.code").agg(latest).select(*RUN, "latest.*")
-        stops = raw_entries(records).where("is_first_visit").select(*STOP, "collected_at", *_STOP_STATE)
-        with cached(parse_stop_times(stops)) as stops:
-            upsert(self.stops, stops, STOP, ["collected_at"], self.stops.partitions_of(stops), load)
+        with Scratch(batch.sparkSession, "latest") as scratch:
+            records = _latest_records(usable_records(batch), scratch)
+            stops = raw_entries(records).where("is_first_visit").select(*STOP, "collected_at", *_STOP_STATE)
+            with cached(parse_stop_times(stops)) as stops:
+                upsert(self.stops, stops, STOP, ["collected_at"], self.stops.partitions_of(stops), load)
 
     def result(self) -> DataFrame:
         return self.stops.read()

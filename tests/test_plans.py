@@ -20,8 +20,10 @@ from railclock.queries import star as star_queries
 from railclock.queries.catalog import all_queries
 from railclock.session import overridden
 from railclock.sources.scratch import materialize
+from railclock.sources.table import Load
+from railclock.streaming.records import StopStateUpserter
 from tests.awkward_data import LOADS
-from tests.builders import snapshot, snapshots, stop, tuples
+from tests.builders import at, snapshot, snapshots, stop, tuples
 from tests.test_core_and_marts import TUESDAY, fact, loads_of
 
 REPORTS = [name for name, query in all_queries().items() if query.__module__ == delays.__name__]
@@ -118,3 +120,24 @@ def test_what_a_load_shuffles_does_not_grow_with_untouched_history(spark, wareho
     # The keys of the longer history alone would take 800,000 bytes.
     assert 0 < sum(size for file, size in shuffle_files(spark).items() if file not in before) < 50_000
     assert tuples(load_accounts(warehouse))[-1][2:] == (200, 0, 0, 100, 100, n_old + 200)
+
+
+def shuffled_bytes(spark, job) -> int:
+    before = shuffle_files(spark)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job()
+    return sum(size for file, size in shuffle_files(spark).items() if file not in before)
+
+
+def ballast(seed: int) -> str:
+    """10,000 bytes, made up for the test, that a shuffle cannot compress."""
+    return Random(seed).randbytes(5000).hex()
+
+
+def test_an_upsert_shuffles_no_list_of_a_superseded_record(spark, tmp_path):
+    records = [snapshot(str(n % 20), f"10:{n // 20:02}", [stop("A", station=ballast(n))]) for n in range(400)]
+    batch = materialize(snapshots(spark, records).repartition(16), "batch")
+    job = StopStateUpserter(spark, str(tmp_path))
+    with overridden(spark, {"spark.sql.files.minPartitionNum": "16"}):
+        assert shuffled_bytes(spark, lambda: job.process(batch, Load("stream", 0))) < 2 * 20 * 10_000
+    assert tuples(job.result(), "station_code", "collected_at") == [("A", at("10:19"))] * 20
