@@ -30,3 +30,9 @@ def test_a_replay_sorts_no_feed_and_leaves_other_writes_as_they_were(spark, data
     assert tuples(records, "collected_at") == [(at("10:00"),), (at("11:00"),), (at("12:00"),)]
     assert sorted_feeds == [False] * 3
     assert all("/collection_date=" in file for file in records.inputFiles())
+
+
+def test_the_delay_marts_catch_up_without_sorting_their_feed(spark, data_folder, sorted_feeds):
+    series = streams.stream_delay_marts(spark, data_folder(train_snapshots=RECORDS))
+    assert tuples(series, "station_code", "collected_at") == [("A", at("10:00"))]
+    assert sorted_feeds == [False] * 3
