@@ -8,7 +8,7 @@ earlier numbering has added stay in their dimension.
 Positions are kept however late they come. While the time fact lacks their stops they keep the numbers of their load.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from railclock.functions.keys import star_keys, surrogate_key
 from railclock.operators.high_water import HighWaterMark
+from railclock.operators.joins import applied_where, key_filter
 from railclock.operators.merge import greatest_per_key
 from railclock.operators.records import is_reached
 from railclock.operators.star import MERGE_KEYS, key_route_stops
@@ -23,7 +24,7 @@ from railclock.operators.stops import stored_numbering
 from railclock.plans.warehouse import Warehouse
 from railclock.schemas import STAR_TABLES, STOP
 from railclock.session import run_together
-from railclock.sources.scratch import temporary_results
+from railclock.sources.scratch import materialize, temporary_results
 from railclock.sources.table import Load
 
 _NUMBERED = ("time_fact", "position_fact", "route_stop_dim")
@@ -52,6 +53,25 @@ def _renumbered(rows: DataFrame, stops: DataFrame) -> DataFrame:
     return joined.withColumn("stop_number", F.coalesce("new_number", "stop_number")).select(rows.columns)
 
 
+def _settled(rows: DataFrame, time: str, keyed: Callable[[DataFrame], DataFrame], stops: DataFrame) -> DataFrame:
+    """The rows of a fact, ``keyed`` and with the numbers of ``stops``.
+
+    A row that is the only one of its record and stop, and has the right number, needs just its id. Hashes tell which
+    rows these are, so only the others are sorted, shuffled and joined at their full width.
+    """
+    stop = F.xxhash64("train_instance_id", "station_code")
+    rows = rows.withColumns({"stop": stop, "sighting": F.xxhash64("train_instance_id", "station_code", time)})
+    repeated = rows.groupBy("sighting").count().where("count > 1").select("sighting")
+    numbers = stops.withColumns(star_keys("train_instance_id")).select(stop, "stop_number").toDF("stop", "new_number")
+    compared = rows.select("stop", "stop_number").distinct().join(numbers, "stop")
+    misnumbered = compared.where("NOT stop_number <=> new_number").select("stop")
+    hashes = materialize(repeated.union(misnumbered).toDF("hash"), "unsettled")
+    if n_hashes := hashes.count():
+        listed = key_filter(hashes, "hash", n_hashes)
+        rows = applied_where(rows, listed("sighting") | listed("stop"), lambda some: _renumbered(keyed(some), stops))
+    return rows.drop("stop", "sighting").withColumn("train_stop_record_id", surrogate_key(*STOP, time))
+
+
 def _current(name: str, rows: DataFrame) -> DataFrame:
     """Of a staged table, the rows that belong in core: dimensions keep no history there."""
     return rows.where("is_current").drop("is_current") if name in ("train_dim", "station_dim") else rows
@@ -81,12 +101,12 @@ def _merge_numbered(warehouse: Warehouse, names: Collection[str], load: Load | N
     stops, (touched, notes) = run_together(warehouse.spark, [number, locate])
 
     def merge_time_fact() -> None:
-        rows = _renumbered(_keyed_times(time_fact.together_with(accepted, touched)), stops)
+        rows = _settled(time_fact.together_with(accepted, touched), "collected_at", _keyed_times, stops)
         time_fact.replace(rows.withColumns(star_keys("train_stop_id")), touched, load, notes)
 
     def merge_positions() -> None:
         positions = position_fact.together_with(warehouse.staging("position_fact").read(), dates)
-        position_fact.replace(_renumbered(_keyed_positions(positions), stops), dates, load)
+        position_fact.replace(_settled(positions, "collected_at_t", _keyed_positions, stops), dates, load)
 
     def merge_route_stops() -> None:
         _merge_dimension(warehouse, "route_stop_dim", key_route_stops(entries, stops), load)

@@ -15,6 +15,7 @@ from railclock.operators.joins import lookup
 from railclock.operators.records import usable_entries
 from railclock.operators.stops import stored_numbering
 from railclock.plans.core import load_accounts, merge_loads
+from railclock.plans.history import merge_star
 from railclock.queries import delays, geography
 from railclock.queries import star as star_queries
 from railclock.queries.catalog import all_queries
@@ -141,3 +142,11 @@ def test_an_upsert_shuffles_no_list_of_a_superseded_record(spark, tmp_path):
     with overridden(spark, {"spark.sql.files.minPartitionNum": "16"}):
         assert shuffled_bytes(spark, lambda: job.process(batch, Load("stream", 0))) < 2 * 20 * 10_000
     assert tuples(job.result(), "station_code", "collected_at") == [("A", at("10:19"))] * 20
+
+
+def test_a_cycle_shuffles_a_fact_row_once_unless_it_is_repeated_or_renumbered(spark, warehouse):
+    records = [snapshot(str(n), "10:00", [stop("A", diff=ballast(n))]) for n in range(200)]
+    for name, rows in star.build_star(materialize(snapshots(spark, records + records[:2]), "rows")).items():
+        warehouse.staging(name).replace(rows)
+    assert shuffled_bytes(spark, lambda: merge_star(warehouse)) < 1.5 * 200 * 10_000
+    assert warehouse.core("time_fact").read().count() == 200
