@@ -29,6 +29,7 @@ class Store:
     def __init__(self, root: Address):
         self.fs, path = root.open()
         self.root = path.rstrip("/")
+        self._last_made: str | None = None
 
     def locate(self, path: str) -> str:
         """The full path of an object. Paths come from data, so they may not lead out of the root."""
@@ -67,8 +68,10 @@ class Store:
         self.fs.move(self.locate(source), store.locate(target))
 
     def make_parent(self, path: str) -> None:
-        """Create the folder that holds a path."""
-        self.fs.create_dir(posixpath.dirname(self.locate(path)))
+        """Create the folder that holds a path. A series of files in one folder costs a single request."""
+        if (folder := posixpath.dirname(self.locate(path))) != self._last_made:
+            self.fs.create_dir(folder)
+            self._last_made = folder
 
 
 def open_folders(root: Address, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
