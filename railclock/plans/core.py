@@ -13,15 +13,16 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railclock.operators.high_water import HighWaterMark
-from railclock.operators.joins import possibly_among, union_all
+from railclock.operators.joins import applied_where, key_filter, possibly_among, union_all
 from railclock.operators.merge import greatest_per_key
 from railclock.operators.star import MERGE_KEYS
 from railclock.plans.warehouse import Warehouse
 from railclock.session import run_together
+from railclock.sources.scratch import Scratch
 from railclock.sources.table import WHOLE, Load, Table
 
 log = logging.getLogger(__name__)
@@ -64,31 +65,35 @@ def merge_rules(accept_late: bool = False) -> dict[str, MergeRule]:
 
 def _counted(*kinds: DataFrame) -> dict[str, Counter]:
     tally = defaultdict(Counter)
-    for kind, part, n in union_all(kinds).groupBy("outcome", "part").count().collect():
+    for kind, part, n in union_all(kinds).groupBy("outcome", "part").sum("n").collect():
         tally[kind][part] = n
     return tally
 
 
-def _tally(table: Table, judged: DataFrame, key: str, last: Account) -> dict[str, Counter]:
-    """Count, per partition of the table, what a load does.
+def _tally(
+    table: Table, judged: DataFrame, key: str, last: Account, scratch: Scratch
+) -> tuple[dict[str, Counter], DataFrame]:
+    """Count, per partition of the table, what a load does, and list its contested keys: repeated or already stored.
 
-    The kinds are the ``outcome`` of the staged rows, their distinct 'key's, and the stored rows that are
-    'matched' by one of these. An id may come back from any date, so the key column of all history is read.
-    Once that is much longer than a load, it is thinned out before anything is shuffled.
+    The kinds are the ``outcome`` of the staged rows, the 'contested' keys, their 'surplus' rows in the load, and the
+    stored rows that are 'matched' by one of them. An id may come back from any date, so the key column of all
+    history is read. Once that is much longer than a load, it is thinned out before anything is shuffled.
     """
     partition = table.partition_name().alias("part")
-    keys = judged.where("outcome = 'taken'").select(key).distinct()
-    staged = [judged.select("outcome", partition), keys.selectExpr("'key' AS outcome", "'' AS part")]
-
-    def matched(stored: DataFrame) -> DataFrame:
-        return stored.join(keys, key, "left_semi").select(F.lit("matched").alias("outcome"), partition)
-
-    if not table.exists():
-        return _counted(*staged)
-    if last.n_core <= _LOADS_OF_SHORT_HISTORY * last.n_staged:
-        return _counted(*staged, matched(table.read()))
-    tally = _counted(*staged)
-    return tally | _counted(matched(possibly_among(table.read(), keys, key, tally["key"].total())))
+    taken = judged.where("outcome = 'taken'")
+    uncounted, tally = [judged.select("outcome", partition, F.expr("1L AS n"))], defaultdict(Counter)
+    stored = table.read() if table.exists() else taken.limit(0)
+    if last.n_core > _LOADS_OF_SHORT_HISTORY * last.n_staged:
+        uncounted, tally = [], _counted(*uncounted)
+        stored = possibly_among(stored, taken, key, tally["taken"].total())
+    keys = taken.groupBy(key).agg(F.expr("count(*) - 1 AS surplus"))
+    contested = keys.join(stored.select(key, partition), key, "left").where("surplus > 0 OR part IS NOT NULL")
+    if table.partition_by:
+        contested = scratch.store(contested)
+    once = contested.select(key, "surplus").distinct()
+    per_key = once.selectExpr("stack(2, 'contested', '', 1L, 'surplus', '', surplus) AS (outcome, part, n)")
+    matched = contested.where("part IS NOT NULL").selectExpr("'matched' AS outcome", "part", "1L AS n")
+    return tally | _counted(*uncounted, per_key, matched), contested
 
 
 def _last_account(table: Table) -> Account:
@@ -102,26 +107,36 @@ def _last_account(table: Table) -> Account:
 
 def _account(tally: Mapping[str, Counter], last: Account) -> Account:
     n = Counter({kind: counts.total() for kind, counts in tally.items()})
+    n_inserted = n["taken"] - n["surplus"] - n["matched"]
     return Account(
         n_staged=n["rejected"] + n["skipped"] + n["taken"],
         n_rejected=n["rejected"],
         n_skipped=n["skipped"],
-        n_inserted=n["key"] - n["matched"],
+        n_inserted=n_inserted,
         n_matched=n["matched"],
-        n_core=last.n_core + n["key"] - n["matched"],
+        n_core=last.n_core + n_inserted,
     )
 
 
-def _merged(table: Table, taken: DataFrame, key: str, touched: set[str], matched: set[str]) -> DataFrame:
-    """The new content of the ``touched`` partitions, some of which have ``matched`` keys. Only the load is reduced."""
-    candidates = taken.selectExpr("*", "load_date AS first_load_date", "1L AS n_candidates")
-    rows = greatest_per_key(candidates, [key], n_candidates=F.sum("n_candidates"))
-    if matched:
+def _merged(
+    table: Table, taken: DataFrame, key: str, contested: Column, touched: set[str], matched: set[str]
+) -> DataFrame:
+    """The new content of the ``touched`` partitions, some of which have ``matched`` keys.
+
+    Only rows whose key may be ``contested`` are reduced and joined. All others are written as they are.
+    """
+
+    def resolved(candidates: DataFrame) -> DataFrame:
+        rows = greatest_per_key(candidates, [key], n_candidates=F.sum("n_candidates"))
+        if not matched:
+            return rows
         stored = table.read(matched)
-        known = rows.join(stored.selectExpr(key, "first_load_date AS known_since"), key, "left")
+        known = rows.join(stored.where(contested).selectExpr(key, "first_load_date AS known_since"), key, "left")
         known = known.withColumn("first_load_date", F.least("known_since", "first_load_date")).select(rows.columns)
-        rows = known.unionByName(stored.join(taken, key, "left_anti"))
-    return table.together_with(rows, touched - matched)
+        return known.unionByName(applied_where(stored, contested, lambda some: some.join(candidates, key, "left_anti")))
+
+    rows = taken.selectExpr("*", "load_date AS first_load_date", "1L AS n_candidates")
+    return table.together_with(applied_where(rows, contested, resolved), touched - matched)
 
 
 def merge_load(table: Table, quarantine: Table, staged: DataFrame, rule: MergeRule, load_date: date) -> None:
@@ -141,18 +156,22 @@ def merge_load(table: Table, quarantine: Table, staged: DataFrame, rule: MergeRu
     rows = staged.where(f"load_date = DATE '{load_date}'")
 
     last = _last_account(table)
-    tally = _tally(table, rows.selectExpr("*", outcome), rule.key, last)
-    account = _account(tally, last)
-    if account.n_rejected:
-        reason = f"if({rule.key} IS NULL, 'no_key', 'no_collection_time') AS reason"
-        quarantine.append(rows.where(incomplete).selectExpr("*", reason), load)
-
-    taken = rows.where(f"NOT ({incomplete}) AND {on_time}")
-    accounts = table.version().notes.get("accounts", {}) | {load_date.isoformat(): account._asdict()}
-    notes = {"accounts": accounts, "accounted_version": table.version().number + 1} | (mark.notes if mark else {})
-    # A key may have moved to another date, so the dates that it leaves are rewritten as well.
-    touched = {*tally["taken"], *tally["matched"]} if table.partition_by else {WHOLE}
-    table.replace(_merged(table, taken, rule.key, touched, set(tally["matched"])), touched, load, notes)
+    with Scratch(table.spark, "merge") as scratch:
+        tally, keys = _tally(table, rows.selectExpr("*", outcome), rule.key, last, scratch)
+        account = _account(tally, last)
+        if account.n_rejected:
+            reason = f"if({rule.key} IS NULL, 'no_key', 'no_collection_time') AS reason"
+            quarantine.append(rows.where(incomplete).selectExpr("*", reason), load)
+
+        taken = rows.where(f"NOT ({incomplete}) AND {on_time}")
+        accounts = table.version().notes.get("accounts", {}) | {load_date.isoformat(): account._asdict()}
+        notes = {"accounts": accounts, "accounted_version": table.version().number + 1} | (mark.notes if mark else {})
+        # A key may have moved to another date, so the dates that it leaves are rewritten as well.
+        touched = {*tally["taken"], *tally["matched"]} if table.partition_by else {WHOLE}
+        # A dimension gets most of its keys again with each load, so a filter would spare it nothing.
+        n_keys = tally["contested"].total()
+        contested = key_filter(keys, rule.key, n_keys)(rule.key) if n_keys and table.partition_by else F.lit(n_keys > 0)
+        table.replace(_merged(table, taken, rule.key, contested, touched, set(tally["matched"])), touched, load, notes)
     log.info("Merged the load of %s into %s: %s", load_date, table.path, account)
 
 

@@ -150,3 +150,13 @@ def test_a_cycle_shuffles_a_fact_row_once_unless_it_is_repeated_or_renumbered(sp
         warehouse.staging(name).replace(rows)
     assert shuffled_bytes(spark, lambda: merge_star(warehouse)) < 1.5 * 200 * 10_000
     assert warehouse.core("time_fact").read().count() == 200
+
+
+def test_a_load_shuffles_a_row_once_unless_its_key_is_repeated_or_stored(spark, warehouse):
+    keys = [(0, record) for record in range(100)] + [(1, record) for record in (*range(98, 200), 99, 150)]
+    rows = [fact(load, record, f"1{load}:00") | {"diff": ballast(record)} for load, record in keys]
+    loads = {"time_fact": materialize(loads_of(spark, time_fact=rows)["time_fact"], "loads")}
+    merge_loads(warehouse, loads, LOADS[:1])
+    assert shuffled_bytes(spark, lambda: merge_loads(warehouse, loads, LOADS[1:2])) < 1.5 * 200 * 10_000
+    assert tuples(load_accounts(warehouse))[-1][2:] == (104, 0, 0, 100, 2, 200)
+    assert warehouse.core("time_fact").read().count() == 200
