@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railclock.session import run_together
+from railclock.session import overridden, run_together
 from railclock.sources.folder import Folder
 from railclock.sources.scratch import workspace
 from railclock.streaming.job import StreamJob, parquet_stream
 
 # A task reads whole row groups. These rows compress so well that a file would otherwise be a single one.
 _ROW_GROUPS = {"parquet.block.row.count.limit": "10000"}
+# Snapshots compress some twentyfold, so Spark's usual 128 MB would bring gigabytes of rows into one task.
+_TASK_BYTES = 16 << 20
 
 
 def with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
@@ -41,6 +43,7 @@ class Feed:
         else:
             # An empty table is delivered too, so that the job creates its tables.
             rows.write.parquet(landed)
+        self.n_bytes = self._folder.size()
         self.stream = parquet_stream(spark, landed, rows.schema)
 
     def deliver(self, number: int) -> None:
@@ -49,16 +52,30 @@ class Feed:
             self._folder.rename(f"waiting/delivery={number}", f"landed/{number}")
 
 
+def _task_sizes(spark: SparkSession, history_bytes: int) -> dict[str, str]:
+    """Options under which more history makes more tasks, not larger ones. Those that the session has set stay."""
+    # Adaptive execution joins small shuffle partitions, but cannot split those of an aggregation or a window.
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), history_bytes // _TASK_BYTES + 1)
+    options = {
+        "spark.sql.files.maxPartitionBytes": _TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    return {key: str(value) for key, value in options.items() if spark.conf.get(key, None) is None}
+
+
 def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: str, deliveries: int = 3) -> DataFrame:
     """Stream whole tables through a job in order of ``arrival``, and return its result.
 
     The job stops after each delivery and resumes from its saved progress for the next. Nobody reads its
-    tables meanwhile, so what a batch replaces is removed at once.
+    tables meanwhile, so what a batch replaces is removed at once. Unlike a live batch, a delivery grows with
+    the history, so for as long as the replay runs the session cuts its scans and shuffles into tasks of a fixed size.
     """
     job.reader_grace = timedelta()
     feeds = run_together(job.spark, [partial(Feed, rows, arrival, deliveries) for rows in tables])
-    for number in range(deliveries):
-        for feed in feeds:
-            feed.deliver(number)
-        job.drain(*(feed.stream for feed in feeds))
+    with overridden(job.spark, _task_sizes(job.spark, sum(feed.n_bytes for feed in feeds))):
+        for number in range(deliveries):
+            for feed in feeds:
+                feed.deliver(number)
+            job.drain(*(feed.stream for feed in feeds))
     return job.result()

@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from railclock.queries import streams
-from tests.builders import at, snapshot, stop, tuples
+from railclock.session import overridden
+from railclock.streaming import replay
+from railclock.streaming.records import LiveBoard
+from tests.builders import at, snapshot, snapshots, stop, tuples
+from tests.test_plans import ballast, shuffle_files
 
 RECORDS = [snapshot("1", clock, [stop("A")], landed_at=at(clock)) for clock in ("10:00", "11:00", "12:00")]
 
@@ -36,3 +40,35 @@ def test_the_delay_marts_catch_up_without_sorting_their_feed(spark, data_folder,
     series = streams.stream_delay_marts(spark, data_folder(train_snapshots=RECORDS))
     assert tuples(series, "station_code", "collected_at") == [("A", at("10:00"))]
     assert sorted_feeds == [False] * 3
+
+
+def test_no_task_of_the_delay_marts_holds_a_large_share_of_a_long_history(spark, data_folder, monkeypatch):
+    monkeypatch.setattr(replay, "_TASK_BYTES", 100_000, raising=False)
+    monkeypatch.setattr(replay, "_ROW_GROUPS", {"parquet.block.row.count.limit": "2"})
+    stops = sorted((str(n), ballast(n)) for n in range(200))
+    folder = data_folder(train_snapshots=[snapshot(train, "10:00", [stop(code)]) for train, code in stops])
+    as_if_one_core = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    before = shuffle_files(spark)
+    with overridden(spark, as_if_one_core):
+        series = streams.stream_delay_marts(spark, folder)
+    # Each task hands on all its rows in one shuffle file.
+    assert max(size for file, size in shuffle_files(spark).items() if file not in before) < 200 * 10_000 / 5
+    assert tuples(series, "train_id", "station_code") == stops
+
+
+def test_a_replay_keeps_the_options_of_the_session_and_takes_back_its_own_after_a_failure(spark, tmp_path):
+    chosen = "spark.sql.files.maxPartitionBytes"
+
+    def fail(batch, load):
+        raise ConnectionError(f"stopped with {spark.conf.get(chosen)}")
+
+    job = LiveBoard(spark, str(tmp_path))
+    job.process = fail
+    with overridden(spark, {chosen: "3m"}), pytest.raises(Exception, match="stopped with 3m"):
+        replay.replay(job, [snapshots(spark, RECORDS)], "landed_at")
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
